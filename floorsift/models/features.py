@@ -1,11 +1,13 @@
-"""Describe a record by a few traits, and encode them for MLlib's linear models.
+"""Describe a record by a few traits, and fit MLlib's linear models to them.
 
 Traits are coarse, so billions of records share far fewer distinct descriptions. The models are
 fitted to those descriptions, weighted by their records, after a single pass over the data.
 """
 
+import json
 from collections.abc import Mapping
 
+from pyspark.ml import Estimator
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,10 +60,11 @@ def traits(described_by: Mapping[str, Column]) -> Column:
     )
 
 
-def fit_encoder(descriptions: DataFrame) -> CountVectorizerModel | None:
-    """One-hot encoding of the commonest traits, or None if there is nothing to learn from.
+def fit_linear_score(estimator: Estimator, descriptions: DataFrame) -> Column | None:
+    """Fit a linear model to ``descriptions(traits, label, weight)``; None if there are none.
 
-    A rarer trait gets no coefficient; its records are judged by their other traits.
+    Returns the model's linear score as an expression over ``traits``. Only the commonest traits
+    get a coefficient, which bounds the model's size; a rarer one adds nothing to the score.
     """
     commonest = (
         descriptions.select(F.explode("traits").alias("trait"), "weight")
@@ -69,11 +72,19 @@ def fit_encoder(descriptions: DataFrame) -> CountVectorizerModel | None:
         .agg(F.sum("weight").alias("weight"))
         .orderBy(F.desc("weight"), "trait")
         .limit(MAX_TRAITS)
-        .collect()
     )
-    if not commonest:
+    vocabulary = [row.trait for row in commonest.collect()]
+    if not vocabulary:
         return None
-    return CountVectorizerModel.from_vocabulary([row.trait for row in commonest], "traits", "features")
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
+    model = estimator.fit(encoder.transform(descriptions))
+    coefficients = dict(zip(vocabulary, model.coefficients.toArray().tolist()))
+    by_trait = F.from_json(F.lit(json.dumps(coefficients)), "map<string, double>")
+    return F.aggregate(
+        "traits",
+        F.lit(float(model.intercept)),
+        lambda score, trait: score + F.coalesce(by_trait[trait], F.lit(0.0)),
+    )
 
 
 def _within(value: Column, least: int, greatest: int) -> Column:

@@ -46,14 +46,12 @@ def estimate_floor_area(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     role = F.when(F.isnull(area), "missing").when(measured & features.is_held_out(), "holdout")
-    targets = records.withColumn("row_role", role).where(F.isnotnull("row_role"))
-
-    encoder = features.fit_encoder(descriptions)
-    if encoder is None:
-        return targets.select("row_id", "row_role", F.lit(FALLBACK_AREA).alias("predicted_area"))
     regression = LinearRegression(weightCol="weight", regParam=RIDGE_PENALTY, solver="normal")
-    model = regression.fit(encoder.transform(descriptions))
-    estimate = F.least(F.greatest(F.exp("prediction"), F.lit(LEAST_AREA)), F.lit(GREATEST_AREA))
-    return model.transform(encoder.transform(targets.withColumn("traits", traits))).select(
-        "row_id", "row_role", F.round(estimate, 1).alias("predicted_area")
+    log_area = features.fit_linear_score(regression, descriptions)
+    estimate = F.lit(FALLBACK_AREA) if log_area is None else F.exp(log_area)
+    believable = F.least(F.greatest(estimate, F.lit(LEAST_AREA)), F.lit(GREATEST_AREA))
+    return (
+        records.withColumns({"row_role": role, "traits": traits})
+        .where(F.isnotnull("row_role"))
+        .select("row_id", "row_role", F.round(believable, 1).alias("predicted_area"))
     )

@@ -1,7 +1,6 @@
 """Tell flats from houses, for records that the split drops for lack of a type."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,18 +34,15 @@ def predict_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
     role = F.when(F.isnull(kind) | (kind == "unknown"), "missing").when(
         labelled & features.is_held_out(), "holdout"
     )
-    targets = records.withColumn("row_role", role).where(F.isnotnull("row_role"))
-
-    encoder = features.fit_encoder(descriptions)
-    if encoder is None:
-        scored = targets.withColumn("flat_probability", F.lit(0.5))
-    else:
-        regression = LogisticRegression(
-            weightCol="weight", regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS, family="binomial"
-        )
-        model = regression.fit(encoder.transform(descriptions))
-        scored = model.transform(encoder.transform(targets.withColumn("traits", traits))).withColumn(
-            "flat_probability", F.round(vector_to_array("probability")[1], 3)
-        )
+    regression = LogisticRegression(
+        weightCol="weight", regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS, family="binomial"
+    )
+    log_odds = features.fit_linear_score(regression, descriptions)
+    probability = F.lit(0.5) if log_odds is None else 1 / (1 + F.exp(-log_odds))
     predicted = F.when(F.col("flat_probability") >= 0.5, "flat").otherwise("house")
-    return scored.select("row_id", "row_role", "flat_probability", predicted.alias("predicted_type"))
+    return (
+        records.withColumns({"row_role": role, "traits": traits})
+        .where(F.isnotnull("row_role"))
+        .select("row_id", "row_role", F.round(probability, 3).alias("flat_probability"))
+        .withColumn("predicted_type", predicted)
+    )

@@ -3,8 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from floorsift.storage import Storage, join, without_globs
 
@@ -51,10 +50,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and count the rows in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.count("*").alias("rows")))
-    return stored, observation.get["rows"]
+    """Like :func:`materialize`, with the number of rows, which the footers give cheaply."""
+    stored = materialize(rows)
+    return stored, stored.count()
 
 
 def clear_scratch(spark: SparkSession) -> None:
