@@ -8,9 +8,9 @@ from floorsift.functions.text import is_real_uprn
 from floorsift.operators.dedup import top_rows
 from floorsift.operators.joins import join_nulls_equal
 from floorsift.operators.ranks import value_counts, values_at_ranks
-from floorsift.plans.current import newest_delivered
+from floorsift.operators.routing import DATASET
 from floorsift.plans.curation import AREA, FLAG, STANDARD, with_finite_area
-from floorsift.sinks.outputs import DATASET
+from floorsift.plans.current import newest_delivered
 from floorsift.sources.tables import read_table
 
 DISTRICT = "administrative_area"
@@ -90,9 +90,11 @@ def large_home_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     group = [DISTRICT, "property_type"]
     records = read_table(spark, data_dir, "property_rows").where(is_real_uprn("uprn"))
-    counts = value_counts(STANDARD.route(newest_delivered(with_finite_area(records))), group, AREA)
+    homes = STANDARD.route(newest_delivered(with_finite_area(records))).combined
+    counts = value_counts(homes, group, AREA)
     size = F.col("group_rows")
-    middle = values_at_ranks(counts, group, {"low": F.ceil(size / 2), "high": F.floor(size / 2) + 1})
+    middle_ranks = {"low": F.ceil(size / 2), "high": F.floor(size / 2) + 1}
+    middle = values_at_ranks(counts, group, middle_ranks)
     large_rows = F.when(F.col("value") >= STANDARD.minimum_area, F.col("rows")).otherwise(0)
     large = counts.groupBy(*group).agg(F.sum(large_rows).alias("large_count"))
     return join_nulls_equal(middle, large, group).select(

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorsift.functions.casts import is_finite
-from floorsift.plans.current import newest_delivered, newest_published
+from floorsift.operators.routing import DATASET
 from floorsift.plans.curation import AREA, FLAG, STANDARD
-from floorsift.sinks.outputs import DATASET
+from floorsift.plans.current import newest_delivered, newest_published
 from floorsift.sources.tables import read_table
 
 
@@ -63,6 +63,7 @@ def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         old.join(new, "uprn", "full")
-        .select("uprn", change.alias("change"), "old_dataset", "new_dataset", "old_area", "new_area")
+        .withColumn("change", change)
         .where(F.isnotnull("change"))
+        .select("uprn", "change", "old_dataset", "new_dataset", "old_area", "new_area")
     )

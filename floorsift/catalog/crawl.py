@@ -78,7 +78,8 @@ def discover_columns(inventory: DataFrame) -> DataFrame:
     """
     partition_folders = F.filter("folders", lambda folder: folder.contains("="))
     footer = F.transform(
-        "footer_columns", lambda entry: entry.withField("column_name", F.lower(entry["column_name"]))
+        "footer_columns",
+        lambda entry: entry.withField("column_name", F.lower(entry["column_name"])),
     )
     layouts = (
         data_files(inventory)

@@ -99,6 +99,31 @@ def compaction_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def storage_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The objects in output storage that belong to no table, by cause.
+
+    ``broken_file`` matters most: it lies among a table's data and fails every query that reads it.
+    """
+    key, is_parquet = F.col("object_key"), F.isnotnull("footer_columns")
+    in_a_table = key.rlike(_DATA_FILE_KEY)
+    cause = (
+        F.when(in_a_table, "broken_file")
+        .when(key.rlike(r"(?:\A|/)_temporary/"), "unfinished_write")
+        .when(key.rlike(r"(?:\A|/)[_.]"), "marker_or_hidden")
+        .otherwise("outside_any_table")
+    )
+    return (
+        read_table(spark, data_dir, "output_files")
+        .where(~(in_a_table & is_parquet))
+        .groupBy("database_name", cause.alias("cause"))
+        .agg(
+            *_totals("size_bytes"),
+            F.max("written_at").alias("last_written_at"),
+            F.min(key).alias("example_key"),
+        )
+    )
+
+
 def _totals(*columns: str) -> list[Column]:
     """The number of files and the sums of ``columns``, in which null counts as 0."""
     sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in columns)

@@ -11,6 +11,7 @@ from floorsift.sources.tables import read_table
 from floorsift.workspace import materialize
 
 _SPELLING = ["block", "text"]
+_WORD_WITH_DIGIT = r"(?<![^ ])[^ \d]*+\d[^ ]*+"
 
 
 def recover_missing_uprns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def match_misspelt_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     The postcode and every word with a digit must agree, since flat 1 is no slip for flat 7.
     Matching runs on distinct spellings; the records are joined back at the end.
     """
-    numbers = F.array_join(F.regexp_extract_all("text", F.lit(r"(?<![^ ])[^ \d]*+\d[^ ]*+"), 0), " ")
+    numbers = F.array_join(F.regexp_extract_all("text", F.lit(_WORD_WITH_DIGIT), 0), " ")
     located = materialize(
         read_table(spark, data_dir, "property_rows")
         .withColumn("text", fold_address("address"))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorsift.catalog.folders import register_folders
 from floorsift.names import quoted
+from floorsift.operators.routing import DATASET, Datasets
 from floorsift.plans.curation import REQUIRED_COLUMNS, STANDARD, Curation
-from floorsift.sinks.outputs import DATASET, Outputs, WriteResult
+from floorsift.sinks.outputs import Outputs, WriteResult
 from floorsift.sources.bucket import SOURCE, CsvBucket
 from floorsift.storage import join
 
@@ -33,13 +34,18 @@ class BucketRejected(ValueError):
 
 @dataclass(frozen=True)
 class Run:
-    """A successful run. ``homes`` reads the datasets back; ``tables`` names them, if registered."""
+    """A successful run. ``tables`` has the table name of each dataset, once registered."""
 
     file_count: int
+    datasets: Datasets
+    outputs: Outputs
     writes: list[WriteResult]
-    homes: DataFrame
     tables: dict[str, str] | None = None
 
+    def homes(self) -> DataFrame:
+        """The rows that the outputs now hold."""
+        return self.outputs.read(self.datasets)
+
 
 def curate_bucket(
     spark: SparkSession,
@@ -58,7 +64,7 @@ def curate_bucket(
         BucketRejected: if no file loads, or the headers differ or lack a required column.
         WriteFailed: if a dataset could not be written; the others have been.
     """
-    outputs = outputs or default_outputs(location)
+    outputs = outputs or Outputs(join(location, "output"))
     log.info("Job %s started on %s", job_name, location)
     with _described_as(spark, job_name):
         bucket = CsvBucket(spark, location)
@@ -66,10 +72,11 @@ def curate_bucket(
         check_headers(bucket)
         records = bucket.records(reserved=(DATASET,))
         fields = tuple(quoted(name) for name in records.columns if name != SOURCE)
-        homes = replace(curation, scope=(SOURCE,), prefer=fields).homes(records).drop(SOURCE)
-        writes = outputs.write(homes, curation.datasets)
+        survivors = replace(curation, scope=(SOURCE,), prefer=fields).survivors(records)
+        datasets = curation.route(survivors.drop(SOURCE))
+        writes = outputs.write(datasets)
     log.info("Job %s finished", job_name)
-    return Run(bucket.summary.loaded_files, writes, outputs.read(homes, curation.datasets))
+    return Run(bucket.summary.loaded_files, datasets, outputs, writes)
 
 
 def curate_and_register(
@@ -82,13 +89,8 @@ def curate_and_register(
     outputs: Outputs | None = None,
 ) -> Run:
     """Run :func:`curate_bucket` and, only if it succeeds, register its outputs in ``database``."""
-    outputs = outputs or default_outputs(location)
     run = curate_bucket(spark, location, job_name, curation=curation, outputs=outputs)
-    return replace(run, tables=register_folders(spark, outputs.root, database))
-
-
-def default_outputs(location: str) -> Outputs:
-    return Outputs(join(location, "output"))
+    return replace(run, tables=register_folders(spark, run.outputs.root, database))
 
 
 def check_headers(bucket: CsvBucket) -> None:

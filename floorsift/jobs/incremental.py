@@ -8,9 +8,10 @@ from pyspark.sql.types import StructType
 
 from floorsift.operators.cleaning import union_all
 from floorsift.operators.dedup import keep_first
+from floorsift.operators.joins import skew_join
+from floorsift.operators.routing import DATASET
 from floorsift.plans.curation import STANDARD, Curation, typed
 from floorsift.sinks.increments import IncrementOutputs, Increments
-from floorsift.sinks.outputs import DATASET
 from floorsift.sinks.parquet import finish_replacements
 from floorsift.sources.tables import no_rows
 from floorsift.storage import join
@@ -81,18 +82,11 @@ class IncrementalLoad:
         if change_count == 0:
             return None
         run_no = max(self._bookmarks.numbers(), default=0) + 1
-        new = changes.where(~F.col("withdrawn")).select("file_id")
-        first_id, last_id, withdrawals = changes.agg(
-            F.min(F.when(~F.col("withdrawn"), F.col("file_id"))),
-            F.max(F.when(~F.col("withdrawn"), F.col("file_id"))),
-            F.count_if("withdrawn"),
-        ).first()
-        # The range reaches the scan, which can then skip the row groups of older files.
-        in_range = records.where(F.col("file_id").between(F.lit(first_id), F.lit(last_id)))
-        homes = self.curation.homes(in_range.join(new, "file_id", "left_semi").select(records.columns))
-        IncrementOutputs(self.root, column=RUN, number=run_no).write(homes, self.curation.datasets)
-        if withdrawals:
-            self._withdraw(changes.where("withdrawn"), homes.drop(DATASET).schema)
+        new, withdrawn = changes.where(~F.col("withdrawn")), changes.where("withdrawn")
+        datasets = self.curation.split(_rows_of(new, records))
+        IncrementOutputs(self.root, column=RUN, number=run_no).write(datasets)
+        if not withdrawn.isEmpty():
+            self._withdraw(withdrawn, datasets.combined.drop(DATASET).schema)
         self._bookmarks.write(run_no, changes)
         return run_no
 
@@ -102,5 +96,14 @@ class IncrementalLoad:
         for (run_no,) in withdrawn.select(RUN).distinct().collect():
             for dataset in map(self._dataset, self.curation.datasets):
                 finish_replacements(self.spark, dataset.location(run_no))
-                kept = dataset.read(schema, [run_no]).join(withdrawn, "file_id", "left_anti")
+                rows = dataset.read(schema, [run_no]).drop(RUN)
+                kept = skew_join(rows, withdrawn, ["file_id"], spread_by=["row_id"], how="anti")
                 dataset.write(run_no, kept.select(*schema.names))
+
+
+def _rows_of(files: DataFrame, records: DataFrame) -> DataFrame:
+    first_id, last_id = files.agg(F.min("file_id"), F.max("file_id")).first()
+    # The range reaches the scan, which can then skip the row groups of older files.
+    in_range = records.where(F.col("file_id").between(F.lit(first_id), F.lit(last_id)))
+    matched = skew_join(in_range, files, ["file_id"], spread_by=["row_id"], how="semi")
+    return matched.select(*records.columns)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorsift.operators.joins import join_nulls_equal
+from floorsift.operators.routing import DATASET
 from floorsift.plans.curation import STANDARD
-from floorsift.sinks.outputs import DATASET, cached
+from floorsift.sinks.outputs import cached
 from floorsift.sinks.parquet import (
     finish_replacements,
     read_parquet,

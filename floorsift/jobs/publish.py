@@ -7,9 +7,10 @@ from floorsift.catalog.definitions import TableDefinition, create_database, regi
 from floorsift.functions.text import fold_label, null_if_empty
 from floorsift.names import catalog_name
 from floorsift.operators.cleaning import union_all
-from floorsift.plans.current import recency
+from floorsift.operators.routing import DATASET
 from floorsift.plans.curation import AREA, STANDARD, Curation, typed
-from floorsift.sinks.outputs import DATASET, Outputs
+from floorsift.plans.current import recency
+from floorsift.sinks.outputs import Outputs
 from floorsift.sinks.parquet import store
 from floorsift.sources.tables import read_table
 from floorsift.workspace import new_folder, unique_name
@@ -17,9 +18,9 @@ from floorsift.workspace import new_folder, unique_name
 
 def publish(records: DataFrame, outputs: Outputs, curation: Curation = STANDARD) -> DataFrame:
     """Curate ``records``, write the datasets and return them as read back."""
-    homes = curation.homes(records)
-    outputs.write(homes, curation.datasets)
-    return outputs.read(homes, curation.datasets)
+    datasets = curation.split(records)
+    outputs.write(datasets)
+    return outputs.read(datasets)
 
 
 def publish_tables(
@@ -30,12 +31,12 @@ def publish_tables(
     Nothing is registered before every write has succeeded. With outputs in ``replace`` mode, a
     run that stopped at any point can simply be started again.
     """
-    spark = records.sparkSession
-    columns = tuple(publish(records, outputs, curation).drop(DATASET).schema)
+    spark, datasets = records.sparkSession, curation.split(records)
+    outputs.write(datasets)
     create_database(spark, database, outputs.root)
     tables = []
-    for dataset in curation.datasets:
-        location = outputs.location(dataset)
+    for dataset in datasets.names:
+        location, columns = outputs.location(dataset), tuple(datasets[dataset].schema)
         table = TableDefinition(
             database, catalog_name(dataset), location, columns, outputs.partition_by
         )
@@ -90,9 +91,9 @@ def dedup_across_files(spark: SparkSession, data_dir: str, output: str | None =
         F.count("*").alias("qualifying_rows"),
         F.count_distinct("file_id").alias("file_count"),
     )
-    homes = STANDARD.route(typed(newest.select("record.*", "qualifying_rows", "file_count")))
+    datasets = STANDARD.route(typed(newest.select("record.*", "qualifying_rows", "file_count")))
     outputs = Outputs(output or new_folder(spark, "unique_homes"))
-    outputs.write(homes, STANDARD.datasets)
-    return outputs.read(homes, STANDARD.datasets).select(
+    outputs.write(datasets)
+    return outputs.read(datasets).select(
         "uprn", DATASET, "row_id", "delivered_at", AREA, "qualifying_rows", "file_count"
     )

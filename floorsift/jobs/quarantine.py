@@ -40,7 +40,7 @@ def publish_with_quarantine(
     filtered_out = records.where(~curation.qualifies()).withColumn("reason", _filter_reason())
     with cached(judged):
         accepted = judged.where(F.isnull("reason")).select(*records.columns)
-        outputs.write(curation.route(typed(accepted)), curation.datasets)
+        outputs.write(curation.route(typed(accepted)))
         rejected = judged.where(F.isnotnull("reason")).unionByName(filtered_out, True)
         return store(rejected, outputs.location("quarantine"))
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorsift.plans.current import newest_delivered, newest_published
+from floorsift.operators.routing import DATASET
 from floorsift.plans.curation import AREA, FLAG, STANDARD
-from floorsift.sinks.outputs import DATASET
+from floorsift.plans.current import newest_delivered, newest_published
 from floorsift.sinks.parquet import finish_replacements, is_complete, read_parquet, store
 from floorsift.sources.tables import read_table
 from floorsift.workspace import new_folder

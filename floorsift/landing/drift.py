@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from floorsift.functions.text import fold_label
 from floorsift.names import column_names
+from floorsift.operators.routing import DATASET
 from floorsift.plans.curation import AREA, FLAG, REQUIRED_COLUMNS, STANDARD, Curation
-from floorsift.sinks.outputs import DATASET, Outputs
+from floorsift.sinks.outputs import Outputs
 from floorsift.sinks.parquet import replace_folder
 from floorsift.sources import objects
 from floorsift.sources.tables import read_table
@@ -38,9 +39,9 @@ def curate_by_name(landed: DataFrame, outputs: Outputs, curation: Curation = STA
     raw_fields = objects.first_of_each_name("fields").alias(_RAW_FIELDS)
     records = objects.named_records(files.where(usable), columns, [*_FILE, raw_fields])
     per_file = replace(curation, scope=("object_id",), prefer=(_RAW_FIELDS,))
-    homes = per_file.homes(records).drop(_RAW_FIELDS)
-    outputs.write(homes, curation.datasets)
-    return outputs.read(homes, curation.datasets)
+    datasets = curation.route(per_file.survivors(records).drop(_RAW_FIELDS))
+    outputs.write(datasets)
+    return outputs.read(datasets)
 
 
 def curate_drifted_files(

@@ -29,7 +29,7 @@ def csv_scan_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each CSV file loads, and whether its bucket has any that does. Failures are logged."""
+    """Whether each CSV file loads, and whether any in its bucket does. Failures are logged."""
     files = materialize(
         objects.csv_files(read_table(spark, data_dir, "bucket_objects")).select(
             "object_id",

@@ -6,7 +6,7 @@ the likeliest of the repairs that give it the right number of fields.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,21 +84,24 @@ def likeliest_moves(
     """
     field_count, width = len(opening), len(header)
     surplus = field_count - width
+
+    def moves(field: int, column: int) -> Iterator[tuple[str, int, int, float]]:
+        """The possible next moves, with the fields and columns they use and their likelihood."""
+        more_fields, more_columns = field < field_count, column < width
+        if more_fields and more_columns:
+            yield "placed", 1, 1, opening[field].get(header[column], 0)
+        if surplus < 0 and more_columns:
+            yield ("lost_field", 0, 1, LOST_FIELD) if more_fields else ("cut_off", 0, 1, 1)
+        if surplus > 0 and more_fields:
+            yield "stray_field", 1, 0, STRAY_FIELD if more_columns else TRAILING_FIELD
+            if column > 0:
+                yield "split_value", 1, 0, continuing[field].get(header[column - 1], 0)
+
     best = {(0, 0): (0.0, None, None)}
     for column in range(width + 1):
         first, last = max(0, column + min(surplus, 0)), min(field_count, column + max(surplus, 0))
         for field in range(first, last + 1):
-            more_fields, more_columns = field < field_count, column < width
-            moves = []
-            if more_fields and more_columns:
-                moves.append(("placed", 1, 1, opening[field].get(header[column], 0)))
-            if surplus < 0 and more_columns:
-                moves.append(("lost_field", 0, 1, LOST_FIELD) if more_fields else ("cut_off", 0, 1, 1))
-            if surplus > 0 and more_fields:
-                moves.append(("stray_field", 1, 0, STRAY_FIELD if more_columns else TRAILING_FIELD))
-                if column > 0:
-                    moves.append(("split_value", 1, 0, continuing[field].get(header[column - 1], 0)))
-            for move, fields_taken, columns_taken, likelihood in moves:
+            for move, fields_taken, columns_taken, likelihood in moves(field, column):
                 score = best[field, column][0] + math.log(max(likelihood, UNSEEN_SHAPE))
                 reached = field + fields_taken, column + columns_taken
                 if reached not in best or score > best[reached][0]:
@@ -112,7 +115,8 @@ def likeliest_moves(
 
 def _repair(header: list[str], fields: list[str], evidence: list) -> tuple[list, list, str]:
     shares = {(at, continues): found or {} for at, continues, found in evidence}
-    opening, continuing = ([shares[at, kind] for at in range(len(fields))] for kind in (False, True))
+    opening = [shares[at, False] for at in range(len(fields))]
+    continuing = [shares[at, True] for at in range(len(fields))]
     moves = likeliest_moves(header, opening, continuing)
     remaining, aligned, leftover = iter(fields), [], []
     for move in moves:
@@ -148,7 +152,7 @@ def _shares_by_shape(well_formed: DataFrame) -> DataFrame:
 
 
 def _shape(field: Column) -> Column:
-    """What a value looks like up to its first comma: ``Flat 12`` is ``Xx nn``; ``0`` stays ``0``."""
+    """What a value looks like up to its first comma: ``Flat 12`` is ``Xx nn``, ``0`` is ``0``."""
     start = F.substring_index(field, ",", 1)
     pattern = F.regexp_replace(F.mask(start), "(X)X++|(x)(?: ?x)++", "$1$2")
     return F.when(F.length(start) <= 1, start).otherwise(pattern)

@@ -83,7 +83,9 @@ def rescue_skipped_files(
         | (F.col("separator") != ",")
         | (objects.object_kind() != "csv")
     )
-    lines = F.transform(csv.filled_lines("text"), lambda entry: csv.join_fields(_split(entry["line"])))
+    lines = F.transform(
+        csv.filled_lines("text"), lambda entry: csv.join_fields(_split(entry["line"]))
+    )
     files = materialize(
         decode_files(read_table(spark, data_dir, "bucket_objects")).select(
             "object_id",

@@ -55,9 +55,7 @@ def address_form() -> Column:
 
 def traits(described_by: Mapping[str, Column]) -> Column:
     """An array of ``name=value`` texts. A missing value is a trait of its own."""
-    return F.array(
-        *(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in described_by.items())
-    )
+    return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in described_by.items()))
 
 
 def fit_linear_score(estimator: Estimator, descriptions: DataFrame) -> Column | None:

@@ -1,9 +1,9 @@
-"""Row filters, casts, routing and concatenation. None of them shuffles."""
+"""Row filters, casts and concatenation. None of them shuffles."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -30,20 +30,6 @@ def keep_at_least(rows: DataFrame, column: str, minimum: float) -> DataFrame:
     return rows.where((read_float(column) if is_text else F.col(column)) >= minimum)
 
 
-def route_name(category: Column | str, routes: Mapping[str, str]) -> Column:
-    """The name of the route whose label equals the category exactly, or null."""
-    return F.coalesce(
-        *(F.when(F.equal_null(category, F.lit(label)), name) for name, label in routes.items())
-    )
-
-
-def split_by_category(
-    rows: DataFrame, column: str, routes: Mapping[str, str]
-) -> dict[str, DataFrame]:
-    """One frame per route name, with the rows that carry its label. Other rows go nowhere."""
-    return {name: rows.where(F.col(column) == label) for name, label in routes.items()}
-
-
 def same_schema(frames: Sequence[DataFrame]) -> bool:
     """Whether all frames have the same column names, order and types. True for no frames."""
     return all(frame.dtypes == frames[0].dtypes for frame in frames)

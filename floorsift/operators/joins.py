@@ -5,7 +5,7 @@ from functools import reduce
 from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 50_000
@@ -46,11 +46,12 @@ def skew_join(
     if hot_keys is not None:
         own_slice = F.pmod(F.xxhash64(*spread_by), F.col("_slices"))
         every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-        rows = _with_slices(rows, keys, hot_keys).withColumn("_slice", own_slice).drop("_slices")
-        table = _with_slices(table, keys, hot_keys).withColumn("_slice", every_slice).drop("_slices")
+        rows = _with_slice(rows, keys, hot_keys, own_slice)
+        table = _with_slice(table, keys, hot_keys, every_slice)
         keys.append("_slice")
-    joined = join_nulls_equal(rows, table, keys, how) if nulls_equal else rows.join(table, keys, how)
-    return joined.drop("_slice")
+    if nulls_equal:
+        return join_nulls_equal(rows, table, keys, how).drop("_slice")
+    return rows.join(table, keys, how).drop("_slice")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str], rows_per_slice: int) -> DataFrame | None:
@@ -75,11 +76,12 @@ def _hot_keys(rows: DataFrame, keys: list[str], rows_per_slice: int) -> DataFram
     )
 
 
-def _with_slices(rows: DataFrame, keys: list[str], hot_keys: DataFrame) -> DataFrame:
+def _with_slice(rows: DataFrame, keys: list[str], hot_keys: DataFrame, which: Column) -> DataFrame:
     # At most MAX_HOT_KEYS pairs of numbers are broadcast, whatever the size of the data.
     return (
         rows.withColumn("_key_hash", F.xxhash64(*keys))
         .join(F.broadcast(hot_keys), "_key_hash", "left")
         .withColumn("_slices", F.coalesce("_slices", F.lit(1)))
-        .drop("_key_hash")
+        .withColumn("_slice", which)
+        .drop("_key_hash", "_slices")
     )

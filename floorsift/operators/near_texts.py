@@ -67,7 +67,7 @@ def _with_signatures(texts: DataFrame, text: str, shifts: list[tuple[int, int]])
     the later segments, and so signs every possibility.
     """
     variants = ", ".join(
-        f"array({i}, {j}, {first}, {second})"
+        f"({i}, {j}, {first}, {second})"
         for (i, j), (first, second) in product(combinations(range(SEGMENTS), 2), shifts)
     )
     size = f"(length({text}) - shift_i - shift_j)"
@@ -81,12 +81,7 @@ def _with_signatures(texts: DataFrame, text: str, shifts: list[tuple[int, int]])
         substr({text}, {start("i + 1")} + shift_i + 1, {start("j")} - {start("i + 1")}),
         substr({text}, {start("j + 1")} + shift_i + shift_j + 1)
     )"""
-    return (
-        texts.select("block", text, F.expr(f"explode(array({variants})) AS variant"))
-        .selectExpr(
-            "block",
-            text,
-            *(f"variant[{at}] AS {name}" for at, name in enumerate(("i", "j", "shift_i", "shift_j"))),
-        )
-        .select("block", text, F.expr(signature).alias("signature"))
+    every_variant = f"inline(array({variants})) AS (i, j, shift_i, shift_j)"
+    return texts.selectExpr("block", text, every_variant).selectExpr(
+        "block", text, f"{signature} AS signature"
     )

@@ -62,7 +62,8 @@ def _group_equal_sets(bundles: DataFrame) -> DataFrame:
     groups = contents.groupBy("content").agg(
         F.min("set_id").alias("representative"), F.count("*").alias("copies")
     )
-    return materialize(skew_join(contents, groups, ["content"], spread_by=["set_id"]).drop("content"))
+    grouped = skew_join(contents, groups, ["content"], spread_by=["set_id"])
+    return materialize(grouped.drop("content"))
 
 
 def _mark_rarest(bundles: DataFrame, representatives: DataFrame, threshold: float) -> DataFrame:
@@ -111,9 +112,11 @@ def _candidates(bundles: DataFrame, threshold: float) -> DataFrame:
     )
     smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
     most_shared = F.least(F.col("rare_shared") + F.greatest("common_a", "common_b"), smaller)
+    meetings = skew_join(
+        left, right.drop("weight"), ["bundle"], spread_by=["a"], rows_per_slice=PAIRING_SLICE
+    )
     return materialize(
-        skew_join(left, right.drop("weight"), ["bundle"], spread_by=["a"], rows_per_slice=PAIRING_SLICE)
-        .where((F.col("a") < F.col("b")) & (smaller >= larger * threshold))
+        meetings.where((F.col("a") < F.col("b")) & (smaller >= larger * threshold))
         .groupBy("a", "b", "size_a", "size_b", "common_a", "common_b")
         .agg(F.sum("weight").alias("rare_shared"))
         .where(_jaccard(most_shared) >= threshold)
@@ -138,7 +141,7 @@ def _verify(candidates: DataFrame, bundles: DataFrame, threshold: float) -> Data
 def _expand(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Turn pairs of representatives into pairs of all the sets that they stand for."""
     for side in "ab":
-        members = sets.select(F.col("representative").alias(side), F.col("set_id").alias(f"set_{side}"))
+        members = sets.select("representative", "set_id").toDF(side, f"set_{side}")
         pairs = skew_join(
             members, pairs, [side], spread_by=[f"set_{side}"], rows_per_slice=PAIRING_SLICE
         )

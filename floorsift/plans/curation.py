@@ -7,15 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorsift.functions.casts import is_finite, read_float
-from floorsift.operators.cleaning import (
-    cast_columns,
-    keep_at_least,
-    require_columns,
-    route_name,
-    split_by_category,
-)
+from floorsift.operators.cleaning import cast_columns, keep_at_least, require_columns
 from floorsift.operators.dedup import keep_first
-from floorsift.sinks.outputs import DATASET
+from floorsift.operators.routing import DATASET, Datasets, route_name, split_by_category
 from floorsift.sinks.sizing import DEFAULT_SIZING
 from floorsift.sources.tables import RECORD_COLUMNS, read_table
 
@@ -63,18 +57,17 @@ class Curation:
         """One qualifying record per scope and ``uprn``, of any type, with typed area and flag."""
         return typed(keep_first(self.qualifying(records), ["uprn", *self.scope], self.prefer))
 
-    def route(self, rows: DataFrame) -> DataFrame:
-        """The rows that belong to a dataset, with its name added."""
-        routable = F.col("property_type").isin(*self.routes.values())
-        return rows.where(routable).withColumn(DATASET, self.dataset())
+    def route(self, rows: DataFrame) -> Datasets:
+        """Divide rows among the datasets by their type."""
+        return split_by_category(rows, "property_type", self.routes)
 
-    def homes(self, records: DataFrame) -> DataFrame:
-        """The curated homes of all datasets as one frame."""
+    def split(self, records: DataFrame) -> Datasets:
+        """Apply all rules to raw records, giving flats and houses."""
         return self.route(self.survivors(records))
 
-    def split(self, records: DataFrame) -> dict[str, DataFrame]:
-        """The curated homes as one frame per dataset, all with the same schema."""
-        return split_by_category(self.survivors(records), "property_type", self.routes)
+    def homes(self, records: DataFrame) -> DataFrame:
+        """The rows of :meth:`split` as one frame, each with the name of its ``dataset``."""
+        return self.split(records).combined
 
 
 STANDARD = Curation()
@@ -91,12 +84,9 @@ def with_finite_area(records: DataFrame) -> DataFrame:
 
 
 def clean_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flats and houses of at least 80 m², each property once per source file.
-
-    Both datasets come in one frame; :meth:`Curation.split` delivers them separately.
-    """
-    homes = STANDARD.homes(read_table(spark, data_dir, "property_rows"))
-    return homes.select("row_id", "file_id", DATASET, *RECORD_COLUMNS)
+    """The flats and houses of at least 80 m², each property once per source file."""
+    flats_and_houses = STANDARD.split(read_table(spark, data_dir, "property_rows"))
+    return flats_and_houses.combined.select("row_id", "file_id", DATASET, *RECORD_COLUMNS)
 
 
 def cast_floor_area(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorsift.operators.dedup import keep_first
+from floorsift.operators.routing import DATASET
 from floorsift.plans.curation import AREA
-from floorsift.sinks.outputs import DATASET
 
 
 def recency() -> Column:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from floorsift.operators.dedup import top_rows
 from floorsift.operators.joins import join_nulls_equal
+from floorsift.operators.routing import DATASET
 from floorsift.plans.curation import STANDARD
-from floorsift.sinks.outputs import DATASET
 from floorsift.sources.tables import read_table
 from floorsift.workspace import materialize
 

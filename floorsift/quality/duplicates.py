@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorsift.functions.text import is_real_uprn, place
+from floorsift.operators.routing import DATASET
 from floorsift.plans.curation import AREA, STANDARD, typed
-from floorsift.sinks.outputs import DATASET
 from floorsift.sources.tables import read_table
 
 UPRN_DIGITS = 12
@@ -47,6 +48,22 @@ def cross_file_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def collapsed_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that one file gives to homes in different places, of which only one is published.
+
+    These are not duplicates at all: the id is missing, a placeholder or a neighbour's.
+    """
+    return (
+        STANDARD.qualifying(read_table(spark, data_dir, "property_rows"))
+        .groupBy("file_id", "uprn")
+        .agg(F.count_distinct(place("address", "postcode")).alias("place_count"))
+        .where(F.col("place_count") > 1)
+        .withColumns(
+            {"lost_homes": F.col("place_count") - 1, "is_real_uprn": is_real_uprn("uprn")}
+        )
+    )
+
+
 def uprn_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids written in several ways, such as without leading zeros, and the duplicates they hide."""
     per_file = (

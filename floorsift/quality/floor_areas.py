@@ -30,8 +30,9 @@ def floor_area_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     lower, upper = F.col("lower_quartile").cast("double"), F.col("upper_quartile").cast("double")
     margin = (upper - lower) * OUTLIER_SPREADS
     side = F.when(F.col(AREA) > upper + margin, "high").when(F.col(AREA) < lower - margin, "low")
+    with_quartiles = skew_join(records, quartiles, group, spread_by=["row_id"], nulls_equal=True)
     return (
-        with_finite_area(skew_join(records, quartiles, group, spread_by=["row_id"], nulls_equal=True))
+        with_finite_area(with_quartiles)
         .select("row_id", AREA, "lower_quartile", "upper_quartile", side.alias("side"))
         .where(F.isnotnull("side"))
     )

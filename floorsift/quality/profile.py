@@ -40,7 +40,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The texts that the two casts turn into null, how often they come and from how many senders."""
+    """The texts that the two casts turn into null, how often and from how many senders."""
     malformed = [
         F.when(F.isnull(read(name)), F.col(name)).alias(name)
         for name, read in ((AREA, read_float), (FLAG, read_int))

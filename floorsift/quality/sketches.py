@@ -49,7 +49,7 @@ def approx_floor_area_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     group = ["administrative_area", "property_type"]
     fractions = [percentile / 100 for percentile in PERCENTILES]
     return (
-        with_finite_area(STANDARD.route(read_table(spark, data_dir, "property_rows")))
+        with_finite_area(STANDARD.route(read_table(spark, data_dir, "property_rows")).combined)
         .groupBy(*group)
         .agg(
             F.count("*").alias("row_count"),

@@ -1,7 +1,7 @@
 """Write the named datasets of one run, each to a folder of its own."""
 
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Literal
@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from floorsift.names import quoted
 from floorsift.operators.cleaning import union_all
+from floorsift.operators.routing import DATASET, Datasets
 from floorsift.sinks.parquet import read_parquet, replace_folder, write_parquet
 from floorsift.sinks.sizing import DEFAULT_SIZING, FileSizing
 from floorsift.storage import join
 
 log = logging.getLogger(__name__)
 
-DATASET = "dataset"
-
 
 @dataclass(frozen=True)
 class WriteResult:
@@ -68,19 +67,17 @@ class Outputs:
     def location(self, dataset: str) -> str:
         return join(self.root, dataset)
 
-    def write(self, routed: DataFrame, datasets: Iterable[str]) -> list[WriteResult]:
-        """Write each of ``datasets`` from the rows that name it in their ``dataset`` column.
+    def write(self, datasets: Datasets) -> list[WriteResult]:
+        """Write each dataset in turn, computing their shared plan only once.
 
         A failed write is logged and does not stop the next. :class:`WriteFailed` is raised at
         the end, so that nothing downstream mistakes a partial run for a good one.
         """
-        datasets = list(datasets)
-        results = []
-        with cached(routed.where(F.col(DATASET).isin(datasets))) as rows:
+        with cached(datasets.combined) as rows:
             counts = dict(rows.groupBy(DATASET).count().collect())
-            for dataset in datasets:
-                own_rows = rows.where(F.col(DATASET) == dataset).drop(DATASET)
-                results.append(self._attempt(dataset, own_rows, counts.get(dataset, 0)))
+            results = [
+                self._attempt(name, datasets[name], counts.get(name, 0)) for name in datasets.names
+            ]
         if any(result.error for result in results):
             raise WriteFailed(results)
         return results
@@ -94,15 +91,16 @@ class Outputs:
         else:
             replace_folder(rows, self.location(dataset), self.partition_by)
 
-    def read(self, like: DataFrame, datasets: Iterable[str]) -> DataFrame:
-        """Read datasets back as one frame with the columns of ``like``."""
+    def read(self, written: Datasets) -> DataFrame:
+        """Read back what is stored under the names of ``written``, as one frame of their shape."""
+        like = written.combined
         schema = like.drop(DATASET).schema
         return union_all(
             [
-                read_parquet(like.sparkSession, self.location(dataset), schema)
-                .withColumn(DATASET, F.lit(dataset))
+                read_parquet(like.sparkSession, self.location(name), schema)
+                .withColumn(DATASET, F.lit(name))
                 .select(*map(quoted, like.columns))
-                for dataset in datasets
+                for name in written.names
             ]
         )
 

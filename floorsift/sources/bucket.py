@@ -10,12 +10,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from floorsift.functions.text import percent_decode
 from floorsift.names import column_names, quoted
+from floorsift.operators.joins import skew_join
 from floorsift.sources import objects
 from floorsift.sources.listing import fetch_bodies, list_objects
 from floorsift.storage import Storage, without_globs
 from floorsift.workspace import materialize
 
 SOURCE = "source_file"
+# Up to this many unreadable files are excluded from the scan by name; more take a join.
+FEW_SKIPPED_FILES = 1000
 
 _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?"
 # The names that Spark's file readers pass over.
@@ -53,14 +56,13 @@ class CsvBucket:
         )
         headers = objects.csv_files(fetch_bodies(listing, self.location, ~F.col("hidden")))
         badly_encoded = F.isnotnull("badly_encoded")
-        return materialize(
-            headers.join(self._badly_encoded_files(), "object_key", "left").select(
-                "object_key",
-                "hidden",
-                F.when(badly_encoded, "not_utf8").otherwise(F.col("status")).alias("status"),
-                F.when(~badly_encoded, F.col("header")).alias("header"),
-            )
+        files = headers.join(self._badly_encoded_files(), "object_key", "left").select(
+            "object_key",
+            "hidden",
+            F.when(badly_encoded, "not_utf8").otherwise(F.col("status")).alias("status"),
+            F.when(~badly_encoded, F.col("header")).alias("header"),
         )
+        return materialize(files.hint("rebalance"))
 
     @cached_property
     def summary(self) -> BucketSummary:
@@ -94,15 +96,21 @@ class CsvBucket:
         scanned = self._reader().csv(without_globs(self.location), schema, header=True, escape='"')
         records = scanned.select(self._object_key(scanned).alias(SOURCE), *selected)
         if self.summary.skipped_files:
-            skipped = self.files.where(F.col("status") != objects.LOADED)
-            skipped = materialize(skipped.select(F.col("object_key").alias(SOURCE)))
-            records = records.join(skipped, SOURCE, "left_anti")
+            records = self._without_skipped_files(records)
         if self.summary.hidden_files:
             hidden = self.files.where(F.col("hidden") & (F.col("status") == objects.LOADED))
             files = objects.csv_files(fetch_bodies(hidden.select("object_key"), self.location))
             records = records.union(objects.named_records(files, columns, ["object_key"]))
         return records
 
+    def _without_skipped_files(self, records: DataFrame) -> DataFrame:
+        skipped = self.files.where(F.col("status") != objects.LOADED)
+        skipped = skipped.select(F.col("object_key").alias(SOURCE))
+        if self.summary.skipped_files <= FEW_SKIPPED_FILES:
+            return records.where(~F.col(SOURCE).isin([key for (key,) in skipped.collect()]))
+        fields = [quoted(name) for name in records.columns]
+        return skew_join(records, skipped, [SOURCE], spread_by=fields, how="anti")
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.options(
             recursiveFileLookup=True, pathGlobFilter="*.csv", ignoreMissingFiles=True

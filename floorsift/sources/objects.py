@@ -33,9 +33,10 @@ def csv_files(objects: DataFrame) -> DataFrame:
     unless the file loaded.
     """
     raw_text = F.col("body").cast("string")
+    text = F.when(F.is_valid_utf8(raw_text), csv.without_byte_order_mark(raw_text))
     return (
         objects.where(object_kind() == "csv")
-        .withColumn("text", F.when(F.is_valid_utf8(raw_text), csv.without_byte_order_mark(raw_text)))
+        .withColumn("text", text)
         .withColumn("header", csv.header_line("text"))
         .withColumns(
             {
@@ -58,8 +59,8 @@ def readable_csv_files(objects: DataFrame) -> DataFrame:
 
 def log_unreadable(files: DataFrame, bucket: Column) -> None:
     """Log an error for each file that did not load, fetching one partition at a time."""
-    unreadable = files.where(F.col("status") != LOADED)
-    for name, key, status in unreadable.select(bucket, "object_key", "status").toLocalIterator(True):
+    unreadable = files.where(F.col("status") != LOADED).select(bucket, "object_key", "status")
+    for name, key, status in unreadable.toLocalIterator(prefetchPartitions=True):
         log.error("Skipped %s in %s: %s", key, name, status)
 
 

@@ -2,12 +2,14 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from floorsift.sources.tables import SCHEMAS
+from floorsift.sinks.increments import DELETED, KeyedTable
+from floorsift.sources.tables import SCHEMAS, no_rows
 from floorsift.storage import Storage, join, without_globs
 
 DEFAULT_BATCH_BYTES = 64 * 1024**3
@@ -36,7 +38,8 @@ def watch_bucket(
         .load(without_globs(location))
     )
     key = F.substr("path", F.lit(len(Storage(spark).qualified(location)) + 2))
-    modified_at = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    modified_at = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch)
     return landed.select(
         F.xxhash64(F.lit(bucket_name), key).alias("object_id"),
         F.lit(bucket_name).alias("bucket_name"),
@@ -66,3 +69,28 @@ class StreamJob(ABC):
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's plan and sink."""
+
+
+class TableStream(StreamJob):
+    """A streaming aggregation whose changed rows are applied to a stored table after each batch.
+
+    Aggregating combines a key's rows before the shuffle, so a hot key costs no more than another.
+    """
+
+    source: ClassVar[str]
+    keys: ClassVar[tuple[str, ...]]
+
+    @abstractmethod
+    def aggregate(self, rows: DataFrame) -> DataFrame:
+        """One row per key, from rows of the ``source`` table. ``is_deleted`` removes a key."""
+
+    def read(self) -> DataFrame:
+        return self._table().read()
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        changes = self.aggregate(stream).writeStream.outputMode("update")
+        return changes.foreachBatch(self._table().apply)
+
+    def _table(self) -> KeyedTable:
+        schema = self.aggregate(no_rows(self.spark, self.source)).drop(DELETED).schema
+        return KeyedTable(self.spark, self.root, self.keys, schema)

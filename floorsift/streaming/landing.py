@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from floorsift.operators.cleaning import union_all
+from floorsift.operators.routing import DATASET, Datasets
 from floorsift.plans.curation import STANDARD
-from floorsift.sinks.increments import IncrementOutputs, Increments, KeyedTable
-from floorsift.sinks.outputs import DATASET
+from floorsift.sinks.increments import IncrementOutputs, Increments
 from floorsift.sources import objects
 from floorsift.sources.tables import RECORD_COLUMNS, no_rows
 from floorsift.storage import join
-from floorsift.streaming.job import StreamJob
+from floorsift.streaming.job import StreamJob, TableStream
 
 _BATCH = "batch_id"
 
@@ -26,7 +26,7 @@ class ContinuousCuration(StreamJob):
     """
 
     def read(self) -> DataFrame:
-        schema = self._homes(no_rows(self.spark, "bucket_objects")).drop(DATASET).schema
+        schema = self._curate(no_rows(self.spark, "bucket_objects")).combined.drop(DATASET).schema
         batches = self._table("rejected").numbers()
         return union_all(
             [
@@ -45,7 +45,7 @@ class ContinuousCuration(StreamJob):
 
     def _write_batch(self, landed: DataFrame, batch_id: int) -> None:
         outputs = IncrementOutputs(self.root, column=_BATCH, number=batch_id)
-        outputs.write(self._homes(landed), STANDARD.datasets)
+        outputs.write(self._curate(landed))
         # Written last, so it also marks the batch as complete.
         self._table("rejected").write(batch_id, self._rejections(landed).hint("rebalance"))
 
@@ -53,11 +53,11 @@ class ContinuousCuration(StreamJob):
         return Increments(self.spark, join(self.root, name), _BATCH)
 
     @staticmethod
-    def _homes(landed: DataFrame) -> DataFrame:
+    def _curate(landed: DataFrame) -> Datasets:
         files = objects.csv_files(landed).where(F.col("header") == F.lit(list(RECORD_COLUMNS)))
         columns = dict(zip(RECORD_COLUMNS, RECORD_COLUMNS))
         records = objects.named_records(files, columns, ["object_id", "bucket_name"])
-        return replace(STANDARD, scope=("object_id",), prefer=RECORD_COLUMNS).homes(records)
+        return replace(STANDARD, scope=("object_id",), prefer=RECORD_COLUMNS).split(records)
 
     @staticmethod
     def _rejections(landed: DataFrame) -> DataFrame:
@@ -74,29 +74,15 @@ class ContinuousCuration(StreamJob):
         )
 
 
-class HeaderGuard(StreamJob):
+class HeaderGuard(TableStream):
     """Tally the headers in each bucket, to warn before a batch run fails its schema check."""
 
-    def read(self) -> DataFrame:
-        """The tally. ``is_usual`` marks each bucket's commonest header, or else its oldest."""
-        tally = self._table.read()
-        precedence = F.struct(-F.col("file_count"), "first_modified_at", "header_names")
-        usual = tally.groupBy("bucket_name").agg(F.min(precedence)["header_names"].alias("usual"))
-        is_usual = F.col("header_names") == F.col("usual")
-        return tally.join(usual, "bucket_name").withColumn("is_usual", is_usual).drop("usual")
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._tally(stream).writeStream.outputMode("update").foreachBatch(self._table.apply)
-
-    @property
-    def _table(self) -> KeyedTable:
-        schema = self._tally(no_rows(self.spark, "bucket_objects")).schema
-        return KeyedTable(self.spark, self.root, ("bucket_name", "header_names"), schema)
+    source = "bucket_objects"
+    keys = ("bucket_name", "header_names")
 
-    @staticmethod
-    def _tally(landed: DataFrame) -> DataFrame:
+    def aggregate(self, rows: DataFrame) -> DataFrame:
         return (
-            objects.readable_csv_files(landed)
+            objects.readable_csv_files(rows)
             .groupBy("bucket_name", F.array_join("header", "|").alias("header_names"))
             .agg(
                 F.count("*").alias("file_count"),
@@ -104,3 +90,11 @@ class HeaderGuard(StreamJob):
                 F.max("modified_at").alias("last_modified_at"),
             )
         )
+
+    def read(self) -> DataFrame:
+        """The tally. ``is_usual`` marks each bucket's commonest header, and in a tie its oldest."""
+        tally = super().read()
+        precedence = F.struct(-F.col("file_count"), "first_modified_at", "header_names")
+        usual = tally.groupBy("bucket_name").agg(F.min(precedence)["header_names"].alias("usual"))
+        is_usual = F.col("header_names") == F.col("usual")
+        return tally.join(usual, "bucket_name").withColumn("is_usual", is_usual).drop("usual")

@@ -6,14 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from floorsift.functions.casts import read_float
 from floorsift.operators.cleaning import require_columns
-from floorsift.plans.current import recency
+from floorsift.operators.routing import DATASET
 from floorsift.plans.curation import AREA, FLAG, STANDARD, typed
-from floorsift.sinks.increments import DELETED, KeyedTable
-from floorsift.sinks.outputs import DATASET
+from floorsift.plans.current import recency
+from floorsift.sinks.increments import DELETED
 from floorsift.sinks.parquet import read_parquet
 from floorsift.sources.tables import no_rows
 from floorsift.storage import join
-from floorsift.streaming.job import StreamJob
+from floorsift.streaming.job import StreamJob, TableStream
 
 HOT_KEY_SLICES = 256
 
@@ -45,30 +45,21 @@ class FirstSightings(StreamJob):
         )
 
 
-class CurrentHomes(StreamJob):
+class CurrentHomes(TableStream):
     """Keep one table of current flats and houses, moving or removing homes as records arrive.
 
     The state holds each property's newest record of any size or type. That is what stops an older
     record that arrives late from bringing back a home which has been removed.
     """
 
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._changes(stream).writeStream.outputMode("update").foreachBatch(self._table.apply)
-
-    @property
-    def _table(self) -> KeyedTable:
-        schema = self._changes(no_rows(self.spark, "property_rows")).drop(DELETED).schema
-        return KeyedTable(self.spark, self.root, ("uprn",), schema)
+    source = "property_rows"
+    keys = ("uprn",)
 
-    @staticmethod
-    def _changes(records: DataFrame) -> DataFrame:
+    def aggregate(self, rows: DataFrame) -> DataFrame:
         details = ["row_id", "delivered_at", AREA, "administrative_area"]
         record = F.struct(STANDARD.dataset().alias(DATASET), *details)
         return (
-            require_columns(typed(require_columns(records, ["uprn", FLAG])), [AREA])
+            require_columns(typed(require_columns(rows, ["uprn", FLAG])), [AREA])
             .groupBy("uprn")
             .agg(F.max_by(record, recency()).alias("newest"))
             .select("uprn", "newest.*")
@@ -76,24 +67,15 @@ class CurrentHomes(StreamJob):
         )
 
 
-class DailyIntake(StreamJob):
+class DailyIntake(TableStream):
     """Count the records, the usable ones and the commonest faults per delivery day and district."""
 
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._counts(stream).writeStream.outputMode("update").foreachBatch(self._table.apply)
-
-    @property
-    def _table(self) -> KeyedTable:
-        schema = self._counts(no_rows(self.spark, "property_rows")).schema
-        return KeyedTable(self.spark, self.root, ("delivery_day", "administrative_area"), schema)
+    source = "property_rows"
+    keys = ("delivery_day", "administrative_area")
 
-    @staticmethod
-    def _counts(records: DataFrame) -> DataFrame:
+    def aggregate(self, rows: DataFrame) -> DataFrame:
         day = F.col("delivered_at").cast("date").alias("delivery_day")
-        return records.groupBy(day, "administrative_area").agg(
+        return rows.groupBy(day, "administrative_area").agg(
             F.count("*").alias("row_count"),
             F.count_if(STANDARD.qualifies()).alias("qualifying_rows"),
             F.count_if(F.isnull("uprn")).alias("null_uprn_rows"),
