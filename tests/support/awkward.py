@@ -14,8 +14,12 @@ AREAS = [
     *("80", "79.999999", "79.99", "90", "90.0", " 90 ", "\t95\x0b", "1e2", "+85", "120.", ".5"),
     *("40", "200", "150.25", "433.3", "9999", "-1", "0", "90f", "1e50", "NaN", "nan", "inf"),
     *("-Infinity", "+NaN", "0x1p7", "n/a", "1,200", "", " ", "９０", "90\x01", None),
+    *("85,5", "95 m2", "95M²"),
+]
+FLAGS = [
+    *["1"] * 8,
+    *("0", "1.0", "01", " 1", ".5", "-1.9", "2", "yes", "1e2", "2147483648", "", None),
 ]
-FLAGS = ["1"] * 8 + ["0", "1.0", "01", " 1", ".5", "-1.9", "2", "yes", "1e2", "2147483648", "", None]
 TYPES = ["flat", "house"] * 5 + ["bungalow", "Flat", " house", "ﬂat", "a/b c", "unknown", "", None]
 DISTRICTS = ["Avon", "Avon ", "AVON", "007", "7", "a/b=c", "St Æ's, 100%", "null", "", None]
 ODD_UPRNS = [None, None, "", "0", "000000000000", "99", "unknown", "12 ", " 12", "012", "1.2E+11"]
@@ -87,6 +91,9 @@ def _property_rows(draw: random.Random) -> list[dict]:
         for uprn in uprns:
             base = {"file_id": file_id, "delivered_at": draw.choice(TIMES)}
             rows.append(base | _record(draw) | {"uprn": str(uprn), "address": None})
+    for area in ("900", "1076.4", "850,5", "90 sqm", "1200", "640", "n/a"):
+        base = {"file_id": 41, "delivered_at": TIMES[0]}
+        rows.append(base | _record(draw) | {"total_floor_area": area})
     row_ids = draw.sample(range(-50, 5000), len(rows))
     return [{"row_id": row_id} | row for row_id, row in zip(row_ids, rows)]
 
@@ -119,7 +126,8 @@ def _csv(draw: random.Random, header: list[str], records: int, separator: str =
     for _ in range(records):
         values = _record(draw)
         fields = [values.get(name.strip().lower(), "other") for name in header]
-        fields = draw.choice([fields] * 8 + [fields[:-1], fields[:3], [*fields, ""], [*fields, "x"]])
+        ragged = [fields[:-1], fields[:3], [*fields, ""], [*fields, "x"]]
+        fields = draw.choice([fields] * 8 + ragged)
         lines.append(draw.choice([separator.join(map(field, fields))] * 20 + ["", "  ", lines[0]]))
     end = draw.choice(["\n", "\r\n"])
     start = draw.choice(["", "\ufeff"]) + draw.choice(["", "", f"  {end}{end}"])

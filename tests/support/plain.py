@@ -93,11 +93,8 @@ class CsvText:
 
     def records(self, header: list[str] | None = None) -> list[dict]:
         names = header or self.header
-        return [
-            {name: (fields[at] or None) if (at := names.index(name)) < len(fields) else None
-             for name in names}
-            for _, _, fields in self.lines
-        ]
+        padded = (fields + [""] * len(names) for _, _, fields in self.lines)
+        return [{name: fields[names.index(name)] or None for name in names} for fields in padded]
 
 
 def parse(text: str, separator: str = ",") -> CsvText | None:

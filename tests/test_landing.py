@@ -155,7 +155,7 @@ def test_rescued_copies_hold_the_same_fields(spark, data_dir, tmp_path):
 
 def is_date(value: str) -> bool:
     try:
-        return bool(re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value) and date.fromisoformat(value))
+        return date.fromisoformat(value).isoformat() == value
     except ValueError:
         return False
 
@@ -199,7 +199,7 @@ def quote(fields: list[str]) -> list[str]:
     return ['"' + f.replace('"', '""') + '"' if re.search('[",]', f) else f for f in fields]
 
 
-def test_realignment_restores_records_that_were_damaged_on_purpose(spark, larger_sample_dir, tmp_path):
+def test_realignment_restores_records_damaged_on_purpose(spark, larger_sample_dir, tmp_path):
     draw = random.Random(7)
     lines, truth = [",".join(RECORD_COLUMNS)], {}
     for row in read_rows(larger_sample_dir, "property_rows")[:6000]:
@@ -220,7 +220,8 @@ def test_realignment_restores_records_that_were_damaged_on_purpose(spark, larger
             truth[len(lines)] = damage, [field or None for field in fields]
     landed = {"object_id": 1, "bucket_name": "b", "object_key": "a.csv"}
     landed |= {"modified_at": datetime(2024, 1, 1), "body": "\n".join(lines).encode()}
-    repaired = realign.realign_ragged_records(spark, write_tables(tmp_path, bucket_objects=[landed]))
+    data_dir = write_tables(tmp_path, bucket_objects=[landed])
+    repaired = realign.realign_ragged_records(spark, data_dir)
 
     restored = {r["line_no"]: [r[name] for name in RECORD_COLUMNS] for r in rows_of(repaired)}
     for damage, numbers in plain.grouped(truth, lambda number: truth[number][0]).items():
