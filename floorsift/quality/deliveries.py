@@ -61,15 +61,11 @@ def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     so_far = Window.partitionBy("stretch").orderBy("first_row_id")
     latest = F.greatest(F.max("delivered_at").over(so_far), "carried")
+    delay = F.col("latest_loaded_at") - F.col("delivered_at")
     return (
         files.join(carried, "stretch")
         .withColumn("latest_loaded_at", latest)
         .where(F.col("delivered_at") < F.col("latest_loaded_at"))
-        .select(
-            "file_id",
-            "row_count",
-            "delivered_at",
-            "latest_loaded_at",
-            F.timestamp_diff("SECOND", "delivered_at", "latest_loaded_at").alias("seconds_late"),
-        )
+        .withColumn("seconds_late", delay.cast("long"))
+        .select("file_id", "row_count", "delivered_at", "latest_loaded_at", "seconds_late")
     )
