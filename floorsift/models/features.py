@@ -12,7 +12,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorsift.functions.casts import read_float, read_int
+from floorsift.functions.casts import read_float
 from floorsift.functions.text import fold_label
 
 HOLDOUT_EVERY = 5
@@ -25,18 +25,18 @@ def is_held_out() -> Column:
 
 
 def rooms() -> Column:
-    """The number of habitable rooms, reading ``10+`` as 10."""
-    return _within(read_int(F.rtrim(F.col("habitable_rooms"), F.lit("+"))), 0, 20)
+    """The number of habitable rooms, reading ``10+`` as 10 and ``3.0`` as 3."""
+    return F.regexp_extract("habitable_rooms", r"\A\d{1,2}", 0)
 
 
 def era() -> Column:
-    return F.floor(_within(read_int("built_year"), 1500, 2100) / 20)
+    """The decade in which a home was built."""
+    return F.regexp_extract("built_year", r"\A(\d{3})\d\z", 1)
 
 
 def size_band() -> Column:
     """The floor area in steps of about a tenth."""
-    area = read_float("total_floor_area")
-    return F.floor(F.ln(_within(area, 5, 5000)) * 10)
+    return F.round(F.ln(read_float("total_floor_area")), 1)
 
 
 def district() -> Column:
@@ -45,12 +45,8 @@ def district() -> Column:
 
 def address_form() -> Column:
     """How an address starts: with a word such as ``flat``, a number, or a number and a letter."""
-    address = fold_label("address")
-    return (
-        F.when(address.rlike(r"\A\d+[a-z]"), "12a")
-        .when(address.rlike(r"\A\d"), "12")
-        .otherwise(F.regexp_extract(address, r"\A\p{L}*", 0))
-    )
+    first_word = F.substring_index(F.ltrim("address"), " ", 1)
+    return F.lower(F.translate(first_word, "0123456789,", "#" * 10))
 
 
 def traits(described_by: Mapping[str, Column]) -> Column:
@@ -83,7 +79,3 @@ def fit_linear_score(estimator: Estimator, descriptions: DataFrame) -> Column |
         F.lit(float(model.intercept)),
         lambda score, trait: score + F.coalesce(by_trait[trait], F.lit(0.0)),
     )
-
-
-def _within(value: Column, least: int, greatest: int) -> Column:
-    return F.when(value.between(least, greatest), value)

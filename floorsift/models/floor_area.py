@@ -27,7 +27,7 @@ def estimate_floor_area(spark: SparkSession, data_dir: str) -> DataFrame:
         {
             "type": kind,
             "rooms": rooms,
-            "rooms_of_type": F.concat(kind, rooms.cast("string")),
+            "rooms_of_type": F.concat(kind, rooms),
             "era": features.era(),
             "district": features.district(),
             "address": features.address_form(),

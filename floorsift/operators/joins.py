@@ -8,7 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 50_000
+# A key with more rows than this is hot. Its slices are smaller, so that they spread evenly.
+HOT_ROWS = 50_000
+SLICES_PER_HOT_ROWS = 8
 MAX_SLICES = 65_536
 MAX_HOT_KEYS = 10_000
 
@@ -30,7 +32,7 @@ def skew_join(
     spread_by: Sequence[str],
     how: str = "inner",
     nulls_equal: bool = False,
-    rows_per_slice: int = ROWS_PER_SLICE,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Join ``rows`` with ``table``, splitting the hot keys of ``rows`` over many tasks.
 
@@ -42,7 +44,7 @@ def skew_join(
     The key columns must have the same types on both sides.
     """
     keys = list(keys)
-    hot_keys = _hot_keys(rows, keys, rows_per_slice)
+    hot_keys = _hot_keys(rows, keys, hot_rows)
     if hot_keys is not None:
         own_slice = F.pmod(F.xxhash64(*spread_by), F.col("_slices"))
         every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
@@ -54,26 +56,21 @@ def skew_join(
     return rows.join(table, keys, how).drop("_slice")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], rows_per_slice: int) -> DataFrame | None:
+def _hot_keys(rows: DataFrame, keys: list[str], hot_rows: int) -> DataFrame | None:
     """The hash and the number of slices of the most frequent keys, or None if none is hot."""
     hottest = (
         rows.groupBy(F.xxhash64(*keys).alias("key_hash"))
         .agg(F.count("*").alias("rows"))
-        .where(F.col("rows") > rows_per_slice)
+        .where(F.col("rows") > hot_rows)
         .orderBy(F.desc("rows"))
         .limit(MAX_HOT_KEYS)
         .collect()
     )
     if not hottest:
         return None
-    return rows.sparkSession.createDataFrame(
-        pa.table(
-            {
-                "_key_hash": [key.key_hash for key in hottest],
-                "_slices": [min(key.rows // rows_per_slice + 1, MAX_SLICES) for key in hottest],
-            }
-        )
-    )
+    hashes = [key.key_hash for key in hottest]
+    slices = [min(SLICES_PER_HOT_ROWS * key.rows // hot_rows, MAX_SLICES) for key in hottest]
+    return rows.sparkSession.createDataFrame(pa.table({"_key_hash": hashes, "_slices": slices}))
 
 
 def _with_slice(rows: DataFrame, keys: list[str], hot_keys: DataFrame, which: Column) -> DataFrame:

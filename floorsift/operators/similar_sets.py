@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from floorsift.operators.joins import skew_join
 from floorsift.workspace import materialize
 
-# A join that pairs rows up multiplies them, so its hot keys are cut into small slices.
-PAIRING_SLICE = 256
+# A join that pairs rows up multiplies them, so a key is hot with far fewer rows than usual.
+HOT_WHEN_PAIRING = 256
 # Keeps a pair that is exactly at the threshold from being lost to rounding.
 _TOLERANCE = 1e-9
 
@@ -113,7 +113,7 @@ def _candidates(bundles: DataFrame, threshold: float) -> DataFrame:
     smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
     most_shared = F.least(F.col("rare_shared") + F.greatest("common_a", "common_b"), smaller)
     meetings = skew_join(
-        left, right.drop("weight"), ["bundle"], spread_by=["a"], rows_per_slice=PAIRING_SLICE
+        left, right.drop("weight"), ["bundle"], spread_by=["a"], hot_rows=HOT_WHEN_PAIRING
     )
     return materialize(
         meetings.where((F.col("a") < F.col("b")) & (smaller >= larger * threshold))
@@ -129,7 +129,7 @@ def _verify(candidates: DataFrame, bundles: DataFrame, threshold: float) -> Data
     of_a = bundles.select(F.col("set_id").alias("a"), "bundle", "weight")
     of_b = bundles.select(F.col("set_id").alias("b"), "bundle")
     return (
-        skew_join(of_a, candidates, ["a"], spread_by=["bundle"], rows_per_slice=PAIRING_SLICE**2)
+        skew_join(of_a, candidates, ["a"], spread_by=["bundle"])
         .join(of_b, ["b", "bundle"], "left_semi")
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.sum("weight").alias("shared"))
@@ -143,7 +143,7 @@ def _expand(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     for side in "ab":
         members = sets.select("representative", "set_id").toDF(side, f"set_{side}")
         pairs = skew_join(
-            members, pairs, [side], spread_by=[f"set_{side}"], rows_per_slice=PAIRING_SLICE
+            members, pairs, [side], spread_by=[f"set_{side}"], hot_rows=HOT_WHEN_PAIRING
         )
     return pairs.where((F.col("a") != F.col("b")) | (F.col("set_a") < F.col("set_b"))).select(
         F.least("set_a", "set_b").alias("set_a"),

@@ -29,7 +29,7 @@ def test_skew_join_equals_a_plain_join(spark, how, nulls_equal):
     table = make(spark, [("hot", 1), ("hot", 2), (None, 3), ("cold", 4), ("x", 5)], "key", "value")
     join = join_nulls_equal if nulls_equal else type(rows).join
     result = skew_join(
-        rows, table, ["key"], spread_by=["id"], how=how, nulls_equal=nulls_equal, rows_per_slice=10
+        rows, table, ["key"], spread_by=["id"], how=how, nulls_equal=nulls_equal, hot_rows=10
     )
     assert_same_rows(result, rows_of(join(rows, table, ["key"], how)))
 
@@ -40,7 +40,7 @@ def test_skew_join_spreads_a_hot_key_over_the_tasks(spark):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     rows = session.range(4000).withColumn("key", F.lit(7))
     totals = rows.groupBy("key").count()
-    joined = skew_join(rows, totals, ["key"], spread_by=["id"], rows_per_slice=50)
+    joined = skew_join(rows, totals, ["key"], spread_by=["id"], hot_rows=50)
     per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 4000 and max(per_task) < 2000
 
