@@ -1,5 +1,6 @@
 """Create and update external Parquet tables. Nothing here touches a table's files."""
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -53,8 +54,9 @@ def create_database(spark: SparkSession, database: str, output_root: str) -> Non
     )
 
 
-def partition_columns(spark: SparkSession, table: str) -> tuple[str, ...]:
-    return tuple(column.name for column in spark.catalog.listColumns(table) if column.isPartition)
+def describe(spark: SparkSession, table: str) -> dict:
+    """What the catalog holds on a table, such as its ``location`` and ``partition_columns``."""
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
 
 
 def register_table(spark: SparkSession, table: TableDefinition) -> None:
@@ -97,8 +99,12 @@ def _update(spark: SparkSession, table: TableDefinition) -> TableDefinition:
     }
     merged = replace(table, columns=(*(registered | retyped).values(), *added))
 
-    partitioning = partition_columns(spark, table.full_name)
-    if partitioning != table.partition_by or retyped.keys() & set(partitioning):
+    details, storage = describe(spark, table.full_name), Storage(spark)
+    partitioning = tuple(details.get("partition_columns", ()))
+    has_moved = storage.qualified(details["location"]) != storage.qualified(table.location)
+    if has_moved or partitioning != table.partition_by or retyped.keys() & set(partitioning):
+        if details["type"] != "EXTERNAL":
+            raise ValueError(f"{table.full_name} is managed; redefining it would delete its data")
         _redefine(spark, merged)
         return merged
     if retyped:
@@ -122,10 +128,8 @@ def _set_data_columns(
 
 
 def _redefine(spark: SparkSession, table: TableDefinition) -> None:
-    """Swap a table's definition, since no catalog can change its partitioning in place."""
-    if spark.catalog.getTable(table.full_name).tableType != "EXTERNAL":
-        raise ValueError(f"{table.full_name} is not external; redefining it would delete its data")
-    log.warning("The partitioning of %s has changed; redefining it", table.full_name)
+    """Swap an external table's definition, since its partitions cannot be changed in place."""
+    log.warning("The location or partitioning of %s has changed; redefining it", table.full_name)
     spark.sql(f"DROP TABLE {table.full_name}")
     _create(spark, table)
 

@@ -45,11 +45,15 @@ class IncrementalLoad:
         return self._run(new.select("file_id", F.lit(False).alias("withdrawn")), records)
 
     def load_current(self, files: DataFrame, records: DataFrame) -> int | None:
-        """Like :meth:`load_new`, but a file sent again under its name replaces the old version."""
+        """Like :meth:`load_new`, but a file sent again under its name replaces the old version.
+
+        Only a version that is among ``files`` can be recognised as old and withdrawn.
+        """
         current = current_versions(files).select("file_id", F.lit(True).alias("is_current"))
         changes = (
-            current.join(self.loaded_files(), "file_id", "full")
-            .where(F.isnull("is_current") | F.isnull(RUN))
+            files.join(current, "file_id", "left")
+            .join(self.loaded_files(), "file_id", "left")
+            .where(F.isnull("is_current") == F.isnotnull(RUN))
             .select("file_id", F.isnull("is_current").alias("withdrawn"))
         )
         return self._run(changes, records)

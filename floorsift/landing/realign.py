@@ -8,6 +8,7 @@ the likeliest of the repairs that give it the right number of fields.
 import math
 from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ UNSEEN_SHAPE = 1e-6
 
 _RECORD = ["object_id", "line_no"]
 _CONTINUES = ","
+_REPAIR_COLUMNS = "aligned array<string>, leftover array<string>, repair string"
 
 Shares = Mapping[str, float]
 
@@ -64,7 +66,7 @@ def realign(files: DataFrame) -> DataFrame:
         .groupBy(*_RECORD)
         .agg(F.collect_list(observation).alias("evidence"))
     )
-    repair = F.udf(_repair, "aligned array<string>, leftover array<string>, repair string")
+    repair = F.arrow_udf(_repair_all, _REPAIR_COLUMNS)
     return (
         ragged.join(evidence, _RECORD)
         .withColumn("result", repair("header", "fields", "evidence"))
@@ -113,8 +115,15 @@ def likeliest_moves(
     return path[::-1]
 
 
-def _repair(header: list[str], fields: list[str], evidence: list) -> tuple[list, list, str]:
-    shares = {(at, continues): found or {} for at, continues, found in evidence}
+def _repair_all(headers: pa.Array, fields: pa.Array, evidence: pa.Array) -> pa.Array:
+    texts = pa.list_(pa.string())
+    repairs = map(_repair, headers.to_pylist(), fields.to_pylist(), evidence.to_pylist())
+    result = pa.struct({"aligned": texts, "leftover": texts, "repair": pa.string()})
+    return pa.array(list(repairs), result)
+
+
+def _repair(header: list[str], fields: list[str], evidence: list[dict]) -> tuple[list, list, str]:
+    shares = {(seen["at"], seen["continues"]): dict(seen["shares"] or ()) for seen in evidence}
     opening = [shares[at, False] for at in range(len(fields))]
     continuing = [shares[at, True] for at in range(len(fields))]
     moves = likeliest_moves(header, opening, continuing)

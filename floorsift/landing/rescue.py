@@ -3,6 +3,7 @@
 import gzip
 import zlib
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ def unpack(body: bytes | None) -> tuple[bool, bytes] | None:
     if body is None:
         return None
     try:
-        data = gzip.decompress(body) if body.startswith(GZIP_SIGNATURE) else bytes(body)
+        data = gzip.decompress(body) if body.startswith(GZIP_SIGNATURE) else body
         if data.startswith(UTF16_MARKS):
             return True, data.decode("utf-16").encode()
         return False, data
@@ -41,7 +42,7 @@ def decode_files(landed: DataFrame) -> DataFrame:
     """
     signature = F.substring("body", 1, 2)
     is_packed = signature.isin(GZIP_SIGNATURE, *UTF16_MARKS)
-    unpack_column = F.udf(unpack, "was_utf16 boolean, data binary", useArrow=True)
+    unpack_column = F.arrow_udf(_unpack_all, "was_utf16 boolean, data binary")
     # Only packed bodies are handed to Python; plain ones never leave the JVM.
     unpacked = (
         landed.where(F.lower("object_key").rlike(r"\.csv(?:\.gz)?\z") & F.isnotnull("body"))
@@ -104,6 +105,11 @@ def rescue_skipped_files(
     return files.drop("path", "body")
 
 
+def _unpack_all(bodies: pa.Array) -> pa.Array:
+    unpacked = [unpack(body) for body in bodies.to_pylist()]
+    return pa.array(unpacked, pa.struct({"was_utf16": pa.bool_(), "data": pa.binary()}))
+
+
 def _split(line: Column) -> Column:
     by_semicolons = F.when(F.col("separator") == ";", csv.split_fields(line, ";"))
     return by_semicolons.otherwise(csv.split_fields(line, ","))

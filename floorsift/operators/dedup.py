@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from floorsift.names import column_names
+
 
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
@@ -21,4 +23,5 @@ def top_rows(
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One whole row per key: ``dropDuplicates`` with a survivor that reruns agree on."""
-    return top_rows(rows, keys, order, 1, "_position").drop("_position")
+    (position,) = column_names(["position"], reserved=rows.columns)
+    return top_rows(rows, keys, order, 1, position).drop(position)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from floorsift.names import quoted
 from floorsift.operators.cleaning import union_all
 from floorsift.operators.routing import DATASET, Datasets
-from floorsift.sinks.parquet import read_parquet, replace_folder, write_parquet
+from floorsift.sinks.parquet import append_to_folder, read_parquet, replace_folder
 from floorsift.sinks.sizing import DEFAULT_SIZING, FileSizing
 from floorsift.storage import join
 
@@ -86,10 +86,8 @@ class Outputs:
         """Write one dataset, in no more files than the sizing allows unless it is partitioned."""
         if not self.partition_by:
             rows = rows.coalesce(self.sizing.files(row_count))
-        if self.mode == "append":
-            write_parquet(rows, self.location(dataset), self.partition_by, append=True)
-        else:
-            replace_folder(rows, self.location(dataset), self.partition_by)
+        write = append_to_folder if self.mode == "append" else replace_folder
+        write(rows, self.location(dataset), self.partition_by)
 
     def read(self, written: Datasets) -> DataFrame:
         """Read back what is stored under the names of ``written``, as one frame of their shape."""

@@ -26,18 +26,19 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
 
 
 def write_parquet(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), *, append: bool = False
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists"
 ) -> None:
-    """Write Snappy Parquet. Unless ``append``, the folder must not exist yet."""
+    """Write Snappy Parquet, by default to a folder that must not exist yet."""
     if partition_by:
         # Gathers small partitions into few files, and splits a hot one over many tasks.
         rows = rows.hint("rebalance", *partition_by)
-    rows.write.parquet(
-        path,
-        mode="append" if append else "errorifexists",
-        partitionBy=list(partition_by),
-        compression="snappy",
-    )
+    rows.write.parquet(path, mode, list(partition_by), compression="snappy")
+
+
+def append_to_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add ``rows`` to the folder's contents, as new files."""
+    finish_replacements(rows.sparkSession, path)
+    write_parquet(rows, path, partition_by, "append")
 
 
 def replace_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

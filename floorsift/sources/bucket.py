@@ -4,7 +4,7 @@ import re
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -21,8 +21,8 @@ SOURCE = "source_file"
 FEW_SKIPPED_FILES = 1000
 
 _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?"
-# The names that Spark's file readers pass over.
-_HIDDEN_NAME = r"(?:^|/)(?!_metadata|_common_metadata)(?:\.|_[^/=]*(?:/|$))|\._COPYING_/"
+# Keys that Spark's file readers may pass over or fail to open.
+_HIDDEN_KEY = r"(?:\A|/)[_.]|\._COPYING_/|:"
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class CsvBucket:
     """The CSV files below one location, in any folder.
 
     Spark's readers do the scanning, so a file of any size is split over many tasks. Only the
-    files whose names those readers pass over are fetched whole.
+    files whose names those readers cannot handle are fetched whole.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -52,7 +52,7 @@ class CsvBucket:
         listing = (
             list_objects(self.spark, self.location)
             .where(objects.object_kind() == "csv")
-            .withColumn("hidden", F.col("object_key").rlike(_HIDDEN_NAME))
+            .withColumn("hidden", F.col("object_key").rlike(_HIDDEN_KEY))
         )
         headers = objects.csv_files(fetch_bodies(listing, self.location, ~F.col("hidden")))
         badly_encoded = F.isnotnull("badly_encoded")
@@ -94,7 +94,7 @@ class CsvBucket:
 
         schema = StructType([StructField(name, StringType()) for name in names])
         scanned = self._reader().csv(without_globs(self.location), schema, header=True, escape='"')
-        records = scanned.select(self._object_key(scanned).alias(SOURCE), *selected)
+        records = self._with_source(scanned).select(SOURCE, *selected)
         if self.summary.skipped_files:
             records = self._without_skipped_files(records)
         if self.summary.hidden_files:
@@ -117,17 +117,18 @@ class CsvBucket:
         )
 
     def _badly_encoded_files(self) -> DataFrame:
-        lines = self._reader().text(without_globs(self.location))
         return (
-            lines.where(~F.is_valid_utf8("value"))
-            .select(self._object_key(lines).alias("object_key"))
+            self._with_source(self._reader().text(without_globs(self.location)))
+            .where(~F.is_valid_utf8("value"))
+            .select(F.col(SOURCE).alias("object_key"))
             .distinct()
             .withColumn("badly_encoded", F.lit(True))
         )
 
-    def _object_key(self, scanned: DataFrame) -> Column:
-        """The path of a row's file, relative to the bucket."""
-        root = re.sub(_SCHEME_AND_HOST, "", self.location).rstrip("/")
+    def _with_source(self, scanned: DataFrame) -> DataFrame:
+        """Add each row's object key. Filters on it prune whole files before they are opened."""
+        depth = re.sub(_SCHEME_AND_HOST, "", self.location).rstrip("/").count("/")
         path = scanned.metadataColumn("_metadata")["file_path"]
-        key = F.regexp_replace(path, f"{_SCHEME_AND_HOST}(?:/[^/]*){{{root.count('/')}}}/", "")
-        return F.when(key.contains("%"), percent_decode(key)).otherwise(key)
+        key = F.regexp_replace(path, f"{_SCHEME_AND_HOST}(?:/[^/]*){{{depth}}}/", "")
+        key = F.when(path.contains("%"), percent_decode(key)).otherwise(key)
+        return scanned.withColumn(SOURCE, key).where(~F.col(SOURCE).rlike(_HIDDEN_KEY))

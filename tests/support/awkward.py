@@ -137,7 +137,8 @@ def _csv(draw: random.Random, header: list[str], records: int, separator: str =
 def _bucket_objects(draw: random.Random) -> list[dict]:
     standard = list(RECORD_COLUMNS)
     required = ["property_type", "total_floor_area_known", "uprn", "total_floor_area"]
-    clashing = ["ID", "", "a.b", "dataset", "source_file", *required, "id", "uprn", "x`y"]
+    clashing = ["ID", "", "a.b", "dataset", "source_file", "_metadata", "position", "x`y"]
+    clashing += [*required, "id", "uprn"]
     same = _csv(draw, standard, 30).encode()
     deliberately_damaged = {
         "missing.csv": None,
@@ -158,6 +159,9 @@ def _bucket_objects(draw: random.Random) -> list[dict]:
             "a.csv/copy.csv": same,
             "again [1] 100%+é.csv": same,
             "_hidden.csv": _csv(draw, standard, 30).encode(),
+            "_metadata.csv": _csv(draw, standard, 5).encode(),
+            "_metadata/_a=b.csv": _csv(draw, standard, 5).encode(),
+            "at 12:30.csv": _csv(draw, standard, 5).encode(),
             ".dot/b.csv": _csv(draw, standard, 30).encode(),
             "x=1/deep/er/c.xlsx.csv": _csv(draw, standard, 60).encode(),
             "header_only.csv": _csv(draw, standard, 0).encode(),

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from floorsift.catalog.crawl import Deployments, crawl, crawl_output_tables, recrawl_update_catalog
-from floorsift.catalog.definitions import full_name, partition_columns
+from floorsift.catalog.definitions import describe, full_name
 from floorsift.catalog.folders import register_folders
 from floorsift.names import catalog_name
 from floorsift.sources.inventory import read_inventory
@@ -45,7 +45,7 @@ def test_a_crawl_registers_what_it_reports(spark, awkward_dir):
                 column["column_name"]: column["data_type"] for column in columns
             }
     houses = full_name(deployments.database("live"), "houses")
-    assert set(partition_columns(spark, houses)) == {"administrative_area", "year"}
+    assert set(describe(spark, houses)["partition_columns"]) == {"administrative_area", "year"}
 
 
 def test_a_recrawl_leaves_the_types_that_it_reports(spark, awkward_dir, caplog):
@@ -87,6 +87,28 @@ def test_a_type_changes_in_place_once_all_files_agree(spark, tmp_path, database)
     assert spark.sql(f"SHOW TBLPROPERTIES {table} (steward)").first()["value"] == "housing"
 
 
+def test_a_table_follows_its_data_to_a_new_location_and_layout(spark, tmp_path, database):
+    put(tmp_path / "old place" / "flats" / "1.parquet", uprn=["1"], district=["a"])
+    put(tmp_path / "new place" / "flats" / "district=b" / "2.parquet", uprn=["2"])
+    (table,) = register_folders(spark, str(tmp_path / "old place"), database).values()
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES (steward = 'housing')")
+    register_folders(spark, str(tmp_path / "old place"), database)
+    assert describe(spark, table)["table_properties"]["steward"] == "housing"
+
+    register_folders(spark, str(tmp_path / "new place"), database)
+    assert_same_rows(spark.table(table), [{"uprn": "2", "district": "b"}])
+    assert (tmp_path / "old place" / "flats" / "1.parquet").exists()
+
+
+def test_a_managed_table_is_never_redefined(spark, tmp_path, database):
+    spark.sql(f"CREATE DATABASE {database}")
+    spark.range(3).write.saveAsTable(f"{database}.flats")
+    put(tmp_path / "flats" / "1.parquet", uprn=["1"])
+    with pytest.raises(ValueError, match="managed"):
+        register_folders(spark, str(tmp_path), database)
+    assert spark.table(f"{database}.flats").count() == 3
+
+
 def test_a_vanished_folder_is_logged_and_its_table_kept(spark, tmp_path, database, caplog):
     put(tmp_path / "before" / "houses" / "1.parquet", uprn=["1"])
     (table,) = register_folders(spark, str(tmp_path / "before"), database).values()

@@ -87,6 +87,15 @@ def test_replacing_sets_the_earlier_rows_aside(records, tmp_path):
     assert pq.read_table(earlier)["row_id"].to_pylist() == [10]
 
 
+def test_appending_first_completes_a_stopped_replacement(records, tmp_path, stop_at):
+    publish(records.where("file_id = 1"), Outputs(str(tmp_path)))
+    stop_at(Storage, "move", 2)
+    with pytest.raises(Stopped):
+        publish(records.where("file_id = 2"), Outputs(str(tmp_path)))
+    homes = publish(records.where("file_id = 3"), Outputs(str(tmp_path), mode="append"))
+    assert row_ids(homes.where("dataset = 'flats'")) == [20, 30]
+
+
 def test_the_sizing_limits_the_number_of_files(spark, sample_dir, tmp_path):
     sizing = FileSizing(row_bytes=1, file_bytes=100)
     publish(read_table(spark, sample_dir, "property_rows"), Outputs(str(tmp_path), sizing=sizing))
@@ -148,6 +157,7 @@ def test_a_resent_file_withdraws_the_earlier_rows(spark, records, tmp_path, stop
     assert row_ids(load.homes()) == [20, 21, 30, 31]
     assert sorted(pq.read_table(tmp_path / "houses")["row_id"].to_pylist()) == [21, 31]
     assert load.load_current(files, records) is None
+    assert load.load_current(files.where("file_id = 3"), records) is None
 
 
 @pytest.mark.parametrize("move", [1, 2, 3])
