@@ -14,7 +14,6 @@ from floorsift.functions.text import is_blank, null_if_empty
 
 BYTE_ORDER_MARK = "\ufeff"
 
-_LINE_END = r"\r?\n|\r\z"
 _FIRST_FILLED_LINE = r"(?md)^(?! *+\r?$)(.*?)\r?$"
 
 
@@ -22,15 +21,18 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def header_line(text: Column | str) -> Column:
+def header_line(text: Column) -> Column:
     """The first line that is not blank, or null if there is none."""
-    return null_if_empty(F.regexp_extract(text, _FIRST_FILLED_LINE, 1))
+    # Nearly always it is the very first, and the rest of the text need not be decoded.
+    first_line = F.substring_index(text, "\n", 1)
+    searched = F.when(first_line.rlike(r"[^ \r]"), first_line).otherwise(text)
+    return null_if_empty(F.regexp_extract(searched, _FIRST_FILLED_LINE, 1))
 
 
 def filled_lines(text: Column | str) -> Column:
     """The header and the records as ``array<struct<line_no, line>>``, numbered from 1."""
     numbered = F.transform(
-        F.split(text, _LINE_END),
+        _lines(text),
         lambda line, index: F.struct((index + 1).cast("long").alias("line_no"), line.alias("line")),
     )
     return F.filter(numbered, lambda entry: ~is_blank(entry["line"]))
@@ -43,7 +45,7 @@ def record_lines(text: Column | str) -> Column:
 
 def record_count(text: Column | str) -> Column:
     """The number of records in a text that has a header."""
-    lines = F.filter(F.split(text, _LINE_END), lambda line: ~is_blank(line))
+    lines = F.filter(_lines(text), lambda line: ~is_blank(line))
     return F.array_size(lines).cast("long") - 1
 
 
@@ -65,3 +67,7 @@ def join_fields(fields: Column) -> Column:
 
     line = F.array_join(F.transform(fields, written), ",")
     return F.when(line == "", '""').otherwise(line)
+
+
+def _lines(text: Column | str) -> Column:
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")

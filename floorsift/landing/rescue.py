@@ -57,7 +57,7 @@ def decode_files(landed: DataFrame) -> DataFrame:
     semicolons, commas = (F.regexp_count("header", F.lit(mark)) for mark in ";,")
     return (
         unpacked.withColumn("text", text.otherwise(F.decode("body", "ISO-8859-1")))
-        .withColumn("header", csv.header_line("text"))
+        .withColumn("header", csv.header_line(F.col("text")))
         .withColumns(
             {
                 "text": F.when(has_header, F.col("text")),

@@ -1,10 +1,9 @@
 """Load the CSV files of one bucket as a single table."""
 
-import re
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -20,10 +19,6 @@ SOURCE = "source_file"
 # Up to this many unreadable files are excluded from the scan by name; more take a join.
 FEW_SKIPPED_FILES = 1000
 
-_SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?"
-# Keys that Spark's file readers may pass over or fail to open.
-_HIDDEN_KEY = r"(?:\A|/)[_.]|\._COPYING_/|:"
-
 
 @dataclass(frozen=True)
 class BucketSummary:
@@ -32,6 +27,7 @@ class BucketSummary:
     loaded_files: int
     skipped_files: int
     hidden_files: int
+    last_modified_second: int | None
     header: list[str] | None
 
 
@@ -52,12 +48,13 @@ class CsvBucket:
         listing = (
             list_objects(self.spark, self.location)
             .where(objects.object_kind() == "csv")
-            .withColumn("hidden", F.col("object_key").rlike(_HIDDEN_KEY))
+            .withColumn("hidden", _is_hidden("object_key"))
         )
         headers = objects.csv_files(fetch_bodies(listing, self.location, ~F.col("hidden")))
         badly_encoded = F.isnotnull("badly_encoded")
         files = headers.join(self._badly_encoded_files(), "object_key", "left").select(
             "object_key",
+            "modified_at",
             "hidden",
             F.when(badly_encoded, "not_utf8").otherwise(F.col("status")).alias("status"),
             F.when(~badly_encoded, F.col("header")).alias("header"),
@@ -71,7 +68,8 @@ class CsvBucket:
             *self.files.agg(
                 F.count_if(loaded),
                 F.count_if(~loaded),
-                F.count_if(loaded & F.col("hidden")),
+                F.count_if("hidden"),
+                (F.max("modified_at") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long"),
                 F.when(F.min("header") == F.max("header"), F.min("header")),
             ).first()
         )
@@ -94,14 +92,16 @@ class CsvBucket:
 
         schema = StructType([StructField(name, StringType()) for name in names])
         scanned = self._reader().csv(without_globs(self.location), schema, header=True, escape='"')
-        records = self._with_source(scanned).select(SOURCE, *selected)
-        if self.summary.skipped_files:
-            records = self._without_skipped_files(records)
+        # A file that landed after the listing has not been checked, and waits for the next run.
+        modified = F.unix_seconds(scanned.metadataColumn("_metadata")["file_modification_time"])
+        listed = scanned.where(modified <= self.summary.last_modified_second)
+        records = listed.select(self._object_key(listed).alias(SOURCE), *selected)
         if self.summary.hidden_files:
             hidden = self.files.where(F.col("hidden") & (F.col("status") == objects.LOADED))
             files = objects.csv_files(fetch_bodies(hidden.select("object_key"), self.location))
-            records = records.union(objects.named_records(files, columns, ["object_key"]))
-        return records
+            fetched = objects.named_records(files, columns, ["object_key"])
+            records = records.where(~_is_hidden(SOURCE)).union(fetched)
+        return self._without_skipped_files(records) if self.summary.skipped_files else records
 
     def _without_skipped_files(self, records: DataFrame) -> DataFrame:
         skipped = self.files.where(F.col("status") != objects.LOADED)
@@ -117,18 +117,23 @@ class CsvBucket:
         )
 
     def _badly_encoded_files(self) -> DataFrame:
+        lines = self._reader().text(without_globs(self.location))
         return (
-            self._with_source(self._reader().text(without_globs(self.location)))
-            .where(~F.is_valid_utf8("value"))
-            .select(F.col(SOURCE).alias("object_key"))
+            lines.where(~F.is_valid_utf8("value"))
+            .select(self._object_key(lines).alias("object_key"))
+            .where(~_is_hidden("object_key"))
             .distinct()
             .withColumn("badly_encoded", F.lit(True))
         )
 
-    def _with_source(self, scanned: DataFrame) -> DataFrame:
-        """Add each row's object key. Filters on it prune whole files before they are opened."""
-        depth = re.sub(_SCHEME_AND_HOST, "", self.location).rstrip("/").count("/")
+    def _object_key(self, scanned: DataFrame) -> Column:
+        """Each row's object key. A filter on it prunes whole files before they are opened."""
+        root = Storage(self.spark).uri(self.location).partition(":")[2].strip("/") + "/"
         path = scanned.metadataColumn("_metadata")["file_path"]
-        key = F.regexp_replace(path, f"{_SCHEME_AND_HOST}(?:/[^/]*){{{depth}}}/", "")
-        key = F.when(path.contains("%"), percent_decode(key)).otherwise(key)
-        return scanned.withColumn(SOURCE, key).where(~F.col(SOURCE).rlike(_HIDDEN_KEY))
+        key = F.substr(path, F.instr(path, root) + len(root))
+        return F.when(key.contains("%"), percent_decode(key)).otherwise(key)
+
+
+def _is_hidden(key: str) -> Column:
+    """Whether Spark's file readers may pass over an object, or fail to open it."""
+    return F.col(key).rlike(r"(?:\A|/)[_.]|\._COPYING_/|:")

@@ -36,8 +36,9 @@ def csv_files(objects: DataFrame) -> DataFrame:
     text = F.when(F.is_valid_utf8(raw_text), csv.without_byte_order_mark(raw_text))
     return (
         objects.where(object_kind() == "csv")
-        .withColumn("text", text)
-        .withColumn("header", csv.header_line("text"))
+        # Exploding one value keeps the optimizer from validating the body again in every filter.
+        .withColumn("text", F.explode(F.array(text)))
+        .withColumn("header", csv.header_line(F.col("text")))
         .withColumns(
             {
                 "status": F.when(F.isnull("body"), "missing")

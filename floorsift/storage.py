@@ -1,6 +1,8 @@
 """Folder-level operations on any file system that Spark can reach."""
 
 import re
+import string
+from urllib.parse import quote
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
@@ -18,7 +20,8 @@ def without_globs(path: str) -> str:
 
 def open_in_task(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The Arrow file system and path for a URI from :meth:`Storage.uri`, for use in tasks."""
-    file_system, path = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    ascii_uri = quote(re.sub(r"^s3[an]:", "s3:", uri), safe=string.punctuation)
+    file_system, path = pyarrow.fs.FileSystem.from_uri(ascii_uri)
     return file_system, path.rstrip("/")
 
 
@@ -39,9 +42,9 @@ class Storage:
         return file_system.makeQualified(hadoop_path).toString()
 
     def uri(self, path: str) -> str:
-        """The absolute form of a path, percent-encoded."""
+        """The absolute form of a path, percent-encoded as in Spark's file metadata."""
         file_system, hadoop_path = self._resolve(path)
-        return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+        return file_system.makeQualified(hadoop_path).toUri().toString()
 
     def exists(self, path: str) -> bool:
         file_system, hadoop_path = self._resolve(path)

@@ -1,6 +1,8 @@
 """The main job and the command line, on real folders of made-up CSV files."""
 
 import logging
+import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -82,6 +84,14 @@ def test_a_bucket_reads_like_python_does(spark, tmp_path, monkeypatch, caplog, f
     assert len(caplog.records) == sum(status != "loaded" for status in statuses.values())
 
 
+def test_a_file_that_lands_after_the_check_waits_for_the_next_run(spark, tmp_path):
+    bucket = CsvBucket(spark, make_bucket(tmp_path, {"a.csv": TWO_HOMES}))
+    assert bucket.summary.loaded_files == 1
+    make_bucket(tmp_path, {"b.csv": "other,columns\n1,2\n"})
+    os.utime(tmp_path / "b.csv", (0, time.time() + 2))
+    assert {row["source_file"] for row in rows_of(bucket.records())} == {"a.csv"}
+
+
 def test_a_file_split_over_tasks_is_still_deduplicated_as_one(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
