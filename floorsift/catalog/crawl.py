@@ -52,12 +52,18 @@ class Deployments:
         return join(self.storage_root, database_name, "output")
 
     def register(self, spark: SparkSession, columns: DataFrame) -> None:
-        """Create or update tables from rows in the shape of ``catalog_columns``."""
-        entry = F.struct("column_no", "column_name", "data_type", "is_partition")
-        tables = columns.groupBy(*TABLE).agg(F.sort_array(F.collect_list(entry)))
-        for database_name, table_name, entries in tables.toLocalIterator():
-            create_database(spark, self.database(database_name), self.output_root(database_name))
-            register_table(spark, self._definition(database_name, table_name, entries))
+        """Create or update tables from rows in the shape of ``catalog_columns``.
+
+        A table with a column whose ``data_type`` is null is logged and left as it is.
+        """
+        column = F.struct("column_no", "column_name", "data_type", "is_partition")
+        tables = columns.groupBy(*TABLE).agg(F.sort_array(F.collect_list(column)))
+        for database, table, entries in tables.toLocalIterator():
+            create_database(spark, self.database(database), self.output_root(database))
+            if conflicts := [entry.column_name for entry in entries if entry.data_type is None]:
+                log.error("Skipped %s.%s: its files disagree on %s", database, table, conflicts)
+            else:
+                register_table(spark, self._definition(database, table, entries))
 
     def _definition(self, database: str, table: str, entries: Sequence[Row]) -> TableDefinition:
         names = column_names([entry.column_name for entry in entries])
@@ -118,10 +124,7 @@ def discover_columns(inventory: DataFrame) -> DataFrame:
 def crawl(inventory: DataFrame, deployments: Deployments) -> DataFrame:
     """Register or update every table without a type conflict; return the discovered columns."""
     discovered = materialize(discover_columns(inventory))
-    named = discovered.where(F.isnotnull("column_name"))
-    for column in named.where(F.isnull("data_type")).select(*COLUMN).toLocalIterator():
-        log.error("The files of %s.%s disagree on the type of %s; table skipped", *column)
-    deployments.register(inventory.sparkSession, named.where(~F.col("conflicted")))
+    deployments.register(inventory.sparkSession, discovered.where(F.isnotnull("column_name")))
     return discovered
 
 

@@ -50,7 +50,7 @@ def create_database(spark: SparkSession, database: str, output_root: str) -> Non
     """
     spark.sql(
         f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :folder",
-        {"folder": join(output_root, "_database")},
+        {"folder": Storage(spark).qualified(join(output_root, "_database"))},
     )
 
 
@@ -61,7 +61,10 @@ def describe(spark: SparkSession, table: str) -> dict:
 
 def register_table(spark: SparkSession, table: TableDefinition) -> None:
     """Create a table, or bring an existing one in line with ``table`` without losing a column."""
-    Storage(spark).make_folder(table.location)
+    storage = Storage(spark)
+    storage.make_folder(table.location)
+    # The catalog would resolve a relative location against the database's own folder.
+    table = replace(table, location=storage.qualified(table.location))
     if len(table.partition_by) == len(table.columns):
         log.warning("%s has only partition columns and is left unpartitioned", table.full_name)
         table = replace(table, partition_by=())
@@ -99,9 +102,9 @@ def _update(spark: SparkSession, table: TableDefinition) -> TableDefinition:
     }
     merged = replace(table, columns=(*(registered | retyped).values(), *added))
 
-    details, storage = describe(spark, table.full_name), Storage(spark)
+    details = describe(spark, table.full_name)
     partitioning = tuple(details.get("partition_columns", ()))
-    has_moved = storage.qualified(details["location"]) != storage.qualified(table.location)
+    has_moved = Storage(spark).qualified(details["location"]) != table.location
     if has_moved or partitioning != table.partition_by or retyped.keys() & set(partitioning):
         if details["type"] != "EXTERNAL":
             raise ValueError(f"{table.full_name} is managed; redefining it would delete its data")

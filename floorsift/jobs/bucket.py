@@ -8,7 +8,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from floorsift.catalog.folders import register_folders
-from floorsift.names import quoted
 from floorsift.operators.routing import DATASET, Datasets
 from floorsift.plans.curation import REQUIRED_COLUMNS, STANDARD, Curation
 from floorsift.sinks.outputs import Outputs, WriteResult
@@ -57,8 +56,7 @@ def curate_bucket(
 ) -> Run:
     """Curate all CSV files below ``location``, by default into its ``output/`` folder.
 
-    Unreadable files are logged and skipped. Of the duplicates within a file, the one that sorts
-    first by its raw fields is kept, so the result does not depend on how files were split.
+    Unreadable files are logged and skipped. The datasets get all columns of the files.
 
     Raises:
         BucketRejected: if no file loads, or the headers differ or lack a required column.
@@ -70,10 +68,7 @@ def curate_bucket(
         bucket = CsvBucket(spark, location)
         bucket.log_skipped_files()
         check_headers(bucket)
-        records = bucket.records(reserved=(DATASET,))
-        fields = tuple(quoted(name) for name in records.columns if name != SOURCE)
-        survivors = replace(curation, scope=(SOURCE,), prefer=fields).survivors(records)
-        datasets = curation.route(survivors.drop(SOURCE))
+        datasets = curation.split_by_source(bucket.records(reserved=(DATASET,)), SOURCE)
         writes = outputs.write(datasets)
     log.info("Job %s finished", job_name)
     return Run(bucket.summary.loaded_files, datasets, outputs, writes)

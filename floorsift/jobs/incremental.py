@@ -15,7 +15,7 @@ from floorsift.sinks.increments import IncrementOutputs, Increments
 from floorsift.sinks.parquet import finish_replacements
 from floorsift.sources.tables import no_rows
 from floorsift.storage import join
-from floorsift.workspace import materialize, materialize_counted
+from floorsift.workspace import materialize
 
 RUN = "run_no"
 
@@ -82,15 +82,22 @@ class IncrementalLoad:
         return Increments(self.spark, join(self.root, name), RUN)
 
     def _run(self, changes: DataFrame, records: DataFrame) -> int | None:
-        changes, change_count = materialize_counted(changes)
-        if change_count == 0:
+        changes = materialize(changes)
+        new_id = F.when(~F.col("withdrawn"), F.col("file_id"))
+        first_id, last_id, withdrawals = changes.agg(
+            F.min(new_id), F.max(new_id), F.count_if("withdrawn")
+        ).first()
+        if first_id is None and not withdrawals:
             return None
-        run_no = max(self._bookmarks.numbers(), default=0) + 1
-        new, withdrawn = changes.where(~F.col("withdrawn")), changes.where("withdrawn")
-        datasets = self.curation.split(_rows_of(new, records))
+        run_no = (self._bookmarks.last() or 0) + 1
+
+        # The range reaches the scan, which can then skip the row groups of older files.
+        in_range = records.where(F.col("file_id").between(F.lit(first_id), F.lit(last_id)))
+        new_rows = _match_files(in_range, changes.where(~F.col("withdrawn")), "semi")
+        datasets = self.curation.split(new_rows)
         IncrementOutputs(self.root, column=RUN, number=run_no).write(datasets)
-        if not withdrawn.isEmpty():
-            self._withdraw(withdrawn, datasets.combined.drop(DATASET).schema)
+        if withdrawals:
+            self._withdraw(changes.where("withdrawn"), datasets.combined.drop(DATASET).schema)
         self._bookmarks.write(run_no, changes)
         return run_no
 
@@ -101,13 +108,10 @@ class IncrementalLoad:
             for dataset in map(self._dataset, self.curation.datasets):
                 finish_replacements(self.spark, dataset.location(run_no))
                 rows = dataset.read(schema, [run_no]).drop(RUN)
-                kept = skew_join(rows, withdrawn, ["file_id"], spread_by=["row_id"], how="anti")
-                dataset.write(run_no, kept.select(*schema.names))
+                dataset.write(run_no, _match_files(rows, withdrawn, "anti"))
 
 
-def _rows_of(files: DataFrame, records: DataFrame) -> DataFrame:
-    first_id, last_id = files.agg(F.min("file_id"), F.max("file_id")).first()
-    # The range reaches the scan, which can then skip the row groups of older files.
-    in_range = records.where(F.col("file_id").between(F.lit(first_id), F.lit(last_id)))
-    matched = skew_join(in_range, files, ["file_id"], spread_by=["row_id"], how="semi")
-    return matched.select(*records.columns)
+def _match_files(rows: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    """The rows that are (``semi``) or are not (``anti``) from one of ``files``."""
+    matched = skew_join(rows, files.select("file_id"), ["file_id"], spread_by=["row_id"], how=how)
+    return matched.select(*rows.columns)

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorsift.functions.text import null_if_empty
 from floorsift.operators.joins import join_nulls_equal
 from floorsift.operators.routing import DATASET
 from floorsift.plans.curation import STANDARD
@@ -71,8 +72,7 @@ def refresh_latest_month(homes: DataFrame, path: str, columns: list[str]) -> Dat
     with cached(homes.withColumnRenamed("delivered_at", "written_at").select(*columns)) as rows:
         new_rows = rows.where(month == F.lit(rows.agg(F.max(month)).first()[0]))
         replace_partitions(new_rows, path, AREA_PARTITION)
-        area = F.nullif("administrative_area", F.lit("")).alias("administrative_area")
-        return materialize(new_rows.select(DATASET, area).distinct())
+        return materialize(_partitions(new_rows).distinct())
 
 
 def overwrite_area_partitions(
@@ -80,8 +80,9 @@ def overwrite_area_partitions(
 ) -> DataFrame:
     """Store the published homes by district, refresh them, and report on every partition."""
     path = output or new_folder(spark, "published_by_area")
-    published = store(read_table(spark, data_dir, "published_homes"), path, AREA_PARTITION)
-    before = materialize(published.groupBy(*AREA_PARTITION).agg(F.count("*").alias("rows_before")))
+    published = read_table(spark, data_dir, "published_homes")
+    replace_folder(published, path, AREA_PARTITION)
+    before = _partitions(published).groupBy(*AREA_PARTITION).agg(F.count("*").alias("rows_before"))
 
     homes = STANDARD.homes(read_table(spark, data_dir, "property_rows"))
     touched = refresh_latest_month(homes, path, published.columns).withColumn("new", F.lit(True))
@@ -96,3 +97,8 @@ def overwrite_area_partitions(
         F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
         "rows_after",
     )
+
+
+def _partitions(rows: DataFrame) -> DataFrame:
+    """The partition of each row. An empty district is stored like a missing one."""
+    return rows.select(DATASET, null_if_empty(F.col("administrative_area"))).toDF(*AREA_PARTITION)

@@ -1,13 +1,20 @@
 """From raw property records to flats and houses."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorsift.functions.casts import is_finite, read_float
-from floorsift.operators.cleaning import cast_columns, keep_at_least, require_columns
+from floorsift.names import quoted
+from floorsift.operators.cleaning import (
+    cast_columns,
+    keep_at_least,
+    require_columns,
+    same_schema,
+    union_all,
+)
 from floorsift.operators.dedup import keep_first
 from floorsift.operators.routing import DATASET, Datasets, route_name, split_by_category
 from floorsift.sinks.sizing import DEFAULT_SIZING
@@ -69,6 +76,23 @@ class Curation:
         """The rows of :meth:`split` as one frame, each with the name of its ``dataset``."""
         return self.split(records).combined
 
+    def split_by_source(self, records: DataFrame, source: str) -> Datasets:
+        """Like :meth:`split`, for records that have no load order but a ``source`` column.
+
+        Of the duplicates in a source, the one that sorts first by its raw fields is kept, so the
+        result does not depend on how the records were partitioned. ``source`` is dropped.
+        """
+        fields = tuple(quoted(name) for name in records.columns if name != source)
+        survivors = replace(self, scope=(source,), prefer=fields).survivors(records)
+        return self.route(survivors.drop(source))
+
+    def split_frames(self, frames: Sequence[DataFrame]) -> Datasets:
+        """Like :meth:`split_by_source`, for sources that were each read as a frame of their own."""
+        if not same_schema(frames):
+            raise ValueError("the frames have different schemas")
+        numbered = [frame.withColumn("_source", F.lit(n)) for n, frame in enumerate(frames)]
+        return self.split_by_source(union_all(numbered), "_source")
+
 
 STANDARD = Curation()
 

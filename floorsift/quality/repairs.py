@@ -77,18 +77,22 @@ def repair_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "property_rows").select(
         "row_id", name, fold_postcode("postcode").alias("postcode")
     )
+    per_postcode = materialize(records.groupBy("postcode", name).count())
     votes = (
-        records.join(official, name, "semi")
-        .groupBy("postcode", name)
-        .count()
+        skew_join(per_postcode, official, [name], spread_by=["postcode"], how="semi")
         .groupBy("postcode")
         .agg(F.min(F.struct(-F.col("count"), name))[name].alias("by_postcode"))
     )
-    unlisted = materialize(
-        records.join(official, name, "anti")
+    unlisted_names = (
+        per_postcode.select(name)
+        .distinct()
+        .join(official, name, "anti")
         .withColumn("folded", fold_label(name))
         .join(spellings, "folded", "left")
     )
+    unlisted = materialize(
+        skew_join(records, unlisted_names, [name], spread_by=["row_id"], nulls_equal=True)
+    )
     return skew_join(unlisted, votes, ["postcode"], spread_by=["row_id"], how="left").select(
         "row_id",
         name,

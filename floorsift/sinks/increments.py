@@ -33,12 +33,13 @@ class Increments:
     def write(self, number: int, rows: DataFrame) -> None:
         replace_folder(rows, self.location(number))
 
-    def numbers(self) -> list[int]:
-        """The increments that were written to their end, in ascending order."""
-        prefix = f"{self.column}="
-        folders = Storage(self.spark).folders(self.path)
-        found = (int(name.removeprefix(prefix)) for name in folders if name.startswith(prefix))
-        return sorted(n for n in found if is_complete(self.spark, self.location(n)))
+    def numbers(self, after: int = -1) -> list[int]:
+        """The increments beyond ``after`` that were written to their end, in ascending order."""
+        return [number for number in self._started() if number > after and self._is_done(number)]
+
+    def last(self) -> int | None:
+        """The highest increment that was written to its end."""
+        return next(filter(self._is_done, reversed(self._started())), None)
 
     def read(self, schema: StructType, numbers: Sequence[int] | None = None) -> DataFrame:
         """The given increments, or else all complete ones, with their number as last column."""
@@ -49,6 +50,14 @@ class Increments:
         folders = [without_globs(self.location(number)) for number in numbers]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
+    def _started(self) -> list[int]:
+        prefix = f"{self.column}="
+        folders = Storage(self.spark).folders(self.path)
+        return sorted(int(name.removeprefix(prefix)) for name in folders if name.startswith(prefix))
+
+    def _is_done(self, number: int) -> bool:
+        return is_complete(self.spark, self.location(number))
+
 
 @dataclass(frozen=True)
 class IncrementOutputs(Outputs):
@@ -67,6 +76,7 @@ class KeyedTable:
 
     A batch stores only its own changes, so its cost does not grow with the table. Every
     ``fold_every`` batches they are folded into a snapshot, which bounds the work of a read.
+    Nothing older than the last snapshot is read again, so a retention rule may expire it.
     """
 
     spark: SparkSession
@@ -85,9 +95,10 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        newest = self._snapshots.numbers()[-1:]
-        later = [batch for batch in self._changes.numbers() if not newest or batch > newest[0]]
-        snapshot = self._snapshots.read(self.schema, newest).withColumn(DELETED, F.lit(False))
+        folded = self._snapshots.last()
+        later = self._changes.numbers(after=-1 if folded is None else folded)
+        snapshot = self._snapshots.read(self.schema, [] if folded is None else [folded])
+        snapshot = snapshot.withColumn(DELETED, F.lit(False))
         changes = self._changes.read(StructType(list(self.schema)).add(DELETED, "boolean"), later)
         current = keep_first(snapshot.unionByName(changes), self.keys, [F.desc("batch_id")])
         return current.where(~F.col(DELETED)).select(*self.schema.names)

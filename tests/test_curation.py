@@ -63,6 +63,18 @@ def test_both_datasets_are_typed_even_when_empty(spark):
         datasets["bungalows"]
 
 
+def test_frames_are_deduplicated_one_by_one_and_keep_their_other_columns(spark):
+    schema = f"serial long, uprn string, property_type string, {AREA} string, {FLAG} string"
+    same_home = [(9, "7", "flat", "81", "1"), (3, "7", "house", "99", "0")]
+    first = spark.createDataFrame(same_home, schema)
+    small = spark.createDataFrame([(4, "8", "flat", "30", "1")], schema)
+    datasets = STANDARD.split_frames([first, small, first])
+    assert datasets["flats"].isEmpty()
+    assert datasets["houses"].collect() == [(3, "7", "house", 99.0, 0)] * 2
+    with pytest.raises(ValueError, match="different schemas"):
+        STANDARD.split_frames([first, small.drop("serial")])
+
+
 def test_cleaning_is_idempotent_and_ignores_partitioning(spark, awkward_dir):
     records = read_table(spark, awkward_dir, "property_rows")
     survivors = rows_of(STANDARD.survivors(records))
