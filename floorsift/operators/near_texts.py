@@ -10,7 +10,8 @@ from floorsift.workspace import materialize, materialize_counted
 
 MAX_EDITS = 2
 FEW_CANDIDATES = 64
-SEGMENTS = 12
+SEGMENTS = 8
+SIGNATURES_PER_TASK = 2_000_000
 
 # The changes in length that two edits can cause in two segments.
 _SHIFTS = [
@@ -34,21 +35,20 @@ def near_texts(probes: DataFrame, known: DataFrame, few: int = FEW_CANDIDATES) -
     known = known.withColumnRenamed("text", "known_text")
 
     quiet_blocks = sizes.where(~F.col("crowded")).select("block")
-    quiet = skew_join(known, quiet_blocks, ["block"], spread_by=["known_text"], how="left_semi")
+    quiet = skew_join(known, quiet_blocks, ["block"], spread_by=["known_text"], how="semi")
     pairs = _within_reach(
         skew_join(probes.where(~F.col("crowded")), quiet, ["block"], spread_by=["text"])
     )
 
-    crowded_blocks, crowded_count = materialize_counted(
-        probes.where("crowded").select("block").distinct()
-    )
-    if crowded_count == 0:
+    crowded_probes = probes.where("crowded")
+    if crowded_probes.isEmpty():
         return pairs
-    crowded = skew_join(known, crowded_blocks, ["block"], spread_by=["known_text"], how="left_semi")
+    crowded_blocks = crowded_probes.select("block").distinct()
+    crowded = skew_join(known, crowded_blocks, ["block"], spread_by=["known_text"], how="semi")
     candidates = skew_join(
-        materialize(_with_signatures(crowded, "known_text", [(0, 0)])),
-        _with_signatures(probes.where("crowded"), "text", _SHIFTS),
-        ["block", "signature"],
+        _with_signatures(crowded, "known_text", [(0, 0)]),
+        _with_signatures(crowded_probes, "text", _SHIFTS),
+        ["signature", "block"],
         spread_by=["known_text"],
     )
     return pairs.unionByName(_within_reach(candidates).distinct())
@@ -66,22 +66,26 @@ def _with_signatures(texts: DataFrame, text: str, shifts: list[tuple[int, int]])
     reach equals it everywhere else. The probe does not know where the edits fell or how they moved
     the later segments, and so signs every possibility.
     """
-    variants = ", ".join(
-        f"({i}, {j}, {first}, {second})"
+    variants = [
+        str((i, j, first, second))
         for (i, j), (first, second) in product(combinations(range(SEGMENTS), 2), shifts)
-    )
+        # With nothing between two segments, only the sum of their shifts matters.
+        if j > i + 1 or second == 0
+    ]
     size = f"(length({text}) - shift_i - shift_j)"
 
     def start(segment: str) -> str:
         return f"int(({segment}) * {size} div {SEGMENTS})"
 
     signature = f"""xxhash64(
-        {size}, i, j,
+        block, {size}, i, j,
         substr({text}, 1, {start("i")}),
         substr({text}, {start("i + 1")} + shift_i + 1, {start("j")} - {start("i + 1")}),
         substr({text}, {start("j + 1")} + shift_i + shift_j + 1)
     )"""
-    every_variant = f"inline(array({variants})) AS (i, j, shift_i, shift_j)"
-    return texts.selectExpr("block", text, every_variant).selectExpr(
-        "block", text, f"{signature} AS signature"
+    texts, count = materialize_counted(texts.select("block", text))
+    return (
+        texts.repartition(count * len(variants) // SIGNATURES_PER_TASK + 1, text)
+        .selectExpr("*", f"inline(array({', '.join(variants)})) AS (i, j, shift_i, shift_j)")
+        .selectExpr("block", text, f"{signature} AS signature")
     )

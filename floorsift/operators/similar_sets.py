@@ -11,131 +11,129 @@ HOT_WHEN_PAIRING = 256
 # Keeps a pair that is exactly at the threshold from being lost to rounding.
 _TOLERANCE = 1e-9
 
+_PAIR = ["a", "b", "size_a", "size_b"]
+_WORD = ["word", "level"]
+
 
 def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     """The pairs among the sets of ``members(set_id, item)`` whose similarity reaches ``threshold``.
 
     Three steps keep the work near the size of the input plus that of the answer:
 
-    1. Items that are in exactly the same sets become one weighted bundle.
-    2. Equal sets are represented by one of them.
-    3. Sets meet only through their rarest bundles (prefix filtering, Chaudhuri et al., 2006), so
+    1. Equal sets are represented by one of them.
+    2. Items that tend to occur together are packed as the bits of a word, so that a large group
+       of near copies is compared 64 items at a time.
+    3. Sets meet only through their rarest items (prefix filtering, Chaudhuri et al., 2006), so
        an item that is in very many sets does not pair them all up.
 
     Returns ``(set_a, set_b, similarity)`` with ``set_a < set_b``.
     """
     threshold -= _TOLERANCE
-    bundles = _bundle_items(materialize(members.select("set_id", "item").distinct()))
-    sets = _group_equal_sets(bundles)
+    members = materialize(members.select("set_id", "item").distinct())
+    sets = materialize(_group_equal_sets(members))
     representatives = sets.where(F.col("set_id") == F.col("representative"))
-    bundles = materialize(_mark_rarest(bundles, representatives, threshold))
+    words = materialize(_with_rare_level(materialize(_pack(members)), representatives, threshold))
 
-    identical = representatives.where(F.col("copies") > 1).select(
-        F.col("set_id").alias("a"), F.col("set_id").alias("b"), F.lit(1.0).alias("similarity")
+    similar = (
+        _count_shared(materialize(_candidates(words, threshold)), words)
+        .select("a", "b", _jaccard(F.col("shared")).alias("similarity"))
+        .where(F.col("similarity") >= threshold)
     )
-    pairs = _verify(_candidates(bundles, threshold), bundles, threshold).unionByName(identical)
-    return _expand(materialize(pairs), sets)
+    identical = representatives.where(F.col("copies") > 1).select("set_id", "set_id", F.lit(1.0))
+    return _expand(materialize(similar.union(identical)), sets)
 
 
-def _fingerprint(value: str) -> Column:
-    """128 bits that identify a group's distinct values, in whatever order they come."""
-    return F.struct(
-        *(F.bit_xor(F.xxhash64(F.lit(half), value)).alias(half) for half in ("high", "low"))
+def _group_equal_sets(members: DataFrame) -> DataFrame:
+    """``(set_id, size, representative, copies)``, comparing sets by a 128-bit fingerprint."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("high", "low"))
+    content = ["high", "low", "size"]
+    contents = members.groupBy("set_id").agg(*halves, F.count("*").alias("size"))
+    groups = contents.groupBy(*content).agg(
+        F.min("set_id").alias("representative"), F.count("*").alias("copies")
     )
+    return skew_join(contents, groups, content, spread_by=["set_id"]).drop("high", "low")
 
 
-def _bundle_items(members: DataFrame) -> DataFrame:
-    """``(set_id, bundle, frequency, weight)``: the sets a bundle is in, and its number of items."""
-    items = members.groupBy("item").agg(
-        _fingerprint("set_id").alias("bundle"), F.count("*").alias("frequency")
-    )
-    return materialize(
-        skew_join(members, items, ["item"], spread_by=["set_id"])
-        .groupBy("set_id", "bundle", "frequency")
-        .agg(F.count("*").alias("weight"))
-    )
-
+def _pack(members: DataFrame) -> DataFrame:
+    """``(set_id, word, level, bits)`` for the items that are in more than one set.
 
-def _group_equal_sets(bundles: DataFrame) -> DataFrame:
-    """``(set_id, representative, copies)``."""
-    contents = bundles.groupBy("set_id").agg(_fingerprint("bundle").alias("content"))
-    groups = contents.groupBy("content").agg(
-        F.min("set_id").alias("representative"), F.count("*").alias("copies")
+    An item's ``level`` rises by one each time the number of its sets doubles.
+    """
+    order = ["level", "first_set", "last_set", "item"]
+    positions = materialize(
+        members.groupBy("item")
+        .agg(
+            F.floor(F.log2(F.count("*"))).alias("level"),
+            F.min("set_id").alias("first_set"),
+            F.max("set_id").alias("last_set"),
+        )
+        .where(F.col("first_set") != F.col("last_set"))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select("item", "level", F.monotonically_increasing_id().alias("position"))
+    )
+    return (
+        skew_join(members, positions, ["item"], spread_by=["set_id"])
+        .groupBy("set_id", F.shiftright("position", 6).alias("word"), "level")
+        .agg(F.expr("bit_or(shiftleft(1L, int(position % 64))) AS bits"))
     )
-    grouped = skew_join(contents, groups, ["content"], spread_by=["set_id"])
-    return materialize(grouped.drop("content"))
 
 
-def _mark_rarest(bundles: DataFrame, representatives: DataFrame, threshold: float) -> DataFrame:
-    """The representatives' bundles, with ``is_rare``, the set's ``size`` and its ``common`` items.
+def _with_rare_level(words: DataFrame, representatives: DataFrame, threshold: float) -> DataFrame:
+    """The representatives' words, with the set's ``size``, ``rare_level`` and ``common`` items.
 
-    The rare bundles are chosen so that the common ones alone cannot make the set similar to any
-    other. The window runs over one row per distinct frequency, not over the bundles.
+    The items above the rare level are too few to make the set similar to any other on their own.
+    A set whose shared items are too few altogether is dropped. The window sees at most 64 levels.
     """
-    of_set = Window.partitionBy("set_id")
-    at_least_as_frequent = F.sum("weight").over(of_set.orderBy(F.desc("frequency")))
+    from_the_top = Window.partitionBy("set_id").orderBy(F.desc("level"))
+    suffices = F.col("items_from_here") >= F.col("size") * threshold
     limits = (
-        bundles.groupBy("set_id", "frequency")
-        .agg(F.sum("weight").alias("weight"))
-        .join(representatives, "set_id", "left_semi")
-        .withColumns({"size": F.sum("weight").over(of_set), "tail": at_least_as_frequent})
-        .withColumn("is_rare", F.col("tail") >= F.col("size") * threshold)
+        words.groupBy("set_id", "level")
+        .agg(F.sum(F.bit_count("bits")).alias("items"))
+        .join(representatives, "set_id")
+        .withColumn("items_from_here", F.sum("items").over(from_the_top))
         .groupBy("set_id", "size")
         .agg(
-            F.max(F.when(F.col("is_rare"), F.col("frequency"))).alias("rare_up_to"),
-            F.max(F.when(~F.col("is_rare"), F.col("tail")).otherwise(0)).alias("common"),
+            F.max(F.when(suffices, F.col("level"))).alias("rare_level"),
+            F.max(F.when(suffices, 0).otherwise(F.col("items_from_here"))).alias("common"),
         )
+        .where(F.isnotnull("rare_level"))
     )
-    shared = bundles.where(F.col("frequency") > 1)
-    return skew_join(shared, limits, ["set_id"], spread_by=["bundle"]).select(
-        "set_id",
-        "bundle",
-        "weight",
-        "size",
-        "common",
-        (F.col("frequency") <= F.col("rare_up_to")).alias("is_rare"),
-    )
+    return skew_join(words, limits, ["set_id"], spread_by=_WORD)
 
 
-def _candidates(bundles: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that share a rare bundle and could still reach the threshold."""
-    rare = bundles.where("is_rare")
-    left, right = (
-        rare.select(
-            "bundle",
-            "weight",
-            F.col("set_id").alias(side),
-            F.col("size").alias(f"size_{side}"),
-            F.col("common").alias(f"common_{side}"),
-        )
-        for side in "ab"
-    )
-    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    most_shared = F.least(F.col("rare_shared") + F.greatest("common_a", "common_b"), smaller)
+def _candidates(words: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that could reach the threshold, and what they share up to ``counted_level``."""
+    rare = words.where(F.col("level") <= F.col("rare_level"))
     meetings = skew_join(
-        left, right.drop("weight"), ["bundle"], spread_by=["a"], hot_rows=HOT_WHEN_PAIRING
+        _side(rare, "a"), _side(rare, "b"), _WORD, spread_by=["a"], hot_rows=HOT_WHEN_PAIRING
     )
-    return materialize(
+    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    return (
         meetings.where((F.col("a") < F.col("b")) & (smaller >= larger * threshold))
-        .groupBy("a", "b", "size_a", "size_b", "common_a", "common_b")
-        .agg(F.sum("weight").alias("rare_shared"))
-        .where(_jaccard(most_shared) >= threshold)
-        .select("a", "b", "size_a", "size_b")
+        .where(_shared() > 0)
+        .groupBy(
+            *_PAIR,
+            F.least("rare_level_a", "rare_level_b").alias("counted_level"),
+            F.greatest("common_a", "common_b").alias("uncounted"),
+        )
+        .agg(F.sum(_shared()).alias("shared"))
+        .where(_jaccard(F.least(F.col("shared") + F.col("uncounted"), smaller)) >= threshold)
     )
 
 
-def _verify(candidates: DataFrame, bundles: DataFrame, threshold: float) -> DataFrame:
-    """Count what each candidate pair really shares."""
-    of_a = bundles.select(F.col("set_id").alias("a"), "bundle", "weight")
-    of_b = bundles.select(F.col("set_id").alias("b"), "bundle")
-    return (
-        skew_join(of_a, candidates, ["a"], spread_by=["bundle"])
-        .join(of_b, ["b", "bundle"], "left_semi")
-        .groupBy("a", "b", "size_a", "size_b")
-        .agg(F.sum("weight").alias("shared"))
-        .select("a", "b", _jaccard(F.col("shared")).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
+def _count_shared(candidates: DataFrame, words: DataFrame) -> DataFrame:
+    """Add what each pair shares above its ``counted_level``."""
+    of_a, of_b = (_side(words, side).select(side, *_WORD, f"bits_{side}") for side in "ab")
+    open_pairs = candidates.where(F.col("uncounted") > 0).drop("shared")
+    remainder = (
+        skew_join(of_a, open_pairs, ["a"], spread_by=_WORD)
+        .where(F.col("level") > F.col("counted_level"))
+        .join(of_b, ["b", *_WORD])
+        .select(*_PAIR, _shared().alias("shared"))
     )
+    both_parts = candidates.select(*_PAIR, "shared").union(remainder)
+    return both_parts.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
 
 
 def _expand(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -152,5 +150,14 @@ def _expand(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _side(words: DataFrame, side: str) -> DataFrame:
+    own = {name: f"{name}_{side}" for name in ("bits", "size", "rare_level", "common")}
+    return words.withColumnsRenamed({"set_id": side} | own)
+
+
+def _shared() -> Column:
+    return F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b")))
+
+
 def _jaccard(shared: Column) -> Column:
     return shared / (F.col("size_a") + F.col("size_b") - shared)

@@ -118,6 +118,7 @@ def test_similar_sets_are_exact_with_copies_and_an_item_in_every_set(spark, thre
     sets = [{0, *draw.sample(range(1, 14), draw.randint(0, 9))} for _ in range(60)]
     sets += [{0, 100 + number} for number in range(300)] + [set(range(50, 60))] * 4
     sets += [set(range(50, 56)), set(range(50, 55))]
+    sets += [set(draw.sample(range(1000, 1200), draw.randint(90, 200))) for _ in range(30)]
     members = [(set_id, item) for set_id, items in enumerate(sets) for item in items]
     expected = [
         {"set_a": a, "set_b": b, "similarity": similarity}
