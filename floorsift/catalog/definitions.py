@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.errors import ParseException
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
@@ -37,8 +37,9 @@ def full_name(database: str, table: str) -> str:
 def parse_type(text: str) -> DataType:
     """The Spark type that a footer or an export names; text if Spark knows no such type."""
     try:
-        return DataType.fromDDL(text)
-    except ParseException:
+        (column,) = StructType.fromDDL(f"value {text}")
+        return column.dataType
+    except (PySparkException, ValueError):
         log.warning("Registering the unknown type %r as string", text)
         return StringType()
 
@@ -138,4 +139,4 @@ def _redefine(spark: SparkSession, table: TableDefinition) -> None:
 
 
 def _ddl(columns: Sequence[StructField]) -> str:
-    return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in columns)
+    return StructType(list(columns)).toNullable().toDDL()

@@ -59,7 +59,8 @@ def repair_appended_outputs(
         F.count("*").alias("copies"),
         F.count_distinct("written_at").alias("run_count"),
     )
-    return store(repaired, output or new_folder(spark, "repaired"), [DATASET])
+    # A dataset always has a name; only an empty one comes back from its folder as null.
+    return store(repaired, output or new_folder(spark, "repaired"), [DATASET]).fillna("", DATASET)
 
 
 def refresh_latest_month(homes: DataFrame, path: str, columns: list[str]) -> DataFrame:
@@ -100,5 +101,5 @@ def overwrite_area_partitions(
 
 
 def _partitions(rows: DataFrame) -> DataFrame:
-    """The partition of each row. An empty district is stored like a missing one."""
-    return rows.select(DATASET, null_if_empty(F.col("administrative_area"))).toDF(*AREA_PARTITION)
+    """The partition of each row. An empty name is stored like a missing one."""
+    return rows.select(*(null_if_empty(F.col(name)).alias(name) for name in AREA_PARTITION))

@@ -5,7 +5,7 @@ WITH sides AS (
     WHERE date_trunc('month', delivered_at) = (SELECT date_trunc('month', max(delivered_at)) FROM homes)
 ),
 counted AS (
-    SELECT dataset, nullif(administrative_area, '') AS administrative_area,
+    SELECT nullif(dataset, '') AS dataset, nullif(administrative_area, '') AS administrative_area,
         count(*) FILTER (NOT is_new) AS rows_before, count(*) FILTER (is_new) AS new_rows
     FROM sides
     GROUP BY 1, 2
