@@ -61,10 +61,11 @@ def match_misspelt_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     by_distance = pairs.groupBy(*_SPELLING, "edits").agg(
         F.sort_array(F.collect_list("known_text")).alias("neighbours")
     )
-    nearest = materialize(keep_first(by_distance, _SPELLING, ["edits"]))
-    suggestions = skew_join(
-        nearest, _ids_of_neighbours(nearest, donors), ["block", "neighbours"], spread_by=["text"]
-    )
+    neighbourhood = F.sha2(F.to_json(F.struct("block", "neighbours")), 256)
+    nearest = keep_first(by_distance, _SPELLING, ["edits"]).withColumn("set_id", neighbourhood)
+    nearest = materialize(nearest)
+    ids = _ids_of_neighbours(nearest, donors)
+    suggestions = skew_join(nearest.drop("neighbours"), ids, ["set_id"], spread_by=["text"])
     return skew_join(seekers, suggestions, _SPELLING, spread_by=["row_id"]).select(
         "row_id", "suggested_uprn", "edits", "candidate_count"
     )
@@ -72,12 +73,11 @@ def match_misspelt_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ids_of_neighbours(nearest: DataFrame, donors: DataFrame) -> DataFrame:
     """The ids behind each distinct set of neighbours, found once for all slips that share it."""
-    neighbours = (
-        nearest.select("block", "neighbours").distinct().withColumn("text", F.explode("neighbours"))
-    )
+    distinct_sets = keep_first(nearest, ["set_id"], ["text"])
+    neighbours = distinct_sets.select("set_id", "block", F.explode("neighbours").alias("text"))
     return (
-        skew_join(donors, neighbours, _SPELLING, spread_by=["row_id"])
-        .groupBy("block", "neighbours")
+        skew_join(donors, materialize(neighbours), _SPELLING, spread_by=["row_id"])
+        .groupBy("set_id")
         .agg(
             F.min("uprn").alias("suggested_uprn"),
             F.count_distinct("uprn").alias("candidate_count"),

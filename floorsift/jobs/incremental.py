@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from floorsift.operators.cleaning import union_all
 from floorsift.operators.dedup import keep_first
-from floorsift.operators.joins import skew_join
+from floorsift.operators.joins import lookup_join
 from floorsift.operators.routing import DATASET
 from floorsift.plans.curation import STANDARD, Curation, typed
 from floorsift.sinks.increments import IncrementOutputs, Increments
@@ -113,5 +113,6 @@ class IncrementalLoad:
 
 def _match_files(rows: DataFrame, files: DataFrame, how: str) -> DataFrame:
     """The rows that are (``semi``) or are not (``anti``) from one of ``files``."""
-    matched = skew_join(rows, files.select("file_id"), ["file_id"], spread_by=["row_id"], how=how)
+    file_ids = files.select("file_id")
+    matched = lookup_join(rows, file_ids, ["file_id"], spread_by=["row_id"], how=how)
     return matched.select(*rows.columns)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorsift.functions import csv
-from floorsift.operators.joins import skew_join
+from floorsift.operators.joins import lookup_join, skew_join
 from floorsift.sources import objects
 from floorsift.sources.tables import RECORD_COLUMNS, read_table
 from floorsift.workspace import materialize
@@ -44,7 +44,7 @@ def file_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     buckets = files.groupBy("bucket_name").agg(
         F.bool_or(F.col("status") == objects.LOADED).alias("bucket_loads")
     )
-    return skew_join(files, buckets, ["bucket_name"], spread_by=["object_id"]).select(
+    return lookup_join(files, buckets, ["bucket_name"], spread_by=["object_id"]).select(
         "object_id", "bucket_name", "status", "column_count", "record_count", "bucket_loads"
     )
 
@@ -57,7 +57,7 @@ def schema_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.struct("object_key", "object_id", "header")).alias("first"),
         (F.min("header") == F.max("header")).alias("bucket_passes"),
     )
-    return skew_join(files, buckets, ["bucket_name"], spread_by=["object_id"]).select(
+    return lookup_join(files, buckets, ["bucket_name"], spread_by=["object_id"]).select(
         "object_id",
         "bucket_name",
         F.col("first.object_id").alias("first_object_id"),

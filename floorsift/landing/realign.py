@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorsift.functions.text import fold_label
-from floorsift.operators.joins import skew_join
+from floorsift.operators.joins import lookup_join
 from floorsift.sources import objects
 from floorsift.sources.tables import RECORD_COLUMNS, read_table
 from floorsift.workspace import materialize
@@ -62,7 +62,7 @@ def realign(files: DataFrame) -> DataFrame:
     )
     shares = _shares_by_shape(records.where(~objects.is_ragged()))
     evidence = (
-        skew_join(shapes, shares, ["shape"], spread_by=_RECORD, how="left")
+        lookup_join(shapes, shares, ["shape"], spread_by=_RECORD, how="left")
         .groupBy(*_RECORD)
         .agg(F.collect_list(observation).alias("evidence"))
     )
@@ -153,8 +153,8 @@ def _shares_by_shape(well_formed: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("values"))
     )
     share = F.struct("name", F.col("count") / F.col("values"))
-    return (
-        skew_join(counts, values, ["name"], spread_by=["shape"])
+    return materialize(
+        lookup_join(counts, values, ["name"], spread_by=["shape"])
         .groupBy("shape")
         .agg(F.map_from_entries(F.collect_list(share)).alias("shares"))
     )

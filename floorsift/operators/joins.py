@@ -1,4 +1,8 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+All give the result of a plain inner, left, semi or anti join. The key columns must have the same
+types on both sides.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,22 +12,45 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 # A key with more rows than this is hot. Its slices are smaller, so that they spread evenly.
 HOT_ROWS = 50_000
 SLICES_PER_HOT_ROWS = 8
 MAX_SLICES = 65_536
 MAX_HOT_KEYS = 10_000
+# Keys are counted on a sample in which a hot one still shows this many times.
+_SIGHTINGS = 500
 
 
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on ``keys`` in which null matches null, as it does in ``groupBy``."""
+    """A join on ``keys`` in which null matches null, as it does in ``groupBy``."""
     right_keys = {key: f"_right_{key}" for key in keys}
     same_key = reduce(and_, (F.equal_null(key, other) for key, other in right_keys.items()))
     return left.join(right.withColumnsRenamed(right_keys), same_key, how).drop(*right_keys.values())
 
 
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    nulls_equal: bool = False,
+) -> DataFrame:
+    """Join ``rows`` with a ``table`` that is cheap to read and usually small.
+
+    The table is measured, uncompressed. If it is small it is broadcast, and ``rows`` are not
+    shuffled at all; otherwise this is a :func:`skew_join`.
+    """
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return _join(rows, F.broadcast(table), keys, how, nulls_equal)
+    return skew_join(rows, table, keys, spread_by=spread_by, how=how, nulls_equal=nulls_equal)
+
+
 def skew_join(
     rows: DataFrame,
     table: DataFrame,
@@ -37,43 +64,51 @@ def skew_join(
     """Join ``rows`` with ``table``, splitting the hot keys of ``rows`` over many tasks.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate, which is the
-    usual case here. So the keys are counted first. The rows of a hot key are cut into slices by
-    a hash of ``spread_by``, and its rows in ``table`` are copied to each slice. All other keys
-    join as usual. The result is that of a plain inner, left, semi or anti join.
-
-    The key columns must have the same types on both sides.
+    usual case here. So the hot keys are found first. Their rows are cut into slices by a hash of
+    ``spread_by``, and their rows in ``table`` are copied to each slice. All other keys join as
+    usual. Which keys count as hot affects only the speed: every row is joined either way.
     """
-    keys = list(keys)
     hot_keys = _hot_keys(rows, keys, hot_rows)
-    if hot_keys is not None:
-        own_slice = F.pmod(F.xxhash64(*spread_by), F.col("_slices"))
-        every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-        rows = _with_slice(rows, keys, hot_keys, own_slice)
-        table = _with_slice(table, keys, hot_keys, every_slice)
-        keys.append("_slice")
+    if hot_keys is None:
+        return _join(rows, table, keys, how, nulls_equal)
+    own_slice = F.pmod(F.xxhash64(*spread_by), F.col("_slices"))
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    sliced = _with_slice(rows, keys, hot_keys, own_slice)
+    # The optimizer's size estimate overlooks the copies, so it must not choose to broadcast them.
+    copied = _with_slice(table, keys, hot_keys, every_slice).hint("merge")
+    return _join(sliced, copied, [*keys, "_slice"], how, nulls_equal).drop("_slice")
+
+
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_equal: bool
+) -> DataFrame:
     if nulls_equal:
-        return join_nulls_equal(rows, table, keys, how).drop("_slice")
-    return rows.join(table, keys, how).drop("_slice")
+        return join_nulls_equal(left, right, keys, how)
+    return left.join(right, list(keys), how)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], hot_rows: int) -> DataFrame | None:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame | None:
     """The hash and the number of slices of the most frequent keys, or None if none is hot."""
+    sightings = min(_SIGHTINGS, hot_rows)
     hottest = (
-        rows.groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .agg(F.count("*").alias("rows"))
-        .where(F.col("rows") > hot_rows)
-        .orderBy(F.desc("rows"))
+        rows.sample(sightings / hot_rows, seed=0)
+        .groupBy(F.xxhash64(*keys).alias("key_hash"))
+        .agg(F.count("*").alias("seen"))
+        .where(F.col("seen") > sightings)
+        .orderBy(F.desc("seen"))
         .limit(MAX_HOT_KEYS)
         .collect()
     )
     if not hottest:
         return None
     hashes = [key.key_hash for key in hottest]
-    slices = [min(SLICES_PER_HOT_ROWS * key.rows // hot_rows, MAX_SLICES) for key in hottest]
+    slices = [min(SLICES_PER_HOT_ROWS * key.seen // sightings, MAX_SLICES) for key in hottest]
     return rows.sparkSession.createDataFrame(pa.table({"_key_hash": hashes, "_slices": slices}))
 
 
-def _with_slice(rows: DataFrame, keys: list[str], hot_keys: DataFrame, which: Column) -> DataFrame:
+def _with_slice(
+    rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame, which: Column
+) -> DataFrame:
     # At most MAX_HOT_KEYS pairs of numbers are broadcast, whatever the size of the data.
     return (
         rows.withColumn("_key_hash", F.xxhash64(*keys))

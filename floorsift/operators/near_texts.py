@@ -2,11 +2,11 @@
 
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorsift.operators.joins import skew_join
-from floorsift.workspace import materialize, materialize_counted
+from floorsift.workspace import materialize
 
 MAX_EDITS = 2
 FEW_CANDIDATES = 64
@@ -24,43 +24,43 @@ _SHIFTS = [
 def near_texts(probes: DataFrame, known: DataFrame, few: int = FEW_CANDIDATES) -> DataFrame:
     """The pairs of ``probes(block, text)`` and ``known(block, text)`` at most two edits apart.
 
-    Only texts of the same block are paired, and each side must be free of repeats. In a block
-    with ``few`` known texts, a probe is compared with each. A crowded block is searched through
-    signatures instead, which miss no pair and keep the work in line with the number of texts.
+    Only texts of the same block are paired. A probe is compared directly with a group of at most
+    ``few`` known texts. A crowded group is divided by signatures, which lose no pair, and again
+    until each part is small or its texts agree in all but two characters.
 
     Returns ``(block, text, known_text, edits)``.
     """
-    sizes = known.groupBy("block").agg((F.count("*") > few).alias("crowded"))
-    probes = materialize(skew_join(probes, sizes, ["block"], spread_by=["text"]))
-    known = known.withColumnRenamed("text", "known_text")
-
-    quiet_blocks = sizes.where(~F.col("crowded")).select("block")
-    quiet = skew_join(known, quiet_blocks, ["block"], spread_by=["known_text"], how="semi")
-    pairs = _within_reach(
-        skew_join(probes.where(~F.col("crowded")), quiet, ["block"], spread_by=["text"])
-    )
-
-    crowded_probes = probes.where("crowded")
-    if crowded_probes.isEmpty():
-        return pairs
-    crowded_blocks = crowded_probes.select("block").distinct()
-    crowded = skew_join(known, crowded_blocks, ["block"], spread_by=["known_text"], how="semi")
-    candidates = skew_join(
-        _with_signatures(crowded, "known_text", [(0, 0)]),
-        _with_signatures(crowded_probes, "text", _SHIFTS),
-        ["signature", "block"],
-        spread_by=["known_text"],
+    undivided = [F.xxhash64("block").alias("group"), "block", "text", F.col("text").alias("rest")]
+    return (
+        _candidates(probes.select(undivided), known.select(undivided), few)
+        .withColumn("edits", F.levenshtein("text", "known_text", MAX_EDITS))
+        .where(F.col("edits") >= 0)
+        .distinct()
     )
-    return pairs.unionByName(_within_reach(candidates).distinct())
 
 
-def _within_reach(candidates: DataFrame) -> DataFrame:
-    edits = F.levenshtein("text", "known_text", MAX_EDITS).alias("edits")
-    return candidates.select("block", "text", "known_text", edits).where(F.col("edits") >= 0)
+def _candidates(probes: DataFrame, known: DataFrame, few: int) -> DataFrame:
+    """Pair texts of the same ``group``, which agree everywhere but in their ``rest``."""
+    is_crowded = (F.count("*") > few) & (F.max(F.length("rest")) > MAX_EDITS)
+    groups = known.groupBy("group").agg(is_crowded.alias("crowded"))
+    probes = materialize(skew_join(probes, groups, ["group"], spread_by=["text"]))
+    sought = probes.select("group", "crowded").distinct()
+    known = materialize(skew_join(known, sought, ["group"], spread_by=["text"]))
+
+    pairs = skew_join(
+        probes.where(~F.col("crowded")).select("group", "block", "text"),
+        known.where(~F.col("crowded")).select("group", "block", F.col("text").alias("known_text")),
+        ["group", "block"],
+        spread_by=["text"],
+    ).drop("group")
+    probes, known = probes.where("crowded"), known.where("crowded")
+    if probes.isEmpty():
+        return pairs
+    return pairs.unionByName(_candidates(_divide(probes, _SHIFTS), _divide(known, [(0, 0)]), few))
 
 
-def _with_signatures(texts: DataFrame, text: str, shifts: list[tuple[int, int]]) -> DataFrame:
-    """One row per signature: a hash of the text with two of its segments left out.
+def _divide(texts: DataFrame, shifts: list[tuple[int, int]]) -> DataFrame:
+    """One row per signature: all of ``rest`` but two segments, which become the new ``rest``.
 
     A known text is cut into equal segments. Two edits touch at most two of them, so a probe within
     reach equals it everywhere else. The probe does not know where the edits fell or how they moved
@@ -72,20 +72,33 @@ def _with_signatures(texts: DataFrame, text: str, shifts: list[tuple[int, int]])
         # With nothing between two segments, only the sum of their shifts matters.
         if j > i + 1 or second == 0
     ]
-    size = f"(length({text}) - shift_i - shift_j)"
-
-    def start(segment: str) -> str:
-        return f"int(({segment}) * {size} div {SEGMENTS})"
-
-    signature = f"""xxhash64(
-        block, {size}, i, j,
-        substr({text}, 1, {start("i")}),
-        substr({text}, {start("i + 1")} + shift_i + 1, {start("j")} - {start("i + 1")}),
-        substr({text}, {start("j + 1")} + shift_i + shift_j + 1)
-    )"""
-    texts, count = materialize_counted(texts.select("block", text))
+
+    def start(segment: str) -> Column:
+        return F.expr(f"int(({segment}) * known_length div {SEGMENTS})")
+
+    shift_i, shift_j = F.col("shift_i"), F.col("shift_j")
+    last_cut = start("j + 1") + shift_i + shift_j
+    adjacent = F.col("j") == F.col("i") + 1
+    cuts = {
+        "cut_1": start("i"),
+        "cut_2": F.when(adjacent, last_cut).otherwise(start("i + 1") + shift_i),
+        "cut_3": F.when(adjacent, last_cut).otherwise(start("j") + shift_i),
+        "cut_4": last_cut,
+    }
     return (
-        texts.repartition(count * len(variants) // SIGNATURES_PER_TASK + 1, text)
+        texts.repartition(texts.count() * len(variants) // SIGNATURES_PER_TASK + 1, "text")
         .selectExpr("*", f"inline(array({', '.join(variants)})) AS (i, j, shift_i, shift_j)")
-        .selectExpr("block", text, f"{signature} AS signature")
+        .withColumn("known_length", F.length("rest") - shift_i - shift_j)
+        .withColumns(cuts)
+        .where("known_length >= 0 AND cut_1 <= cut_2 AND cut_3 <= cut_4")
+        .selectExpr(
+            "xxhash64(group, known_length, i, j, left(rest, cut_1),"
+            " substr(rest, cut_2 + 1, cut_3 - cut_2), substr(rest, cut_4 + 1)) AS group",
+            "block",
+            "text",
+            "substr(rest, cut_1 + 1, cut_2 - cut_1) || substr(rest, cut_3 + 1, cut_4 - cut_3)"
+            " AS rest",
+        )
+        # The optimizer's size estimate overlooks the signatures, so it must not broadcast them.
+        .hint("merge")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorsift.functions.casts import is_finite, read_float
-from floorsift.operators.joins import skew_join
+from floorsift.operators.joins import lookup_join
 from floorsift.operators.ranks import value_counts, values_at_ranks
 from floorsift.plans.curation import AREA, with_finite_area
 from floorsift.sources.tables import read_table
@@ -30,7 +30,7 @@ def floor_area_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     lower, upper = F.col("lower_quartile").cast("double"), F.col("upper_quartile").cast("double")
     margin = (upper - lower) * OUTLIER_SPREADS
     side = F.when(F.col(AREA) > upper + margin, "high").when(F.col(AREA) < lower - margin, "low")
-    with_quartiles = skew_join(records, quartiles, group, spread_by=["row_id"], nulls_equal=True)
+    with_quartiles = lookup_join(records, quartiles, group, spread_by=["row_id"], nulls_equal=True)
     return (
         with_finite_area(with_quartiles)
         .select("row_id", AREA, "lower_quartile", "upper_quartile", side.alias("side"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from floorsift.functions.casts import is_finite, read_float
 from floorsift.functions.text import fold_label, fold_postcode
-from floorsift.operators.joins import skew_join
+from floorsift.operators.joins import lookup_join, skew_join
 from floorsift.plans.curation import AREA
 from floorsift.sources.tables import read_table
 from floorsift.workspace import materialize
@@ -52,7 +52,7 @@ def repair_floor_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     factor = F.when(F.col("repair") == "square_feet", SQUARE_METRES_PER_SQUARE_FOOT).otherwise(1.0)
     return (
-        skew_join(records, in_square_feet, ["file_id"], spread_by=["row_id"], how="left")
+        lookup_join(records, in_square_feet, ["file_id"], spread_by=["row_id"], how="left")
         .withColumns({"repair": repair, "area": read_float(number)})
         .where(F.isnotnull("repair") & usable)
         .select(
@@ -79,7 +79,7 @@ def repair_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     per_postcode = materialize(records.groupBy("postcode", name).count())
     votes = (
-        skew_join(per_postcode, official, [name], spread_by=["postcode"], how="semi")
+        lookup_join(per_postcode, official, [name], spread_by=["postcode"], how="semi")
         .groupBy("postcode")
         .agg(F.min(F.struct(-F.col("count"), name))[name].alias("by_postcode"))
     )
@@ -91,7 +91,7 @@ def repair_districts(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(spellings, "folded", "left")
     )
     unlisted = materialize(
-        skew_join(records, unlisted_names, [name], spread_by=["row_id"], nulls_equal=True)
+        lookup_join(records, unlisted_names, [name], spread_by=["row_id"], nulls_equal=True)
     )
     return skew_join(unlisted, votes, ["postcode"], spread_by=["row_id"], how="left").select(
         "row_id",

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from floorsift.functions.text import percent_decode
 from floorsift.names import column_names, quoted
-from floorsift.operators.joins import skew_join
+from floorsift.operators.joins import lookup_join
 from floorsift.sources import objects
 from floorsift.sources.listing import fetch_bodies, list_objects
 from floorsift.storage import Storage, without_globs
@@ -109,7 +109,7 @@ class CsvBucket:
         if self.summary.skipped_files <= FEW_SKIPPED_FILES:
             return records.where(~F.col(SOURCE).isin([key for (key,) in skipped.collect()]))
         fields = [quoted(name) for name in records.columns]
-        return skew_join(records, skipped, [SOURCE], spread_by=fields, how="anti")
+        return lookup_join(records, skipped, [SOURCE], spread_by=fields, how="anti")
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.options(

@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from floorsift.operators import joins
 from floorsift.operators.components import connected_components
-from floorsift.operators.joins import join_nulls_equal, skew_join
+from floorsift.operators.joins import join_nulls_equal, lookup_join, skew_join
 from floorsift.operators.near_texts import near_texts
 from floorsift.operators.ranks import value_counts, values_at_ranks
 from floorsift.operators.similar_sets import similar_sets
@@ -36,13 +37,22 @@ def test_skew_join_equals_a_plain_join(spark, how, nulls_equal):
 
 def test_skew_join_spreads_a_hot_key_over_the_tasks(spark):
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = session.range(4000).withColumn("key", F.lit(7))
-    totals = rows.groupBy("key").count()
-    joined = skew_join(rows, totals, ["key"], spread_by=["id"], hot_rows=50)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(200_000).withColumn("key", F.lit(7))
+    joined = skew_join(rows, rows.groupBy("key").count(), ["key"], spread_by=["id"])
     per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 4000 and max(per_task) < 2000
+    assert sum(per_task) == 200_000 and 0 < max(per_task) < 100_000
+
+
+@pytest.mark.parametrize(("limit", "strategy"), [(10**6, "BroadcastHash"), (10**4, "SortMerge")])
+def test_a_lookup_is_broadcast_only_if_it_is_small(spark, monkeypatch, capsys, limit, strategy):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    few_but_wide = session.range(5).withColumn("text", F.repeat(F.lit("x"), 10_000))
+    joined = lookup_join(session.range(9), few_but_wide, ["id"], spread_by=["id"])
+    joined.explain()
+    assert f"{strategy}Join" in capsys.readouterr().out and joined.count() == 5
 
 
 def test_ranks_are_exact_over_the_whole_range_of_floats(spark):
@@ -82,7 +92,7 @@ def test_components_of_chains_hubs_and_random_graphs(spark, edges_per_task):
     assert_same_rows(labels, [{"node": n, "component": c} for n, c in expected.items()])
 
 
-@pytest.mark.parametrize("few", [0, 20, 1000])
+@pytest.mark.parametrize("few", [12, 1000])
 def test_near_texts_finds_exactly_the_pairs_within_two_edits(spark, few):
     draw = random.Random(11)
 
@@ -103,6 +113,9 @@ def test_near_texts_finds_exactly_the_pairs_within_two_edits(spark, few):
     probes, known = (
         sorted(set().union(*(variants(block, base, 15) for block, base in bases))) for _ in range(2)
     )
+    # Texts that differ only in one short stretch share a signature, and need a second division.
+    known += [("z", f"{'x' * 12}{a}{b}{c}{'y' * 17}") for a in "abc" for b in "abc" for c in "abcd"]
+    probes += sorted(variants("z", f"{'x' * 12}abe{'y' * 17}", 20))
     expected = [
         {"block": block, "text": text, "known_text": other, "edits": edits}
         for (block, text), (other_block, other) in itertools.product(probes, known)
