@@ -33,7 +33,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         )
         levels.append(roots.select("node", "root"))
         links = roots.select(F.col("root").alias("node"), F.explode("roots").alias("neighbour"))
-        edges, edge_count = materialize_counted(_between_different_nodes(links))
+        edges, fewer = materialize_counted(_between_different_nodes(links))
+        # Larger shares connect more, so a level that hardly shrinks cannot repeat for ever.
+        if 10 * fewer > 9 * edge_count:
+            edges_per_task *= 2
+        edge_count = fewer
 
     labels = materialize(_merge_within_tasks(edges, tasks=1))
     for level in reversed(levels):
@@ -65,17 +69,24 @@ def _merge_within_tasks(edges: DataFrame, tasks: int) -> DataFrame:
 
 
 def _label_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over one task's edges, always hanging the greater root under the lesser."""
+    """The least node that each node is connected to by one task's edges."""
     ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
     if not ends:
         return
     nodes, positions = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-    positions = positions.reshape(2, -1)
-    parent = np.arange(len(nodes))
-    while positions.size:
-        roots = parent[positions]
-        np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
-        while not np.array_equal(parent, grandparent := parent[parent]):
-            parent = grandparent
-        positions = positions[:, parent[positions[0]] != parent[positions[1]]]
-    yield pa.record_batch({"node": nodes, "component": nodes[parent]})
+    roots = least_connected(np.arange(len(nodes)), positions.reshape(2, -1))
+    yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+
+
+def least_connected(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Union-find: each position's least connected one, after joining the columns of ``pairs``.
+
+    ``roots`` is an earlier result, or every position itself.
+    """
+    roots = roots.copy()
+    while (pairs := pairs[:, roots[pairs[0]] != roots[pairs[1]]]).size:
+        ends = roots[pairs]
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots, further := roots[roots]):
+            roots = further
+    return roots
