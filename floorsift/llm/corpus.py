@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorsift.names import quoted
 from floorsift.sources.tables import table_path
 from floorsift.storage import without_globs
 
@@ -62,7 +63,7 @@ def join_back(documents: DataFrame, findings: DataFrame) -> DataFrame:
 
 def set_aside(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, with all columns but the text out of harm's way in ``others``."""
-    others = (documents[i] for i, name in enumerate(documents.columns) if name != "text")
+    others = (quoted(name) for name in documents.columns if name != "text")
     return documents.select("doc_id", "text", F.struct(*others).alias("others"))
 
 
