@@ -1,6 +1,6 @@
 """Chaining and alignment of one pair of texts, for use inside tasks.
 
-An *anchor* ``(x, y)`` says that the same words start at ``x`` in one text and at ``y`` in the other.
+An *anchor* ``(x, y)`` says that the same words start at ``x`` in one text and ``y`` in the other.
 """
 
 from bisect import bisect_left
@@ -77,7 +77,9 @@ def align_chain(
         for cost in (min(_LENIENT_EDIT_COST, strict_cost), strict_cost):
             left, source_left, left_edits = _extend(words, source, x - 1, y - 1, -1, cost)
             right, source_right, right_edits = _extend(words, source, x, y, 1, cost)
-            found = Alignment(x - left, x + right, y - source_left, y + source_right, left_edits + right_edits)
+            found = Alignment(
+                x - left, x + right, y - source_left, y + source_right, left_edits + right_edits
+            )
             if found.similarity >= min_similarity:
                 reached = found.end
                 yield found
@@ -101,13 +103,16 @@ def _extend(
             limit = min(room, source_room + diagonal)
             if taken > limit:
                 continue
-            while taken < limit and words[x + step * taken] == source[y + step * (taken - diagonal)]:
+            origin = y - step * diagonal
+            while taken < limit and words[x + step * taken] == source[origin + step * taken]:
                 taken += 1
             score = taken - diagonal / 2 - edits * (cost + 1)
             if score > best_score:
                 best, best_score = (taken, taken - diagonal, edits), score
             if score > best_score - _DROP_EDITS * cost and taken < limit:
-                for move, further in ((diagonal, taken + 1), (diagonal + 1, taken + 1), (diagonal - 1, taken)):
+                # A word is replaced, added or left out.
+                moves = (diagonal, taken + 1), (diagonal + 1, taken + 1), (diagonal - 1, taken)
+                for move, further in moves:
                     if following.get(move, -1) < further:
                         following[move] = further
         front, edits = following, edits + 1

@@ -65,7 +65,9 @@ class SuffixAutomaton:
         target = self._next[state][word]
         if self._longest[target] == self._longest[state] + 1:
             return target
-        clone = self._add_state(dict(self._next[target]), self._link[target], self._longest[state] + 1)
+        clone = self._add_state(
+            dict(self._next[target]), self._link[target], self._longest[state] + 1
+        )
         self._link[target] = clone
         while state >= 0 and self._next[state].get(word) == target:
             self._next[state][word] = clone

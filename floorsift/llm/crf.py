@@ -58,7 +58,9 @@ def marginals(
     return forward * backward, pairs
 
 
-def token_scores(weights: np.ndarray, features: np.ndarray, forms: Sequence[np.ndarray]) -> np.ndarray:
+def token_scores(
+    weights: np.ndarray, features: np.ndarray, forms: Sequence[np.ndarray]
+) -> np.ndarray:
     """The score of each label at each token.
 
     Tokens come in few *forms*, whose ``features[feature, form]`` are 0 or 1. ``forms[n]`` has the

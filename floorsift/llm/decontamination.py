@@ -88,7 +88,9 @@ def remove_leaks(
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The items in at least one block, each within ``block_bytes`` unless it is a single text."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text").distinct()
+    items = (
+        benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text").distinct()
+    )
     yield from _split(materialize(items), block_bytes)
 
 

@@ -1,4 +1,4 @@
-"""Passages that repeat across documents with small changes, found by seeding, chaining and aligning.
+"""Passages that repeat across documents with small changes, found by collinear chaining.
 
 1. Seeds are the five-word grams that are minimisers. Each is joined to its first holder and to the
    holder before it, so a seed gives two anchors at most, however many documents share it.
@@ -41,6 +41,10 @@ _PASSAGE_COLUMNS = (
     *(*DOCUMENT, "first_word", "end_word"),
     *("source_doc_id", "source_first_word", "source_end_word", "edits"),
 )
+_ALIGNED_COLUMNS = [
+    *("chain", "first_word", "end_word"),
+    *("source_first_word", "source_end_word", "edits"),
+]
 _EXCERPT_WORDS_AT_ONCE = 1 << 20
 
 
@@ -72,28 +76,28 @@ def find_fuzzy_passages(documents: DataFrame, match: FuzzyMatch = FuzzyMatch())
     """
     texts = identified_texts(documents)
     seeds = materialize(
-        texts.mapInArrow(partial(_seeds, match=match), "doc_id long, text_hash long, x int, seed long")
-    )
-    chains = materialize(
-        map_groups(
-            _anchors(seeds, match.slice_rows),
-            _PAIR,
-            partial(_chains, match=match),
-            ", ".join(f"{name} long" for name in _CHAIN_COLUMNS) + ", anchors binary",
-            order=["x", F.desc("y")],
+        texts.mapInArrow(
+            partial(_seeds, match=match), "doc_id long, text_hash long, x int, seed long"
         )
     )
-    # The chains are stored, so numbering them gives the same ids whenever it is repeated.
-    chains = materialize(chains.withColumn("chain", F.monotonically_increasing_id()))
+    found = map_groups(
+        _anchors(seeds, match.slice_rows),
+        _PAIR,
+        partial(_chains, match=match),
+        ", ".join(f"{name} long" for name in _CHAIN_COLUMNS) + ", anchors binary",
+        order=["x", F.desc("y")],
+    )
+    chains = materialize(found.withColumn("chain", F.monotonically_increasing_id()))
     passages = map_groups(
         _excerpts(texts, chains, match.slice_rows),
         ["chain"],
         partial(_align, match=match),
-        "chain long, first_word long, end_word long, source_first_word long, source_end_word long, edits long",
+        ", ".join(f"{name} long" for name in _ALIGNED_COLUMNS),
         order=["is_source"],
     )
     longer = F.greatest(
-        F.col("end_word") - F.col("first_word"), F.col("source_end_word") - F.col("source_first_word")
+        F.col("end_word") - F.col("first_word"),
+        F.col("source_end_word") - F.col("source_first_word"),
     )
     return (
         passages.join(chains.select("chain", *_PAIR), "chain")
@@ -109,13 +113,17 @@ def _anchors(seeds: DataFrame, slice_rows: int) -> DataFrame:
     A crowded seed is sliced by document. The first holders of its slices are then joined in turn.
     """
     holder = F.struct(
-        F.col("doc_id").alias("source_doc_id"), F.col("text_hash").alias("source_hash"), F.col("x").alias("y")
+        F.col("doc_id").alias("source_doc_id"),
+        F.col("text_hash").alias("source_hash"),
+        F.col("x").alias("y"),
     )
 
     def with_partners(rows: DataFrame, *keys: str) -> DataFrame:
         holders = Window.partitionBy(*keys).orderBy(*DOCUMENT, "x")
         so_far = holders.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return rows.withColumns({"first": F.first(holder).over(so_far), "before": F.lag(holder).over(holders)})
+        return rows.withColumns(
+            {"first": F.first(holder).over(so_far), "before": F.lag(holder).over(holders)}
+        )
 
     leads_slice = F.col("before").isNull() & (F.col("slices") > 1)
     linked = materialize(
@@ -136,14 +144,17 @@ def _excerpts(texts: DataFrame, chains: DataFrame, slice_rows: int) -> DataFrame
 
     A text is shuffled once, or once for each slice if very many chains want it.
     """
-    own = chains.select(*DOCUMENT, "chain", F.lit(False).alias("is_source"), "first", "end", "anchors")
+    own = chains.select(
+        *DOCUMENT, "chain", F.lit(False).alias("is_source"), "first", "end", "anchors"
+    )
     sources = chains.select(
         *_SOURCE, "chain", F.lit(True), "source_first", "source_end", F.lit(b"")
     )
+    request = F.struct("chain", "is_source", "first", "end", "anchors")
     wanted = materialize(
         with_slices(own.union(sources), DOCUMENT, ["chain"], slice_rows)
         .groupBy(*DOCUMENT, "slice")
-        .agg(F.collect_list(F.struct("chain", "is_source", "first", "end", "anchors")).alias("wanted"))
+        .agg(F.collect_list(request).alias("wanted"))
     )
     return texts.join(wanted, DOCUMENT).mapInArrow(
         _cut_excerpts, "chain long, is_source boolean, first long, anchors binary, words binary"
@@ -231,8 +242,8 @@ def _align(batch: pa.RecordBatch, bounds: np.ndarray, match: FuzzyMatch) -> pa.R
         x, y = firsts[own], firsts[source]
         anchors = (numbers("anchors", own).reshape(-1, 2) - (x, y)).tolist()
         texts = numbers("words", own).tolist(), numbers("words", source).tolist()
-        for first, end, source_first, source_end, edits in align_chain(*texts, anchors, match.min_similarity):
-            if end - first >= match.min_words:
-                passages.append((chains[own], x + first, x + end, y + source_first, y + source_end, edits))
-    names = ["chain", "first_word", "end_word", "source_first_word", "source_end_word", "edits"]
-    return pa.record_batch(list(np.array(passages, np.int64).reshape(-1, 6).T), names=names)
+        for found in align_chain(*texts, anchors, match.min_similarity):
+            if found.end - found.first >= match.min_words:
+                passages.append((chains[own], *np.add(found, (x, x, y, y, 0))))
+    columns = np.array(passages, np.int64).reshape(-1, len(_ALIGNED_COLUMNS)).T
+    return pa.record_batch(list(columns), names=_ALIGNED_COLUMNS)

@@ -50,7 +50,9 @@ def _dropped_lines(documents: DataFrame, min_documents: int, min_chars: int) ->
     key = F.btrim("line", F.lit(string.whitespace))
     lines = materialize(
         documents.select("doc_id", text_hash(), "text")
-        .select("doc_id", "text_hash", F.posexplode(F.split(lowered, "\n")).alias("position", "line"))
+        .select(
+            "doc_id", "text_hash", F.posexplode(F.split(lowered, "\n")).alias("position", "line")
+        )
         .where(F.length(key) >= min_chars)
         .withColumns({"hash_high": F.xxhash64(key), "hash_low": F.xxhash64(F.lit(1), key)})
         .drop("line")

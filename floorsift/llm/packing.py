@@ -53,7 +53,8 @@ def cut_pieces(
         for chunk in text_chunks(batches):
             encoder = encoder or Encoder(definition)
             ids, offsets = encoder.encode(chunk["text"])
-            yield _pieces(chunk["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
+            ended = np.insert(ids, offsets[1:], end_id)
+            yield _pieces(chunk["doc_id"], ended, np.diff(offsets) + 1, capacity)
 
     texts = documents.select(
         F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text")
@@ -91,7 +92,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id",

@@ -32,7 +32,9 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     )
     locate = text_function(_char_spans, "array<struct<start: long, end: long>>")
     rows = join_back(set_aside(documents), cuts)
-    rows = rows.withColumn("spans", locate(F.when(F.col("cuts").isNotNull(), F.col("text")), "cuts"))
+    rows = rows.withColumn(
+        "spans", locate(F.when(F.col("cuts").isNotNull(), F.col("text")), "cuts")
+    )
     return restore(rows, documents, cut_spans(F.col("text"), F.col("spans")))
 
 

@@ -27,7 +27,9 @@ MAX_EXAMPLES = 5_000
 # A last alternative without a group skips a run in which no match can start, which keeps the
 # search linear in the length of the text.
 BASE_PATTERNS = {
-    "email": re.compile(r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)|[A-Za-z0-9._%+-]+"),
+    "email": re.compile(
+        r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)|[A-Za-z0-9._%+-]+"
+    ),
     "ip": re.compile(r"([0-9]++(?:\.[0-9]++){3})|[0-9]+"),
     "card": re.compile(r"([0-9](?:[ -]?[0-9])++)"),
     "phone": re.compile(r"(\+[0-9][ ().0-9-]+[0-9])"),
@@ -46,7 +48,9 @@ CUE_WORDS = (
 _CUES = [(word + mark).encode() for word, mark in product(CUE_WORDS, ("", ".", ":"))]
 _NEIGHBOURS = (0, -1, 1, -2, 2)
 _SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
+    )
 )
 # The shape of a byte: X for a capital, x for another letter, 9 for a digit, else the byte itself.
 _SHAPES = bytes(
@@ -57,7 +61,7 @@ _SHAPES = bytes(
 
 @dataclass(frozen=True)
 class Tagger:
-    """A trained field. Label 0 is outside; ``2k + 1`` begins and ``2k + 2`` continues kind ``k``."""
+    """A trained field. Label 0 is outside, 2k + 1 begins kind k, and 2k + 2 continues it."""
 
     kinds: list[str]
     feature_names: list[str]
@@ -77,7 +81,9 @@ class Tagger:
         firsts, ends = edges[:-1][tagged], edges[1:][tagged]
         owners = np.searchsorted(tokens.words.firsts, firsts, "right") - 1
         names = [self.kinds[kind] for kind in kinds[firsts]]
-        return zip(owners.tolist(), names, *(at.tolist() for at in tokens.words.char_spans(firsts, ends)))
+        return zip(
+            owners.tolist(), names, *(at.tolist() for at in tokens.words.char_spans(firsts, ends))
+        )
 
 
 def train_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> Tagger:
@@ -105,9 +111,8 @@ def train_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> Tagge
         labels[inside] = 2 * kinds.index(span["kind"]) + 2
         labels[inside[:1]] -= 1
     names = sorted({name for form in tokens.form_features for name in form})
-    fitted = fit(
-        tokens.features(names), tokens.forms, labels[tokens.batch.tokens], 2 * len(kinds) + 1, tokens.batch
-    )
+    features, labels = tokens.features(names), labels[tokens.batch.tokens]
+    fitted = fit(features, tokens.forms, labels, 2 * len(kinds) + 1, tokens.batch)
     return Tagger(kinds, names, *(values.astype(np.float32) for values in fitted))
 
 
@@ -118,9 +123,8 @@ def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     value: an address part above 255, a wrong number of digits, a failed Luhn check. The tagger's
     spans pass like checks, and are added where no pattern matched. A null text has no spans.
     """
-    find = text_function(
-        partial(_find, tagger), "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
-    )
+    spans = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
+    find = text_function(partial(_find, tagger), spans)
     return documents.withColumn("personal_data", find(F.make_valid_utf8(text_or_empty())))
 
 
@@ -149,7 +153,9 @@ def _find(tagger: Tagger, texts: pa.Array) -> pa.Array:
         if _is_valid(kind, value, _TAGGED_DIGITS) and not taken[text][start:end].any():
             found[text].append((kind, start, start + len(value), False))
     rank = {kind: at for at, kind in enumerate(dict.fromkeys([*BASE_KINDS, *tagger.kinds]))}
-    return pa.array([sorted(own, key=lambda span: (rank[span[0]], span[1])) for own in found], _SPANS)
+    return pa.array(
+        [sorted(own, key=lambda span: (rank[span[0]], span[1])) for own in found], _SPANS
+    )
 
 
 def _pattern_spans(text: str) -> Iterator[tuple[str, int, int, bool]]:

@@ -51,7 +51,7 @@ _STUTTER = r"(?<!\S)(\S++)(?: \1(?!\S)){2,}+"
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits of the cleaning. Percentages are of a line's or a document's characters or words."""
+    """The limits of the cleaning: three for whole documents, and the others for each line."""
 
     min_words: int = 20
     max_repeat_percent: int = 30

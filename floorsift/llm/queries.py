@@ -109,7 +109,7 @@ def leaked_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, how many lines it loses to line deduplication, and a digest of the rest."""
+    """For every document, how many repeated lines it loses, and a digest of the others."""
     return find_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",
         "n_lines",

@@ -12,6 +12,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,11 +75,11 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame
         arc=range(len(points) + 1),
     )
     numbered = number_rows(rows.withColumn(place, F.xxhash64(key)), [place], position)
-    arc_rows = dict(numbered.select(arc_of(place).arc.alias("arc")).groupBy("arc").count().collect())
+    arcs = numbered.select(arc_of(place).arc.alias("arc"))
+    arc_rows = dict(arcs.groupBy("arc").count().collect())
     runs = _fill(arc_rows, owners, ring.capacities(sum(arc_rows.values())))
-    run_of = range_lookup(
-        **{name: [run[i] for run in runs] for i, name in enumerate(("start", "shard", "slot", "home"))}
-    )
+    start, shard, slot, home = np.reshape(runs, (-1, 4)).T
+    run_of = range_lookup(start=start, shard=shard, slot=slot, home=home)
     found = F.col(run)
     return (
         numbered.withColumn(run, run_of(position))

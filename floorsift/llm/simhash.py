@@ -11,7 +11,7 @@ one code over all 64 bits would take about ten thousand.
 
 from functools import partial, reduce
 from itertools import combinations, repeat
-from operator import add, xor
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -59,17 +59,21 @@ def near_duplicate_groups(
     rows has a null ``component_id``. Copies are one fingerprint from the first shuffle on.
     """
     rows = materialize(
-        documents.select("doc_id", text_hash(), fingerprint("text", shingle_words).alias("fingerprint"))
+        documents.select(
+            "doc_id", text_hash(), fingerprint("text", shingle_words).alias("fingerprint")
+        )
     )
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
     links = link_fingerprints(distinct.select("fingerprint"), max_distance, tile_fingerprints)
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
     linked = materialize(distinct.join(components, "fingerprint"))
     least = materialize(linked.groupBy("component").agg(F.min("least_id").alias("linked_id")))
-    # Every join has stored tables on both sides, which lets Spark split a hot group.
+    # Joins of stored tables let Spark split a hot group.
+    linked_ids = linked.join(least, "component").select("fingerprint", "linked_id")
     labels = materialize(
-        distinct.join(linked.join(least, "component").select("fingerprint", "linked_id"), "fingerprint", "left")
-        .select("fingerprint", F.coalesce("linked_id", "least_id").alias("component_id"))
+        distinct.join(linked_ids, "fingerprint", "left").select(
+            "fingerprint", F.coalesce("linked_id", "least_id").alias("component_id")
+        )
     )
     return rows.join(labels, "fingerprint").select(*rows.columns, "component_id")
 
@@ -94,7 +98,9 @@ def remove_near_duplicates(documents: DataFrame, **settings: int) -> DataFrame:
         F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash")),
         "left_semi",
     )
-    return restore(kept.withColumn("nth", F.row_number().over(same_document)).where("nth = 1"), documents)
+    return restore(
+        kept.withColumn("nth", F.row_number().over(same_document)).where("nth = 1"), documents
+    )
 
 
 def link_fingerprints(
@@ -130,14 +136,15 @@ def _anchors(threshold: int) -> Column:
     for count in range(_COVERING_RADIUS + threshold + 1):
         for bits in combinations(range(_HALF_BITS), count):
             flips[reduce(xor, bits, 0)].append(sum(1 << bit for bit in bits))
-    table = F.expr(f"array({', '.join('array(' + 'L, '.join(map(str, row)) + 'L)' for row in flips)})")
+    rows = (", ".join(f"{flip}L" for flip in row) for row in flips)
+    table = F.expr("array({})".format(", ".join(f"array({row})" for row in rows)))
+    # For each binary digit of the syndrome, the bits whose numbers have that digit.
+    checks = [sum(1 << bit for bit in range(_HALF_BITS) if bit >> digit & 1) for digit in range(5)]
 
     def of_half(which: int) -> Column:
         half = F.shiftrightunsigned("fingerprint", which * _HALF_BITS).bitwiseAND(0xFFFFFFFF)
-        checks = (sum(1 << bit for bit in range(_HALF_BITS) if bit >> digit & 1) for digit in range(5))
-        syndrome = reduce(
-            add, (F.bit_count(half.bitwiseAND(check)) % 2 * (1 << digit) for digit, check in enumerate(checks))
-        )
+        digits = (F.bit_count(half.bitwiseAND(check)) % 2 for check in checks)
+        syndrome = sum(digit * (1 << place) for place, digit in enumerate(digits))
         return F.transform(
             table[syndrome],
             lambda flip, nth: F.struct(
@@ -177,7 +184,9 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     firsts = ranges(words.firsts[:-1], counts)
     ends = starts[firsts + np.repeat(widths, counts)] - 1
     shingles = map(joined.__getitem__, map(slice, starts[firsts].tolist(), ends.tolist()))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(firsts))
+    hashes = np.fromiter(
+        map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(firsts)
+    )
 
     bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
     bounds = offsets_of(counts).tolist()

@@ -1,7 +1,7 @@
 """Passages that repeat word for word across documents, found with a sparse suffix array.
 
 1. Every window of ``min_words`` words chooses its minimiser, the position of its gram with the
-   least hash. Equal windows choose alike, so only suffixes at minimisers need keeping: one in twenty.
+   least hash. Equal windows choose alike, so only the suffixes at minimisers are kept.
 2. The suffixes are sorted in two steps. First they are bucketed by their leading gram, and those
    that no other document shares are done. The rest fetch their words and are sorted by them.
 3. Neighbours in that order are compared, which extends the matches to the right. They are then
@@ -57,7 +57,8 @@ def find_repeated_passages(
     texts = identified_texts(documents)
     starts = materialize(
         texts.mapInArrow(
-            partial(_suffix_starts, **sizes), "doc_id long, text_hash long, position int, bucket long"
+            partial(_suffix_starts, **sizes),
+            "doc_id long, text_hash long, position int, bucket long",
         )
     )
     shared = materialize(
@@ -168,7 +169,9 @@ def _suffixes(
         )
 
 
-def _compare_neighbours(batch: pa.RecordBatch, bounds: np.ndarray, min_words: int) -> pa.RecordBatch:
+def _compare_neighbours(
+    batch: pa.RecordBatch, bounds: np.ndarray, min_words: int
+) -> pa.RecordBatch:
     """The matches among sorted suffixes, with the first document that holds each.
 
     A sliced bucket cannot know whether another slice has an earlier holder. It also passes on, with
@@ -177,7 +180,9 @@ def _compare_neighbours(batch: pa.RecordBatch, bounds: np.ndarray, min_words: in
     (after, after_counts), (before, before_counts) = (
         _word_matrix(batch[name], min_words) for name in ("suffix", "before")
     )
-    doc_ids, positions, buckets = (batch[name].to_numpy() for name in ("doc_id", "position", "bucket"))
+    doc_ids, positions, buckets = (
+        batch[name].to_numpy() for name in ("doc_id", "position", "bucket")
+    )
     sliced = batch["sliced"].to_numpy(zero_copy_only=False)
     # How many words each suffix shares with the one before it.
     agree = np.logical_and.accumulate(after[1:] == after[:-1], axis=1).sum(axis=1)

@@ -40,7 +40,8 @@ class Encoder:
         words = binary_array(data, cuts).dictionary_encode()
         known = self._encode_words(words.dictionary.cast(pa.string()).to_pylist())
         ids, word_starts = flat_bytes(known.take(words.indices))
-        return ids.view(TOKEN_ID), word_starts[np.searchsorted(cuts, text_starts)] // TOKEN_ID.itemsize
+        offsets = word_starts[np.searchsorted(cuts, text_starts)] // TOKEN_ID.itemsize
+        return ids.view(TOKEN_ID), offsets
 
     def _encode_words(self, words: list[str]) -> pa.Array:
         if len(self._known) > CACHED_WORDS:

@@ -24,7 +24,7 @@ class Words:
     """The words of ``texts``, numbered across all of them.
 
     ``data`` holds the UTF-8 texts end to end, each followed by a line feed. Word ``i`` is
-    ``data[starts[i]:ends[i]]``, and text ``t`` has the words from ``firsts[t]`` to ``firsts[t + 1]``.
+    ``data[starts[i]:ends[i]]``, and text ``t`` has the words ``firsts[t]:firsts[t + 1]``.
     """
 
     def __init__(self, texts: pa.Array, word_bytes: bytes = NOT_SPACE, lower: bool = False):
@@ -154,7 +154,9 @@ def text_function(function: Callable[..., pa.Array], returns: str) -> Callable[.
 
     def apply(*columns: pa.Array) -> pa.Array:
         chunks = text_slices(columns[0])
-        return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in chunks])
+        return pa.concat_arrays(
+            [function(*(column[rows] for column in columns)) for rows in chunks]
+        )
 
     # The mark keeps the optimizer from copying the call into a filter and so running it twice.
     return F.arrow_udf(apply, returns).asNondeterministic()

@@ -8,7 +8,9 @@ def tables(tmp_path):
     """Writes rows of id and text as the ``documents`` and ``benchmark`` tables of a new folder."""
 
     def write(documents, benchmark=()) -> str:
-        for name, key, rows in (("documents", "doc_id", documents), ("benchmark", "item_id", benchmark)):
+        for name, key, rows in (
+            ("documents", "doc_id", documents), ("benchmark", "item_id", benchmark)
+        ):
             schema = pa.schema({key: pa.int64(), "text": pa.string()})
             table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
             pq.write_table(table, tmp_path / f"{name}.parquet")

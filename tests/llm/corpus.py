@@ -62,9 +62,14 @@ def documents(spark: SparkSession, rows: list[tuple[int | None, str | None]]) ->
         {
             "doc_id": pa.array([doc_id for doc_id, _ in rows], pa.int64()),
             "text": pa.array(texts, pa.string()),
-            "n_chars": pa.array([None if text is None else len(text) for text in texts], pa.int64()),
+            "n_chars": pa.array(
+                [None if text is None else len(text) for text in texts], pa.int64()
+            ),
+        }
+        | {
+            name: pa.array([name, None] * len(rows), pa.string())[: len(rows)]
+            for name in CLASHING_NAMES
         }
-        | {name: pa.array([name, None] * len(rows), pa.string())[: len(rows)] for name in CLASHING_NAMES}
     )
     return spark.createDataFrame(table).repartition(3)
 

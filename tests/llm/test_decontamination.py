@@ -12,7 +12,14 @@ from floorsift.llm.queries import benchmark_leaks
 from tests.llm.corpus import documents, in_order, lower, odd_rows, pairs_of, prose
 
 QUESTION = "which of the ten words in this question comes last of all"
-ITEMS = [(2, QUESTION), (10, f"say {QUESTION}"), (3, "Émile, ZOLA"), (4, "?!"), (5, None), (None, "no id")]
+ITEMS = [
+    (2, QUESTION),
+    (10, f"say {QUESTION}"),
+    (3, "Émile, ZOLA"),
+    (4, "?!"),
+    (5, None),
+    (None, "no id"),
+]
 ROWS = odd_rows() + [
     (1, f"Before. {QUESTION.upper().replace(' ', '_')}? After."),
     (2, "which of the ten words in this question comes"),
@@ -48,7 +55,11 @@ def plain_leaks(rows, benchmark) -> list[tuple]:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text("abc", max_size=9), max_size=5), st.text("abcd", max_size=25), st.integers(1, 5))
+@given(
+    st.lists(st.text("abc", max_size=9), max_size=5),
+    st.text("abcd", max_size=25),
+    st.integers(1, 5),
+)
 def test_the_automaton_finds_every_window_and_the_longest_match(texts, document, limit):
     widths = [max(1, min(limit, len(text))) for text in texts]
     matches = list(SuffixAutomaton(texts, widths).scan(document))
@@ -59,13 +70,16 @@ def test_the_automaton_finds_every_window_and_the_longest_match(texts, document,
         if document[end - width : end] in texts[item]
     }
     for end, _, longest, _ in matches:
-        assert longest == max(n for n in range(end + 1) for t in texts if document[end - n : end] in t)
+        assert longest == max(
+            n for n in range(end + 1) for t in texts if document[end - n : end] in t
+        )
 
 
 def test_the_report_equals_a_plain_search(spark, tables, sample_rows, sample_dir):
     sample_items = pq.read_table(f"{sample_dir}/benchmark.parquet").to_pylist()
     rows, benchmark = ROWS + sample_rows, ITEMS + [tuple(item.values()) for item in sample_items]
-    assert in_order(row[:6] for row in benchmark_leaks(spark, tables(rows, benchmark)).collect()) == in_order(
+    report = benchmark_leaks(spark, tables(rows, benchmark)).collect()
+    assert in_order(row[:6] for row in report) == in_order(
         (doc_id, words, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), hit > 0)
         for doc_id, words, hit, ids in plain_leaks(rows, benchmark)
     )
@@ -81,13 +95,23 @@ def test_blocks_of_the_benchmark_change_no_result(spark, benchmark):
 
 def test_covering_enough_of_an_item_is_a_leak_too(spark):
     rows = [(1, "so which of the ten words in it"), (2, "so which of the ten words it")]
-    found = find_leaks(documents(spark, rows), items(spark, ITEMS[:1]), LeakLimits(min_coverage=0.5))
-    assert in_order(found.select("doc_id", "n_hit", "longest_match").collect()) == [(1, 6, 6), (2, 0, 0)]
+    found = find_leaks(
+        documents(spark, rows), items(spark, ITEMS[:1]), LeakLimits(min_coverage=0.5)
+    )
+    assert in_order(
+        found.select("doc_id", "n_hit", "longest_match").collect()
+    ) == [(1, 6, 6), (2, 0, 0)]
 
 
 def test_leaks_are_cut_out_and_other_documents_left_alone(spark):
     tail = prose(1, 30)
     rows = ROWS + [(6, f"😀 {QUESTION} {tail}")]
     assert pairs_of(remove_leaks(documents(spark, rows), items(spark, ITEMS))) == in_order(
-        [*odd_rows(), (1, "Before. ? After."), ROWS[-4], (3, "émile zola and , with "), (6, f"😀  {tail}")]
+        [
+            *odd_rows(),
+            (1, "Before. ? After."),
+            ROWS[-4],
+            (3, "émile zola and , with "),
+            (6, f"😀  {tail}"),
+        ]
     )

@@ -30,16 +30,25 @@ def plain_dedup(rows) -> list[tuple[int | None, list[str], list[str]]]:
             holders[key(line)] |= {doc_id} - {None}
 
     def stays(doc_id, line) -> bool:
-        return len(key(line)) < 20 or len(holders[key(line)]) < 3 or doc_id == max(holders[key(line)])
+        return len(key(line)) < 20 or len(holders[key(line)]) < 3 or doc_id == max(
+            holders[key(line)]
+        )
 
     split = [(doc_id, (text or "").split("\n")) for doc_id, text in rows]
-    return [(doc_id, lines, [line for line in lines if stays(doc_id, line)]) for doc_id, lines in split]
+    return [
+        (doc_id, lines, [line for line in lines if stays(doc_id, line)]) for doc_id, lines in split
+    ]
 
 
 def test_the_report_equals_a_plain_count(spark, tables, sample_rows):
     rows = ROWS + [(doc_id + 100, text) for doc_id, text in sample_rows]
     assert in_order(repeated_lines(spark, tables(rows)).collect()) == in_order(
-        (doc_id, len(lines), len(lines) - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest())
+        (
+            doc_id,
+            len(lines),
+            len(lines) - len(kept),
+            hashlib.sha256("\n".join(kept).encode()).hexdigest(),
+        )
         for doc_id, lines, kept in plain_dedup(rows)
     )
 
@@ -47,6 +56,8 @@ def test_the_report_equals_a_plain_count(spark, tables, sample_rows):
 def test_removal_keeps_every_row_and_column(spark):
     cleaned = pairs_of(remove_repeated_lines(documents(spark, ROWS)))
     assert cleaned == in_order(
-        (doc_id, text and "\n".join(kept)) for (_, text), (doc_id, _, kept) in zip(ROWS, plain_dedup(ROWS))
+        (
+            doc_id, text and "\n".join(kept)
+        ) for (_, text), (doc_id, _, kept) in zip(ROWS, plain_dedup(ROWS))
     )
     assert (1, "own\nNineteen chars only\n") in cleaned and (None, "") in cleaned

@@ -10,13 +10,36 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from floorsift.llm.packing import DEFAULT_TOKENIZER, assemble_sequences, cut_pieces, pack_pieces, plan_best_fit
+from floorsift.llm.packing import (
+    DEFAULT_TOKENIZER,
+    assemble_sequences,
+    cut_pieces,
+    pack_pieces,
+    plan_best_fit,
+)
 from floorsift.llm.queries import sequence_layout
 from floorsift.llm.tokens import Encoder
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 from tests.support.compare import rows_of
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "a", "é", "'s", "'", "12", "!", " ", "\u0085", "　", "中", "\x1c", "<|endoftext|>"]
+FRAGMENTS = [
+    " ",
+    "  ",
+    "\n",
+    "\t",
+    "a",
+    "é",
+    "'s",
+    "'",
+    "12",
+    "!",
+    " ",
+    "\u0085",
+    "　",
+    "中",
+    "\x1c",
+    "<|endoftext|>",
+]
 
 
 @pytest.fixture(scope="module", params=[DEFAULT_TOKENIZER, "word_bpe_49k.json"])
@@ -52,7 +75,9 @@ def rooms_left(places: list[tuple[int, int, int]], capacity: int) -> list[int]:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4)
+)
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizers, texts):
     tokenizer, encoder = tokenizers
     ids, offsets = encoder.encode(pa.array(texts))
@@ -61,7 +86,10 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizers, texts
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.integers(1, 20).flatmap(lambda n: st.tuples(st.just(n), st.lists(st.integers(1, n), max_size=80))))
+@given(
+    st.integers(1, 20)
+    .flatmap(lambda n: st.tuples(st.just(n), st.lists(st.integers(1, n), max_size=80)))
+)
 def test_the_plan_is_best_fit_decreasing(case):
     capacity, lengths = case
     runs, places = plan_best_fit(Counter(lengths), capacity), []
@@ -79,7 +107,9 @@ def test_the_layout_packs_every_piece_of_every_row(spark, tables, sample_rows, i
         ids = np.array(ids_of(text), "<u4")
         ends = range((len(ids) - 1) % 1024 + 1, len(ids) + 1, 1024)
         for piece, (start, end) in enumerate(zip([0, *ends], ends)):
-            expected.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
+            expected.append(
+                (doc_id, piece, start, end - start, zlib.crc32(ids[start:end].tobytes()))
+            )
     rows = rows_of(sequence_layout(spark, tables(given_rows)))
     assert in_order(list(row.values())[:5] for row in rows) == in_order(expected)
     places = [(row["sequence_id"], row["offset"], row["length"]) for row in rows]

@@ -24,7 +24,9 @@ def plain_repeats(rows, width: int) -> set[tuple[int, int]]:
 
 
 def covered(passages: list[dict]) -> list[tuple[int, int]]:
-    return sorted((p["doc_id"], word) for p in passages for word in range(p["first_word"], p["end_word"]))
+    return sorted(
+        (p["doc_id"], word) for p in passages for word in range(p["first_word"], p["end_word"])
+    )
 
 
 def edit_distance(a: list[str], b: list[str]) -> int:
@@ -39,7 +41,9 @@ def edit_distance(a: list[str], b: list[str]) -> int:
 @pytest.mark.parametrize("slice_suffixes", [10_000, 3])
 def test_the_suffix_array_finds_exactly_the_repeated_windows(spark, slice_suffixes):
     chance = random.Random(1)
-    rows = [(n, " ".join(chance.choices("abc", [6, 3, 1], k=chance.randint(0, 60)))) for n in range(150)]
+    rows = [
+        (n, " ".join(chance.choices("abc", [6, 3, 1], k=chance.randint(0, 60)))) for n in range(150)
+    ]
     found = find_repeated_passages(documents(spark, rows + rows[:5]), 11, 3, slice_suffixes)
     assert covered(rows_of(found)) == sorted(plain_repeats(rows, 11))
 
@@ -81,12 +85,18 @@ def test_edited_passages_are_found_and_verified(spark, slice_rows):
     for n in range(10, 50):
         copy = edited(prose(100 + n % 10, 120), every=10 + n % 7, seed=n)
         rows.append((n, f"{prose(n, 25)} {copy.replace('w', 'W')} {prose(200 + n, 25)}"))
-    rows += [(50, edited(prose(100, 120), every=3)), (51, " ".join(words_of(prose(101, 120))[::-1]))]
-    passages = rows_of(find_fuzzy_passages(documents(spark, rows), FuzzyMatch(slice_rows=slice_rows)))
+    rows += [
+        (50, edited(prose(100, 120), every=3)), (51, " ".join(words_of(prose(101, 120))[::-1]))
+    ]
+    passages = rows_of(
+        find_fuzzy_passages(documents(spark, rows), FuzzyMatch(slice_rows=slice_rows))
+    )
     words = {doc_id: words_of(lower(text)) for doc_id, text in rows}
     for found in passages:
         own = words[found["doc_id"]][found["first_word"] : found["end_word"]]
-        source = words[found["source_doc_id"]][found["source_first_word"] : found["source_end_word"]]
+        source = (
+            words[found["source_doc_id"]][found["source_first_word"] : found["source_end_word"]]
+        )
         assert edit_distance(own, source) <= found["edits"] <= 0.2 * max(len(own), len(source))
     hit = set(covered(passages))
     assert {doc_id for doc_id, _ in hit} == set(range(10, 50))
@@ -95,6 +105,13 @@ def test_edited_passages_are_found_and_verified(spark, slice_rows):
 
 def test_a_passage_is_found_although_earlier_documents_hold_its_parts(spark):
     words = words_of(prose(1, 70))
-    rows = [(1, " ".join(words[:40])), (2, " ".join(words[30:])), (3, " ".join(words)), (4, " ".join(words))]
+    rows = [
+        (1, " ".join(words[:40])),
+        (2, " ".join(words[30:])),
+        (3, " ".join(words)),
+        (4, " ".join(words)),
+    ]
     (found,) = rows_of(find_fuzzy_passages(documents(spark, rows)))
-    assert (found["doc_id"], found["source_doc_id"], found["end_word"], found["edits"]) == (4, 3, 70, 0)
+    assert (
+        found["doc_id"], found["source_doc_id"], found["end_word"], found["edits"]
+    ) == (4, 3, 70, 0)

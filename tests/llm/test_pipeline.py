@@ -27,7 +27,8 @@ def test_empty_tables_give_an_empty_result(spark, tables, query):
 @pytest.mark.parametrize("query", REPORTS)
 def test_a_table_of_only_null_texts_is_processed(spark, tables, query):
     has_no_passages = query in (queries.repeated_passages, queries.fuzzy_passages)
-    assert len(query(spark, tables([(1, None), (2, None)], [(1, None)])).collect()) == 2 * (not has_no_passages)
+    rows = query(spark, tables([(1, None), (2, None)], [(1, None)])).collect()
+    assert len(rows) == (0 if has_no_passages else 2)
 
 
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tables):

@@ -12,7 +12,7 @@ from tests.support.compare import rows_of
 LINES = {
     "A plain sentence.": None,
     "Mostly fine. But it trails off": None,
-    "Either this | or that, but the rest | of the line is an ordinary sentence of some length.": None,
+    "Either this | or that, but the rest | of the line is an ordinary long sentence here.": None,
     "这是一个句子。还有": None,
     " ": None,
     "Home | News | About us | Contact.": "navigation",
@@ -31,7 +31,9 @@ def plain_measures(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     counts = Counter(windows)
-    repeated = {at for start, w in enumerate(windows) if counts[w] > 1 for at in range(start, start + 8)}
+    repeated = {
+        at for start, w in enumerate(windows) if counts[w] > 1 for at in range(start, start + 8)
+    }
     return (
         len(words),
         sum(map(len, words)),
@@ -50,14 +52,18 @@ def test_each_rule_catches_its_lines(spark):
 def test_the_measures_equal_a_plain_count(spark, tables, sample_rows):
     rows = sample_rows + odd_rows() + [(1, "a " * 8), (2, "a " * 9), (3, "a\n\n \na\n \na\r\n<>")]
     verdicts = quality_verdicts(spark, tables(rows)).collect()
-    assert in_order(row[:7] for row in verdicts) == in_order((i, *plain_measures(t)) for i, t in rows)
+    assert in_order(row[:7] for row in verdicts) == in_order(
+        (i, *plain_measures(t)) for i, t in rows
+    )
     assert not any(row.kept and row.base_failed for row in verdicts)
 
 
 def test_failed_lines_go_and_so_do_documents_that_lose_too_much(spark):
     menu, body = "Home | News | About us | Contact", prose(1, 40)
     long_menu = " | ".join(words_of(prose(2, 90)))
-    rows = odd_rows() + [(1, f"{menu}\n{body}\n\nAll rights reserved."), (2, f"{long_menu}\n{body}")]
+    rows = odd_rows() + [
+        (1, f"{menu}\n{body}\n\nAll rights reserved."), (2, f"{long_menu}\n{body}")
+    ]
     clean = [(doc_id, text) for doc_id, text in odd_rows() if len(words_of(text)) >= 20]
     assert pairs_of(keep_quality(documents(spark, rows))) == in_order([*clean, (1, f"{body}\n")])
 
@@ -65,7 +71,11 @@ def test_failed_lines_go_and_so_do_documents_that_lose_too_much(spark):
 def test_the_verdicts_agree_with_labels_that_the_rules_never_saw(spark, larger_sample_dir):
     labels = pq.read_table(f"{larger_sample_dir}/labels.parquet").to_pydict()
     quality = dict(zip(labels["doc_id"], labels["quality"]))
-    verdicts = [row for row in rows_of(quality_verdicts(spark, larger_sample_dir)) if row["doc_id"] in quality]
+    verdicts = [
+        row
+        for row in rows_of(quality_verdicts(spark, larger_sample_dir))
+        if row["doc_id"] in quality
+    ]
     good = [row["kept"] for row in verdicts if quality[row["doc_id"]] and not row["base_failed"]]
     bad = [row["kept"] for row in verdicts if not quality[row["doc_id"]]]
     assert sum(good) >= 0.99 * len(good) and sum(bad) <= 0.05 * len(bad)

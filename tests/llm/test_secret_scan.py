@@ -9,12 +9,20 @@ from tests.llm.corpus import documents, in_order, odd_rows, pairs_of
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "MADEUP00" * 2
 ROWS = odd_rows() + [
     (1, f'😀é token = "{HEX}" and {ACCESS}, {ACCESS[:-1]} {HEX[:23]}'),
-    (2, "PassWord:short\nAPI_KEY':  'made.up/1' secret=token=x ſecret=abcdefg passwd=a token=abcdefg"),
+    (
+        2,
+        "PassWord:short\nAPI_KEY':  'made.up/1' secret=token=x ſecret=abcdefg "
+        "passwd=a token=abcdefg",
+    ),
     (3, f"{HEX}g" * 3000),
     (3, "a" * 200_000),
 ]
 PATTERNS = {
-    "assign": (r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "assign": (
+        r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        6,
+    ),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
@@ -28,14 +36,18 @@ def plain_report(text: str | None) -> tuple:
         if len(match[group]) >= least
     )
     listed = ",".join(name for _, _, name in spans)
-    return *(listed.count(kind) for kind in PATTERNS), hashlib.sha256(listed.encode()).hexdigest(), listed
+    return *map(listed.count, PATTERNS), hashlib.sha256(listed.encode()).hexdigest(), listed
 
 
 def test_the_report_equals_a_plain_search_without_running_python(spark, tables, sample_rows):
     rows = ROWS + sample_rows
     report = leaked_secrets(spark, tables(rows))
-    assert in_order(row[:6] for row in report.collect()) == in_order((i, *plain_report(t)) for i, t in rows)
-    assert not re.search("Python|Arrow|Pandas", report._jdf.queryExecution().executedPlan().toString())
+    assert in_order(row[:6] for row in report.collect()) == in_order(
+        (i, *plain_report(t)) for i, t in rows
+    )
+    assert not re.search(
+        "Python|Arrow|Pandas", report._jdf.queryExecution().executedPlan().toString()
+    )
 
 
 def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
@@ -53,15 +65,20 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     history += [("moved.env", 3, ACCESS), ("b.env", 3, HEX)]
     found |= {("moved.env", 3): ["access"], ("b.env", 3): ["hex"]}
     assert scan(history, BASE_RULES) == (found, 9)
-    assert scan(history, [*BASE_RULES, Rule("pin", r"\d{4}$")]) == (found | {("a.env", 2): ["pin"]}, 12)
+    assert scan(history, [*BASE_RULES, Rule("pin", r"\d{4}$")]) == (
+        found | {("a.env", 2): ["pin"]}, 12
+    )
     assert scan(history, [*BASE_RULES, Rule("pin", r"\d{5}$")]) == (found, 15)
 
 
 def test_secrets_of_every_format_are_redacted_and_other_columns_kept(spark, tmp_path):
     key = "-----BEGIN RSA PRIVATE KEY-----\nMADEUP==\n-----END RSA PRIVATE KEY-----"
-    text = f"é token={HEX}; {key}; db://me:madeup@host; ghp_{'X' * 36}; eyJmadeup12.eyJmadeup12.madeup12 end"
+    jwt = "eyJmadeup12.eyJmadeup12.madeup12"
+    text = f"é token={HEX}; {key}; db://me:madeup@host; ghp_{'X' * 36}; {jwt} end"
     given = documents(spark, [*odd_rows(), (1, text)])
     found = scan_versions(given, str(tmp_path / "ledger"))
     assert pairs_of(found.drop("blob_id", "secrets")) == in_order([*odd_rows(), (1, text)])
     redacted = "é [SECRET]; [SECRET]; db://[SECRET]@host; [SECRET]; [SECRET] end"
-    assert in_order(found.select("doc_id", redacted_text()).collect()) == in_order([*odd_rows(), (1, redacted)])
+    assert in_order(found.select("doc_id", redacted_text()).collect()) == in_order(
+        [*odd_rows(), (1, redacted)]
+    )

@@ -55,7 +55,9 @@ def test_odd_rows_and_other_columns_come_back_from_the_files(spark, tmp_path):
     assert pairs_of(assigned.drop("shard", "slot", "home_shard")) == in_order(odd_rows())
     write_shards(assigned, str(tmp_path / "shards"))
     for shard in range(3):
-        assert pq.read_table(tmp_path / "shards" / f"shard={shard}")["slot"].to_pylist() == [0, 1, 2, 3]
+        assert pq.read_table(
+            tmp_path / "shards" / f"shard={shard}"
+        )["slot"].to_pylist() == [0, 1, 2, 3]
 
 
 def test_the_layout_measures_every_text(spark, tables):

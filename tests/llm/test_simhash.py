@@ -11,7 +11,9 @@ from tests.llm.corpus import documents, edited, in_order, lower, odd_rows, pairs
 
 def plain_fingerprint(text: str | None) -> int:
     words = words_of(lower(text))
-    shingles = [" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, bool(words)))]
+    shingles = [
+        " ".join(words[start : start + 3]) for start in range(max(len(words) - 2, bool(words)))
+    ]
     hashes = [f"{xxhash.xxh64_intdigest(shingle.encode(), 42):064b}" for shingle in shingles]
     return int("0" + "".join("01"[2 * bits.count("1") > len(bits)] for bits in zip(*hashes)), 2)
 
@@ -26,7 +28,9 @@ def groups_of(nodes, links) -> dict:
 
 def close_groups(values, distance: int) -> dict:
     pairs = combinations(set(values), 2)
-    return groups_of(values, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance))
+    return groups_of(
+        values, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance)
+    )
 
 
 @pytest.mark.parametrize(("distance", "tile"), [(0, 2048), (3, 2048), (3, 4), (5, 2048)])
@@ -35,7 +39,9 @@ def test_the_anchors_connect_exactly_what_all_pairs_connect(spark, distance, til
     for family in range(300):
         centre = chance.getrandbits(64)
         for _ in range(1 if family > 3 else 40):
-            flips = sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, distance + 1)))
+            flips = sum(
+                1 << bit for bit in chance.sample(range(64), chance.randint(1, distance + 1))
+            )
             values |= {centre - 2**63, (centre ^ flips) - 2**63}
     fingerprints = spark.createDataFrame([(value,) for value in values], "fingerprint long")
     links = link_fingerprints(fingerprints, distance, tile).collect()
@@ -48,7 +54,9 @@ def test_the_report_equals_all_pairs(spark, tables, sample_rows):
     groups = close_groups([value for _, value in prints], 3)
 
     def least_id(value: int) -> int | None:
-        return min((i for i, other in prints if i is not None and other in groups[value]), default=None)
+        return min(
+            (i for i, other in prints if i is not None and other in groups[value]), default=None
+        )
 
     assert in_order(near_duplicates(spark, tables(rows)).collect()) == in_order(
         (doc_id, f"{value:016x}", least_id(value)) for doc_id, value in prints
@@ -57,7 +65,9 @@ def test_the_report_equals_all_pairs(spark, tables, sample_rows):
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 4000)
-    copies = [(5, text), (3, edited(text, 3000)), (7, text.replace("w", "W")), (None, text), (3, text)]
+    copies = [
+        (5, text), (3, edited(text, 3000)), (7, text.replace("w", "W")), (None, text), (3, text)
+    ]
     kept = pairs_of(remove_near_duplicates(documents(spark, odd_rows() + copies)))
     (keeper,) = [row for row in kept if row in copies]
     blank = [(9002, ""), (9003, " \t\r\n\x0b\x0c"), (None, None)]
