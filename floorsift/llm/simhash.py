@@ -52,11 +52,12 @@ def near_duplicate_groups(
     max_distance: int = MAX_DISTANCE,
     tile_fingerprints: int = TILE_FINGERPRINTS,
 ) -> DataFrame:
-    """For each row its ``doc_id``, ``text_hash``, ``fingerprint`` and ``component_id``.
+    """For each row its ``doc_id``, ``text_hash``, ``fingerprint``, ``group``, ``component_id``.
 
-    Fingerprints within ``max_distance`` bits are linked, and ``component_id`` is the least
-    ``doc_id`` that links lead to. A row without an id links like any other; a group of only such
-    rows has a null ``component_id``. Copies are one fingerprint from the first shuffle on.
+    Fingerprints within ``max_distance`` bits are linked. ``group`` is the least fingerprint that
+    links lead to, and ``component_id`` the least ``doc_id``. A row without an id links like any
+    other; a group of only such rows has a null ``component_id``. Copies are one fingerprint from
+    the first shuffle on.
     """
     rows = materialize(
         documents.select(
@@ -69,27 +70,29 @@ def near_duplicate_groups(
     linked = materialize(distinct.join(components, "fingerprint"))
     least = materialize(linked.groupBy("component").agg(F.min("least_id").alias("linked_id")))
     # Joins of stored tables let Spark split a hot group.
-    linked_ids = linked.join(least, "component").select("fingerprint", "linked_id")
+    linked_ids = linked.drop("least_id").join(least, "component")
     labels = materialize(
         distinct.join(linked_ids, "fingerprint", "left").select(
-            "fingerprint", F.coalesce("linked_id", "least_id").alias("component_id")
+            "fingerprint",
+            F.coalesce("component", "fingerprint").alias("group"),
+            F.coalesce("linked_id", "least_id").alias("component_id"),
         )
     )
-    return rows.join(labels, "fingerprint").select(*rows.columns, "component_id")
+    return rows.join(labels, "fingerprint").select(*rows.columns, "group", "component_id")
 
 
 def remove_near_duplicates(documents: DataFrame, **settings: int) -> DataFrame:
     """One row of each group of :func:`near_duplicate_groups`: the one with the least ``doc_id``.
 
-    Of several rows with that id, one stays. Rows without an id stay only if their whole group has
-    none, and then one for each distinct text.
+    Of several rows with that id, one stays. A row without an id stays only if its whole group has
+    none. Unrelated texts under one id are different groups, and all stay.
     """
     groups = near_duplicate_groups(documents, **settings)
     keeps = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     keepers = materialize(
-        keeps.groupBy("doc_id", F.when(F.col("doc_id").isNull(), F.col("text_hash")))
-        .agg(F.min("text_hash").alias("kept_hash"))
-        .select(F.col("doc_id").alias("kept_id"), "kept_hash")
+        keeps.groupBy("group")
+        .agg(F.min("doc_id").alias("kept_id"), F.min("text_hash").alias("kept_hash"))
+        .drop("group")
     )
     same_document = Window.partitionBy("doc_id", "text_hash").orderBy(F.to_json("others"))
     rows = set_aside(documents).withColumn("text_hash", text_hash())

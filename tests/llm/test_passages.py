@@ -58,10 +58,10 @@ def test_both_finders_cover_the_exact_repeats_of_the_sample(spark, tables, sampl
 def test_a_passage_stays_only_in_its_first_document(spark, find):
     passage, short, long_text = prose(1, 50), prose(2, 49), odd_rows()[-1][1]
     untouched = odd_rows()[:-1] + [(1, f"A {passage} B {short}"), (None, passage), (0, long_text)]
-    rows = [(2, f"é\t{passage}\n😀 {short}"), (3, passage), (3, passage), (4, long_text)]
+    rows = [(2, f"{short} é\t{passage}\n😀"), (3, passage), (3, passage), (4, long_text)]
     given_rows = documents(spark, untouched + rows)
     assert pairs_of(remove_passages(given_rows, find(given_rows))) == in_order(
-        untouched + [(2, f"é\t\n😀 {short}"), (3, ""), (3, ""), (4, "")]
+        untouched + [(2, f"{short} é\t\n😀"), (3, ""), (3, ""), (4, "")]
     )
 
 
