@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorsift.storage import Storage, open_in_task
+from floorsift.storage import Storage
 
 
 def write_files(files: DataFrame, folder: str) -> int:
@@ -16,14 +16,14 @@ def write_files(files: DataFrame, folder: str) -> int:
     Spark's writers choose file names themselves, which a bucket of CSV files cannot allow.
     A task that runs again writes the same bytes under the same names.
     """
-    uri = Storage(files.sparkSession).uri(folder)
+    target = Storage(files.sparkSession).for_tasks(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = open_in_task(uri)
+        file_system, root = target.open()
         for batch in batches:
             for path, body in zip(batch["path"].to_pylist(), batch["body"]):
                 if ".." in path.split("/"):
-                    raise ValueError(f"{path} leads out of {uri}")
+                    raise ValueError(f"{path} leads out of {target.uri}")
                 file_system.create_dir(posixpath.dirname(f"{root}/{path}"))
                 with file_system.open_output_stream(f"{root}/{path}", compression=None) as stream:
                     stream.write(body.as_buffer())

@@ -2,11 +2,24 @@
 
 import re
 import string
-from urllib.parse import quote
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
+_S3_SCHEMES = ("s3", "s3a", "s3n")
+# Hadoop's names for the settings of an S3 store, and Arrow's.
+_S3_SETTINGS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "assumed.role.arn": "role_arn",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
+
 
 def join(folder: str, *names: str) -> str:
     """The path of ``names`` below ``folder``. Empty names add nothing."""
@@ -18,11 +31,25 @@ def without_globs(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def open_in_task(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The Arrow file system and path for a URI from :meth:`Storage.uri`, for use in tasks."""
-    ascii_uri = quote(re.sub(r"^s3[an]:", "s3:", uri), safe=string.punctuation)
-    file_system, path = pyarrow.fs.FileSystem.from_uri(ascii_uri)
-    return file_system, path.rstrip("/")
+@dataclass(frozen=True)
+class TaskFolder:
+    """A folder's URI with the session's settings for its storage, for tasks to open it with."""
+
+    uri: str
+    settings: Mapping[str, object] = field(default_factory=dict, repr=False)
+
+    def open(self) -> tuple[pyarrow.fs.FileSystem, str]:
+        """The Arrow file system, and the folder's path in it."""
+        parts = urlsplit(self.uri)
+        if parts.scheme in _S3_SCHEMES:
+            path = parts.netloc + unquote(parts.path)
+            return pyarrow.fs.S3FileSystem(**self.settings), path.rstrip("/")
+        if parts.scheme == "hdfs":
+            host = f"hdfs://{parts.netloc}"
+            file_system = pyarrow.fs.HadoopFileSystem(host, 0, extra_conf=dict(self.settings))
+            return file_system, unquote(parts.path).rstrip("/")
+        file_system, path = pyarrow.fs.FileSystem.from_uri(quote(self.uri, string.punctuation))
+        return file_system, path.rstrip("/")
 
 
 class Storage:
@@ -46,6 +73,29 @@ class Storage:
         file_system, hadoop_path = self._resolve(path)
         return file_system.makeQualified(hadoop_path).toUri().toString()
 
+    def for_tasks(self, path: str) -> TaskFolder:
+        """How tasks reach a folder: where the session does, with its endpoint and credentials."""
+        hadoop_path = self._path_class(path)
+        if hadoop_path.toUri().getScheme() in _S3_SCHEMES:
+            uri = hadoop_path.toUri()
+            return TaskFolder(uri.toString(), self._s3_settings(uri.getAuthority()))
+        uri = self.uri(path)
+        if uri.startswith("viewfs:") and self.exists(path):
+            return self.for_tasks(self._resolve(path)[0].resolvePath(hadoop_path).toString())
+        if uri.startswith("hdfs:"):
+            return TaskFolder(uri, dict(self._settings.getValByRegex(r"^dfs\.")))
+        return self.for_tasks(uri) if urlsplit(uri).scheme in _S3_SCHEMES else TaskFolder(uri)
+
+    def _s3_settings(self, bucket: str) -> dict[str, str]:
+        def value(name: str) -> str | None:
+            own = self._settings.get(f"fs.s3a.bucket.{bucket}.{name}")
+            return own or self._settings.get(f"fs.s3a.{name}")
+
+        settings = {option: value(name) for name, option in _S3_SETTINGS.items() if value(name)}
+        if value("connection.ssl.enabled") == "false":
+            settings["scheme"] = "http"
+        return settings
+
     def exists(self, path: str) -> bool:
         file_system, hadoop_path = self._resolve(path)
         return file_system.exists(hadoop_path)
@@ -63,6 +113,11 @@ class Storage:
         if not file_system.mkdirs(hadoop_path):
             raise OSError(f"cannot create the folder {path}")
 
+    def touch(self, path: str) -> None:
+        """Create an empty file unless it exists."""
+        file_system, hadoop_path = self._resolve(path)
+        file_system.createNewFile(hadoop_path)
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist yet."""
         file_system, source_path = self._resolve(source)

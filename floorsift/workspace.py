@@ -1,7 +1,12 @@
 """Working space in the cluster's shared folder, which outlives any executor."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +15,7 @@ from floorsift.storage import Storage, join, without_globs
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _PROCESS_FOLDER = f"floorsift-{uuid.uuid4().hex}"
+_SCOPE: ContextVar[str] = ContextVar("scratch_scope", default="")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,11 +27,11 @@ def shared_folder(spark: SparkSession) -> str:
     if configured:
         return configured
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="floorsift-"))
-    return context.getCheckpointDir()
+    if context.getCheckpointDir() is not None:
+        return context.getCheckpointDir()
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def unique_name(label: str) -> str:
@@ -44,7 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     the table's true size when it decides what is small enough to broadcast.
     """
     spark = rows.sparkSession
-    path = join(_scratch_folder(spark), unique_name("table"))
+    path = join(_scratch_folder(spark), _SCOPE.get(), unique_name("table"))
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(without_globs(path))
 
@@ -55,6 +61,21 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch tables that this thread makes within the block, once it is left.
+
+    Results may still read those tables, so write or collect them inside the block.
+    """
+    name = unique_name("scope")
+    before = _SCOPE.set(name)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(before)
+        Storage(spark).delete(join(_scratch_folder(spark), name))
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Delete this process's scratch tables. Call it once all results have been consumed."""
     Storage(spark).delete(_scratch_folder(spark))
