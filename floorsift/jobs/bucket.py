@@ -4,14 +4,17 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from floorsift.catalog.folders import register_folders
 from floorsift.operators.routing import DATASET, Datasets
 from floorsift.plans.curation import REQUIRED_COLUMNS, STANDARD, Curation
 from floorsift.sinks.outputs import Outputs, WriteResult
 from floorsift.sources.bucket import SOURCE, CsvBucket
+from floorsift.sources.objects import LOADED
 from floorsift.storage import join
 
 log = logging.getLogger(__name__)
@@ -33,9 +36,14 @@ class BucketRejected(ValueError):
 
 @dataclass(frozen=True)
 class Run:
-    """A successful run. ``tables`` has the table name of each dataset, once registered."""
+    """A successful run over ``file_count`` files.
+
+    ``files`` has the ``object_key`` and ``status`` of every CSV file that the run came across, and
+    ``tables`` the table name of each dataset, once registered.
+    """
 
     file_count: int
+    files: DataFrame
     datasets: Datasets
     outputs: Outputs
     writes: list[WriteResult]
@@ -53,25 +61,67 @@ def curate_bucket(
     *,
     curation: Curation = STANDARD,
     outputs: Outputs | None = None,
+    keep_source: bool = False,
 ) -> Run:
     """Curate all CSV files below ``location``, by default into its ``output/`` folder.
 
-    Unreadable files are logged and skipped. The datasets get all columns of the files.
+    Exactly the files that were listed and checked are curated. Those that are unreadable, or that
+    arrive, change or vanish during the run, are logged and skipped. The datasets get all columns
+    of the files and, with ``keep_source``, each row's object key as ``source_file``.
 
     Raises:
         BucketRejected: if no file loads, or the headers differ or lack a required column.
         WriteFailed: if a dataset could not be written; the others have been.
     """
-    outputs = outputs or Outputs(join(location, "output"))
     log.info("Job %s started on %s", job_name, location)
     with _described_as(spark, job_name):
-        bucket = CsvBucket(spark, location)
-        bucket.log_skipped_files()
-        check_headers(bucket)
-        datasets = curation.split_by_source(bucket.records(reserved=(DATASET,)), SOURCE)
-        writes = outputs.write(datasets)
+        run = curate_checked(CsvBucket(spark, location), curation, outputs, keep_source)
     log.info("Job %s finished", job_name)
-    return Run(bucket.summary.loaded_files, datasets, outputs, writes)
+    return run
+
+
+def curate_checked(
+    bucket: CsvBucket,
+    curation: Curation = STANDARD,
+    outputs: Outputs | None = None,
+    keep_source: bool = False,
+) -> Run:
+    """The work of :func:`curate_bucket`, on a bucket that may have been checked some time ago."""
+    outputs = outputs or Outputs(join(bucket.location, "output"))
+    try:
+        check_headers(bucket)
+    except BucketRejected:
+        bucket.log_skipped_files()
+        raise
+    load = bucket.load(partial(curation.survivors_by_source, source=SOURCE), reserved=(DATASET,))
+    if not load.loaded_files:
+        message = f"every CSV file in {bucket.location} changed or vanished after it was checked"
+        raise BucketRejected("no_files", 0, message)
+    datasets = curation.route(load.rows if keep_source else load.rows.drop(SOURCE))
+    return Run(load.loaded_files, load.files, datasets, outputs, outputs.write(datasets))
+
+
+def curate_and_report(bucket: CsvBucket, outputs: Outputs | None = None) -> DataFrame:
+    """Curate a checked bucket, and account for each of its CSV files. A rejection is not raised.
+
+    ``status`` is ``unlisted``, ``unreadable``, ``refused`` (the headers are unfit), ``vanished``,
+    ``changed`` or ``loaded``. The rows that each file gave are counted in the written outputs.
+    """
+    status = F.col("status")
+    was_checked = status.isin(LOADED, "vanished", "changed")
+    reported = F.when(was_checked | (status == "unlisted"), status).otherwise("unreadable")
+    counts = {f"{name}_rows": F.count_if(F.col(DATASET) == name) for name in STANDARD.datasets}
+    try:
+        run = curate_checked(bucket, outputs=outputs, keep_source=True)
+    except BucketRejected as rejection:
+        log.error("Nothing was written: %s", rejection)
+        if rejection.state != "no_files":
+            reported = F.when(was_checked, "refused").otherwise(reported)
+        files = bucket.compare_with_listing().withColumn("status", reported)
+        return files.withColumns(dict.fromkeys(counts, F.lit(0).cast("long")))
+    written = run.homes().groupBy(F.col(SOURCE).alias("object_key"))
+    rows = written.agg(*(count.alias(name) for name, count in counts.items()))
+    return run.files.withColumn("status", reported).join(rows, "object_key", "left").fillna(0)
 
 
 def curate_and_register(
@@ -79,12 +129,10 @@ def curate_and_register(
     location: str,
     database: str,
     job_name: str = DEFAULT_JOB_NAME,
-    *,
-    curation: Curation = STANDARD,
-    outputs: Outputs | None = None,
+    **settings,
 ) -> Run:
     """Run :func:`curate_bucket` and, only if it succeeds, register its outputs in ``database``."""
-    run = curate_bucket(spark, location, job_name, curation=curation, outputs=outputs)
+    run = curate_bucket(spark, location, job_name, **settings)
     return replace(run, tables=register_folders(spark, run.outputs.root, database))
 
 

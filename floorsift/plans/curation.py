@@ -82,9 +82,12 @@ class Curation:
         Of the duplicates in a source, the one that sorts first by its raw fields is kept, so the
         result does not depend on how the records were partitioned. ``source`` is dropped.
         """
+        return self.route(self.survivors_by_source(records, source).drop(source))
+
+    def survivors_by_source(self, records: DataFrame, source: str) -> DataFrame:
+        """The records that :meth:`split_by_source` divides, still with their ``source``."""
         fields = tuple(quoted(name) for name in records.columns if name != source)
-        survivors = replace(self, scope=(source,), prefer=fields).survivors(records)
-        return self.route(survivors.drop(source))
+        return replace(self, scope=(source,), prefer=fields).survivors(records)
 
     def split_frames(self, frames: Sequence[DataFrame]) -> Datasets:
         """Like :meth:`split_by_source`, for sources that were each read as a frame of their own."""

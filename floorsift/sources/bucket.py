@@ -1,23 +1,35 @@
-"""Load the CSV files of one bucket as a single table."""
+"""Load the CSV files of one bucket as a single table, although the bucket may change meanwhile.
 
+The bucket is listed and every CSV file is checked. Spark's reader then scans it, and a second
+listing tells which files stayed as they were. Only the records of those files are used.
+"""
+
+import codecs
+import io
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from floorsift.functions.text import percent_decode
 from floorsift.names import column_names, quoted
-from floorsift.operators.joins import lookup_join
 from floorsift.sources import objects
-from floorsift.sources.listing import fetch_bodies, list_objects
+from floorsift.sources.listing import fetch_bodies, hidden_from_spark, list_objects, spread
 from floorsift.storage import Storage, without_globs
 from floorsift.workspace import materialize
 
 SOURCE = "source_file"
-# Up to this many unreadable files are excluded from the scan by name; more take a join.
-FEW_SKIPPED_FILES = 1000
+# A larger file is checked in parts, by several tasks.
+PART_BYTES = 256 * 1024 * 1024
+
+_BLOCK_BYTES = 4 * 1024 * 1024
+_HEADER_PADDING = b"\xef\xbb\xbf \r\n"
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+_CHECKED_PART = pa.schema({"head": pa.binary(), "is_utf8": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -27,15 +39,27 @@ class BucketSummary:
     loaded_files: int
     skipped_files: int
     hidden_files: int
-    last_modified_second: int | None
     header: list[str] | None
 
 
+@dataclass(frozen=True)
+class Load:
+    """The ``rows`` of the ``loaded_files``, and the ``status`` of all ``files``.
+
+    Besides its status from the check, a file may be ``unlisted`` (it arrived after the check),
+    ``vanished`` or ``changed`` (in size or modification time).
+    """
+
+    rows: DataFrame
+    files: DataFrame
+    loaded_files: int
+
+
 class CsvBucket:
     """The CSV files below one location, in any folder.
 
-    Spark's readers do the scanning, so a file of any size is split over many tasks. Only the
-    files whose names those readers cannot handle are fetched whole.
+    Each file is opened twice: to check it, and to read it. A file of any size is split over many
+    tasks for both. Only the files whose names Spark's reader cannot handle are fetched whole.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -45,21 +69,19 @@ class CsvBucket:
     @cached_property
     def files(self) -> DataFrame:
         """One row per CSV file, with its ``status`` and, if that is ``loaded``, its ``header``."""
-        listing = (
-            list_objects(self.spark, self.location)
-            .where(objects.object_kind() == "csv")
-            .withColumn("hidden", _is_hidden("object_key"))
+        listed = self._listing()
+        starts = F.sequence(
+            F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(PART_BYTES)
         )
-        headers = objects.csv_files(fetch_bodies(listing, self.location, ~F.col("hidden")))
-        badly_encoded = F.isnotnull("badly_encoded")
-        files = headers.join(self._badly_encoded_files(), "object_key", "left").select(
-            "object_key",
-            "modified_at",
-            "hidden",
-            F.when(badly_encoded, "not_utf8").otherwise(F.col("status")).alias("status"),
-            F.when(~badly_encoded, F.col("header")).alias("header"),
+        parts = self._check_parts(spread(listed.withColumn("start", F.explode(starts))))
+        # A byte that is never valid UTF-8 stands in for the header of a file that has such bytes.
+        body = F.when(F.col("is_utf8"), F.col("head")).when(~F.col("is_utf8"), F.lit(b"\xff"))
+        is_utf8 = F.when(F.count("is_utf8") == F.count("*"), F.bool_and("is_utf8"))
+        checked = parts.groupBy(*listed.columns).agg(
+            F.max("head").alias("head"), is_utf8.alias("is_utf8")
         )
-        return materialize(files.hint("rebalance"))
+        files = objects.csv_files(checked.withColumn("body", body))
+        return materialize(files.select(*listed.columns, "status", "header"))
 
     @cached_property
     def summary(self) -> BucketSummary:
@@ -68,8 +90,7 @@ class CsvBucket:
             *self.files.agg(
                 F.count_if(loaded),
                 F.count_if(~loaded),
-                F.count_if("hidden"),
-                (F.max("modified_at") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long"),
+                F.count_if(loaded & hidden_from_spark()),
                 F.when(F.min("header") == F.max("header"), F.min("header")),
             ).first()
         )
@@ -78,53 +99,88 @@ class CsvBucket:
         if self.summary.skipped_files:
             objects.log_unreadable(self.files, F.lit(self.location))
 
-    def records(self, reserved: tuple[str, ...] = ()) -> DataFrame:
-        """All records of the loaded files as text, each with its object key in ``source_file``.
+    def load(
+        self,
+        reduce: Callable[[DataFrame], DataFrame] = lambda records: records,
+        reserved: tuple[str, ...] = (),
+    ) -> Load:
+        """Read the records of the checked files as text, each with its key in ``source_file``.
 
-        The files must share a header. A header name that is in ``reserved`` gets a suffix.
+        The records are stored, so nothing later depends on the bucket. ``reduce`` may first cut
+        them down, file by file. The files must share a header; a name of it that is in
+        ``reserved`` gets a suffix. Every file that is left out is logged.
         """
+        rows = materialize(reduce(self._scan(reserved)))
+        files = self.compare_with_listing()
+        loaded = F.col("status") == objects.LOADED
+        loaded_files, all_files = files.agg(F.count_if(loaded), F.count("*")).first()
+        if loaded_files < all_files:
+            objects.log_unreadable(files, F.lit(self.location))
+        # Both sides are stored, so Spark broadcasts the keys only if they are truly few.
+        keys = files.where(loaded).select(F.col("object_key").alias(SOURCE))
+        return Load(rows.join(keys, SOURCE, "semi"), files, loaded_files)
+
+    def compare_with_listing(self) -> DataFrame:
+        """List the bucket again, and give every CSV file its status as in :class:`Load`."""
+        version = F.struct("size_bytes", "modified_at")
+        before = self.files.select("object_key", "status", version.alias("before"))
+        after = self._listing().select("object_key", version.alias("after"))
+        status = (
+            F.when(F.isnull("before"), "unlisted")
+            .when(F.col("status") != objects.LOADED, F.col("status"))
+            .when(F.isnull("after"), "vanished")
+            .when(F.col("after") != F.col("before"), "changed")
+            .otherwise(objects.LOADED)
+        )
+        return materialize(
+            before.join(after, "object_key", "full").select("object_key", status.alias("status"))
+        )
+
+    def _listing(self) -> DataFrame:
+        return list_objects(self.spark, self.location).where(objects.object_kind() == "csv")
+
+    def _check_parts(self, parts: DataFrame) -> DataFrame:
+        bucket, part_bytes = Storage(self.spark).for_tasks(self.location), PART_BYTES
+
+        def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, root = bucket.open()
+            for batch in batches:
+                results = [
+                    _check_part(file_system, f"{root}/{key}", start, part_bytes)
+                    for key, start in zip(
+                        batch["object_key"].to_pylist(), batch["start"].to_pylist()
+                    )
+                ]
+                checked = pa.RecordBatch.from_pylist(results, _CHECKED_PART)
+                yield pa.record_batch(
+                    batch.columns + checked.columns, batch.schema.names + checked.schema.names
+                )
+
+        return parts.mapInArrow(
+            check, parts.schema.toNullable().add("head", "binary").add("is_utf8", "boolean")
+        )
+
+    def _scan(self, reserved: tuple[str, ...]) -> DataFrame:
+        """The records of whatever CSV files the bucket holds now, read by the checked header."""
         header = self.summary.header
         if header is None:
             raise ValueError(f"the CSV files in {self.location} have no common header")
         names = column_names(header, (SOURCE, *reserved))
         columns = {name: names[header.index(name)] for name in header}
-        selected = [quoted(column) for column in columns.values()]
-
         schema = StructType([StructField(name, StringType()) for name in names])
-        scanned = self._reader().csv(without_globs(self.location), schema, header=True, escape='"')
-        # A file that landed after the listing has not been checked, and waits for the next run.
-        modified = F.unix_seconds(scanned.metadataColumn("_metadata")["file_modification_time"])
-        listed = scanned.where(modified <= self.summary.last_modified_second)
-        records = listed.select(self._object_key(listed).alias(SOURCE), *selected)
-        if self.summary.hidden_files:
-            hidden = self.files.where(F.col("hidden") & (F.col("status") == objects.LOADED))
-            files = objects.csv_files(fetch_bodies(hidden.select("object_key"), self.location))
-            fetched = objects.named_records(files, columns, ["object_key"])
-            records = records.where(~_is_hidden(SOURCE)).union(fetched)
-        return self._without_skipped_files(records) if self.summary.skipped_files else records
-
-    def _without_skipped_files(self, records: DataFrame) -> DataFrame:
-        skipped = self.files.where(F.col("status") != objects.LOADED)
-        skipped = skipped.select(F.col("object_key").alias(SOURCE))
-        if self.summary.skipped_files <= FEW_SKIPPED_FILES:
-            return records.where(~F.col(SOURCE).isin([key for (key,) in skipped.collect()]))
-        fields = [quoted(name) for name in records.columns]
-        return lookup_join(records, skipped, [SOURCE], spread_by=fields, how="anti")
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.options(
+        # A file that vanishes must not fail the scan; the second listing reports it.
+        scanned = self.spark.read.options(
             recursiveFileLookup=True, pathGlobFilter="*.csv", ignoreMissingFiles=True
+        ).csv(without_globs(self.location), schema, header=True, escape='"')
+        records = scanned.select(
+            self._object_key(scanned).alias(SOURCE), *map(quoted, columns.values())
         )
-
-    def _badly_encoded_files(self) -> DataFrame:
-        lines = self._reader().text(without_globs(self.location))
-        return (
-            lines.where(~F.is_valid_utf8("value"))
-            .select(self._object_key(lines).alias("object_key"))
-            .where(~_is_hidden("object_key"))
-            .distinct()
-            .withColumn("badly_encoded", F.lit(True))
-        )
+        records = records.where(~hidden_from_spark(SOURCE))
+        if self.summary.hidden_files:
+            hidden = self.files.where(hidden_from_spark() & (F.col("status") == objects.LOADED))
+            files = objects.csv_files(fetch_bodies(hidden.select("object_key"), self.location))
+            records = records.union(objects.named_records(files, columns, ["object_key"]))
+        return records
 
     def _object_key(self, scanned: DataFrame) -> Column:
         """Each row's object key. A filter on it prunes whole files before they are opened."""
@@ -134,6 +190,41 @@ class CsvBucket:
         return F.when(key.contains("%"), percent_decode(key)).otherwise(key)
 
 
-def _is_hidden(key: str) -> Column:
-    """Whether Spark's file readers may pass over an object, or fail to open it."""
-    return F.col(key).rlike(r"(?:\A|/)[_.]|\._COPYING_/|:")
+def _check_part(file_system, path: str, start: int, length: int) -> dict:
+    """Whether the characters that begin in a part are UTF-8, and the header if it is the first.
+
+    Both are null if the file cannot be opened.
+    """
+    try:
+        with file_system.open_input_file(path) as file:
+            stream, lines = io.BufferedReader(file), []
+            while start == 0 and not (
+                lines and lines[-1].strip(_HEADER_PADDING)
+            ) and stream.peek(1):
+                lines.append(stream.readline())
+            return {
+                "head": None if start else b"".join(lines),
+                "is_utf8": _is_utf8(stream, start, length),
+            }
+    except (FileNotFoundError, PermissionError):
+        return {}
+
+
+def _is_utf8(stream: io.BufferedReader, start: int, length: int) -> bool:
+    def boundary(offset: int) -> int:
+        """The end of the character that ``offset`` may have cut, at most three bytes on."""
+        stream.seek(offset)
+        following = stream.read(3) if offset else b""
+        return offset + len(following) - len(following.lstrip(_CONTINUATION_BYTES))
+
+    size = stream.seek(0, io.SEEK_END)
+    end, start = boundary(min(start + length, size)), boundary(min(start, size))
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    stream.seek(start)
+    try:
+        for offset in range(start, end, _BLOCK_BYTES):
+            decoder.decode(stream.read(min(_BLOCK_BYTES, end - offset)))
+        decoder.decode(b"", final=True)
+    except UnicodeDecodeError:
+        return False
+    return True

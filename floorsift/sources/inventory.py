@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from floorsift.sources.listing import list_objects
-from floorsift.storage import Storage, open_in_task
+from floorsift.sources.listing import list_objects, spread
+from floorsift.storage import Storage
 
 # The footer entry in which Spark records its own schema.
 _SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
@@ -23,19 +23,18 @@ def read_inventory(spark: SparkSession, database_name: str, location: str) -> Da
 
     The executors read the footers, and nothing else of the files.
     """
-    uri = Storage(spark).uri(location)
+    folder = Storage(spark).for_tasks(location)
 
     @F.arrow_udf(_FOOTER)
     def footers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        file_system, root = open_in_task(uri)
+        file_system, root = folder.open()
         column = pa.struct({"column_name": pa.string(), "data_type": pa.string()})
         footer = pa.struct({"row_count": pa.int64(), "columns": pa.list_(column)})
         for keys in batches:
             yield pa.array([_footer(file_system, f"{root}/{k}") for k in keys.to_pylist()], footer)
 
     return (
-        list_objects(spark, location, spread_levels=3)
-        .repartition(spark.sparkContext.defaultParallelism, "object_key")
+        spread(list_objects(spark, location))
         .withColumn("footer", footers("object_key"))
         .select(
             F.xxhash64(F.lit(database_name), "object_key").alias("output_id"),

@@ -4,16 +4,20 @@ Spark's own file index leaves out empty files and every name that starts with ``
 Senders use such names, so the listing here does not depend on it.
 """
 
-import io
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorsift.storage import Storage, open_in_task
+from floorsift.operators.cleaning import union_all
+from floorsift.storage import Storage, TaskFolder
+from floorsift.workspace import materialize
+
+# A task goes on into subfolders until it has opened this many, and hands the others back.
+FOLDERS_PER_TASK = 256
 
 _ENTRIES = pa.schema(
     {
@@ -24,53 +28,56 @@ _ENTRIES = pa.schema(
     }
 )
 _ENTRIES_DDL = "object_key string, size_bytes long, modified_at timestamp_ntz, is_folder boolean"
-_HEADER_PADDING = b"\xef\xbb\xbf \r\n"
 
 
-def list_objects(
-    spark: SparkSession, location: str, *, missing_ok: bool = False, spread_levels: int = 1
-) -> DataFrame:
+def list_objects(spark: SparkSession, location: str, *, missing_ok: bool = False) -> DataFrame:
     """Every object below ``location``, as ``object_key``, ``size_bytes`` and ``modified_at``.
 
-    The folders of the first ``spread_levels`` levels are shared out among the executors, which
-    list whatever lies deeper. A location that does not exist is an error unless ``missing_ok``.
+    The listing is taken now and stored. It runs in rounds, each of which spreads the folders that
+    are still unopened over all executors, so no task walks a large tree at any depth. A location
+    that does not exist is an error unless ``missing_ok``.
     """
     storage = Storage(spark)
     found = storage.exists(location)
     if not found and not missing_ok:
         raise FileNotFoundError(f"the bucket {location} does not exist")
-    uri = storage.uri(location)
-    root = {"object_key": "", "is_folder": True}
-    entries = spark.createDataFrame(pa.Table.from_pylist([root] if found else [], _ENTRIES))
-    for _ in range(spread_levels):
-        entries = _open_folders(entries, uri, recursive=False).repartition(
-            spark.sparkContext.defaultParallelism, "object_key"
-        )
-    return _open_folders(entries, uri, recursive=True).where(~F.col("is_folder")).drop("is_folder")
+    bucket = storage.for_tasks(location)
+    folders = spark.range(int(found), numPartitions=1).select(F.lit("").alias("object_key"))
+    rounds = []
+    while not rounds or not folders.isEmpty():
+        rounds.append(materialize(_open_folders(spread(folders) if rounds else folders, bucket)))
+        folders = rounds[-1].where("is_folder").select("object_key")
+    return union_all(rounds).where(~F.col("is_folder")).drop("is_folder")
 
 
-def fetch_bodies(listing: DataFrame, location: str, header_only: Column | None = None) -> DataFrame:
-    """Add ``body`` to a listing: the object's bytes, or null if it cannot be fetched.
+def spread(listing: DataFrame) -> DataFrame:
+    """Deal a listing out to all cores. Its rows are tiny, but each stands for slow work."""
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    return listing.repartition(cores, *listing.columns)
 
-    Where ``header_only`` is true, reading stops after the first line with content.
-    """
-    uri = Storage(listing.sparkSession).uri(location)
+
+def fetch_bodies(listing: DataFrame, location: str) -> DataFrame:
+    """Add ``body`` to a listing: the object's bytes, or null if it cannot be fetched."""
+    bucket = Storage(listing.sparkSession).for_tasks(location)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = open_in_task(uri)
+        file_system, root = bucket.open()
         for batch in batches:
-            keys, stops = batch["object_key"].to_pylist(), batch["body"].to_pylist()
-            for row, (key, stop_at_header) in enumerate(zip(keys, stops)):
-                body = pa.array([_read(file_system, f"{root}/{key}", stop_at_header)], pa.binary())
-                yield batch.slice(row, 1).drop_columns("body").append_column("body", body)
+            for row, key in enumerate(batch["object_key"].to_pylist()):
+                body = pa.array([_read(file_system, f"{root}/{key}")], pa.binary())
+                yield batch.slice(row, 1).append_column("body", body)
 
-    requests = listing.withColumn("body", F.lit(False) if header_only is None else header_only)
-    return requests.mapInArrow(fetch, listing.withColumn("body", F.lit(b"")).schema.toNullable())
+    schema = listing.withColumn("body", F.lit(b"")).schema.toNullable()
+    return spread(listing).mapInArrow(fetch, schema)
 
 
 def read_objects(spark: SparkSession, bucket_name: str, location: str) -> DataFrame:
     """A bucket's objects in the shape of the ``bucket_objects`` table."""
-    return fetch_bodies(list_objects(spark, location), location).select(
+    return as_bucket_objects(fetch_bodies(list_objects(spark, location), location), bucket_name)
+
+
+def as_bucket_objects(fetched: DataFrame, bucket_name: str) -> DataFrame:
+    return fetched.select(
         F.xxhash64(F.lit(bucket_name), "object_key").alias("object_id"),
         F.lit(bucket_name).alias("bucket_name"),
         "object_key",
@@ -79,39 +86,42 @@ def read_objects(spark: SparkSession, bucket_name: str, location: str) -> DataFr
     )
 
 
-def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
-    """Replace each folder among ``entries`` by what it holds."""
+def hidden_from_spark(key: str = "object_key") -> Column:
+    """Whether Spark's file readers may pass over an object, or fail to open it."""
+    return F.col(key).rlike(r"(?:\A|/)[_.]|\._COPYING_/|:")
+
+
+def _open_folders(folders: DataFrame, bucket: TaskFolder) -> DataFrame:
+    """The files below ``folders``, and the folders among and below them that were left unopened."""
+    budget = FOLDERS_PER_TASK
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = open_in_task(uri)
+        file_system, root = bucket.open()
         for batch in batches:
-            yield batch.filter(pc.invert(batch["is_folder"]))
-            for folder in batch.filter(batch["is_folder"])["object_key"].to_pylist():
-                selector = FileSelector(f"{root}/{folder}".rstrip("/"), True, recursive)
-                children = [
-                    {
-                        "object_key": child.path[len(root) + 1 :],
-                        "size_bytes": child.size,
-                        "modified_at": child.mtime,
-                        "is_folder": child.type == FileType.Directory,
-                    }
-                    for child in file_system.get_file_info(selector)
-                ]
-                yield pa.RecordBatch.from_pylist(children, batch.schema)
-
-    return entries.mapInArrow(expand, _ENTRIES_DDL)
-
-
-def _read(file_system, path: str, stop_at_header: bool) -> bytes | None:
+            waiting = deque(batch["object_key"].to_pylist())
+            for _ in range(max(budget, len(waiting))):
+                if not waiting:
+                    break
+                selector = FileSelector(f"{root}/{waiting.popleft()}".rstrip("/"), True)
+                files = []
+                for child in file_system.get_file_info(selector):
+                    key = child.path[len(root) + 1 :]
+                    if child.type == FileType.Directory:
+                        waiting.append(key)
+                    elif child.type == FileType.File:
+                        files.append(
+                            dict(zip(_ENTRIES.names, (key, child.size, child.mtime, False)))
+                        )
+                yield pa.RecordBatch.from_pylist(files, _ENTRIES)
+            unopened = [{"object_key": key, "is_folder": True} for key in waiting]
+            yield pa.RecordBatch.from_pylist(unopened, _ENTRIES)
+
+    return folders.mapInArrow(expand, _ENTRIES_DDL)
+
+
+def _read(file_system, path: str) -> bytes | None:
     try:
         with file_system.open_input_stream(path, compression=None) as stream:
-            if not stop_at_header:
-                return stream.read()
-            lines = []
-            for line in io.BufferedReader(stream):
-                lines.append(line)
-                if line.strip(_HEADER_PADDING):
-                    break
-            return b"".join(lines)
+            return stream.read()
     except (FileNotFoundError, PermissionError):
         return None

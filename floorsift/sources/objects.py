@@ -15,6 +15,8 @@ from floorsift.names import quoted
 log = logging.getLogger(__name__)
 
 LOADED = "loaded"
+# The log names this many skipped files. The table of statuses always has all of them.
+LOGGED_FILES = 10_000
 
 
 def object_kind(key: Column | str = "object_key") -> Column:
@@ -59,10 +61,13 @@ def readable_csv_files(objects: DataFrame) -> DataFrame:
 
 
 def log_unreadable(files: DataFrame, bucket: Column) -> None:
-    """Log an error for each file that did not load, fetching one partition at a time."""
+    """Log an error for each file that did not load; beyond ``LOGGED_FILES``, their number."""
     unreadable = files.where(F.col("status") != LOADED).select(bucket, "object_key", "status")
-    for name, key, status in unreadable.toLocalIterator(prefetchPartitions=True):
+    named = unreadable.take(LOGGED_FILES + 1)
+    for name, key, status in named[:LOGGED_FILES]:
         log.error("Skipped %s in %s: %s", key, name, status)
+    if len(named) > LOGGED_FILES:
+        log.error("Skipped %d more files; see their status", unreadable.count() - LOGGED_FILES)
 
 
 def records(files: DataFrame) -> DataFrame:

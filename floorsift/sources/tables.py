@@ -51,6 +51,10 @@ SCHEMAS = {
     ),
     # The official district names.
     "admin_areas": "administrative_area string, region_name string",
+    # The records of past runs: the objects each saw, the files it loaded and those it left.
+    "run_listings": "run_id long, object_key string, modified_at timestamp_ntz",
+    "run_loads": "run_id long, file_id long",
+    "run_outputs": "run_id long, dataset string, object_key string, row_count long",
 }
 
 

@@ -2,20 +2,22 @@
 
 import logging
 import os
-import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from floorsift import cli
-from floorsift.jobs.bucket import BucketRejected, curate_and_register, curate_bucket
+from floorsift.jobs.bucket import BucketRejected, curate_and_register, curate_bucket, curate_checked
 from floorsift.sinks.outputs import Outputs, WriteFailed
 from floorsift.sources import bucket as bucket_source
+from floorsift.sources import listing as listing_source
 from floorsift.sources.bucket import CsvBucket
-from floorsift.sources.listing import list_objects, read_objects
+from floorsift.sources.listing import fetch_bodies, list_objects, read_objects
 from floorsift.sources.objects import object_kind
 from floorsift.sources.tables import RECORD_COLUMNS
+from floorsift.storage import Storage
 from floorsift.workspace import unique_name
 from tests.support import plain
 from tests.support.awkward import awkward_tables
@@ -58,9 +60,9 @@ def test_objects_are_fetched_byte_for_byte(spark, tmp_path):
     assert {row["object_key"]: row["body"] for row in rows_of(objects)} == files
 
 
-@pytest.mark.parametrize("few_skipped", [0, 1000])
-def test_a_bucket_reads_like_python_does(spark, tmp_path, monkeypatch, caplog, few_skipped):
-    monkeypatch.setattr(bucket_source, "FEW_SKIPPED_FILES", few_skipped)
+@pytest.mark.parametrize("part_bytes", [7, 1 << 20])
+def test_a_bucket_reads_like_python_does(spark, tmp_path, monkeypatch, caplog, part_bytes):
+    monkeypatch.setattr(bucket_source, "PART_BYTES", part_bytes)
     objects = [
         landed
         for landed in awkward_tables()["bucket_objects"]
@@ -75,21 +77,78 @@ def test_a_bucket_reads_like_python_does(spark, tmp_path, monkeypatch, caplog, f
         for landed, parsed in plain.readable(objects)
         for record in parsed.records()
     ]
-    assert_same_rows(bucket.records(), expected)
+    assert_same_rows(bucket.load().rows, expected)
 
     statuses = {key: plain.load(body)[0] for key, body in files.items() if key.endswith(".csv")}
     assert dict(bucket.files.select("object_key", "status").collect()) == statuses
+    caplog.clear()
     with caplog.at_level(logging.ERROR, "floorsift"):
         bucket.log_skipped_files()
     assert len(caplog.records) == sum(status != "loaded" for status in statuses.values())
 
 
-def test_a_file_that_lands_after_the_check_waits_for_the_next_run(spark, tmp_path):
+def test_only_files_that_were_checked_and_stayed_as_they_were_are_used(spark, tmp_path, caplog):
+    names = ("kept.csv", "touched.csv", "grown.csv", "gone.csv", "_gone.csv")
+    bucket = CsvBucket(spark, make_bucket(tmp_path, dict.fromkeys(names, TWO_HOMES)))
+    assert bucket.summary.loaded_files == 5
+    checked_at = (tmp_path / "grown.csv").stat().st_mtime_ns
+    make_bucket(
+        tmp_path, dict.fromkeys(("old.csv", "same_time.csv", "grown.csv"), TWO_HOMES + "\n")
+    )
+    times = {"old.csv": 0, "same_time.csv": checked_at, "grown.csv": checked_at}
+    for name, time in (times | {"touched.csv": checked_at + 10**6}).items():
+        os.utime(tmp_path / name, ns=(time, time))
+    for name in ("gone.csv", "_gone.csv"):
+        (tmp_path / name).unlink()
+
+    with caplog.at_level(logging.ERROR, "floorsift"):
+        run = curate_checked(bucket, keep_source=True)
+    assert [row["source_file"] for row in rows_of(run.homes())] == ["kept.csv"] * 2
+    assert run.file_count == 1 and len(caplog.records) == 6
+    assert dict(run.files.collect()) == {
+        "kept.csv": "loaded",
+        **dict.fromkeys(("touched.csv", "grown.csv"), "changed"),
+        **dict.fromkeys(("gone.csv", "_gone.csv"), "vanished"),
+        **dict.fromkeys(("old.csv", "same_time.csv"), "unlisted"),
+    }
+
+
+def test_a_run_whose_files_all_change_leaves_the_outputs_alone(spark, tmp_path):
     bucket = CsvBucket(spark, make_bucket(tmp_path, {"a.csv": TWO_HOMES}))
     assert bucket.summary.loaded_files == 1
-    make_bucket(tmp_path, {"b.csv": "other,columns\n1,2\n"})
-    os.utime(tmp_path / "b.csv", (0, time.time() + 2))
-    assert {row["source_file"] for row in rows_of(bucket.records())} == {"a.csv"}
+    make_bucket(tmp_path, {"a.csv": HEADER})
+    with pytest.raises(BucketRejected, match="changed or vanished"):
+        curate_checked(bucket)
+    assert not (tmp_path / "output").exists()
+
+
+def test_files_below_one_prefix_are_listed_and_fetched_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing_source, "FOLDERS_PER_TASK", 2)
+    files = {f"incoming/2025/{day}/deep/{n}.csv": "x" for day in range(12) for n in range(3)}
+    location = make_bucket(tmp_path, files)
+    listing = list_objects(spark, location)
+    assert listing.select(F.input_file_name()).distinct().count() > 2
+    fetched = fetch_bodies(listing, location).select("object_key", F.spark_partition_id()).collect()
+    assert sorted(key for key, _ in fetched) == sorted(files)
+    assert len({task for _, task in fetched}) > 2
+
+
+def test_tasks_get_the_storage_settings_of_the_session(spark, monkeypatch):
+    # The endpoints and keys are made up for the test.
+    storage = Storage(spark)
+    monkeypatch.setattr(storage, "_settings", spark._jsparkSession.sessionState().newHadoopConf())
+    settings = {
+        "access.key": "id",
+        "secret.key": "key",
+        "endpoint": "store.example",
+        "endpoint.region": "north",
+    }
+    for name, value in (settings | {"bucket.landing.endpoint": "landing.example"}).items():
+        storage._settings.set(f"fs.s3a.{name}", value)
+    file_system, path = storage.for_tasks("s3a://landing/in put/").open()
+    options = file_system.__reduce__()[1][0]
+    assert path == "landing/in put"
+    assert (options["access_key"], options["endpoint_override"]) == ("id", "landing.example")
 
 
 def test_a_file_split_over_tasks_is_still_deduplicated_as_one(spark, tmp_path):
