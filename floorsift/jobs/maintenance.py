@@ -88,7 +88,7 @@ def overwrite_area_partitions(
     homes = STANDARD.homes(read_table(spark, data_dir, "property_rows"))
     touched = refresh_latest_month(homes, path, published.columns).withColumn("new", F.lit(True))
 
-    refreshed = read_parquet(spark, path, published.schema)
+    refreshed = read_parquet(spark, path, published.schema, AREA_PARTITION)
     after = refreshed.groupBy(*AREA_PARTITION).agg(F.count("*").alias("rows_after"))
     compared = join_nulls_equal(after, before, AREA_PARTITION, "left")
     action = F.when(F.isnull("rows_before"), "added").when(F.col("new"), "replaced")

@@ -11,7 +11,7 @@ from floorsift.operators.routing import DATASET
 from floorsift.plans.curation import AREA, STANDARD, Curation, typed
 from floorsift.plans.current import recency
 from floorsift.sinks.outputs import Outputs
-from floorsift.sinks.parquet import store
+from floorsift.sinks.parquet import store, stored_schema, with_full_values
 from floorsift.sources.tables import read_table
 from floorsift.workspace import new_folder, unique_name
 
@@ -36,12 +36,14 @@ def publish_tables(
     create_database(spark, database, outputs.root)
     tables = []
     for dataset in datasets.names:
-        location, columns = outputs.location(dataset), tuple(datasets[dataset].schema)
+        location, schema = outputs.location(dataset), datasets[dataset].schema
+        columns = tuple(stored_schema(schema, outputs.partition_by))
         table = TableDefinition(
             database, catalog_name(dataset), location, columns, outputs.partition_by
         )
-        register_table(spark, table)
-        tables.append(spark.table(table.full_name).withColumn(DATASET, F.lit(dataset)))
+        register_table(spark, table, redefine=True)
+        rows = with_full_values(spark.table(table.full_name), outputs.partition_by)
+        tables.append(rows.withColumn(DATASET, F.lit(dataset)))
     return union_all(tables)
 
 

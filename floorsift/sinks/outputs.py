@@ -83,9 +83,10 @@ class Outputs:
         return results
 
     def write_dataset(self, dataset: str, rows: DataFrame, row_count: int) -> None:
-        """Write one dataset, in no more files than the sizing allows unless it is partitioned."""
+        """Write one dataset, in as many files as the sizing plans unless it is partitioned."""
         if not self.partition_by:
-            rows = rows.coalesce(self.sizing.files(row_count))
+            files = self.sizing.files(row_count)
+            rows = rows.coalesce(1) if files == 1 else rows.repartition(files)
         write = append_to_folder if self.mode == "append" else replace_folder
         write(rows, self.location(dataset), self.partition_by)
 
@@ -95,7 +96,7 @@ class Outputs:
         schema = like.drop(DATASET).schema
         return union_all(
             [
-                read_parquet(like.sparkSession, self.location(name), schema)
+                read_parquet(like.sparkSession, self.location(name), schema, self.partition_by)
                 .withColumn(DATASET, F.lit(name))
                 .select(*map(quoted, like.columns))
                 for name in written.names

@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # Nothing may rely on Spark's _SUCCESS files, which clusters often switch off.
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             # Results must not depend on the zone, so the tests run in one with daylight saving.
             "spark.sql.session.timeZone": "America/New_York",
         },
