@@ -60,8 +60,13 @@ def describe(spark: SparkSession, table: str) -> dict:
     return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
 
 
-def register_table(spark: SparkSession, table: TableDefinition) -> None:
-    """Create a table, or bring an existing one in line with ``table`` without losing a column."""
+def register_table(spark: SparkSession, table: TableDefinition, redefine: bool = False) -> None:
+    """Create a table, or bring an existing one in line with ``table`` without losing a column.
+
+    A table is changed in place and never dropped. That cannot change its partitioning: a new
+    partition column becomes an ordinary one, a vanished one stays, and both are logged. Only with
+    ``redefine`` is the definition of such an external table dropped and created again.
+    """
     storage = Storage(spark)
     storage.make_folder(table.location)
     # The catalog would resolve a relative location against the database's own folder.
@@ -70,7 +75,7 @@ def register_table(spark: SparkSession, table: TableDefinition) -> None:
         log.warning("%s has only partition columns and is left unpartitioned", table.full_name)
         table = replace(table, partition_by=())
     if spark.catalog.tableExists(table.full_name):
-        table = _update(spark, table)
+        table = _update(spark, table, redefine)
     else:
         _create(spark, table)
     if table.partition_by:
@@ -89,7 +94,7 @@ def _create(spark: SparkSession, table: TableDefinition) -> None:
     log.info("Registered %s at %s", table.full_name, table.location)
 
 
-def _update(spark: SparkSession, table: TableDefinition) -> TableDefinition:
+def _update(spark: SparkSession, table: TableDefinition, redefine: bool) -> TableDefinition:
     """Apply added and retyped columns, keep vanished ones, and return what is now registered."""
     registered = {field.name.lower(): field for field in spark.table(table.full_name).schema}
     found = {field.name.lower(): field for field in table.columns}
@@ -106,37 +111,39 @@ def _update(spark: SparkSession, table: TableDefinition) -> TableDefinition:
     details = describe(spark, table.full_name)
     partitioning = tuple(details.get("partition_columns", ()))
     has_moved = Storage(spark).qualified(details["location"]) != table.location
-    if has_moved or partitioning != table.partition_by or retyped.keys() & set(partitioning):
-        if details["type"] != "EXTERNAL":
-            raise ValueError(f"{table.full_name} is managed; redefining it would delete its data")
-        _redefine(spark, merged)
+    # The partitions of a moved table would go on pointing at their old folders.
+    is_stuck = partitioning != table.partition_by or (has_moved and bool(partitioning))
+    if (has_moved or (is_stuck and redefine)) and details["type"] != "EXTERNAL":
+        raise ValueError(f"{table.full_name} is managed, so its folder belongs to the catalog")
+    if is_stuck and redefine:
+        log.warning("Redefining %s, partitioned by %s", table.full_name, table.partition_by)
+        spark.sql(f"DROP TABLE {table.full_name}")
+        _create(spark, merged)
         return merged
+    if is_stuck:
+        message = "%s stays partitioned by %s, but its files in %s are by %s; redefine it"
+        log.error(message, table.full_name, partitioning, table.location, table.partition_by)
+    if has_moved and not partitioning:
+        spark.sql(f"ALTER TABLE {table.full_name} SET LOCATION :folder", {"folder": table.location})
     if retyped:
-        columns = (registered | retyped).values()
-        _set_data_columns(spark, table, [f for f in columns if f.name not in partitioning])
+        columns = sorted((registered | retyped).values(), key=lambda f: f.name in partitioning)
+        _set_columns(spark, table, columns)
     if added:
         spark.sql(f"ALTER TABLE {table.full_name} ADD COLUMNS ({_ddl(added)})")
-    return merged
+    return replace(merged, partition_by=partitioning)
 
 
-def _set_data_columns(
+def _set_columns(
     spark: SparkSession, table: TableDefinition, columns: Sequence[StructField]
 ) -> None:
     # SQL cannot change a column's type in a Parquet table, but the session's catalog can.
     session = spark._jsparkSession
     state = session.sessionState()
-    state.catalog().alterTableDataSchema(
+    state.catalog().alterTableSchema(
         state.sqlParser().parseTableIdentifier(table.full_name),
         session.parseDataType(StructType(list(columns)).json()),
     )
 
 
-def _redefine(spark: SparkSession, table: TableDefinition) -> None:
-    """Swap an external table's definition, since its partitions cannot be changed in place."""
-    log.warning("The location or partitioning of %s has changed; redefining it", table.full_name)
-    spark.sql(f"DROP TABLE {table.full_name}")
-    _create(spark, table)
-
-
 def _ddl(columns: Sequence[StructField]) -> str:
     return StructType(list(columns)).toNullable().toDDL()

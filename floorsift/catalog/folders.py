@@ -15,11 +15,14 @@ from floorsift.storage import Storage, join, without_globs
 log = logging.getLogger(__name__)
 
 
-def register_folders(spark: SparkSession, output_root: str, database: str) -> dict[str, str]:
+def register_folders(
+    spark: SparkSession, output_root: str, database: str, redefine: bool = False
+) -> dict[str, str]:
     """Register each folder below ``output_root`` as a table, and return their names by folder.
 
     Tables that exist are updated in place. A folder without one consistent schema is logged and
-    its table left as it is; so is a table whose folder has vanished.
+    its table left as it is; so is a table whose folder has vanished. No table is dropped, unless
+    ``redefine`` asks for those whose partitioning has changed to be defined anew.
     """
     create_database(spark, database, output_root)
     folders = _visible_folders(Storage(spark), output_root)
@@ -27,7 +30,7 @@ def register_folders(spark: SparkSession, output_root: str, database: str) -> di
     for folder in folders:
         table = discover_table(spark, database, catalog_name(folder), join(output_root, folder))
         if table is not None:
-            register_table(spark, table)
+            register_table(spark, table, redefine)
             tables[folder] = table.full_name
     present = set(map(catalog_name, folders))
     for known in spark.sql("SHOW TABLES IN IDENTIFIER(:name)", {"name": database}).collect():

@@ -100,7 +100,7 @@ def compaction_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def storage_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The objects in output storage that belong to no table, by cause.
+    """Every object in output storage that belongs to no table, with the cause.
 
     ``broken_file`` matters most: it lies among a table's data and fails every query that reads it.
     """
@@ -115,12 +115,7 @@ def storage_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_table(spark, data_dir, "output_files")
         .where(~(in_a_table & is_parquet))
-        .groupBy("database_name", cause.alias("cause"))
-        .agg(
-            *_totals("size_bytes"),
-            F.max("written_at").alias("last_written_at"),
-            F.min(key).alias("example_key"),
-        )
+        .select("output_id", "database_name", key, cause.alias("cause"), "size_bytes", "written_at")
     )
 
 

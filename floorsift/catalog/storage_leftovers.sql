@@ -2,7 +2,7 @@ WITH leftovers AS (
     SELECT *, string_split(object_key, '/') AS segments
     FROM output_files ANTI JOIN data_files USING (output_id)
 )
-SELECT database_name,
+SELECT output_id, database_name, object_key,
     CASE
         WHEN list_contains(segments[:-2], '_temporary') THEN 'unfinished_write'
         WHEN len([s FOR s IN segments IF s[1] IN ('_', '.')]) > 0 THEN 'marker_or_hidden'
@@ -10,7 +10,5 @@ SELECT database_name,
             THEN 'broken_file'
         ELSE 'outside_any_table'
     END AS cause,
-    count(*) AS file_count, sum(size_bytes)::BIGINT AS size_bytes,
-    max(written_at) AS last_written_at, min(object_key) AS example_key
+    size_bytes, written_at
 FROM leftovers
-GROUP BY 1, 2

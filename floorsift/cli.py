@@ -59,7 +59,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _register(spark: SparkSession, options: argparse.Namespace) -> None:
-    register_folders(spark, options.output, options.database)
+    register_folders(spark, options.output, options.database, options.redefine)
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -102,6 +102,9 @@ def _parser() -> argparse.ArgumentParser:
     register = add("register", _register, "Register each folder of an output location as a table.")
     register.add_argument("output")
     register.add_argument("database")
+    register.add_argument(
+        "--redefine", action="store_true", help="define tables anew whose partitioning has changed"
+    )
 
     compact = add("compact", _compact, "Rewrite folders of small Parquet files as few large ones.")
     compact.add_argument("folders", nargs="+")

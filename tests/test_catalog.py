@@ -100,6 +100,40 @@ def test_a_table_follows_its_data_to_a_new_location_and_layout(spark, tmp_path,
     assert (tmp_path / "old place" / "flats" / "1.parquet").exists()
 
 
+def test_a_crawl_drops_no_table_whose_partitioning_has_changed(spark, tmp_path, database, caplog):
+    put(tmp_path / "flats" / "year=2024" / "1.parquet", uprn=["1"])
+    put(tmp_path / "houses" / "1.parquet", uprn=["2"])
+    tables = register_folders(spark, str(tmp_path), database)
+    for table in tables.values():
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES (steward = 'housing')")
+    (tmp_path / "flats").rename(tmp_path / "_swap")
+    (tmp_path / "houses").rename(tmp_path / "flats")
+    (tmp_path / "_swap").rename(tmp_path / "houses")
+    with caplog.at_level(logging.ERROR, "floorsift"):
+        register_folders(spark, str(tmp_path), database)
+    assert caplog.text.count("redefine it") == 2
+    for table in tables.values():
+        assert describe(spark, table)["table_properties"]["steward"] == "housing"
+        assert spark.table(table).columns == ["uprn", "year"]
+    assert_same_rows(spark.table(tables["houses"]), [{"uprn": "1", "year": "2024"}])
+
+    register_folders(spark, str(tmp_path), database, redefine=True)
+    assert_same_rows(spark.table(tables["flats"]), [{"uprn": "2", "year": None}])
+    assert describe(spark, tables["houses"])["partition_columns"] == ["year"]
+
+
+def test_a_partition_column_changes_its_type_in_place(spark, tmp_path, database):
+    put(tmp_path / "flats" / "year=007" / "1.parquet", uprn=["1"])
+    spark.sql(f"CREATE DATABASE {database}")
+    spark.sql(
+        f"CREATE TABLE {database}.flats (uprn string, year int) USING parquet "
+        f"PARTITIONED BY (year) LOCATION '{tmp_path}/flats' TBLPROPERTIES (steward = 'housing')"
+    )
+    (table,) = register_folders(spark, str(tmp_path), database).values()
+    assert_same_rows(spark.table(table), [{"uprn": "1", "year": "007"}])
+    assert describe(spark, table)["table_properties"]["steward"] == "housing"
+
+
 def test_a_managed_table_is_never_redefined(spark, tmp_path, database):
     spark.sql(f"CREATE DATABASE {database}")
     spark.range(3).write.saveAsTable(f"{database}.flats")
@@ -122,6 +156,7 @@ def test_an_inventory_of_real_storage_crawls_into_tables_that_answer(spark, tmp_
     homes = spark.sql("SELECT '1' AS uprn, float(90) AS area, '007' AS district")
     homes.write.partitionBy("district").parquet(str(output / "flats"))
     put(output / "flats" / "district=a%2Fb" / "2.parquet", uprn=["2"], rooms=[3])
+    (output / "flats" / "_SUCCESS").touch()
     put(output / "flats" / "_temporary" / "3.parquet", scratch=[1])
 
     inventory = read_inventory(spark, "stock", str(tmp_path / "stock"))
