@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from floorsift.names import quoted
 from floorsift.operators.dedup import keep_first
 from floorsift.sinks.outputs import Outputs
 from floorsift.sinks.parquet import is_complete, replace_folder
@@ -95,14 +96,39 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        folded = self._snapshots.last()
-        later = self._changes.numbers(after=-1 if folded is None else folded)
-        snapshot = self._snapshots.read(self.schema, [] if folded is None else [folded])
-        snapshot = snapshot.withColumn(DELETED, F.lit(False))
+        snapshots, later = self._current_batches()
+        snapshot = self._snapshots.read(self.schema, snapshots).withColumn(DELETED, F.lit(False))
         changes = self._changes.read(StructType(list(self.schema)).add(DELETED, "boolean"), later)
         current = keep_first(snapshot.unionByName(changes), self.keys, [F.desc("batch_id")])
         return current.where(~F.col(DELETED)).select(*self.schema.names)
 
+    def sql(self) -> str:
+        """:meth:`read` as a query that any session can run, for a view. It needs one batch."""
+        snapshots, later = self._current_batches()
+        columns = ", ".join(map(quoted, self.schema.names))
+
+        def select(table: Increments, number: int, deleted: str) -> str:
+            folder = without_globs(Storage(self.spark).qualified(table.location(number)))
+            added = f"{deleted} AS {DELETED}, {number} AS batch_id"
+            return f"SELECT {columns}, {added} FROM parquet.{quoted(folder)}"
+
+        batches = " UNION ALL ".join(
+            [select(self._snapshots, number, "false") for number in snapshots]
+            + [select(self._changes, number, DELETED) for number in later]
+        )
+        newest_first = f"PARTITION BY {', '.join(map(quoted, self.keys))} ORDER BY batch_id DESC"
+        return (
+            f"SELECT {columns} FROM (SELECT *, row_number() OVER ({newest_first}) AS age "
+            f"FROM ({batches})) WHERE age = 1 AND NOT {DELETED}"
+        )
+
+    def _current_batches(self) -> tuple[list[int], list[int]]:
+        """The last snapshot, if there is one, and the changes after it."""
+        folded = self._snapshots.last()
+        if folded is None:
+            return [], self._changes.numbers()
+        return [folded], self._changes.numbers(after=folded)
+
     @property
     def _changes(self) -> Increments:
         return Increments(self.spark, join(self.path, "changes"), "batch_id")

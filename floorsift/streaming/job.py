@@ -6,21 +6,31 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from floorsift.sinks.increments import DELETED, KeyedTable
+from floorsift.sinks.parquet import write_parquet
+from floorsift.sources.listing import (
+    as_bucket_objects,
+    fetch_bodies,
+    hidden_from_spark,
+    list_objects,
+)
+from floorsift.sources.objects import object_kind
 from floorsift.sources.tables import SCHEMAS, no_rows
 from floorsift.storage import Storage, join, without_globs
 
 DEFAULT_BATCH_BYTES = 64 * 1024**3
+# By default Spark ignores a file that is dated a week before the newest one it has seen.
+_ANY_AGE = "365000d"
+_RELAY_FOLDER = "_relayed"
 
 
 def watch_table(
     spark: SparkSession, folder: str, table: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with an input table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(without_globs(folder))
+    return _reader(spark, batch_bytes).schema(SCHEMAS[table]).parquet(without_globs(folder))
 
 
 def watch_bucket(
@@ -28,25 +38,49 @@ def watch_bucket(
 ) -> DataFrame:
     """The CSV files that land below ``location``, as a stream of ``bucket_objects`` rows.
 
-    Spark's file source reads each file whole, and sees neither empty files nor names that start
-    with ``_`` or ``.``. The batch job has none of these limits.
+    Every file counts, whatever its date or name, and is held whole in one row. The files that
+    Spark's source overlooks come in through :func:`relay_overlooked_files`. That runs now; while a
+    job keeps running, call it on a schedule.
     """
+    relay = relay_overlooked_files(spark, bucket_name, location)
     landed = (
-        spark.readStream.format("binaryFile")
+        _reader(spark, batch_bytes)
+        .format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.csv", maxBytesPerTrigger=batch_bytes)
+        .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
         .load(without_globs(location))
     )
     key = F.substr("path", F.lit(len(Storage(spark).qualified(location)) + 2))
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     modified_at = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch)
-    return landed.select(
-        F.xxhash64(F.lit(bucket_name), key).alias("object_id"),
-        F.lit(bucket_name).alias("bucket_name"),
-        key.alias("object_key"),
-        modified_at.alias("modified_at"),
-        F.col("content").alias("body"),
+    seen = landed.select(
+        key.alias("object_key"), modified_at.alias("modified_at"), F.col("content").alias("body")
+    ).where(~hidden_from_spark())
+    relayed = watch_table(spark, relay, "bucket_objects", batch_bytes)
+    return as_bucket_objects(seen, bucket_name).union(relayed)
+
+
+def relay_overlooked_files(spark: SparkSession, bucket_name: str, location: str) -> str:
+    """Copy the CSV files that Spark's source cannot see into a table, once each; return its folder.
+
+    These are empty files and names that start with ``_`` or ``.``. The table lies in the bucket.
+    """
+    relay = join(location, _RELAY_FOLDER)
+    overlooked = list_objects(spark, location).where(
+        (object_kind() == "csv") & (hidden_from_spark() | (F.col("size_bytes") == 0))
     )
+    Storage(spark).make_folder(relay)
+    relayed = spark.read.schema(SCHEMAS["bucket_objects"]).parquet(without_globs(relay))
+    new = overlooked.join(relayed, "object_key", "anti")
+    if not new.isEmpty():
+        write_parquet(
+            as_bucket_objects(fetch_bodies(new, location), bucket_name), relay, mode="append"
+        )
+    return relay
+
+
+def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
 
 
 @dataclass(frozen=True)
@@ -89,7 +123,10 @@ class TableStream(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         changes = self.aggregate(stream).writeStream.outputMode("update")
-        return changes.foreachBatch(self._table().apply)
+        return changes.foreachBatch(self._apply)
+
+    def _apply(self, changes: DataFrame, batch_id: int) -> None:
+        self._table().apply(changes, batch_id)
 
     def _table(self) -> KeyedTable:
         schema = self.aggregate(no_rows(self.spark, self.source)).drop(DELETED).schema

@@ -1,9 +1,12 @@
 """Streams of loaded property records."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from floorsift.catalog.definitions import create_database, full_name
 from floorsift.functions.casts import read_float
 from floorsift.operators.cleaning import require_columns
 from floorsift.operators.routing import DATASET
@@ -45,13 +48,19 @@ class FirstSightings(StreamJob):
         )
 
 
+@dataclass(frozen=True)
 class CurrentHomes(TableStream):
     """Keep one table of current flats and houses, moving or removing homes as records arrive.
 
     The state holds each property's newest record of any size or type. That is what stops an older
     record that arrives late from bringing back a home which has been removed.
+
+    With a ``database``, every batch refreshes its views ``flats`` and ``houses``, through which
+    plain SQL reads the current rows.
     """
 
+    database: str | None = None
+
     source = "property_rows"
     keys = ("uprn",)
 
@@ -66,6 +75,17 @@ class CurrentHomes(TableStream):
             .withColumn(DELETED, F.isnull(DATASET) | (F.col(AREA) < STANDARD.minimum_area))
         )
 
+    def _apply(self, changes: DataFrame, batch_id: int) -> None:
+        super()._apply(changes, batch_id)
+        if self.database:
+            create_database(self.spark, self.database, self.root)
+            current = self._table().sql()
+            for name in STANDARD.datasets:
+                self.spark.sql(
+                    f"CREATE OR REPLACE VIEW {full_name(self.database, name)} AS "
+                    f"SELECT * EXCEPT ({DATASET}) FROM ({current}) WHERE {DATASET} = '{name}'"
+                )
+
 
 class DailyIntake(TableStream):
     """Count the records, the usable ones and the commonest faults per delivery day and district."""

@@ -13,6 +13,7 @@ from floorsift.sources.tables import RECORD_COLUMNS
 from floorsift.streaming.job import watch_bucket, watch_table
 from floorsift.streaming.landing import ContinuousCuration, HeaderGuard
 from floorsift.streaming.records import CurrentHomes, DailyIntake, FirstSightings
+from floorsift.workspace import unique_name
 from tests.support.compare import rows_of
 from tests.support.tables import arrow_table, record
 
@@ -72,6 +73,34 @@ def test_files_in_a_bucket_are_curated_once_despite_a_replay(spark, tmp_path, fa
     assert rejected == {"other.csv": "other_header", "latin.csv": "not_utf8"}
 
 
+def test_no_file_is_missed_for_its_age_or_its_name(spark, tmp_path):
+    bucket, job = tmp_path / "bucket", ContinuousCuration(spark, str(tmp_path / "output"))
+    (bucket / ".sync").mkdir(parents=True)
+    ninety_days_ago = datetime.now(UTC).timestamp() - 90 * 86_400
+    for names in (["a.csv", "_x.csv"], ["old.csv", ".sync/b.csv", "empty.csv"], []):
+        for name in names:
+            (bucket / name).write_text("" if name == "empty.csv" else ONE_FLAT)
+        if "old.csv" in names:
+            os.utime(bucket / "old.csv", (0, ninety_days_ago))
+        job.start(watch_bucket(spark, "main", str(bucket))).awaitTermination()
+    homes = job.read().select("object_id").collect()
+    assert len(homes) == len(set(homes)) == 4
+    assert dict(job.rejected().select("object_key", "reason").collect()) == {"empty.csv": "empty"}
+
+
+def test_plain_sql_reads_the_current_homes(spark, tmp_path, deliver):
+    database = unique_name("current")
+    job = CurrentHomes(spark, str(tmp_path / "out put"), database)
+    deliver(job, [record(1, "moves"), record(2, "shrinks"), record(3, "stays")])
+    moved = record(4, "moves", property_type="house", delivered_at=LATE)
+    deliver(job, [moved, record(5, "shrinks", "50", delivered_at=LATE)])
+    reader = spark.newSession()
+    for view, uprn in (("flats", "stays"), ("houses", "moves")):
+        assert [
+            row.uprn for row in reader.sql(f"SELECT * FROM {database}.{view}").collect()
+        ] == [uprn]
+
+
 def test_the_header_tally_follows_a_bucket_in_utc(spark, tmp_path):
     bucket, job = tmp_path / "bucket", HeaderGuard(spark, str(tmp_path / "output"))
     bucket.mkdir()
