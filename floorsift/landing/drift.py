@@ -17,13 +17,17 @@ from floorsift.workspace import materialize, new_folder
 
 _FILE = ("object_id", "bucket_name")
 _RAW_FIELDS = "_raw_fields"
+# The commonest header names become columns. Any others are kept together in a map.
+MAX_COLUMNS = 500
+OTHER_FIELDS = "other_fields"
 
 
 def curate_by_name(landed: DataFrame, outputs: Outputs, curation: Curation = STANDARD) -> DataFrame:
     """Curate objects with their columns aligned by trimmed, lower-cased name; return the homes.
 
-    The datasets get the columns of all used files. Files that lack a required column are listed
-    in ``set_aside`` with what they lack.
+    The datasets get the columns of all used files; beyond ``MAX_COLUMNS``, the rarest go by name
+    into the map ``other_fields``. Files that lack a required column are listed in ``set_aside``
+    with what they lack.
     """
     files = (
         objects.readable_csv_files(landed)
@@ -34,10 +38,16 @@ def curate_by_name(landed: DataFrame, outputs: Outputs, curation: Curation = STA
     headers = materialize(files.select(*_FILE, "object_key", "header", "missing_columns"))
     replace_folder(headers.where(~usable).drop("header"), outputs.location("set_aside"))
 
-    names = _all_names(headers.where(usable))
-    columns = dict(zip(names, column_names(names, (*_FILE, DATASET, _RAW_FIELDS))))
-    raw_fields = objects.first_of_each_name("fields").alias(_RAW_FIELDS)
-    records = objects.named_records(files.where(usable), columns, [*_FILE, raw_fields])
+    names, has_others = _common_names(headers.where(usable))
+    columns = dict(zip(names, column_names(names, (*_FILE, DATASET, _RAW_FIELDS, OTHER_FIELDS))))
+    keep = [*_FILE, objects.first_of_each_name("fields").alias(_RAW_FIELDS)]
+    if has_others:
+        entries = F.transform(
+            "header", lambda name, at: F.struct(name, F.nullif(F.get("fields", at), F.lit("")))
+        )
+        by_name = F.map_from_entries(objects.first_of_each_name(entries))
+        keep.append(F.map_filter(by_name, lambda name, _: ~name.isin(names)).alias(OTHER_FIELDS))
+    records = objects.named_records(files.where(usable), columns, keep)
     per_file = replace(curation, scope=("object_id",), prefer=(_RAW_FIELDS,))
     datasets = curation.route(per_file.survivors(records).drop(_RAW_FIELDS))
     outputs.write(datasets)
@@ -57,8 +67,16 @@ def curate_drifted_files(
     )
 
 
-def _all_names(files: DataFrame) -> list[str]:
-    """The distinct header names, roughly in header order. They become the output's schema."""
-    positions = files.select(F.posexplode("header")).groupBy("col").agg(F.min("pos"))
-    names = [name for name, _ in sorted(positions.collect(), key=lambda row: (row[1], row[0]))]
-    return names or list(REQUIRED_COLUMNS)
+def _common_names(files: DataFrame) -> tuple[list[str], bool]:
+    """The names that become columns, roughly in header order, and whether there are others."""
+    commonest = (
+        files.select(F.posexplode("header").alias("position", "name"))
+        .groupBy("name")
+        .agg(F.min("position").alias("position"), F.count("*").alias("files"))
+        .orderBy(~F.col("name").isin(*REQUIRED_COLUMNS), F.desc("files"), "name")
+        .take(MAX_COLUMNS + 1)
+    )
+    names = [
+        name for _, name in sorted((row.position, row.name) for row in commonest[:MAX_COLUMNS])
+    ]
+    return names or list(REQUIRED_COLUMNS), len(commonest) > MAX_COLUMNS

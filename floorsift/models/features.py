@@ -7,6 +7,7 @@ fitted to those descriptions, weighted by their records, after a single pass ove
 import json
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.ml import Estimator
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from floorsift.functions.casts import read_float
 from floorsift.functions.text import fold_label
 
 HOLDOUT_EVERY = 5
-MAX_TRAITS = 400
+TRAIT_SLOTS = 1 << 16
 
 
 def is_held_out() -> Column:
@@ -26,7 +27,7 @@ def is_held_out() -> Column:
 
 def rooms() -> Column:
     """The number of habitable rooms, reading ``10+`` as 10 and ``3.0`` as 3."""
-    return F.regexp_extract("habitable_rooms", r"\A\d{1,2}", 0)
+    return F.regexp_extract("habitable_rooms", r"\A\d+", 0)
 
 
 def era() -> Column:
@@ -57,25 +58,19 @@ def traits(described_by: Mapping[str, Column]) -> Column:
 def fit_linear_score(estimator: Estimator, descriptions: DataFrame) -> Column | None:
     """Fit a linear model to ``descriptions(traits, label, weight)``; None if there are none.
 
-    Returns the model's linear score as an expression over ``traits``. Only the commonest traits
-    get a coefficient, which bounds the model's size; a rarer one adds nothing to the score.
+    Returns the model's linear score as an expression over ``traits``. Traits are hashed into
+    ``TRAIT_SLOTS``, which bounds the model's size and yet gives every trait a weight.
     """
-    commonest = (
-        descriptions.select(F.explode("traits").alias("trait"), "weight")
-        .groupBy("trait")
-        .agg(F.sum("weight").alias("weight"))
-        .orderBy(F.desc("weight"), "trait")
-        .limit(MAX_TRAITS)
-    )
-    vocabulary = [row.trait for row in commonest.collect()]
-    if not vocabulary:
+    slots = F.transform("traits", lambda trait: F.pmod(F.xxhash64(trait), TRAIT_SLOTS).cast("int"))
+    used = sorted(slot for (slot,) in descriptions.select(F.explode(slots)).distinct().collect())
+    if not used:
         return None
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
-    model = estimator.fit(encoder.transform(descriptions))
-    coefficients = dict(zip(vocabulary, model.coefficients.toArray().tolist()))
-    by_trait = F.from_json(F.lit(json.dumps(coefficients)), "map<string, double>")
+    encoder = CountVectorizerModel.from_vocabulary(list(map(str, used)), "slots", "features")
+    hashed = descriptions.withColumn("slots", slots.cast("array<string>"))
+    model = estimator.fit(encoder.transform(hashed))
+    coefficients = np.zeros(TRAIT_SLOTS)
+    coefficients[used] = model.coefficients.toArray()
+    by_slot = F.from_json(F.lit(json.dumps(coefficients.tolist())), "array<double>")
     return F.aggregate(
-        "traits",
-        F.lit(float(model.intercept)),
-        lambda score, trait: score + F.coalesce(by_trait[trait], F.lit(0.0)),
+        slots, F.lit(float(model.intercept)), lambda score, slot: score + by_slot[slot]
     )

@@ -46,7 +46,7 @@ def estimate_floor_area(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     role = F.when(F.isnull(area), "missing").when(measured & features.is_held_out(), "holdout")
-    regression = LinearRegression(weightCol="weight", regParam=RIDGE_PENALTY, solver="normal")
+    regression = LinearRegression(weightCol="weight", regParam=RIDGE_PENALTY)
     log_area = features.fit_linear_score(regression, descriptions)
     estimate = F.lit(FALLBACK_AREA) if log_area is None else F.exp(log_area)
     believable = F.least(F.greatest(estimate, F.lit(LEAST_AREA)), F.lit(GREATEST_AREA))

@@ -8,16 +8,16 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorsift.workspace import materialize_counted
+
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 # A key with more rows than this is hot. Its slices are smaller, so that they spread evenly.
 HOT_ROWS = 50_000
 SLICES_PER_HOT_ROWS = 8
-MAX_SLICES = 65_536
-MAX_HOT_KEYS = 10_000
+_HOT_KEY_BYTES = 16
 # Keys are counted on a sample in which a hot one still shows this many times.
 _SIGHTINGS = 500
 
@@ -88,31 +88,27 @@ def _join(
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame | None:
-    """The hash and the number of slices of the most frequent keys, or None if none is hot."""
+    """The hash and the number of slices of every hot key, stored, or None if none is hot."""
     sightings = min(_SIGHTINGS, hot_rows)
-    hottest = (
+    slices = F.floor(SLICES_PER_HOT_ROWS * F.col("count") / sightings).cast("int")
+    hot_keys, count = materialize_counted(
         rows.sample(sightings / hot_rows, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .agg(F.count("*").alias("seen"))
-        .where(F.col("seen") > sightings)
-        .orderBy(F.desc("seen"))
-        .limit(MAX_HOT_KEYS)
-        .collect()
+        .groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        .count()
+        .where(F.col("count") > sightings)
+        .select("_key_hash", slices.alias("_slices"))
     )
-    if not hottest:
-        return None
-    hashes = [key.key_hash for key in hottest]
-    slices = [min(SLICES_PER_HOT_ROWS * key.seen // sightings, MAX_SLICES) for key in hottest]
-    return rows.sparkSession.createDataFrame(pa.table({"_key_hash": hashes, "_slices": slices}))
+    if count * _HOT_KEY_BYTES > MAX_BROADCAST_BYTES:
+        return hot_keys.hint("merge")
+    return F.broadcast(hot_keys) if count else None
 
 
 def _with_slice(
     rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame, which: Column
 ) -> DataFrame:
-    # At most MAX_HOT_KEYS pairs of numbers are broadcast, whatever the size of the data.
     return (
         rows.withColumn("_key_hash", F.xxhash64(*keys))
-        .join(F.broadcast(hot_keys), "_key_hash", "left")
+        .join(hot_keys, "_key_hash", "left")
         .withColumn("_slices", F.coalesce("_slices", F.lit(1)))
         .withColumn("_slice", which)
         .drop("_key_hash", "_slices")

@@ -12,8 +12,8 @@ WITH read_again AS (
 judged AS (
     SELECT *, CASE
         WHEN has_unit THEN 'unit_suffix'
-        WHEN count(*) OVER file >= 5 AND avg((number >= 300)::INTEGER) OVER file > 0.75
-            THEN 'square_feet'
+        WHEN avg((number >= 300)::INTEGER) OVER file > 0.75
+            THEN if(count_if(number >= 300) OVER file >= 3, 'square_feet', 'undecided')
         WHEN has_comma THEN 'decimal_comma'
     END AS repair
     FROM read_again
@@ -21,6 +21,9 @@ judged AS (
     WINDOW file AS (PARTITION BY file_id)
 )
 SELECT row_id, file_id, raw_area, repair,
-    if(repair = 'square_feet', (number::DOUBLE * 0.09290304)::FLOAT, number) AS repaired_area
+    CASE
+        WHEN repair = 'square_feet' THEN (number::DOUBLE * 0.09290304)::FLOAT
+        WHEN repair != 'undecided' THEN number
+    END AS repaired_area
 FROM judged
 WHERE repair IS NOT NULL

@@ -13,8 +13,8 @@ from floorsift.workspace import materialize
 SQUARE_METRES_PER_SQUARE_FOOT = 0.09290304
 # Few homes reach this many square metres, and few are under as many square feet.
 UNIT_BOUNDARY = 300
-# A file with fewer areas than this says too little about its unit.
-LEAST_AREAS_PER_FILE = 5
+# Fewer huge areas than this may well be mansions, so their file's unit is left undecided.
+CONVINCING_AREAS = 3
 
 _WITH_UNIT = r"(?i)\A *(\d+(?:\.\d+)?) *(?:m2|m²|sqm) *\z"
 # One or two decimals: three digits after a comma are more likely thousands.
@@ -25,7 +25,8 @@ def repair_floor_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The square metres behind areas with a decimal comma, with a unit, or in square feet.
 
     The job drops the first two as malformed, and publishes small homes for the third. A file is
-    taken to be in square feet if more than three quarters of its areas would otherwise be huge.
+    taken to be in square feet if more than three quarters of its areas would otherwise be huge. If
+    those are only one or two, its areas are returned as ``undecided`` and without a repair.
     """
     text, area = F.col(AREA), F.col("area")
     records = read_table(spark, data_dir, "property_rows").select("row_id", "file_id", AREA)
@@ -42,15 +43,18 @@ def repair_floor_areas(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(usable).alias("areas"),
             F.count_if(usable & (area >= UNIT_BOUNDARY)).alias("huge"),
         )
-        .where((F.col("areas") >= LEAST_AREAS_PER_FILE) & (F.col("huge") * 4 > F.col("areas") * 3))
-        .select("file_id", F.lit(True).alias("in_square_feet"))
+        .where(F.col("huge") * 4 > F.col("areas") * 3)
+        .select("file_id", (F.col("huge") >= CONVINCING_AREAS).alias("in_square_feet"))
     )
     repair = (
         F.when(text.rlike(_WITH_UNIT), "unit_suffix")
         .when(F.col("in_square_feet"), "square_feet")
+        .when(~F.col("in_square_feet"), "undecided")
         .when(text.rlike(_DECIMAL_COMMA), "decimal_comma")
     )
-    factor = F.when(F.col("repair") == "square_feet", SQUARE_METRES_PER_SQUARE_FOOT).otherwise(1.0)
+    factor = F.when(F.col("repair") == "square_feet", SQUARE_METRES_PER_SQUARE_FOOT).when(
+        F.col("repair") != "undecided", 1.0
+    )
     return (
         lookup_join(records, in_square_feet, ["file_id"], spread_by=["row_id"], how="left")
         .withColumns({"repair": repair, "area": read_float(number)})
