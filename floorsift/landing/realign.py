@@ -5,9 +5,7 @@ on after a comma. Each field of a ragged record is scored against those shares,
 the likeliest of the repairs that give it the right number of fields.
 """
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +24,7 @@ UNSEEN_SHAPE = 1e-6
 
 _RECORD = ["object_id", "line_no"]
 _CONTINUES = ","
-_REPAIR_COLUMNS = "aligned array<string>, leftover array<string>, repair string"
-
-Shares = Mapping[str, float]
+_STRAY = -1
 
 
 def realign_ragged_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,89 +51,102 @@ def realign(files: DataFrame) -> DataFrame:
     shapes = ragged.select(*_RECORD, "header", F.posexplode("fields").alias("at", "field")).select(
         *_RECORD, "header", "at", F.explode(F.array(_shape(field), _sequel(field))).alias("shape")
     )
-    observation = F.struct(
-        "at",
-        F.col("shape").startswith(_CONTINUES).alias("continues"),
-        F.map_filter("shares", lambda name, _: F.array_contains("header", name)).alias("shares"),
+    # For one field: the share of each column's values that start, or go on, like it.
+    by_column = F.transform(
+        "header", lambda name: F.coalesce(F.try_element_at("shares", name), F.lit(0.0))
     )
+    observation = F.struct("at", F.col("shape").startswith(_CONTINUES), by_column.alias("shares"))
     shares = _shares_by_shape(records.where(~objects.is_ragged()))
     evidence = (
         lookup_join(shapes, shares, ["shape"], spread_by=_RECORD, how="left")
         .groupBy(*_RECORD)
-        .agg(F.collect_list(observation).alias("evidence"))
+        .agg(F.flatten(F.sort_array(F.collect_list(observation))["shares"]).alias("evidence"))
     )
-    repair = F.arrow_udf(_repair_all, _REPAIR_COLUMNS)
+    likeliest = F.arrow_udf(_likeliest_columns, "array<int>")
     return (
         ragged.join(evidence, _RECORD)
-        .withColumn("result", repair("header", "fields", "evidence"))
-        .select(*_RECORD, "header", "result.*")
+        .withColumn("columns", likeliest(F.size("header"), "evidence"))
+        .select(
+            *_RECORD,
+            "header",
+            F.transform("header", lambda _, at: F.array_join(_fields_in(at), ",")).alias("aligned"),
+            _fields_in(F.lit(_STRAY)).alias("leftover"),
+            _damage().alias("repair"),
+        )
     )
 
 
-def likeliest_moves(
-    header: Sequence[str], opening: Sequence[Shares], continuing: Sequence[Shares]
-) -> list[str]:
-    """The likeliest way to deal a record's fields out to its columns, as a list of moves.
+def _fields_in(column: Column) -> Column:
+    return F.filter("fields", lambda _, at: F.get("columns", at) == column)
+
+
+def _damage() -> Column:
+    """The kinds of damage that it takes to explain the ``columns`` of a record's fields."""
+    placed = F.array_remove("columns", _STRAY)
+    filled, reached = F.size(F.array_distinct(placed)), F.array_max(placed) + 1
+    signs = {
+        "cut_off": reached < F.size("header"),
+        "lost_field": filled < reached,
+        "split_value": filled < F.size(placed),
+        "stray_field": F.size(placed) < F.size("columns"),
+    }
+    return F.concat_ws("+", *(F.when(shows, name) for name, shows in signs.items()))
+
+
+def _likeliest_columns(widths: pa.Array, evidence: pa.Array) -> pa.Array:
+    """The column of each field, or ``_STRAY``. Records of the same size are searched together."""
+    widths, sizes = widths.to_numpy(), evidence.value_lengths().to_numpy()
+    scores = np.log(np.maximum(evidence.flatten().to_numpy(), UNSEEN_SHAPE))
+    counts = sizes // (2 * widths)
+    offsets = np.concatenate([[0], np.cumsum(counts)])
+    columns = np.zeros(offsets[-1], np.int32)
+    for width, count in np.unique(np.stack([widths, counts], axis=1), axis=0):
+        alike = (widths == width) & (counts == count)
+        own = scores[np.repeat(alike, sizes)].reshape(-1, count, 2, width)
+        opening, continuing = own.transpose(2, 1, 0, 3)
+        found = _deal_surplus(opening, continuing) if count > width else _deal_shortfall(opening)
+        columns[np.repeat(alike, counts)] = found.T.ravel()
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), columns)
+
+
+def _deal_surplus(opening: np.ndarray, continuing: np.ndarray) -> np.ndarray:
+    """Each field opens the next column, continues the last one after a comma, or is a stray.
 
-    ``opening`` and ``continuing`` give, field by field, each column's share of values that start
-    or go on like that field. A field can be ``placed`` in the next column. In a long record it
-    can also be the rest of a ``split_value`` or a ``stray_field``; a short record can pass over
-    a column as a ``lost_field`` or, once its fields have run out, as ``cut_off``.
+    The scores are by ``[field, record, column]``. The state is the number of columns opened.
     """
-    field_count, width = len(opening), len(header)
-    surplus = field_count - width
-
-    def moves(field: int, column: int) -> Iterator[tuple[str, int, int, float]]:
-        """The possible next moves, with the fields and columns they use and their likelihood."""
-        more_fields, more_columns = field < field_count, column < width
-        if more_fields and more_columns:
-            yield "placed", 1, 1, opening[field].get(header[column], 0)
-        if surplus < 0 and more_columns:
-            yield ("lost_field", 0, 1, LOST_FIELD) if more_fields else ("cut_off", 0, 1, 1)
-        if surplus > 0 and more_fields:
-            yield "stray_field", 1, 0, STRAY_FIELD if more_columns else TRAILING_FIELD
-            if column > 0:
-                yield "split_value", 1, 0, continuing[field].get(header[column - 1], 0)
-
-    best = {(0, 0): (0.0, None, None)}
-    for column in range(width + 1):
-        first, last = max(0, column + min(surplus, 0)), min(field_count, column + max(surplus, 0))
-        for field in range(first, last + 1):
-            for move, fields_taken, columns_taken, likelihood in moves(field, column):
-                score = best[field, column][0] + math.log(max(likelihood, UNSEEN_SHAPE))
-                reached = field + fields_taken, column + columns_taken
-                if reached not in best or score > best[reached][0]:
-                    best[reached] = score, (field, column), move
-    path, state = [], (field_count, width)
-    while state != (0, 0):
-        _, state, move = best[state]
-        path.append(move)
-    return path[::-1]
-
-
-def _repair_all(headers: pa.Array, fields: pa.Array, evidence: pa.Array) -> pa.Array:
-    texts = pa.list_(pa.string())
-    repairs = map(_repair, headers.to_pylist(), fields.to_pylist(), evidence.to_pylist())
-    result = pa.struct({"aligned": texts, "leftover": texts, "repair": pa.string()})
-    return pa.array(list(repairs), result)
-
-
-def _repair(header: list[str], fields: list[str], evidence: list[dict]) -> tuple[list, list, str]:
-    shares = {(seen["at"], seen["continues"]): dict(seen["shares"] or ()) for seen in evidence}
-    opening = [shares[at, False] for at in range(len(fields))]
-    continuing = [shares[at, True] for at in range(len(fields))]
-    moves = likeliest_moves(header, opening, continuing)
-    remaining, aligned, leftover = iter(fields), [], []
-    for move in moves:
-        if move == "placed":
-            aligned.append(next(remaining))
-        elif move == "split_value":
-            aligned[-1] += "," + next(remaining)
-        elif move == "stray_field":
-            leftover.append(next(remaining))
-        else:
-            aligned.append("")
-    return aligned, leftover, "+".join(sorted(set(moves) - {"placed"}))
+    fields, records, width = opening.shape
+    stray = np.log([STRAY_FIELD] * width + [TRAILING_FIELD])
+    best, moves = np.full((records, width + 1), -np.inf), []
+    best[:, 0] = 0
+    for field in range(fields):
+        options = np.full((3, records, width + 1), -np.inf)
+        options[0, :, 1:] = best[:, :-1] + opening[field]
+        options[1] = best + stray
+        options[2, :, 1:] = best[:, 1:] + continuing[field]
+        best = options.max(axis=0)
+        moves.append(options.argmax(axis=0))
+    opened, columns = np.full(records, width), np.zeros((fields, records), np.int32)
+    for field in reversed(range(fields)):
+        move = moves[field][np.arange(records), opened]
+        columns[field] = np.where(move == 1, _STRAY, opened - 1)
+        opened -= move == 0
+    return columns
+
+
+def _deal_shortfall(opening: np.ndarray) -> np.ndarray:
+    """The fields take rising columns. Those passed over were lost, and the last ones cut off."""
+    fields, records, width = opening.shape
+    best = opening.copy()
+    for field in range(1, fields):
+        best[field, :, 0] = -np.inf
+        best[field, :, 1:] += np.maximum.accumulate(best[field - 1], axis=1)[:, :-1]
+    # However they are spread, the lost fields number as many as the last field has moved.
+    best[-1] += np.arange(width) * np.log(LOST_FIELD)
+    limit, columns = np.full(records, width), np.zeros((fields, records), np.int32)
+    for field in reversed(range(fields)):
+        before_limit = np.where(np.arange(width) < limit[:, None], best[field], -np.inf)
+        columns[field] = limit = before_limit.argmax(axis=1)
+    return columns
 
 
 def _shares_by_shape(well_formed: DataFrame) -> DataFrame:

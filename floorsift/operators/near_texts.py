@@ -10,7 +10,9 @@ from floorsift.workspace import materialize
 
 MAX_EDITS = 2
 FEW_CANDIDATES = 64
-SEGMENTS = 8
+# Of three segments one is untouched, which takes few signatures and divides most groups. Eight
+# take many more, but shrink what is left to compare to a quarter.
+FIRST_SEGMENTS, LATER_SEGMENTS = 3, 8
 SIGNATURES_PER_TASK = 2_000_000
 
 # The changes in length that two edits can cause in two segments.
@@ -32,18 +34,22 @@ def near_texts(probes: DataFrame, known: DataFrame, few: int = FEW_CANDIDATES) -
     """
     undivided = [F.xxhash64("block").alias("group"), "block", "text", F.col("text").alias("rest")]
     return (
-        _candidates(probes.select(undivided), known.select(undivided), few)
+        _candidates(probes.select(undivided), known.select(undivided), few, FIRST_SEGMENTS)
         .withColumn("edits", F.levenshtein("text", "known_text", MAX_EDITS))
         .where(F.col("edits") >= 0)
         .distinct()
     )
 
 
-def _candidates(probes: DataFrame, known: DataFrame, few: int) -> DataFrame:
+def _candidates(probes: DataFrame, known: DataFrame, few: int, segments: int) -> DataFrame:
     """Pair texts of the same ``group``, which agree everywhere but in their ``rest``."""
     is_crowded = (F.count("*") > few) & (F.max(F.length("rest")) > MAX_EDITS)
-    groups = known.groupBy("group").agg(is_crowded.alias("crowded"))
-    probes = materialize(skew_join(probes, groups, ["group"], spread_by=["text"]))
+    lengths = F.collect_set(F.length("rest")).alias("known_lengths")
+    groups = known.groupBy("group").agg(is_crowded.alias("crowded"), lengths)
+    within_reach = F.exists("known_lengths", lambda n: F.abs(n - F.length("rest")) <= MAX_EDITS)
+    probes = materialize(
+        skew_join(probes, groups, ["group"], spread_by=["text"]).where(within_reach)
+    )
     sought = probes.select("group", "crowded").distinct()
     known = materialize(skew_join(known, sought, ["group"], spread_by=["text"]))
 
@@ -56,25 +62,30 @@ def _candidates(probes: DataFrame, known: DataFrame, few: int) -> DataFrame:
     probes, known = probes.where("crowded"), known.where("crowded")
     if probes.isEmpty():
         return pairs
-    return pairs.unionByName(_candidates(_divide(probes, _SHIFTS), _divide(known, [(0, 0)]), few))
+    has_counterpart = F.array_contains("known_lengths", F.col("known_length"))
+    probes = _divide(probes, _SHIFTS, segments, has_counterpart)
+    known = _divide(known, [(0, 0)], segments, F.lit(True))
+    return pairs.unionByName(_candidates(probes, known, few, LATER_SEGMENTS))
 
 
-def _divide(texts: DataFrame, shifts: list[tuple[int, int]]) -> DataFrame:
+def _divide(
+    texts: DataFrame, shifts: list[tuple[int, int]], segments: int, wanted: Column
+) -> DataFrame:
     """One row per signature: all of ``rest`` but two segments, which become the new ``rest``.
 
     A known text is cut into equal segments. Two edits touch at most two of them, so a probe within
     reach equals it everywhere else. The probe does not know where the edits fell or how they moved
-    the later segments, and so signs every possibility.
+    the later segments, and so signs every possibility that is ``wanted``.
     """
     variants = [
         str((i, j, first, second))
-        for (i, j), (first, second) in product(combinations(range(SEGMENTS), 2), shifts)
+        for (i, j), (first, second) in product(combinations(range(segments), 2), shifts)
         # With nothing between two segments, only the sum of their shifts matters.
         if j > i + 1 or second == 0
     ]
 
     def start(segment: str) -> Column:
-        return F.expr(f"int(({segment}) * known_length div {SEGMENTS})")
+        return F.expr(f"int(({segment}) * known_length div {segments})")
 
     shift_i, shift_j = F.col("shift_i"), F.col("shift_j")
     last_cut = start("j + 1") + shift_i + shift_j
@@ -89,6 +100,7 @@ def _divide(texts: DataFrame, shifts: list[tuple[int, int]]) -> DataFrame:
         texts.repartition(texts.count() * len(variants) // SIGNATURES_PER_TASK + 1, "text")
         .selectExpr("*", f"inline(array({', '.join(variants)})) AS (i, j, shift_i, shift_j)")
         .withColumn("known_length", F.length("rest") - shift_i - shift_j)
+        .where(wanted)
         .withColumns(cuts)
         .where("known_length >= 0 AND cut_1 <= cut_2 AND cut_3 <= cut_4")
         .selectExpr(

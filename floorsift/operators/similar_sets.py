@@ -1,4 +1,4 @@
-"""Find the pairs of sets with a high Jaccard similarity, exactly and without all pairs."""
+"""Find the pairs of sets with a high Jaccard similarity, without trying all pairs."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ from floorsift.workspace import materialize
 HOT_WHEN_PAIRING = 256
 # Keeps a pair that is exactly at the threshold from being lost to rounding.
 _TOLERANCE = 1e-9
+# A pair is not counted out if its MinHash estimate is this far below the threshold. By Hoeffding's
+# bound that happens to a similar pair less than once in 10^7 times.
+SKETCH_HASHES, SKETCH_MARGIN = 128, 0.255
 
 _PAIR = ["a", "b", "size_a", "size_b"]
 _WORD = ["word", "level"]
@@ -18,13 +21,14 @@ _WORD = ["word", "level"]
 def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     """The pairs among the sets of ``members(set_id, item)`` whose similarity reaches ``threshold``.
 
-    Three steps keep the work near the size of the input plus that of the answer:
+    Four steps keep the work near the size of the input plus that of the answer:
 
     1. Equal sets are represented by one of them.
     2. Items that tend to occur together are packed as the bits of a word, so that a large group
        of near copies is compared 64 items at a time.
     3. Sets meet only through their rarest items (prefix filtering, Chaudhuri et al., 2006), so
        an item that is in very many sets does not pair them all up.
+    4. Before the common items of a pair are counted, a sketch rules out the hopeless pairs.
 
     Returns ``(set_a, set_b, similarity)`` with ``set_a < set_b``.
     """
@@ -34,8 +38,9 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     representatives = sets.where(F.col("set_id") == F.col("representative"))
     words = materialize(_with_rare_level(materialize(_pack(members)), representatives, threshold))
 
+    candidates = _plausible(materialize(_candidates(words, threshold)), representatives, threshold)
     similar = (
-        _count_shared(materialize(_candidates(words, threshold)), words)
+        _count_shared(materialize(candidates), words)
         .select("a", "b", _jaccard(F.col("shared")).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
@@ -44,10 +49,15 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _group_equal_sets(members: DataFrame) -> DataFrame:
-    """``(set_id, size, representative, copies)``, comparing sets by a 128-bit fingerprint."""
+    """``(set_id, size, sketch, representative, copies)``, equating sets by a 128-bit hash."""
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("high", "low"))
     content = ["high", "low", "size"]
-    contents = members.groupBy("set_id").agg(*halves, F.count("*").alias("size"))
+    least_hashes = ", ".join(f"min(hash(item_hash, {seed}))" for seed in range(SKETCH_HASHES))
+    contents = materialize(
+        members.withColumn("item_hash", F.xxhash64("item"))
+        .groupBy("set_id")
+        .agg(*halves, F.count("*").alias("size"), F.expr(f"array({least_hashes}) AS sketch"))
+    )
     groups = contents.groupBy(*content).agg(
         F.min("set_id").alias("representative"), F.count("*").alias("copies")
     )
@@ -90,7 +100,7 @@ def _with_rare_level(words: DataFrame, representatives: DataFrame, threshold: fl
     limits = (
         words.groupBy("set_id", "level")
         .agg(F.sum(F.bit_count("bits")).alias("items"))
-        .join(representatives, "set_id")
+        .join(representatives.select("set_id", "size"), "set_id")
         .withColumn("items_from_here", F.sum("items").over(from_the_top))
         .groupBy("set_id", "size")
         .agg(
@@ -122,6 +132,17 @@ def _candidates(words: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _plausible(candidates: DataFrame, representatives: DataFrame, threshold: float) -> DataFrame:
+    """The candidates whose sketches agree well enough. All are stored, so hot sets get split."""
+    sketched = candidates
+    for side in "ab":
+        sketches = representatives.select("set_id", "sketch").toDF(side, f"sketch_{side}")
+        sketched = sketched.join(sketches, side)
+    agreeing = F.filter(F.zip_with("sketch_a", "sketch_b", lambda a, b: a == b), lambda same: same)
+    least_agreeing = (threshold - SKETCH_MARGIN) * SKETCH_HASHES
+    return sketched.where(F.size(agreeing) >= least_agreeing).select(*candidates.columns)
+
+
 def _count_shared(candidates: DataFrame, words: DataFrame) -> DataFrame:
     """Add what each pair shares above its ``counted_level``."""
     of_a, of_b = (_side(words, side).select(side, *_WORD, f"bits_{side}") for side in "ab")
