@@ -3,9 +3,11 @@
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from floorsift.jobs import migration
 from floorsift.jobs.incremental import IncrementalLoad
 from floorsift.jobs.maintenance import AREA_PARTITION, compact_folder, refresh_latest_month
 from floorsift.jobs.publish import publish, publish_tables
@@ -18,7 +20,7 @@ from floorsift.sinks.parquet import read_parquet, store
 from floorsift.sinks.sizing import FileSizing
 from floorsift.sources.tables import read_table
 from floorsift.storage import Storage
-from floorsift.workspace import unique_name
+from floorsift.workspace import materialize, scratch_scope, unique_name
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame, read_rows, record
 
@@ -200,3 +202,61 @@ def test_merging_is_repeatable_and_survives_a_stop(spark, awkward_dir, tmp_path,
         merge_homes(published, homes.where("row_id between 1000 and 2500"), path)
     in_steps = merge_homes(published.limit(0), homes.where("row_id <= 2500"), path)
     assert_same_rows(in_steps.drop("action"), [dict(list(row.items())[:-1]) for row in at_once])
+
+
+@pytest.mark.parametrize("label", ["x" * 300, "é/" * 60, "😀" * 300])
+def test_a_value_too_long_for_a_folder_name_comes_back_unchanged(spark, tmp_path, label):
+    districts = [label + "a", label + "b", "short", None]
+    rows = [record(n, str(n), administrative_area=name) for n, name in enumerate(districts)]
+    records, column = frame(spark, "property_rows", rows), "administrative_area"
+    outputs = Outputs(str(tmp_path / "output"), partition_by=(column,))
+    for stored in (
+        store(records, str(tmp_path / "records"), [column]),
+        publish_tables(records, outputs, unique_name("long")),
+    ):
+        assert [row[column] for row in stored.orderBy("row_id").collect()] == districts
+    assert len(list((tmp_path / "records").glob(f"{column}=*"))) == 4
+    assert store(records.limit(0), str(tmp_path / "none"), [column]).isEmpty()
+    only_long = store(records.where("row_id = 0"), str(tmp_path / "long"), [column])
+    assert only_long.first()[column] == districts[0]
+
+
+def test_a_scratch_scope_releases_only_its_own_tables(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (file, *_) = materialize(outer).inputFiles()
+        assert Storage(spark).exists(file)
+    assert not Storage(spark).exists(file) and outer.count() == 3
+
+
+def test_a_stopped_migration_is_completed_and_a_finished_one_changes_no_file(
+    spark, tmp_path, monkeypatch
+):
+    location, database = tmp_path / "flats", unique_name("migrated")
+    location.mkdir()
+    names = ["uprn", "administrative_area", "total_floor_area", "total_floor_area_known"]
+    typed = [pa.array([90.5], pa.float32()), pa.array([1], pa.int32())]
+    pq.write_table(
+        pa.table([["1", "2"], ["a/b", ""], ["NaN", "81.25"], ["0", None]], names),
+        location / "1.parquet",
+    )
+    pq.write_table(pa.table([["3"], ["a/b"], *typed], names), location / "2.parquet")
+    spark.sql(f"CREATE DATABASE {database}")
+    columns = ", ".join(f"{name} string" for name in names)
+    spark.sql(f"CREATE TABLE {database}.flats ({columns}) USING parquet LOCATION '{location}'")
+
+    def stop(*_, **__):
+        raise Stopped
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(migration, "register_table", stop)
+        migration.migrate_table(spark, database, "flats", str(location))
+    files = sorted(location.rglob("*"))
+    for _ in range(2):
+        migration.migrate_table(spark, database, "flats", str(location))
+        expected = [("1", "a/b", float("nan"), 0), ("2", None, 81.25, None), ("3", "a/b", 90.5, 1)]
+        assert_same_rows(
+            spark.table(f"{database}.flats").select(names),
+            [dict(zip(names, row)) for row in expected],
+        )
+        assert sorted(location.rglob("*")) == files
