@@ -28,6 +28,8 @@ from floorsift.llm.words import binary_array, offsets_of, ranges, text_chunks
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+# Each chunk is checked against all the words known so far, so larger ones pay.
+_CHUNK_BYTES = 6 << 20
 
 
 def cut_pieces(
@@ -50,7 +52,7 @@ def cut_pieces(
         # Spark gives the task one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = None
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
             encoder = encoder or Encoder(definition)
             ids, offsets = encoder.encode(chunk["text"])
             ended = np.insert(ids, offsets[1:], end_id)

@@ -4,21 +4,22 @@ import json
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from floorsift.llm.words import binary_array, flat_bytes, offsets_of
 
 TOKEN_ID = np.dtype("<u4")
 # An encoder forgets its words when it knows this many.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 _WORDS_PER_CALL = 2_000
 
 
 class Encoder:
     """Gives the ids that ``Tokenizer.encode(text, add_special_tokens=False)`` gives.
 
-    A byte-level BPE never merges across a space that follows a visible character. For such a
-    tokenizer the texts are cut there, and each distinct word is encoded only once.
+    A byte-level BPE never merges a word with the white space or the punctuation after it. For
+    such a tokenizer the texts are cut there, and each distinct word is encoded only once.
     """
 
     def __init__(self, definition: str):
@@ -26,7 +27,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._token_bytes = _token_bytes(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        self._words = self._word_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offset of each text in them."""
@@ -38,22 +39,28 @@ class Encoder:
         is_cut[_word_breaks(data)] = is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        known = self._encode_words(words.dictionary.cast(pa.string()).to_pylist())
+        known = self._look_up(words.dictionary)
         ids, word_starts = flat_bytes(known.take(words.indices))
         offsets = word_starts[np.searchsorted(cuts, text_starts)] // TOKEN_ID.itemsize
         return ids.view(TOKEN_ID), offsets
 
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        unknown = [word for word in words if word not in self._known]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[first : first + _WORDS_PER_CALL]
-            ids = self._ids(some)
-            word_starts = offsets_of([len(word.encode()) for word in some])
-            bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), word_starts)
-            self._known.update(zip(some, binary_array(ids, bounds).to_pylist()))
-        return pa.array(map(self._known.get, words), pa.binary())
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, which are learnt if they are new."""
+        if len(self._words) > CACHED_WORDS:
+            self._words = self._word_ids = pa.array([], pa.binary())
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        is_new = places < 0
+        new = words.filter(is_new)
+        places[is_new] = len(self._words) + np.arange(len(new))
+        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, calls)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._word_ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        ids = self._ids(words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+        _, word_starts = flat_bytes(words)
+        return binary_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), word_starts))
 
     def _ids(self, text: str | list[str]) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast(
@@ -63,11 +70,15 @@ class Encoder:
 
 
 def _word_breaks(data: np.ndarray) -> np.ndarray:
-    """The spaces that follow a character which is surely not white space."""
-    spaces = np.flatnonzero(data[2:] == 0x20) + 2
+    """The spaces and line feeds after a visible character, and the . and , after A to Z."""
+    spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     last, before_last = data[spaces - 1], data[spaces - 2]
     # Of the two-byte characters, only some that start with 0xC2 are white space.
-    return spaces[(last > 0x20) & ((last < 0x7F) | (before_last > 0xC2))]
+    after_visible = (last > 0x20) & ((last < 0x7F) | (before_last > 0xC2))
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    lowered = data[marks - 1] | 0x20
+    after_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+    return np.concatenate([spaces[after_visible], marks[after_letter]])
 
 
 def _token_bytes(definition: dict) -> np.ndarray | None:
@@ -83,7 +94,8 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+            set(token["content"]) & set(" \n.,")
+            or any(map(token.get, ("lstrip", "rstrip", "single_word")))
             for token in added
         )
     )

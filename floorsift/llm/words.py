@@ -139,14 +139,16 @@ def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return map(slice, cuts, [*cuts[1:], len(weights)])
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Slices of about ``CHUNK_BYTES`` of whole texts."""
-    return slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy() + 1, CHUNK_BYTES)
+def text_slices(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Slices of about ``size`` bytes of whole texts."""
+    return slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy() + 1, size)
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_chunks(
+    batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The batches of a task, cut into chunks by their ``text`` column."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], size))
 
 
 def text_function(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:

@@ -33,6 +33,9 @@ FRAGMENTS = [
     "'",
     "12",
     "!",
+    ".",
+    ",",
+    "×",
     " ",
     "\u0085",
     "　",
