@@ -78,7 +78,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """Store ``rows`` with their position in ``order``, from 0 and without gaps, as ``name``.
 
     The sort is spread over ranges, which also cut runs of tied rows. Only the size of each range
-    reaches the driver. The numbers come from stored tables, so a retried task repeats them.
+    is collected. The numbers come from stored tables, so a retried task repeats them.
     """
     ranged = materialize(
         materialize(rows)

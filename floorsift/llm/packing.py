@@ -43,7 +43,7 @@ def cut_pieces(
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, which are unsigned
     32-bit little-endian integers; no other column is kept. All pieces but a document's first are
     full. A null or empty text is ``end_id`` alone, and every row is packed, even if it repeats
-    another or has no id. The tokenizer is read on the driver, by default from ``TOKENIZER_DIR``.
+    another or has no id. The tokenizer, by default from ``TOKENIZER_DIR``, travels with the tasks.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER)
     definition = path.read_text(encoding="utf-8")

@@ -89,7 +89,7 @@ class Tagger:
 def train_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> Tagger:
     """Fit a tagger on short texts and their ``spans`` of ``(kind, start, end)`` in code points.
 
-    At most ``max_examples`` rows, chosen by a hash of their text, are brought to the driver. A word
+    At most ``max_examples`` rows, chosen by a hash of their text, are collected for the fit. A word
     has the kind of a span that it touches. Null spans are none; without any, nothing is tagged.
     """
     order = (F.xxhash64("text"), "spans")

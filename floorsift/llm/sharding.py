@@ -4,7 +4,7 @@ Each shard owns many points of a ring. A key belongs to the first point clockwis
 unless that shard is full; it then continues clockwise to the first shard with room (Mirrokni,
 Thorup and Zadimoghaddam, "Consistent Hashing with Bounded Loads", 2018).
 
-All keys of one arc take the same way round the ring. So the overflow is worked out from the number
+All keys of one arc take the same way along the ring. So the overflow is worked out from the number
 of rows on each arc, and every row finds its shard from its position in ring order.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from floorsift.llm.corpus import free_name
 from floorsift.llm.groups import number_rows, range_lookup
 
-# The ring and its row counts are held by the driver and sent to the tasks.
+# The ring and its row counts are collected and sent to the tasks.
 MAX_POINTS = 1 << 20
 _RING_START = -(1 << 63)
 
@@ -69,7 +69,7 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame
     place, position, run = (free_name(rows, name) for name in ("place", "position", "run"))
     points = ring.points()
     owners = [shard for _, shard in points]
-    # Arc i ends at point i. One more arc leads from the last point round to the first.
+    # Arc i ends at point i. One more arc leads from the last point back to the first.
     arc_of = range_lookup(
         start=[_RING_START, *(point + 1 for point, _ in points)],
         arc=range(len(points) + 1),
