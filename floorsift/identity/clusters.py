@@ -42,4 +42,4 @@ def link_property_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_first_row(rows: DataFrame, records: DataFrame, key: str) -> DataFrame:
     firsts = records.groupBy(key).agg(F.min("row_id").alias(f"first_of_{key}"))
-    return skew_join(rows, firsts, [key], spread_by=["row_id"], how="left")
+    return skew_join(rows, firsts, [key], spread_by=["row_id"], how="left", keys_like=records)

@@ -100,7 +100,7 @@ def migrate_datasets(spark: SparkSession, database: str, locations: Mapping[str,
 def _files_by_layout(spark: SparkSession, location: str) -> dict[tuple, list[str]]:
     """The keys of the data files, by their columns and by whether they lie in a district's folder.
 
-    Spark's reader needs the paths on the driver, as it does for any scan.
+    The paths are collected, because Spark's reader needs them to plan any scan.
     """
     files = read_inventory(spark, "", location).where(~hidden_from_spark())
     layouts = {}

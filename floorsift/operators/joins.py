@@ -11,13 +11,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorsift.workspace import materialize_counted
+from floorsift.workspace import materialize
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 # A key with more rows than this is hot. Its slices are smaller, so that they spread evenly.
 HOT_ROWS = 50_000
 SLICES_PER_HOT_ROWS = 8
-_HOT_KEY_BYTES = 16
+# A list of up to this many hot keys is broadcast. A longer one is stored and joined like any table.
+FEW_HOT_KEYS = 10_000
 # Keys are counted on a sample in which a hot one still shows this many times.
 _SIGHTINGS = 500
 
@@ -60,6 +61,7 @@ def skew_join(
     how: str = "inner",
     nulls_equal: bool = False,
     hot_rows: int = HOT_ROWS,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` with ``table``, splitting the hot keys of ``rows`` over many tasks.
 
@@ -67,8 +69,9 @@ def skew_join(
     usual case here. So the hot keys are found first. Their rows are cut into slices by a hash of
     ``spread_by``, and their rows in ``table`` are copied to each slice. All other keys join as
     usual. Which keys count as hot affects only the speed: every row is joined either way.
+    They are looked for in ``keys_like``, if a frame that is cheaper to read has the same keys.
     """
-    hot_keys = _hot_keys(rows, keys, hot_rows)
+    hot_keys = _hot_keys(rows if keys_like is None else keys_like, keys, hot_rows)
     if hot_keys is None:
         return _join(rows, table, keys, how, nulls_equal)
     own_slice = F.pmod(F.xxhash64(*spread_by), F.col("_slices"))
@@ -88,19 +91,20 @@ def _join(
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame | None:
-    """The hash and the number of slices of every hot key, stored, or None if none is hot."""
+    """The hash and the number of slices of every hot key, or None if none is hot."""
     sightings = min(_SIGHTINGS, hot_rows)
-    slices = F.floor(SLICES_PER_HOT_ROWS * F.col("count") / sightings).cast("int")
-    hot_keys, count = materialize_counted(
+    slices = F.floor(SLICES_PER_HOT_ROWS * F.col("count") / sightings)
+    hot_keys = (
         rows.sample(sightings / hot_rows, seed=0)
         .groupBy(F.xxhash64(*keys).alias("_key_hash"))
         .count()
         .where(F.col("count") > sightings)
         .select("_key_hash", slices.alias("_slices"))
     )
-    if count * _HOT_KEY_BYTES > MAX_BROADCAST_BYTES:
-        return hot_keys.hint("merge")
-    return F.broadcast(hot_keys) if count else None
+    hottest = hot_keys.orderBy(F.desc("_slices")).limit(FEW_HOT_KEYS + 1).toArrow()
+    if hottest.num_rows > FEW_HOT_KEYS:
+        return materialize(hot_keys)
+    return F.broadcast(rows.sparkSession.createDataFrame(hottest)) if hottest.num_rows else None
 
 
 def _with_slice(

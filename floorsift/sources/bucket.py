@@ -25,6 +25,8 @@ from floorsift.workspace import materialize
 SOURCE = "source_file"
 # A larger file is checked in parts, by several tasks.
 PART_BYTES = 256 * 1024 * 1024
+# Up to this many unreadable files are not even opened by the scan. More are dropped after it.
+FEW_SKIPPED_FILES = 1000
 
 _BLOCK_BYTES = 4 * 1024 * 1024
 _HEADER_PADDING = b"\xef\xbb\xbf \r\n"
@@ -145,11 +147,10 @@ class CsvBucket:
         def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             file_system, root = bucket.open()
             for batch in batches:
+                keys, starts = batch["object_key"].to_pylist(), batch["start"].to_pylist()
                 results = [
                     _check_part(file_system, f"{root}/{key}", start, part_bytes)
-                    for key, start in zip(
-                        batch["object_key"].to_pylist(), batch["start"].to_pylist()
-                    )
+                    for key, start in zip(keys, starts)
                 ]
                 checked = pa.RecordBatch.from_pylist(results, _CHECKED_PART)
                 yield pa.record_batch(
@@ -176,6 +177,9 @@ class CsvBucket:
             self._object_key(scanned).alias(SOURCE), *map(quoted, columns.values())
         )
         records = records.where(~hidden_from_spark(SOURCE))
+        if 0 < self.summary.skipped_files <= FEW_SKIPPED_FILES:
+            skipped = self.files.where(F.col("status") != objects.LOADED).select("object_key")
+            records = records.where(~F.col(SOURCE).isin([key for (key,) in skipped.collect()]))
         if self.summary.hidden_files:
             hidden = self.files.where(hidden_from_spark() & (F.col("status") == objects.LOADED))
             files = objects.csv_files(fetch_bodies(hidden.select("object_key"), self.location))

@@ -33,7 +33,7 @@ _ENTRIES_DDL = "object_key string, size_bytes long, modified_at timestamp_ntz, i
 def list_objects(spark: SparkSession, location: str, *, missing_ok: bool = False) -> DataFrame:
     """Every object below ``location``, as ``object_key``, ``size_bytes`` and ``modified_at``.
 
-    The listing is taken now and stored. It runs in rounds, each of which spreads the folders that
+    The listing is taken now and stored. It runs in passes, each of which spreads the folders that
     are still unopened over all executors, so no task walks a large tree at any depth. A location
     that does not exist is an error unless ``missing_ok``.
     """
@@ -43,11 +43,11 @@ def list_objects(spark: SparkSession, location: str, *, missing_ok: bool = False
         raise FileNotFoundError(f"the bucket {location} does not exist")
     bucket = storage.for_tasks(location)
     folders = spark.range(int(found), numPartitions=1).select(F.lit("").alias("object_key"))
-    rounds = []
-    while not rounds or not folders.isEmpty():
-        rounds.append(materialize(_open_folders(spread(folders) if rounds else folders, bucket)))
-        folders = rounds[-1].where("is_folder").select("object_key")
-    return union_all(rounds).where(~F.col("is_folder")).drop("is_folder")
+    passes = []
+    while not passes or not folders.isEmpty():
+        passes.append(materialize(_open_folders(spread(folders) if passes else folders, bucket)))
+        folders = passes[-1].where("is_folder").select("object_key")
+    return union_all(passes).where(~F.col("is_folder")).drop("is_folder")
 
 
 def spread(listing: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ class FirstSightings(StreamJob):
         return read_parquet(self.spark, join(self.root, "records"), schema)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        # A streaming dropDuplicates has no map-side step, so a first round in slices keeps the
+        # A streaming dropDuplicates has no map-side step, so a first step in slices keeps the
         # rows of a placeholder id from all reaching one task.
         first_sightings = (
             STANDARD.qualifying(stream)

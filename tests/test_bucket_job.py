@@ -60,9 +60,10 @@ def test_objects_are_fetched_byte_for_byte(spark, tmp_path):
     assert {row["object_key"]: row["body"] for row in rows_of(objects)} == files
 
 
-@pytest.mark.parametrize("part_bytes", [7, 1 << 20])
-def test_a_bucket_reads_like_python_does(spark, tmp_path, monkeypatch, caplog, part_bytes):
-    monkeypatch.setattr(bucket_source, "PART_BYTES", part_bytes)
+@pytest.mark.parametrize(("part", "few"), [(7, 0), (1 << 20, 1000)])
+def test_a_bucket_reads_like_python_does(spark, tmp_path, monkeypatch, caplog, part, few):
+    monkeypatch.setattr(bucket_source, "PART_BYTES", part)
+    monkeypatch.setattr(bucket_source, "FEW_SKIPPED_FILES", few)
     objects = [
         landed
         for landed in awkward_tables()["bucket_objects"]
