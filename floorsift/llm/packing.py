@@ -29,7 +29,7 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Each chunk is checked against all the words known so far, so larger ones pay.
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 3 << 20
 
 
 def cut_pieces(
