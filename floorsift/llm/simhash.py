@@ -89,21 +89,15 @@ def remove_near_duplicates(documents: DataFrame, **settings: int) -> DataFrame:
     """
     groups = near_duplicate_groups(documents, **settings)
     keeps = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keepers = materialize(
-        keeps.groupBy("group")
-        .agg(F.min("doc_id").alias("kept_id"), F.min("text_hash").alias("kept_hash"))
-        .drop("group")
-    )
-    same_document = Window.partitionBy("doc_id", "text_hash").orderBy(F.to_json("others"))
-    rows = set_aside(documents).withColumn("text_hash", text_hash())
-    kept = rows.join(
-        keepers,
-        F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash")),
-        "left_semi",
-    )
-    return restore(
-        kept.withColumn("nth", F.row_number().over(same_document)).where("nth = 1"), documents
+    document = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "text_hash")
+    keepers = materialize(keeps.groupBy("group").agg(F.min(document).alias("document")))
+    # Repeated rows are thinned out before the one shuffle of the texts, which the join reuses.
+    nth = F.row_number().over(Window.partitionBy("document").orderBy(F.to_json("others")))
+    rows = (
+        set_aside(documents).withColumn("text_hash", text_hash()).withColumn("document", document)
     )
+    distinct = rows.withColumn("nth", nth).where(F.col("nth") == 1)
+    return restore(distinct.join(keepers, "document", "semi"), documents)
 
 
 def link_fingerprints(
