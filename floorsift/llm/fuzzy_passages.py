@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorsift.llm.alignment import align_chain, chain_anchors
-from floorsift.llm.groups import map_groups, with_slices
+from floorsift.llm.groups import map_groups, releasing_shuffles, with_slices
 from floorsift.llm.passages import DOCUMENT, MIN_WORDS, identified_texts, short_hashes
 from floorsift.llm.words import (
     FOLD,
@@ -80,14 +80,15 @@ def find_fuzzy_passages(documents: DataFrame, match: FuzzyMatch = FuzzyMatch())
             partial(_seeds, match=match), "doc_id long, text_hash long, x int, seed long"
         )
     )
-    found = map_groups(
-        _anchors(seeds, match.slice_rows),
-        _PAIR,
-        partial(_chains, match=match),
-        ", ".join(f"{name} long" for name in _CHAIN_COLUMNS) + ", anchors binary",
-        order=["x", F.desc("y")],
-    )
-    chains = materialize(found.withColumn("chain", F.monotonically_increasing_id()))
+    with releasing_shuffles(documents.sparkSession):
+        found = map_groups(
+            _anchors(seeds, match.slice_rows),
+            _PAIR,
+            partial(_chains, match=match),
+            ", ".join(f"{name} long" for name in _CHAIN_COLUMNS) + ", anchors binary",
+            order=["x", F.desc("y")],
+        )
+        chains = materialize(found.withColumn("chain", F.monotonically_increasing_id()))
     passages = map_groups(
         _excerpts(texts, chains, match.slice_rows),
         ["chain"],

@@ -1,10 +1,11 @@
 """Group-wise work and row numbering in which no task holds more than a bounded share."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorsift.llm.corpus import free_name
@@ -13,6 +14,21 @@ from floorsift.workspace import materialize
 
 # monotonically_increasing_id() keeps the row within its partition in this many low bits.
 _ROW_BITS = 33
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files when it ends.
+
+    Otherwise they wait for a garbage collection, and those of consecutive steps add up on disk.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def slices_needed(rows: Column, slice_rows: int) -> Column:
