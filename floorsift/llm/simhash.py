@@ -89,7 +89,7 @@ def remove_near_duplicates(documents: DataFrame, **settings: int) -> DataFrame:
     """
     groups = near_duplicate_groups(documents, **settings)
     keeps = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    document = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "text_hash")
+    document = F.concat_ws(":", "doc_id", "text_hash")
     keepers = materialize(keeps.groupBy("group").agg(F.min(document).alias("document")))
     # Repeated rows are thinned out before the one shuffle of the texts, which the join reuses.
     nth = F.row_number().over(Window.partitionBy("document").orderBy(F.to_json("others")))
@@ -97,7 +97,7 @@ def remove_near_duplicates(documents: DataFrame, **settings: int) -> DataFrame:
         set_aside(documents).withColumn("text_hash", text_hash()).withColumn("document", document)
     )
     distinct = rows.withColumn("nth", nth).where(F.col("nth") == 1)
-    return restore(distinct.join(keepers, "document", "semi"), documents)
+    return restore(distinct.join(keepers, "document"), documents)
 
 
 def link_fingerprints(

@@ -68,7 +68,12 @@ def test_one_row_of_each_group_stays(spark):
     copies = [
         (5, text), (3, edited(text, 3000)), (7, text.replace("w", "W")), (None, text), (3, text)
     ]
-    kept = pairs_of(remove_near_duplicates(documents(spark, odd_rows() + copies)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    result = remove_near_duplicates(documents(session, odd_rows() + copies))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2, "one shuffle for each side of the join"
+    kept = pairs_of(result)
     (keeper,) = [row for row in kept if row in copies]
     blank = [(9002, ""), (9003, " \t\r\n\x0b\x0c"), (None, None)]
     assert keeper[0] == 3 and kept == in_order({*odd_rows(), keeper} - {*blank})
