@@ -1,12 +1,15 @@
 """Passages that repeat across documents with small changes, found by collinear chaining.
 
 1. Seeds are the five-word grams that are minimisers. Each is joined to its first holder and to the
-   holder before it, so a seed gives two anchors at most, however many documents share it.
+   holder before it. Those may hold only a part of a passage, so it is also joined to the first
+   holder with the same *sequel*, the ``min_words`` from the seed on. The anchors thus grow with the
+   seeds, not with the pairs of documents that share one.
 2. The anchors between two documents are chained in order, with a cost for gaps.
 3. The words around each chain are fetched from both documents and aligned.
 
 Every reported passage is verified by its alignment. The seeds make the search sensitive rather than
-exhaustive: a passage is missed if edits hit nearly all of its seeds.
+exhaustive: a passage is missed if edits hit nearly all of its seeds, or if they hit all of its
+sequels while other documents hold its parts.
 """
 
 from collections.abc import Iterator
@@ -15,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from floorsift.llm.alignment import align_chain, chain_anchors
@@ -53,8 +56,8 @@ class FuzzyMatch:
     """A passage has ``min_words`` and ``min_similarity``: one less its edits per word.
 
     Any ``window_words`` that are unchanged share a seed of ``seed_words``. A chain is aligned if
-    its seeds span ``min_chain_words``. A seed or a document that is wanted over ``slice_rows``
-    times is spread over several tasks.
+    its seeds span ``min_chain_words``, or if one has the same sequel in both documents. A seed or a
+    document that is wanted over ``slice_rows`` times is spread over several tasks.
     """
 
     min_words: int = MIN_WORDS
@@ -77,7 +80,8 @@ def find_fuzzy_passages(documents: DataFrame, match: FuzzyMatch = FuzzyMatch())
     texts = identified_texts(documents)
     seeds = materialize(
         texts.mapInArrow(
-            partial(_seeds, match=match), "doc_id long, text_hash long, x int, seed long"
+            partial(_seeds, match=match),
+            "doc_id long, text_hash long, x int, seed long, sequel int",
         )
     )
     with releasing_shuffles(documents.sparkSession):
@@ -109,34 +113,67 @@ def find_fuzzy_passages(documents: DataFrame, match: FuzzyMatch = FuzzyMatch())
 
 
 def _anchors(seeds: DataFrame, slice_rows: int) -> DataFrame:
-    """Join each seed to its first holder and to the holder before it.
+    """Join each seed to its first holder, the holder before it, and the first with its sequel.
 
-    A crowded seed is sliced by document. The first holders of its slices are then joined in turn.
+    The last is needed only if the others have another sequel. An anchor is ``sure`` if its two
+    sequels agree. A crowded seed is sliced by document, and the leaders of its slices meet in turn.
     """
-    holder = F.struct(
+    source = F.struct(
         F.col("doc_id").alias("source_doc_id"),
         F.col("text_hash").alias("source_hash"),
         F.col("x").alias("y"),
     )
+    has_sequel = F.col("sequel").isNotNull()
 
-    def with_partners(rows: DataFrame, *keys: str) -> DataFrame:
-        holders = Window.partitionBy(*keys).orderBy(*DOCUMENT, "x")
-        so_far = holders.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return rows.withColumns(
-            {"first": F.first(holder).over(so_far), "before": F.lag(holder).over(holders)}
-        )
+    def holders(*keys: str) -> WindowSpec:
+        return Window.partitionBy(*keys).orderBy(*DOCUMENT, "x")
+
+    def first(column: Column | str, *keys: str) -> Column:
+        so_far = holders(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.first(column).over(so_far)
+
+    def partner(holder: Column, sequel: Column) -> Column:
+        sure = has_sequel & sequel.eqNullSafe(F.col("sequel"))
+        return F.when(holder.source_doc_id < F.col("doc_id"), holder.withField("sure", sure))
+
+    def neighbours(*keys: str) -> dict[str, Column]:
+        in_order = holders(*keys)
+        return {
+            "first": partner(first(source, *keys), first("sequel", *keys)),
+            "before": partner(F.lag(source).over(in_order), F.lag("sequel").over(in_order)),
+            "leads": F.row_number().over(in_order) == 1,
+        }
 
-    leads_slice = F.col("before").isNull() & (F.col("slices") > 1)
+    def alike(*keys: str) -> Column:
+        return F.when(has_sequel, partner(first(source, *keys, "sequel"), F.col("sequel")))
+
+    def anchors_to(rows: DataFrame, *partners: str) -> DataFrame:
+        distinct = F.array_distinct(F.array_compact(F.array(*partners)))
+        return rows.select(*DOCUMENT, "x", F.inline(distinct))
+
+    is_sliced = F.col("slices") > 1
+    is_settled = F.coalesce(F.col("first.sure") | F.col("before.sure"), F.lit(False))
+    leads_slice = is_sliced & F.col("leads")
+    is_open = is_sliced & has_sequel & F.col("alike").isNull()
     linked = materialize(
-        with_partners(with_slices(seeds, ["seed"], ["doc_id"], slice_rows), "seed", "slice")
-        .where(F.col("before").isNotNull() | leads_slice)
-        .select(*DOCUMENT, "x", "first", "before", F.when(leads_slice, F.col("seed")).alias("seed"))
+        with_slices(seeds, ["seed"], ["doc_id"], slice_rows)
+        .withColumns(neighbours("seed", "slice"))
+        .withColumn("alike", alike("seed", "slice"))
+        .where(F.coalesce("first", "before", "alike").isNotNull() | leads_slice | is_open)
+        .select(
+            *(*DOCUMENT, "x", "first", "before"),
+            F.when(~is_settled, F.col("alike")).alias("alike"),
+            F.when(leads_slice | is_open, F.col("seed")).alias("seed"),
+            F.when(is_open, F.col("sequel")).alias("sequel"),
+            leads_slice.alias("leads"),
+        )
     )
-    across_slices = with_partners(linked.where(F.col("seed").isNotNull()), "seed")
+    slice_leaders = linked.where("leads").withColumns(neighbours("seed"))
+    sequel_leaders = linked.where(has_sequel).withColumn("alike", alike("seed"))
     return (
-        linked.unionByName(across_slices)
-        .select(*DOCUMENT, "x", F.inline(F.array_distinct(F.array("first", "before"))))
-        .where(F.col("source_doc_id") < F.col("doc_id"))
+        anchors_to(linked, "first", "before", "alike")
+        .union(anchors_to(slice_leaders, "first", "before"))
+        .union(anchors_to(sequel_leaders, "alike"))
     )
 
 
@@ -165,7 +202,8 @@ def _excerpts(texts: DataFrame, chains: DataFrame, slice_rows: int) -> DataFrame
 def _seeds(batches: Iterator[pa.RecordBatch], match: FuzzyMatch) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         words = Words(chunk["text"], lower=True)
-        owners, grams = words.owners(), gram_hashes(words.hashes(), match.seed_words)
+        owners, hashes = words.owners(), words.hashes()
+        grams = gram_hashes(hashes, match.seed_words)
         chosen, _, _ = minimisers(grams, owners, match.seed_words, match.window_words)
         # A gram that a text repeats also becomes a seed with its number of repeats, so that two
         # repetitive texts get anchors that rise in both.
@@ -173,12 +211,16 @@ def _seeds(batches: Iterator[pa.RecordBatch], match: FuzzyMatch) -> Iterator[pa.
         again = repeats > 0
         seeds = np.concatenate([grams[chosen], grams[chosen[again]] * FOLD + repeats[again]])
         chosen = np.concatenate([chosen, chosen[again]])
+        has_sequel = chosen + match.min_words <= words.firsts[owners[chosen] + 1]
+        sequels = np.zeros(len(chosen), np.uint32)
+        sequels[has_sequel] = short_hashes(gram_hashes(hashes, match.min_words)[chosen[has_sequel]])
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"].take(owners[chosen]),
                 "text_hash": chunk["text_hash"].take(owners[chosen]),
                 "x": (chosen - words.firsts[owners[chosen]]).astype(np.int32),
                 "seed": seeds.view(np.int64),
+                "sequel": pa.array(sequels.view(np.int32), mask=~has_sequel),
             }
         )
 
@@ -191,15 +233,23 @@ def _earlier_equals(values: np.ndarray) -> np.ndarray:
 
 
 def _chains(batch: pa.RecordBatch, bounds: np.ndarray, match: FuzzyMatch) -> pa.RecordBatch:
-    """The chains of each pair of documents, and the words to fetch: theirs, plus a margin."""
+    """The chains of each pair of documents, and the words to fetch: theirs, plus a margin.
+
+    A short chain counts if it has a sure anchor that no better chain has passed.
+    """
     xs, ys = batch["x"].to_numpy(), batch["y"].to_numpy()
+    sure = batch["sure"].to_numpy(zero_copy_only=False).copy()
     least_span = match.min_chain_words - match.seed_words
     promising = xs[bounds[1:] - 1] - xs[bounds[:-1]] >= least_span
+    promising |= np.logical_or.reduceat(sure, bounds[:-1])
     rows, anchors = [], []
     for start, end in zip(bounds[:-1][promising].tolist(), bounds[1:][promising].tolist()):
         for chain in chain_anchors(xs[start:end].tolist(), ys[start:end].tolist()):
-            if xs[start + chain[-1]] - xs[start + chain[0]] >= least_span:
+            is_long = xs[start + chain[-1]] - xs[start + chain[0]] >= least_span
+            if is_long or any(sure[start + anchor] for anchor in chain):
                 members = np.add(chain, start)
+                passed = np.searchsorted(xs[start:end], xs[members[[0, -1]]] + (0, 1)) + start
+                sure[slice(*passed)] = False
                 rows.append((members[0], members[-1]))
                 anchors.append(np.stack([xs[members], ys[members]], axis=1).tobytes())
     firsts, lasts = np.array(rows, np.int64).reshape(-1, 2).T

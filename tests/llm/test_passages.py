@@ -115,3 +115,18 @@ def test_a_passage_is_found_although_earlier_documents_hold_its_parts(spark):
     assert (
         found["doc_id"], found["source_doc_id"], found["end_word"], found["edits"]
     ) == (4, 3, 70, 0)
+
+
+@pytest.mark.parametrize("slice_rows", [4_096, 2])
+def test_parts_before_and_after_its_first_holder_cannot_hide_a_passage(spark, slice_rows):
+    rows, expected = [], set()
+    for number, length in enumerate([59, 60, 65, 70]):
+        words, base = words_of(prose(number, length)), 100 * number
+        parts = [" ".join(words[:44]), " ".join(words[-44:])]
+        texts = parts + [" ".join(words)] + 10 * parts + [" ".join(words)]
+        rows += list(enumerate(texts, base))
+        expected.add((base + len(texts) - 1, base + 2, 0, length))
+    found = find_fuzzy_passages(documents(spark, rows), FuzzyMatch(slice_rows=slice_rows))
+    assert expected == {
+        (p["doc_id"], p["source_doc_id"], p["first_word"], p["end_word"]) for p in rows_of(found)
+    }
