@@ -1,7 +1,9 @@
 """Keep the first rows of each key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,3 +27,19 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     """One whole row per key: ``dropDuplicates`` with a survivor that reruns agree on."""
     (position,) = column_names(["position"], reserved=rows.columns)
     return top_rows(rows, keys, order, 1, position).drop(position)
+
+
+def thin_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key within each Arrow batch, without a shuffle or any state.
+
+    This is the map-side step that a stream's ``dropDuplicates`` lacks. Null keys are equal.
+    """
+    (position,) = column_names(["position"], reserved=keys)
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column(position, [np.arange(len(batch))])
+            groups = numbered.group_by(list(keys), use_threads=False)
+            yield batch.take(groups.aggregate([(position, "min")])[f"{position}_min"].to_numpy())
+
+    return rows.mapInArrow(first_rows, rows.schema)

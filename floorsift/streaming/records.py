@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from floorsift.catalog.definitions import create_database, full_name
 from floorsift.functions.casts import read_float
 from floorsift.operators.cleaning import require_columns
+from floorsift.operators.dedup import thin_out
 from floorsift.operators.routing import DATASET
 from floorsift.plans.curation import AREA, FLAG, STANDARD, typed
 from floorsift.plans.current import recency
@@ -18,13 +19,11 @@ from floorsift.sources.tables import no_rows
 from floorsift.storage import join
 from floorsift.streaming.job import StreamJob, TableStream
 
-HOT_KEY_SLICES = 256
-
 
 class FirstSightings(StreamJob):
     """Append one qualifying record per file and ``uprn``, however the rows are spread over batches.
 
-    The keys that have been seen are kept in Spark's state store, for as long as the job exists.
+    Each key that has been seen is one row of Spark's state store, for as long as the job exists.
     """
 
     def read(self) -> DataFrame:
@@ -32,15 +31,10 @@ class FirstSightings(StreamJob):
         return read_parquet(self.spark, join(self.root, "records"), schema)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        # A streaming dropDuplicates has no map-side step, so a first step in slices keeps the
-        # rows of a placeholder id from all reaching one task.
-        first_sightings = (
-            STANDARD.qualifying(stream)
-            .withColumn("slice", F.pmod(F.xxhash64("row_id"), HOT_KEY_SLICES))
-            .dropDuplicates(["file_id", "uprn", "slice"])
-            .dropDuplicates(["file_id", "uprn"])
-            .drop("slice")
-        )
+        # A streaming dropDuplicates has no map-side step, so a stateless one keeps the rows of
+        # a placeholder id from all reaching one task.
+        keys = ["file_id", "uprn"]
+        first_sightings = thin_out(STANDARD.qualifying(stream), keys).dropDuplicates(keys)
         return (
             typed(first_sightings)
             .writeStream.format("parquet")

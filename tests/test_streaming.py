@@ -163,3 +163,14 @@ def test_a_keyed_table_reads_the_same_before_and_after_folding(spark, tmp_path):
         table.apply(changes, batch_id)
         expected = {k: v for k, v in (expected | batches[batch_id]).items() if v is not None}
         assert dict(table.read().collect()) == expected
+
+
+def test_a_stream_keeps_one_state_row_for_each_key(spark, tmp_path):
+    rows = [record(number, uprn=["0", None, "12"][number % 3]) for number in range(900)]
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(arrow_table("property_rows", rows), tmp_path / "inbox" / "0.parquet")
+    job = FirstSightings(spark, str(tmp_path / "output"))
+    query = job.start(watch_table(spark, str(tmp_path / "inbox"), "property_rows"))
+    query.awaitTermination()
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [3]
+    assert sorted(row["row_id"] for row in rows_of(job.read())) == [0, 1, 2]
