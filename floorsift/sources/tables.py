@@ -51,6 +51,8 @@ SCHEMAS = {
     ),
     # The official district names.
     "admin_areas": "administrative_area string, region_name string",
+    # Requests to remove a property from everything stored.
+    "erasure_requests": "request_id long, uprn string, requested_at timestamp_ntz",
     # The records of past runs: the objects each saw, the files it loaded and those it left.
     "run_listings": "run_id long, object_key string, modified_at timestamp_ntz",
     "run_loads": "run_id long, file_id long",

@@ -48,6 +48,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "published_homes": _published_homes(draw),
         "output_files": _output_files(draw),
         "catalog_columns": _catalog_columns(),
+        "erasure_requests": [
+            {"request_id": number, "uprn": uprn, "requested_at": TIMES[0]}
+            for number, uprn in enumerate([*ODD_UPRNS, *map(str, range(10, 40)), "13", "71"])
+        ],
         "admin_areas": [
             {"administrative_area": name, "region_name": region}
             for name, region in [("Avon", "West"), ("avon", None), ("007", "West"), ("Ely", "East")]

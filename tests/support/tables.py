@@ -40,6 +40,7 @@ ARROW_SCHEMAS = {
     "catalog_columns": dict.fromkeys(["database_name", "table_name", "column_name"], TEXT)
     | {"column_no": pa.int32(), "data_type": TEXT, "is_partition": pa.bool_()},
     "admin_areas": {"administrative_area": TEXT, "region_name": TEXT},
+    "erasure_requests": {"request_id": LONG, "uprn": TEXT, "requested_at": TIME},
     "run_listings": {"run_id": LONG, "object_key": TEXT, "modified_at": TIME},
     "run_loads": {"run_id": LONG, "file_id": LONG},
     "run_outputs": {"run_id": LONG, "dataset": TEXT, "object_key": TEXT, "row_count": LONG},
