@@ -5,13 +5,17 @@ An *anchor* ``(x, y)`` says that the same words start at ``x`` in one text and `
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
+from math import ceil
 from typing import NamedTuple
 
+import numpy as np
+
 # A chain gains this for each anchor, and loses one for each word passed in either text.
 ANCHOR_REWARD = 128
 # An extension gains one for each matching word and loses this for each edit.
 _LENIENT_EDIT_COST = 2
-# It gives up once it has fallen behind its best score by this many edits.
+# Beyond the ends of a stretch, it gives up once it has fallen behind its best score by this many edits.
 _DROP_EDITS = 6
 
 
@@ -22,9 +26,9 @@ class Alignment(NamedTuple):
     source_end: int
     edits: int
 
-    @property
-    def similarity(self) -> float:
-        return 1 - self.edits / max(self.end - self.first, self.source_end - self.source_first)
+    def reaches(self, min_similarity: float) -> bool:
+        longer = max(self.end - self.first, self.source_end - self.source_first)
+        return self.edits <= _edits_allowed(longer, min_similarity)
 
 
 def chain_anchors(xs: Sequence[int], ys: Sequence[int]) -> Iterator[list[int]]:
@@ -61,29 +65,140 @@ def chain_anchors(xs: Sequence[int], ys: Sequence[int]) -> Iterator[list[int]]:
             yield chain[::-1]
 
 
+def longest_core(min_words: int, min_similarity: float) -> int:
+    """A passage of any length holds a passage that has at most this many words in either text."""
+    return ceil(2 * min_words / min_similarity)
+
+
 def align_chain(
-    words: list[int], source: list[int], anchors: Sequence[tuple[int, int]], min_similarity: float
+    words: list[int],
+    source: list[int],
+    anchors: Sequence[tuple[int, int]],
+    min_similarity: float,
+    min_words: int,
 ) -> Iterator[Alignment]:
-    """Local alignments along a chain that reach ``min_similarity``.
+    """Alignments along a chain that have ``min_words`` and reach ``min_similarity``.
 
-    Each grows both ways from the first anchor that the ones before it did not reach. If a lenient
-    extension takes in too many edits, it is repeated at a cost that cannot.
+    The gaps between the anchors are aligned, and each stretch that is similar enough as a whole is
+    extended at its ends. An anchor that this leaves out is searched around on its own.
     """
-    strict_cost = min_similarity / max(1 - min_similarity, 1e-9)
-    reached = 0
+    cost = min(_LENIENT_EDIT_COST, min_similarity / max(1 - min_similarity, 1e-9))
+    covered = np.zeros(len(words), bool)
+    for stretch in _stretches(words, source, anchors, min_similarity):
+        x, end, y, source_end, edits = stretch
+        left, source_left, left_edits = _extend(words, source, x - 1, y - 1, -1, cost)
+        right, source_right, right_edits = _extend(words, source, end, source_end, 1, cost)
+        edits += left_edits + right_edits
+        extended = Alignment(
+            x - left, end + right, y - source_left, source_end + source_right, edits
+        )
+        found = extended if extended.reaches(min_similarity) else stretch
+        if found.end - found.first >= min_words and not covered[found.first : found.end].all():
+            covered[found.first : found.end] = True
+            yield found
+    tried: dict[int, int] = {}
     for x, y in anchors:
-        if x < reached or words[x] != source[y]:
+        if covered[x] or x < tried.get(x - y, 0) or words[x] != source[y]:
             continue
-        for cost in (min(_LENIENT_EDIT_COST, strict_cost), strict_cost):
-            left, source_left, left_edits = _extend(words, source, x - 1, y - 1, -1, cost)
-            right, source_right, right_edits = _extend(words, source, x, y, 1, cost)
-            found = Alignment(
-                x - left, x + right, y - source_left, y + source_right, left_edits + right_edits
-            )
-            if found.similarity >= min_similarity:
-                reached = found.end
-                yield found
-                break
+        tried[x - y] = x + _equal_words(words, source, x, y)
+        if found := _best_through(words, source, x, y, min_similarity, min_words):
+            covered[found.first : found.end] = True
+            yield found
+
+
+def edit_distance(words: Sequence[int], source: Sequence[int]) -> int:
+    """Levenshtein distance on bit vectors (Myers, "A Fast Bit-Vector Algorithm", 1999)."""
+    places: dict[int, int] = {}
+    for place, word in enumerate(words):
+        places[word] = places.get(word, 0) | 1 << place
+    rises = every = (1 << len(words)) - 1
+    falls = 0
+    for word in source:
+        equal = places.get(word, 0) | falls
+        level = ((equal & rises) + rises ^ rises) | equal
+        up, down = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (down | ~(level | up)) & every, up & level & every
+    return len(source) + rises.bit_count() - falls.bit_count()
+
+
+def _equal_words(words: list[int], source: list[int], x: int, y: int) -> int:
+    taken, limit = 0, min(len(words) - x, len(source) - y)
+    while taken < limit and words[x + taken] == source[y + taken]:
+        taken += 1
+    return taken
+
+
+def _stretches(
+    words: list[int], source: list[int], anchors: Sequence[tuple[int, int]], min_similarity: float
+) -> Iterator[Alignment]:
+    """The longest series of a chain's unchanged runs that, with their gaps, are similar enough."""
+    runs, end, source_end, edits = [], 0, 0, 0
+    for x, y in anchors:
+        if x >= end and y >= source_end and (length := _equal_words(words, source, x, y)):
+            edits += edit_distance(words[end:x], source[source_end:y]) if runs else 0
+            end, source_end = x + length, y + length
+            runs.append((x, end, y, source_end, edits))
+    _, ends, _, source_ends, totals = np.array(runs, np.int64).reshape(-1, 5).T
+    reached = 0
+    for x, _, y, _, before in runs:
+        longer = np.maximum(ends[reached:] - x, source_ends[reached:] - y)
+        fits = np.flatnonzero(totals[reached:] - before <= _edits_allowed(longer, min_similarity))
+        if fits.size:
+            reached += fits[-1] + 1
+            _, end, _, source_end, edits = runs[reached - 1]
+            yield Alignment(x, end, y, source_end, edits - before)
+        if reached == len(runs):
+            return
+
+
+def _edits_allowed(longer: np.ndarray | int, min_similarity: float) -> np.ndarray | float:
+    # The addition keeps rounding from excluding a passage that is exactly at the limit.
+    return longer * (1 - min_similarity) + 1e-9
+
+
+def _best_through(
+    words: list[int], source: list[int], x: int, y: int, min_similarity: float, min_words: int
+) -> Alignment | None:
+    """The best passage through ``(x, y)``, trying every number of edits that a core can have."""
+    core = longest_core(min_words, min_similarity)
+    near, source_near = words[max(x - core, 0) : x + core], source[max(y - core, 0) : y + core]
+    # An edit breaks at most two pairs of neighbouring words, which rules out most anchors at once.
+    shared = sum(map(set(pairwise(source_near)).__contains__, pairwise(near)))
+    if shared + 1 < min_words - 2 * _edits_allowed(min_words, min_similarity):
+        return None
+    most_edits = int(_edits_allowed(core, min_similarity))
+    lefts = _reaches(words[:x][::-1], source[:y][::-1], most_edits)
+    rights = _reaches(words[x:], source[y:], most_edits)
+    taken, source_taken, edits = lefts[:, :, None] + rights[:, None, :]
+    allowed = _edits_allowed(np.maximum(taken, source_taken), min_similarity)
+    fits = (taken >= min_words) & (edits <= allowed) & (rights[0] > 0)
+    if not fits.any():
+        return None
+    scores = np.where(fits, (taken + source_taken) / 2 - edits * (_LENIENT_EDIT_COST + 1), -np.inf)
+    left, right = np.unravel_index(scores.argmax(), scores.shape)
+    return Alignment(
+        *(x - lefts[0, left], x + rights[0, right]),
+        *(y - lefts[1, left], y + rights[1, right], edits[left, right]),
+    )
+
+
+def _reaches(words: list[int], source: list[int], most_edits: int) -> np.ndarray:
+    """The starts of two texts that end on equal words: the words taken of each, and the edits."""
+    found, front = [(0, 0, 0)], {0: 0}
+    for edits in range(most_edits + 1):
+        following: dict[int, int] = {}
+        for diagonal, start in front.items():
+            if start > len(words) or start - diagonal > len(source):
+                continue
+            end = start + _equal_words(words, source, start, start - diagonal)
+            # A shorter reach may be the last that ends on equal words, so each one is kept.
+            if end > start:
+                found.append((end, end - diagonal, edits))
+            for move, further in (diagonal, end + 1), (diagonal + 1, end + 1), (diagonal - 1, end):
+                if following.get(move, -1) < further:
+                    following[move] = further
+        front = following
+    return np.array(found).T
 
 
 def _extend(

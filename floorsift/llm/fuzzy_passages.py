@@ -293,8 +293,7 @@ def _align(batch: pa.RecordBatch, bounds: np.ndarray, match: FuzzyMatch) -> pa.R
         x, y = firsts[own], firsts[source]
         anchors = (numbers("anchors", own).reshape(-1, 2) - (x, y)).tolist()
         texts = numbers("words", own).tolist(), numbers("words", source).tolist()
-        for found in align_chain(*texts, anchors, match.min_similarity):
-            if found.end - found.first >= match.min_words:
-                passages.append((chains[own], *np.add(found, (x, x, y, y, 0))))
+        for found in align_chain(*texts, anchors, match.min_similarity, match.min_words):
+            passages.append((chains[own], *np.add(found, (x, x, y, y, 0))))
     columns = np.array(passages, np.int64).reshape(-1, len(_ALIGNED_COLUMNS)).T
     return pa.record_batch(list(columns), names=_ALIGNED_COLUMNS)

@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from floorsift.llm import alignment
 from floorsift.llm.alignment import ANCHOR_REWARD, chain_anchors
 from floorsift.llm.fuzzy_passages import FuzzyMatch, find_fuzzy_passages
 from floorsift.llm.passages import remove_passages
@@ -130,3 +131,23 @@ def test_parts_before_and_after_its_first_holder_cannot_hide_a_passage(spark, sl
     assert expected == {
         (p["doc_id"], p["source_doc_id"], p["first_word"], p["end_word"]) for p in rows_of(found)
     }
+
+
+@given(st.lists(st.integers(0, 3), max_size=20), st.lists(st.integers(0, 3), max_size=20))
+def test_bit_vectors_give_the_edit_distance(a, b):
+    assert alignment.edit_distance(a, b) == edit_distance(a, b)
+
+
+def test_runs_of_inserted_deleted_and_replaced_words_do_not_split_a_passage(spark):
+    # Made-up passages, edited on purpose: pieces of 45 words with other words between them.
+    cases = [(2, *gaps) for run in range(6, 16) for gaps in ((0, run), (run, 0), (run, run))]
+    rows, expected = [], set()
+    for number, (pieces, *gaps) in enumerate([*cases, (6, 0, 8)]):
+        parts = [prose(10 * number + piece, 45) for piece in range(pieces)]
+        for side, gap in enumerate(gaps):
+            between = "".join(f" x{number}.{side}.{place}" for place in range(gap)) + " "
+            rows.append((2 * number + side, between.join(parts)))
+        length = len(words_of(rows[-1][1]))
+        expected.add((2 * number + 1, 0, length, (pieces - 1) * max(gaps)))
+    found = rows_of(find_fuzzy_passages(documents(spark, rows)))
+    assert {(p["doc_id"], p["first_word"], p["end_word"], p["edits"]) for p in found} == expected
