@@ -1,19 +1,19 @@
 """Passages that repeat across documents with small changes, found by collinear chaining.
 
-1. Seeds are the five-word grams that are minimisers. Each is joined to its first holder and to the
-   holder before it. Those may hold only a part of a passage, so it is also joined to the first
-   holder with the same *sequel*, the ``min_words`` from the seed on. The anchors thus grow with the
-   seeds, not with the pairs of documents that share one.
-2. The anchors between two documents are chained in order, with a cost for gaps.
-3. The words around each chain are fetched from both documents and aligned.
-
-Every reported passage is verified by its alignment. The seeds make the search sensitive rather than
-exhaustive: a passage is missed if edits hit nearly all of its seeds, or if they hit all of its
-sequels while other documents hold its parts.
+Anchors between two documents are chained in order, with a cost for gaps, and the words around each
+chain are fetched from both documents and aligned. This is done in two passes.
+
+1. A quick pass settles most copies. Its seeds are the five-word grams that are minimisers. Each is
+   joined to its first holder, to the holder before it, and to the first holder with the same
+   *sequel*, the ``min_words`` from the seed on.
+2. A thorough pass takes the words that are left (see :mod:`floorsift.llm.open_stretches`). Its
+   seeds are all grams of a length that no passage can lack, and even a single anchor is aligned.
+
+Every reported passage is verified by its alignment.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from floorsift.llm.alignment import align_chain, chain_anchors
+from floorsift.llm.alignment import align_chain, chain_anchors, longest_core
 from floorsift.llm.groups import map_groups, releasing_shuffles, with_slices
+from floorsift.llm.open_stretches import open_anchors
 from floorsift.llm.passages import DOCUMENT, MIN_WORDS, identified_texts, short_hashes
 from floorsift.llm.words import (
     FOLD,
@@ -55,7 +56,8 @@ _EXCERPT_WORDS_AT_ONCE = 1 << 20
 class FuzzyMatch:
     """A passage has ``min_words`` and ``min_similarity``: one less its edits per word.
 
-    Any ``window_words`` that are unchanged share a seed of ``seed_words``. A chain is aligned if
+    The next three settings only divide the work between the passes. In the quick one, any
+    ``window_words`` that are unchanged share a seed of ``seed_words``, and a chain is aligned if
     its seeds span ``min_chain_words``, or if one has the same sequel in both documents. A seed or a
     document that is wanted over ``slice_rows`` times is spread over several tasks.
     """
@@ -85,14 +87,29 @@ def find_fuzzy_passages(documents: DataFrame, match: FuzzyMatch = FuzzyMatch())
         )
     )
     with releasing_shuffles(documents.sparkSession):
-        found = map_groups(
-            _anchors(seeds, match.slice_rows),
-            _PAIR,
-            partial(_chains, match=match),
-            ", ".join(f"{name} long" for name in _CHAIN_COLUMNS) + ", anchors binary",
-            order=["x", F.desc("y")],
+        quick = _passages(texts, _anchors(seeds, match.slice_rows), match, match.min_words)
+        anchors = open_anchors(
+            texts, quick, match.min_words, match.min_similarity, match.slice_rows
         )
-        chains = materialize(found.withColumn("chain", F.monotonically_increasing_id()))
+        core = longest_core(match.min_words, match.min_similarity)
+        thorough = _passages(texts, anchors, replace(match, min_chain_words=0), core)
+    longer = F.greatest(
+        F.col("end_word") - F.col("first_word"),
+        F.col("source_end_word") - F.col("source_first_word"),
+    )
+    return quick.union(thorough).distinct().withColumn("similarity", 1 - F.col("edits") / longer)
+
+
+def _passages(texts: DataFrame, anchors: DataFrame, match: FuzzyMatch, margin: int) -> DataFrame:
+    """Chain ``anchors``, and align each chain with ``margin`` words on either side of it."""
+    found = map_groups(
+        anchors,
+        _PAIR,
+        partial(_chains, match=match, margin=margin),
+        ", ".join(f"{name} long" for name in _CHAIN_COLUMNS) + ", anchors binary",
+        order=["x", F.desc("y")],
+    )
+    chains = materialize(found.withColumn("chain", F.monotonically_increasing_id()))
     passages = map_groups(
         _excerpts(texts, chains, match.slice_rows),
         ["chain"],
@@ -100,15 +117,8 @@ def find_fuzzy_passages(documents: DataFrame, match: FuzzyMatch = FuzzyMatch())
         ", ".join(f"{name} long" for name in _ALIGNED_COLUMNS),
         order=["is_source"],
     )
-    longer = F.greatest(
-        F.col("end_word") - F.col("first_word"),
-        F.col("source_end_word") - F.col("source_first_word"),
-    )
-    return (
-        passages.join(chains.select("chain", *_PAIR), "chain")
-        .select(*_PASSAGE_COLUMNS)
-        .distinct()
-        .withColumn("similarity", 1 - F.col("edits") / longer)
+    return materialize(
+        passages.join(chains.select("chain", *_PAIR), "chain").select(*_PASSAGE_COLUMNS)
     )
 
 
@@ -232,7 +242,9 @@ def _earlier_equals(values: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _chains(batch: pa.RecordBatch, bounds: np.ndarray, match: FuzzyMatch) -> pa.RecordBatch:
+def _chains(
+    batch: pa.RecordBatch, bounds: np.ndarray, match: FuzzyMatch, margin: int
+) -> pa.RecordBatch:
     """The chains of each pair of documents, and the words to fetch: theirs, plus a margin.
 
     A short chain counts if it has a sure anchor that no better chain has passed.
@@ -253,7 +265,7 @@ def _chains(batch: pa.RecordBatch, bounds: np.ndarray, match: FuzzyMatch) -> pa.
                 rows.append((members[0], members[-1]))
                 anchors.append(np.stack([xs[members], ys[members]], axis=1).tobytes())
     firsts, lasts = np.array(rows, np.int64).reshape(-1, 2).T
-    margin = np.int64(match.min_words)
+    margin = np.int64(margin)
     return pa.record_batch(
         {name: batch[name].take(firsts) for name in _PAIR}
         | {

@@ -1,0 +1,148 @@
+"""Anchors for the stretches of text that no passage found so far covers.
+
+Every gram is a seed, and grams are so short that the edits a passage may have cannot hit them all.
+The only seeds passed over are those that provably lie in no passage: a gram that no earlier
+document holds takes an edit, and some stretches have more such grams than they may have edits.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from floorsift.llm.passages import DOCUMENT
+from floorsift.llm.words import Words, gram_hashes, text_chunks, within_one_text
+from floorsift.operators.joins import skew_join
+from floorsift.workspace import materialize
+
+# New grams of this length bound the edits from below. Longer ones would give a weaker bound.
+_NEW_GRAM_WORDS = 2
+_SEED_SCHEMA = "doc_id long, text_hash long, x int, seed long"
+
+
+def sure_seed_words(min_words: int, min_similarity: float) -> int:
+    """A number of consecutive words that every passage shares with its source."""
+    slack = 1 - min_similarity + 1e-9
+    # For each number of edits, the shortest passage has the shortest runs between them.
+    lengths = np.arange(min_words, 2 * min_words + 1)
+    edits = np.floor(lengths * slack).astype(np.int64)
+    return max(int((lengths // (edits + 1)).min()), 1)
+
+
+def open_anchors(
+    texts: DataFrame, passages: DataFrame, min_words: int, min_similarity: float, slice_rows: int
+) -> DataFrame:
+    """Join the seeds with a word outside ``passages`` to their holders in earlier documents."""
+    width = sure_seed_words(min_words, min_similarity)
+    new_grams = (
+        texts.mapInArrow(_short_grams, "doc_id long, gram long")
+        .groupBy("gram")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("doc_id")
+        .agg(F.collect_list("gram").alias("new_grams"))
+    )
+    found = passages.groupBy("doc_id").agg(
+        F.collect_set(F.struct("text_hash", "first_word", "end_word")).alias("found")
+    )
+    select = partial(_open_seeds, width=width, min_words=min_words, min_similarity=min_similarity)
+    seeds = materialize(
+        texts.join(new_grams, "doc_id", "left")
+        .join(found, "doc_id", "left")
+        .mapInArrow(select, _SEED_SCHEMA)
+        .distinct()
+    )
+    holders = materialize(
+        texts.mapInArrow(partial(_all_seeds, width=width), _SEED_SCHEMA)
+        .join(materialize(seeds.select("seed").distinct()), "seed", "semi")
+        .groupBy("seed")
+        .agg(F.min(F.struct(*DOCUMENT, "x")).alias("first"))
+        .select("seed", "first.*")
+        .toDF("seed", "source_doc_id", "source_hash", "y")
+    )
+    return (
+        skew_join(seeds, holders, ["seed"], spread_by=["doc_id", "x"], hot_rows=slice_rows)
+        .where(F.col("source_doc_id") < F.col("doc_id"))
+        .withColumn("sure", F.lit(False))
+        .drop("seed")
+    )
+
+
+def _short_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        words = Words(chunk["text"], lower=True)
+        owners = words.owners()
+        starts = within_one_text(owners, _NEW_GRAM_WORDS)
+        grams = gram_hashes(words.hashes(), _NEW_GRAM_WORDS)[starts]
+        yield pa.record_batch(
+            {"doc_id": chunk["doc_id"].take(owners[starts]), "gram": grams.view(np.int64)}
+        )
+
+
+def _seed_rows(
+    chunk: pa.RecordBatch, words: Words, grams: np.ndarray, starts: np.ndarray
+) -> pa.RecordBatch:
+    owners = words.owners()[starts]
+    return pa.record_batch(
+        {name: chunk[name].take(owners) for name in DOCUMENT}
+        | {
+            "x": (starts - words.firsts[owners]).astype(np.int32),
+            "seed": grams[starts].view(np.int64),
+        }
+    )
+
+
+def _all_seeds(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        words = Words(chunk["text"], lower=True)
+        starts = within_one_text(words.owners(), width)
+        yield _seed_rows(chunk, words, gram_hashes(words.hashes(), width), starts)
+
+
+def _open_seeds(
+    batches: Iterator[pa.RecordBatch], width: int, min_words: int, min_similarity: float
+) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        words = Words(chunk["text"], lower=True)
+        hashes = words.hashes()
+        short_grams = gram_hashes(hashes, _NEW_GRAM_WORDS).view(np.int64)
+        starts = [np.empty(0, np.int64)]
+        for row in np.flatnonzero(words.counts >= min_words).tolist():
+            first, count = words.firsts[row], words.counts[row]
+            covered, own_hash = np.zeros(count, bool), chunk["text_hash"][row].as_py()
+            for passage in chunk["found"][row].as_py() or ():
+                if passage["text_hash"] == own_hash:
+                    covered[passage["first_word"] : passage["end_word"]] = True
+            if covered.all():
+                continue
+            grams = short_grams[first : first + count - _NEW_GRAM_WORDS + 1]
+            listed = chunk["new_grams"][row]
+            is_new = np.isin(grams, listed.values.to_numpy() if listed.is_valid else [])
+            is_open = _passage_ends(is_new, min_words, min_similarity) >= np.arange(count) + width
+            is_open = is_open[: count - width + 1]
+            is_open &= ~sliding_window_view(covered, width).all(axis=1)
+            is_open &= ~sliding_window_view(is_new, width - 1).any(axis=1) if width > 1 else True
+            starts.append(first + np.flatnonzero(is_open))
+        yield _seed_rows(chunk, words, gram_hashes(hashes, width), np.concatenate(starts))
+
+
+def _passage_ends(is_new: np.ndarray, min_words: int, min_similarity: float) -> np.ndarray:
+    """For each word of a text, the furthest that a passage starting there or before can reach.
+
+    ``is_new`` marks the pairs of neighbouring words that no earlier document holds. Every second
+    one of a series is counted, as pairs without a common word take an edit each.
+    """
+    places = np.arange(len(is_new))
+    last_known = np.maximum.accumulate(np.where(is_new, -1, places))
+    counted = np.cumsum((places - last_known) % 2)
+    bounds = np.arange(len(is_new) + _NEW_GRAM_WORDS)
+    # The source may be the longer text, which allows more edits per word of this one.
+    allowed = bounds * ((1 - min_similarity) / max(min_similarity, 1e-3) + 1e-9)
+    at_start = allowed[:-1] - np.concatenate([[0], counted])
+    at_end = allowed - np.concatenate([[0, 0], counted])
+    best_from = np.maximum.accumulate(at_end[::-1])
+    ends = len(is_new) + 1 - np.searchsorted(best_from, at_start)
+    return np.maximum.accumulate(np.where(ends - bounds[:-1] >= min_words, ends, 0))

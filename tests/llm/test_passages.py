@@ -151,3 +151,17 @@ def test_runs_of_inserted_deleted_and_replaced_words_do_not_split_a_passage(spar
         expected.add((2 * number + 1, 0, length, (pieces - 1) * max(gaps)))
     found = rows_of(find_fuzzy_passages(documents(spark, rows)))
     assert {(p["doc_id"], p["first_word"], p["end_word"], p["edits"]) for p in found} == expected
+
+
+def test_short_passages_with_edits_all_along_are_found(spark):
+    # Made-up passages, edited on purpose. The last has exactly one edit in five words.
+    cases = [(n, range(every - 1, n - 1, every)) for n in (50, 60, 70) for every in (5, 6, 7, 8)]
+    cases.append((50, [4, 9, 14, 19, 24, 29, 34, 39, 44, 48]))
+    rows, expected = [], set()
+    for number, (length, places) in enumerate(cases):
+        words = words_of(prose(number, length))
+        copy = [f"x{number}.{at}" if at in places else word for at, word in enumerate(words)]
+        rows.append((number, " ".join([prose(100 + number, 30), *words])))
+        rows.append((100 + number, " ".join([prose(200 + number, 20), *copy, f"y{number}"])))
+        expected |= {(100 + number, 20 + at) for at in range(length)}
+    assert set(covered(rows_of(find_fuzzy_passages(documents(spark, rows))))) == expected
