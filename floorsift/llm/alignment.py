@@ -4,6 +4,7 @@ An *anchor* ``(x, y)`` says that the same words start at ``x`` in one text and `
 """
 
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from math import ceil
@@ -82,6 +83,8 @@ def align_chain(
     The gaps between the anchors are aligned, and each stretch that is similar enough as a whole is
     extended at its ends. An anchor that this leaves out is searched around on its own.
     """
+    if not _may_share_passage(words, source, min_similarity, min_words):
+        return
     cost = min(_LENIENT_EDIT_COST, min_similarity / max(1 - min_similarity, 1e-9))
     covered = np.zeros(len(words), bool)
     for stretch in _stretches(words, source, anchors, min_similarity):
@@ -156,15 +159,22 @@ def _edits_allowed(longer: np.ndarray | int, min_similarity: float) -> np.ndarra
     return longer * (1 - min_similarity) + 1e-9
 
 
+def _may_share_passage(
+    words: list[int], source: list[int], min_similarity: float, min_words: int
+) -> bool:
+    """An edit breaks at most two pairs of neighbouring words, so a passage keeps many of them."""
+    least = min_words - 1 - 2 * _edits_allowed(min_words, min_similarity)
+    shared = list(filter(set(pairwise(source)).__contains__, pairwise(words)))
+    return len(shared) >= least and (Counter(shared) & Counter(pairwise(source))).total() >= least
+
+
 def _best_through(
     words: list[int], source: list[int], x: int, y: int, min_similarity: float, min_words: int
 ) -> Alignment | None:
     """The best passage through ``(x, y)``, trying every number of edits that a core can have."""
     core = longest_core(min_words, min_similarity)
     near, source_near = words[max(x - core, 0) : x + core], source[max(y - core, 0) : y + core]
-    # An edit breaks at most two pairs of neighbouring words, which rules out most anchors at once.
-    shared = sum(map(set(pairwise(source_near)).__contains__, pairwise(near)))
-    if shared + 1 < min_words - 2 * _edits_allowed(min_words, min_similarity):
+    if not _may_share_passage(near, source_near, min_similarity, min_words):
         return None
     most_edits = int(_edits_allowed(core, min_similarity))
     lefts = _reaches(words[:x][::-1], source[:y][::-1], most_edits)

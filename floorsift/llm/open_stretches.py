@@ -3,6 +3,10 @@
 Every gram is a seed, and grams are so short that the edits a passage may have cannot hit them all.
 The only seeds passed over are those that provably lie in no passage: a gram that no earlier
 document holds takes an edit, and some stretches have more such grams than they may have edits.
+
+A seed meets all its earlier holders, except that holders with the same words around it are
+represented by the first of them. The work thus grows with the open uses of a seed times its
+distinct contexts.
 """
 
 from collections.abc import Iterator
@@ -14,14 +18,18 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorsift.llm.passages import DOCUMENT
-from floorsift.llm.words import Words, gram_hashes, text_chunks, within_one_text
+from floorsift.llm.alignment import longest_core
+from floorsift.llm.passages import DOCUMENT, short_hashes
+from floorsift.llm.words import FOLD, Words, gram_hashes, text_chunks, within_one_text
 from floorsift.operators.joins import skew_join
 from floorsift.workspace import materialize
 
 # New grams of this length bound the edits from below. Longer ones would give a weaker bound.
 _NEW_GRAM_WORDS = 2
-_SEED_SCHEMA = "doc_id long, text_hash long, x int, seed long"
+_SEED_SCHEMA = "doc_id long, text_hash long, x int, seed long, before int"
+# A run of equal words is aligned from its start, so it needs further anchors only this far apart.
+_ANCHOR_EVERY = 32
+_UNFOLD = np.uint64(pow(int(FOLD), -1, 1 << 64))
 
 
 def sure_seed_words(min_words: int, min_similarity: float) -> int:
@@ -55,19 +63,21 @@ def open_anchors(
         .mapInArrow(select, _SEED_SCHEMA)
         .distinct()
     )
+    in_context = partial(_all_seeds, width=width, reach=longest_core(min_words, min_similarity))
     holders = materialize(
-        texts.mapInArrow(partial(_all_seeds, width=width), _SEED_SCHEMA)
+        texts.mapInArrow(in_context, f"{_SEED_SCHEMA}, context long")
         .join(materialize(seeds.select("seed").distinct()), "seed", "semi")
-        .groupBy("seed")
-        .agg(F.min(F.struct(*DOCUMENT, "x")).alias("first"))
+        .groupBy("seed", "context")
+        .agg(F.min(F.struct(*DOCUMENT, "x", "before")).alias("first"))
         .select("seed", "first.*")
-        .toDF("seed", "source_doc_id", "source_hash", "y")
+        .toDF("seed", "source_doc_id", "source_hash", "y", "source_before")
     )
+    starts_run = F.coalesce(F.col("before") != F.col("source_before"), F.lit(True))
     return (
-        skew_join(seeds, holders, ["seed"], spread_by=["doc_id", "x"], hot_rows=slice_rows)
+        skew_join(holders, seeds, ["seed"], spread_by=["source_doc_id", "y"], hot_rows=slice_rows)
         .where(F.col("source_doc_id") < F.col("doc_id"))
-        .withColumn("sure", F.lit(False))
-        .drop("seed")
+        .where(starts_run | (F.col("x") % _ANCHOR_EVERY == 0))
+        .select(*DOCUMENT, "x", "source_doc_id", "source_hash", "y", F.lit(False).alias("sure"))
     )
 
 
@@ -83,23 +93,38 @@ def _short_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _seed_rows(
-    chunk: pa.RecordBatch, words: Words, grams: np.ndarray, starts: np.ndarray
+    chunk: pa.RecordBatch, words: Words, hashes: np.ndarray, width: int, starts: np.ndarray
 ) -> pa.RecordBatch:
+    """The grams at ``starts``, with the word ``before`` each if that starts a seed as well."""
     owners = words.owners()[starts]
+    xs = (starts - words.firsts[owners]).astype(np.int32)
+    leads = (np.diff(starts, prepend=-2) > 1) | (xs == 0)
     return pa.record_batch(
         {name: chunk[name].take(owners) for name in DOCUMENT}
         | {
-            "x": (starts - words.firsts[owners]).astype(np.int32),
-            "seed": grams[starts].view(np.int64),
+            "x": xs,
+            "seed": gram_hashes(hashes, width)[starts].view(np.int64),
+            "before": pa.array(short_hashes(hashes[starts - 1]).view(np.int32), mask=leads),
         }
     )
 
 
-def _all_seeds(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _all_seeds(
+    batches: Iterator[pa.RecordBatch], width: int, reach: int
+) -> Iterator[pa.RecordBatch]:
+    """Every gram, with a hash of the ``reach`` words on either side of it as its ``context``."""
     for chunk in text_chunks(batches):
         words = Words(chunk["text"], lower=True)
-        starts = within_one_text(words.owners(), width)
-        yield _seed_rows(chunk, words, gram_hashes(words.hashes(), width), starts)
+        owners, hashes = words.owners(), words.hashes()
+        starts = within_one_text(owners, width)
+        firsts = np.maximum(starts - reach, words.firsts[owners[starts]])
+        ends = np.minimum(starts + width + reach, words.firsts[owners[starts] + 1])
+        # Words are weighted by a power of their position, from which the gram's is divided out.
+        sums = np.zeros(len(words) + 1, np.uint64)
+        sums[1:] = np.cumsum(hashes * np.cumprod(np.full(len(words), FOLD)))
+        contexts = (sums[ends] - sums[firsts]) * np.cumprod(np.full(len(words), _UNFOLD))[starts]
+        rows = _seed_rows(chunk, words, hashes, width, starts)
+        yield rows.append_column("context", pa.array(contexts.view(np.int64)))
 
 
 def _open_seeds(
@@ -126,7 +151,7 @@ def _open_seeds(
             is_open &= ~sliding_window_view(covered, width).all(axis=1)
             is_open &= ~sliding_window_view(is_new, width - 1).any(axis=1) if width > 1 else True
             starts.append(first + np.flatnonzero(is_open))
-        yield _seed_rows(chunk, words, gram_hashes(hashes, width), np.concatenate(starts))
+        yield _seed_rows(chunk, words, hashes, width, np.concatenate(starts))
 
 
 def _passage_ends(is_new: np.ndarray, min_words: int, min_similarity: float) -> np.ndarray:

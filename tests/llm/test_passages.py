@@ -165,3 +165,21 @@ def test_short_passages_with_edits_all_along_are_found(spark):
         rows.append((100 + number, " ".join([prose(200 + number, 20), *copy, f"y{number}"])))
         expected |= {(100 + number, 20 + at) for at in range(length)}
     assert set(covered(rows_of(find_fuzzy_passages(documents(spark, rows))))) == expected
+
+
+@pytest.mark.parametrize("slice_rows", [4_096, 2])
+def test_holders_of_its_parts_cannot_hide_an_edited_or_short_passage(spark, slice_rows):
+    # Made-up passages, the first edited on purpose so that no 50 words of it are unchanged.
+    rows, expected = [], set()
+    for number, (length, places) in enumerate([(70, (22, 47)), (50, ()), (54, ()), (58, ())]):
+        words, base = words_of(prose(number, length)), 100 * number
+        copy = [f"x{at}" if at in places else word for at, word in enumerate(words)]
+        parts = [words[:44], words[-44:]]
+        texts = [*parts, words, *(3 * parts), copy]
+        rows += [(n, " ".join([f"a{n}", *text, f"z{n}"])) for n, text in enumerate(texts, base)]
+        expected.add((base + len(texts) - 1, base + 2, 1, length + 1, len(places)))
+    found = find_fuzzy_passages(documents(spark, rows), FuzzyMatch(slice_rows=slice_rows))
+    assert expected == {
+        (p["doc_id"], p["source_doc_id"], p["first_word"], p["end_word"], p["edits"])
+        for p in rows_of(found)
+    }
