@@ -19,13 +19,15 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     The graph is contracted level by level. Each task merges what its own share of the edges
     connects, and a node that ends up under different roots in different tasks links those roots
     in the next, smaller graph. A node has at most one root per task, so nothing grows with its
-    degree. The labels are then handed back down the levels.
+    degree. If a level hardly shrinks, joins take over until the graph fits one task or is solved,
+    so ``edges_per_task`` holds for any graph. The labels are then handed back down the levels.
 
     Returns ``(node, component)``; a node that is only linked to itself is left out.
     """
     levels = []
     edges, edge_count = materialize_counted(_between_different_nodes(edges))
-    while edge_count > edges_per_task:
+    stalled = False
+    while edge_count > edges_per_task and not stalled:
         roots = materialize(
             _merge_within_tasks(edges, tasks=edge_count // edges_per_task + 1)
             .groupBy("node")
@@ -34,12 +36,17 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         levels.append(roots.select("node", "root"))
         links = roots.select(F.col("root").alias("node"), F.explode("roots").alias("neighbour"))
         edges, fewer = materialize_counted(_between_different_nodes(links))
-        # Larger shares connect more, so a level that hardly shrinks cannot repeat for ever.
-        if 10 * fewer > 9 * edge_count:
-            edges_per_task *= 2
-        edge_count = fewer
+        stalled, edge_count = 10 * fewer > 9 * edge_count, fewer
 
-    labels = materialize(_merge_within_tasks(edges, tasks=1))
+    while edge_count > edges_per_task and not _are_stars(edges):
+        edges, edge_count = materialize_counted(_small_star(materialize(_large_star(edges))))
+
+    if edge_count > edges_per_task:
+        leaves = edges.select("neighbour", "node").toDF("node", "component")
+        centres = edges.select("node", F.col("node").alias("component")).distinct()
+        labels = materialize(leaves.union(centres))
+    else:
+        labels = materialize(_merge_within_tasks(edges, tasks=1))
     for level in reversed(levels):
         above = labels.withColumnRenamed("node", "root")
         labelled = skew_join(level, above, ["root"], spread_by=["node"], how="left")
@@ -60,6 +67,31 @@ def _between_different_nodes(edges: DataFrame) -> DataFrame:
     )
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's greater neighbours to the least of the node and its neighbours.
+
+    In turn with :func:`_small_star`, this makes each component a star around its least node
+    (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
+    """
+    least = edges.groupBy("neighbour").agg(F.min("node")).toDF("node", "least")
+    linked = skew_join(edges, least, ["node"], spread_by=["neighbour"], how="left")
+    return linked.select(F.coalesce("least", "node").alias("node"), "neighbour").distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its lesser neighbours to the least of them."""
+    least = edges.groupBy("neighbour").agg(F.min("node").alias("least"))
+    linked = skew_join(edges, least, ["neighbour"], spread_by=["node"])
+    ends = F.explode(F.array("node", "neighbour"))
+    return _between_different_nodes(linked.select("least", ends).toDF("node", "neighbour"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a lesser neighbour has no other."""
+    ends = edges.select("neighbour").union(edges.select("node").distinct())
+    return ends.groupBy("neighbour").count().where(F.col("count") > 1).isEmpty()
+
+
 def _merge_within_tasks(edges: DataFrame, tasks: int) -> DataFrame:
     # Ranges keep a node's edges together, yet cut those of a hub into even shares.
     both_ways = edges.select("node", "neighbour").union(edges.select("neighbour", "node"))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from floorsift.operators import joins
+from floorsift.operators import components, joins
 from floorsift.operators.components import connected_components
 from floorsift.operators.joins import join_nulls_equal, lookup_join, skew_join
 from floorsift.operators.near_texts import near_texts
@@ -92,6 +92,21 @@ def test_components_of_chains_hubs_and_random_graphs(spark, edges_per_task):
     assert_same_rows(labels, [{"node": n, "component": c} for n, c in expected.items()])
 
 
+def test_a_slowly_contracting_graph_keeps_to_the_edges_per_task(spark, monkeypatch):
+    shares, merge = [], components._merge_within_tasks
+
+    def measured(edges, tasks):
+        shares.append(edges.count() / tasks)
+        return merge(edges, tasks)
+
+    monkeypatch.setattr(components, "_merge_within_tasks", measured)
+    edges = list(itertools.pairwise(range(12)))
+    labels = connected_components(make(spark, edges, "node", "neighbour"), edges_per_task=1)
+    expected = plain.components({node for edge in edges for node in edge}, edges)
+    assert_same_rows(labels, [{"node": n, "component": c} for n, c in expected.items()])
+    assert max(shares) <= 1
+
+
 @pytest.mark.parametrize("few", [12, 1000])
 def test_near_texts_finds_exactly_the_pairs_within_two_edits(spark, few):
     draw = random.Random(11)
