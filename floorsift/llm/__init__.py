@@ -8,4 +8,6 @@ operator says otherwise, these rules hold for all of them:
 - Other columns pass through untouched, whatever their names and values. One that has the name of
   a result column is replaced by it.
 - Rows with the same ``doc_id`` and text are one document, and each of them gets its result.
+
+Whitening and the top-k search take embeddings instead; see :mod:`floorsift.llm.vectors`.
 """

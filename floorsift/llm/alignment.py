@@ -16,7 +16,7 @@ import numpy as np
 ANCHOR_REWARD = 128
 # An extension gains one for each matching word and loses this for each edit.
 _LENIENT_EDIT_COST = 2
-# Beyond the ends of a stretch, it gives up once it has fallen behind its best score by this many edits.
+# Beyond the ends of a stretch, it gives up once it is this many edits behind its best score.
 _DROP_EDITS = 6
 
 

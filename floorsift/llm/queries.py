@@ -1,4 +1,4 @@
-"""Each corpus operator applied to the ``documents`` table, with its production settings.
+"""Each corpus operator applied to ``documents`` or ``embeddings``, with its production settings.
 
 The operators return texts, spans and token ids. These reports reduce them to counts and digests,
 which are enough to compare two runs and hold nothing that would need protecting.
@@ -20,10 +20,36 @@ from floorsift.llm.quality import assess
 from floorsift.llm.secret_scan import BASE_RULES, DEFAULT_RULES, scan_versions
 from floorsift.llm.sharding import Ring, assign_shards
 from floorsift.llm.simhash import near_duplicate_groups
+from floorsift.llm.spelling import SpellingRules, group_spellings, letter_runs
 from floorsift.llm.suffix_dedup import find_repeated_passages
+from floorsift.llm.top_k import top_k_search
+from floorsift.llm.vectors import in_fixed_point, read_embeddings
+from floorsift.llm.whitening import whitening_report
 from floorsift.workspace import new_folder
 
 SHARDS = 8
+COMPONENTS = 8
+# The embeddings whose id is a multiple of this are searched for.
+QUERY_EVERY = 100
+
+# What :func:`nearest_embeddings` returns, in DuckDB's dialect, for vectors of one length.
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+    vec_id, score
+FROM scores
+QUALIFY rank <= 10
+"""
 
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +173,23 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's whitened value on each of the eight leading components, with its checks."""
+    return whitening_report(in_fixed_point(read_embeddings(spark, data_dir)), COMPONENTS)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every repeated word of seven letters or more, with the commoner spelling it stands for."""
+    rules = SpellingRules()
+    return group_spellings(letter_runs(read_documents(spark, data_dir), rules.min_chars), rules)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others of all with the highest inner product."""
+    vectors = in_fixed_point(read_embeddings(spark, data_dir))
+    return top_k_search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
+
+
 def _span_report(base: Column, spans: Column, kinds: Sequence[str]) -> list[Column]:
     def count(kind: str) -> Column:
         return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long")
