@@ -1,53 +1,94 @@
 """List a bucket and fetch its objects from inside tasks.
 
-Spark's own file index leaves out empty files and every name that starts with ``_`` or ``.``.
-Senders use such names, so the listing here does not depend on it.
+Spark's own file index leaves out empty files and every name that starts with ``_`` or ``.``, and it
+is held by the driver. Senders use such names, so the listing here does not depend on it.
 """
 
 from collections import deque
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorsift.operators.cleaning import union_all
-from floorsift.storage import Storage, TaskFolder
-from floorsift.workspace import materialize
+from floorsift.sources.pages import FOLDER, NAME, Entry, Pager, Pages, pager_for
+from floorsift.sources.retry import Retry
+from floorsift.storage import Storage
+from floorsift.stores import TaskFolder
+from floorsift.workspace import materialize_measured
 
-# A task goes on into subfolders until it has opened this many, and hands the others back.
+# A task goes on into this many subfolders, and hands the others back.
 FOLDERS_PER_TASK = 256
+# A task passes entries on in pages of at most this many.
+PAGE_ENTRIES = 1000
 
-_ENTRIES = pa.schema(
+_ENTRY = pa.struct(
     {
         "object_key": pa.string(),
         "size_bytes": pa.int64(),
         "modified_at": pa.timestamp("us"),
-        "is_folder": pa.bool_(),
+        "todo": pa.string(),
+        "last_key": pa.string(),
     }
 )
-_ENTRIES_DDL = "object_key string, size_bytes long, modified_at timestamp_ntz, is_folder boolean"
+_ENTRY_DDL = (
+    "object_key string, size_bytes long, modified_at timestamp_ntz, todo string, last_key string"
+)
 
 
-def list_objects(spark: SparkSession, location: str, *, missing_ok: bool = False) -> DataFrame:
-    """Every object below ``location``, as ``object_key``, ``size_bytes`` and ``modified_at``.
+@dataclass(frozen=True)
+class Listing:
+    """Stored ``objects``, with ``object_key``, ``size_bytes`` and ``modified_at``, and totals."""
+
+    objects: DataFrame
+    count: int
+    total_bytes: int
+    largest_bytes: int
+
+
+def take_listing(
+    spark: SparkSession, location: str, *, only: Column | None = None, missing_ok: bool = False
+) -> Listing:
+    """List every object below ``location`` now, or ``only`` those that meet a condition.
 
-    The listing is taken now and stored. It runs in passes, each of which spreads the folders that
-    are still unopened over all executors, so no task walks a large tree at any depth. A location
-    that does not exist is an error unless ``missing_ok``.
+    The listing runs in passes. Each spreads the work that is left over all executors, so no task
+    walks a large tree or looks up all files of a large folder. A location that does not exist is
+    an error unless ``missing_ok``.
     """
     storage = Storage(spark)
     found = storage.exists(location)
     if not found and not missing_ok:
         raise FileNotFoundError(f"the bucket {location} does not exist")
-    bucket = storage.for_tasks(location)
-    folders = spark.range(int(found), numPartitions=1).select(F.lit("").alias("object_key"))
-    passes = []
-    while not passes or not folders.isEmpty():
-        passes.append(materialize(_open_folders(spread(folders) if passes else folders, bucket)))
-        folders = passes[-1].where("is_folder").select("object_key")
-    return union_all(passes).where(~F.col("is_folder")).drop("is_folder")
+    bucket, is_file = storage.for_tasks(location), F.isnull("todo")
+    work = spark.range(int(found), numPartitions=1).select(
+        F.lit("").alias("object_key"), F.lit(FOLDER).alias("todo")
+    )
+    passes, totals = [], []
+    while not totals or totals[-1]["left"]:
+        entries = _work_off(work, bucket)
+        stored, measured = materialize_measured(
+            entries if only is None else entries.where(~is_file | only),
+            left=F.count("todo"),
+            count=F.count_if(is_file),
+            total_bytes=F.coalesce(F.sum("size_bytes"), F.lit(0)),
+            largest_bytes=F.coalesce(F.max("size_bytes"), F.lit(0)),
+        )
+        passes.append(stored)
+        totals.append(measured)
+        work = spread(stored.where(~is_file).select("object_key", "todo", "last_key"))
+    return Listing(
+        union_all(passes).where(is_file).drop("todo", "last_key"),
+        sum(measured["count"] for measured in totals),
+        sum(measured["total_bytes"] for measured in totals),
+        max(measured["largest_bytes"] for measured in totals),
+    )
+
+
+def list_objects(spark: SparkSession, location: str, *, missing_ok: bool = False) -> DataFrame:
+    """The objects of :func:`take_listing`."""
+    return take_listing(spark, location, missing_ok=missing_ok).objects
 
 
 def spread(listing: DataFrame) -> DataFrame:
@@ -56,7 +97,7 @@ def spread(listing: DataFrame) -> DataFrame:
     return listing.repartition(cores, *listing.columns)
 
 
-def fetch_bodies(listing: DataFrame, location: str) -> DataFrame:
+def fetch_bodies(listing: DataFrame, location: str, retry: Retry = Retry()) -> DataFrame:
     """Add ``body`` to a listing: the object's bytes, or null if it cannot be fetched."""
     bucket = Storage(listing.sparkSession).for_tasks(location)
 
@@ -64,7 +105,7 @@ def fetch_bodies(listing: DataFrame, location: str) -> DataFrame:
         file_system, root = bucket.open()
         for batch in batches:
             for row, key in enumerate(batch["object_key"].to_pylist()):
-                body = pa.array([_read(file_system, f"{root}/{key}")], pa.binary())
+                body = pa.array([_read(file_system, f"{root}/{key}", retry)], pa.binary())
                 yield batch.slice(row, 1).append_column("body", body)
 
     schema = listing.withColumn("body", F.lit(b"")).schema.toNullable()
@@ -91,37 +132,37 @@ def hidden_from_spark(key: str = "object_key") -> Column:
     return F.col(key).rlike(r"(?:\A|/)[_.]|\._COPYING_/|:")
 
 
-def _open_folders(folders: DataFrame, bucket: TaskFolder) -> DataFrame:
-    """The files below ``folders``, and the folders among and below them that were left unopened."""
-    budget = FOLDERS_PER_TASK
+def walk(pager: Pager, work: list[Entry], spare_folders: int) -> Pages:
+    """Do ``work``, and go on into ``spare_folders`` of the folders that it finds."""
+    waiting = deque(pager.open(entry) for entry in work if entry.todo != NAME)
+    waiting.append(pager.look_up(entry.object_key for entry in work if entry.todo == NAME))
+    while waiting:
+        for page in waiting.popleft():
+            taken = set([entry for entry in page if entry.todo == FOLDER][:spare_folders])
+            spare_folders -= len(taken)
+            waiting.extend(map(pager.open, taken))
+            yield [entry for entry in page if entry not in taken]
+
+
+def _work_off(work: DataFrame, bucket: TaskFolder) -> DataFrame:
+    """The files that ``work`` leads to, and the work that is left."""
+    folders, page_entries = FOLDERS_PER_TASK, PAGE_ENTRIES
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = bucket.open()
+        pager = pager_for(bucket, page_entries)
         for batch in batches:
-            waiting = deque(batch["object_key"].to_pylist())
-            for _ in range(max(budget, len(waiting))):
-                if not waiting:
-                    break
-                selector = FileSelector(f"{root}/{waiting.popleft()}".rstrip("/"), True)
-                files = []
-                for child in file_system.get_file_info(selector):
-                    key = child.path[len(root) + 1 :]
-                    if child.type == FileType.Directory:
-                        waiting.append(key)
-                    elif child.type == FileType.File:
-                        files.append(
-                            dict(zip(_ENTRIES.names, (key, child.size, child.mtime, False)))
-                        )
-                yield pa.RecordBatch.from_pylist(files, _ENTRIES)
-            unopened = [{"object_key": key, "is_folder": True} for key in waiting]
-            yield pa.RecordBatch.from_pylist(unopened, _ENTRIES)
-
-    return folders.mapInArrow(expand, _ENTRIES_DDL)
-
-
-def _read(file_system, path: str) -> bytes | None:
-    try:
+            for page in walk(pager, [Entry(**row) for row in batch.to_pylist()], folders):
+                yield pa.RecordBatch.from_struct_array(pa.array(page, _ENTRY))
+
+    return work.mapInArrow(expand, _ENTRY_DDL)
+
+
+def _read(file_system, path: str, retry: Retry) -> bytes | None:
+    def whole_file() -> bytes:
         with file_system.open_input_stream(path, compression=None) as stream:
             return stream.read()
-    except (FileNotFoundError, PermissionError):
+
+    try:
+        return retry.call(whole_file)
+    except OSError:
         return None

@@ -1,24 +1,12 @@
 """Folder-level operations on any file system that Spark can reach."""
 
 import re
-import string
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from urllib.parse import quote, unquote, urlsplit
+import uuid
+from urllib.parse import urlsplit
 
-import pyarrow.fs
 from pyspark.sql import SparkSession
 
-_S3_SCHEMES = ("s3", "s3a", "s3n")
-# Hadoop's names for the settings of an S3 store, and Arrow's.
-_S3_SETTINGS = {
-    "access.key": "access_key",
-    "secret.key": "secret_key",
-    "session.token": "session_token",
-    "assumed.role.arn": "role_arn",
-    "endpoint": "endpoint_override",
-    "endpoint.region": "region",
-}
+from floorsift.stores import OBJECT_STORE_SCHEMES, TaskFolder, object_store_folder
 
 
 def join(folder: str, *names: str) -> str:
@@ -31,33 +19,16 @@ def without_globs(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-@dataclass(frozen=True)
-class TaskFolder:
-    """A folder's URI with the session's settings for its storage, for tasks to open it with."""
-
-    uri: str
-    settings: Mapping[str, object] = field(default_factory=dict, repr=False)
-
-    def open(self) -> tuple[pyarrow.fs.FileSystem, str]:
-        """The Arrow file system, and the folder's path in it."""
-        parts = urlsplit(self.uri)
-        if parts.scheme in _S3_SCHEMES:
-            path = parts.netloc + unquote(parts.path)
-            return pyarrow.fs.S3FileSystem(**self.settings), path.rstrip("/")
-        if parts.scheme == "hdfs":
-            host = f"hdfs://{parts.netloc}"
-            file_system = pyarrow.fs.HadoopFileSystem(host, 0, extra_conf=dict(self.settings))
-            return file_system, unquote(parts.path).rstrip("/")
-        file_system, path = pyarrow.fs.FileSystem.from_uri(quote(self.uri, string.punctuation))
-        return file_system, path.rstrip("/")
-
-
 class Storage:
-    """Hadoop's file system API with the session's credentials and default file system."""
+    """Hadoop's file system API with the session's credentials and default file system.
+
+    These are the settings that Spark's readers and writers get at this moment: the cluster's
+    Hadoop configuration, overlaid with whatever was given to ``spark.conf.set``.
+    """
 
     def __init__(self, spark: SparkSession):
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._settings = spark._jsc.hadoopConfiguration()
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _resolve(self, path: str):
         hadoop_path = self._path_class(path)
@@ -76,25 +47,28 @@ class Storage:
     def for_tasks(self, path: str) -> TaskFolder:
         """How tasks reach a folder: where the session does, with its endpoint and credentials."""
         hadoop_path = self._path_class(path)
-        if hadoop_path.toUri().getScheme() in _S3_SCHEMES:
-            uri = hadoop_path.toUri()
-            return TaskFolder(uri.toString(), self._s3_settings(uri.getAuthority()))
-        uri = self.uri(path)
-        if uri.startswith("viewfs:") and self.exists(path):
-            return self.for_tasks(self._resolve(path)[0].resolvePath(hadoop_path).toString())
-        if uri.startswith("hdfs:"):
-            return TaskFolder(uri, dict(self._settings.getValByRegex(r"^dfs\.")))
-        return self.for_tasks(uri) if urlsplit(uri).scheme in _S3_SCHEMES else TaskFolder(uri)
-
-    def _s3_settings(self, bucket: str) -> dict[str, str]:
-        def value(name: str) -> str | None:
-            own = self._settings.get(f"fs.s3a.bucket.{bucket}.{name}")
-            return own or self._settings.get(f"fs.s3a.{name}")
-
-        settings = {option: value(name) for name, option in _S3_SETTINGS.items() if value(name)}
-        if value("connection.ssl.enabled") == "false":
-            settings["scheme"] = "http"
-        return settings
+        is_explicit = hadoop_path.toUri().getScheme() in OBJECT_STORE_SCHEMES
+        uri = hadoop_path.toUri().toString() if is_explicit else self.uri(path)
+        scheme = urlsplit(uri).scheme
+        if scheme in OBJECT_STORE_SCHEMES:
+            return object_store_folder(uri, self._first_setting)
+        if scheme == "viewfs":
+            return self.for_tasks(self._behind_mount(hadoop_path))
+        if scheme == "hdfs":
+            return TaskFolder(uri, dict(self._settings.getValByRegex(r"^(dfs|hadoop|ipc)\.")))
+        return TaskFolder(uri)
+
+    def _first_setting(self, *names: str) -> str | None:
+        """Asking for a password also searches the credential stores that the session names."""
+        values = ("".join(self._settings.getPassword(name) or ()).strip() for name in names)
+        return next(filter(None, values), None)
+
+    def _behind_mount(self, hadoop_path) -> str:
+        """Where a path of a mount table really lies. It need not exist yet."""
+        file_system = hadoop_path.getFileSystem(self._settings)
+        if file_system.exists(hadoop_path):
+            return file_system.resolvePath(hadoop_path).toString()
+        return join(self._behind_mount(hadoop_path.getParent()), hadoop_path.getName())
 
     def exists(self, path: str) -> bool:
         file_system, hadoop_path = self._resolve(path)
@@ -102,11 +76,18 @@ class Storage:
 
     def folders(self, path: str) -> list[str]:
         """The sorted names of the folders directly below ``path``; none if it is absent."""
+        return self._children(path, folders=True)
+
+    def files(self, path: str) -> list[str]:
+        """Like :meth:`folders`, for the files. Only for the library's own small folders."""
+        return self._children(path, folders=False)
+
+    def _children(self, path: str, folders: bool) -> list[str]:
         file_system, hadoop_path = self._resolve(path)
         if not file_system.exists(hadoop_path):
             return []
         entries = file_system.listStatus(hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return sorted(e.getPath().getName() for e in entries if e.isDirectory() == folders)
 
     def make_folder(self, path: str) -> None:
         file_system, hadoop_path = self._resolve(path)
@@ -118,6 +99,27 @@ class Storage:
         file_system, hadoop_path = self._resolve(path)
         file_system.createNewFile(hadoop_path)
 
+    def create_text(self, path: str, text: str) -> None:
+        """Create a small file, which must not exist yet. It takes its name once it is whole."""
+        folder, _, name = path.rpartition("/")
+        draft = join(folder, f"_{name}.{uuid.uuid4().hex}.draft")
+        file_system, hadoop_path = self._resolve(draft)
+        stream = file_system.create(hadoop_path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, path)
+
+    def read_text(self, path: str) -> str:
+        """The contents of a small file."""
+        file_system, hadoop_path = self._resolve(path)
+        stream = file_system.open(hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist yet."""
         file_system, source_path = self._resolve(source)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from floorsift.storage import Storage, join, without_globs
 
@@ -61,6 +61,13 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, with aggregates that are taken on the way, without a second job."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, *(m.alias(name) for name, m in measures.items())))
+    return stored, seen.get
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Delete the scratch tables that this thread makes within the block, once it is left.
