@@ -2,18 +2,22 @@
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from floorsift.names import quoted
+from floorsift.sinks.long_values import FULL_SUFFIX, full_values_query, shortened_columns
 from floorsift.storage import Storage, join
 
 log = logging.getLogger(__name__)
 
+_PARTITIONS_PER_STATEMENT = 100
+
 
 @dataclass(frozen=True)
 class TableDefinition:
@@ -29,6 +33,17 @@ class TableDefinition:
     def full_name(self) -> str:
         return full_name(self.database, self.name)
 
+    @property
+    def exact_name(self) -> str:
+        """The name that gives whole partition values: a view's, if the table may shorten them."""
+        shortened = shortened_columns([field.name for field in self.columns], self.partition_by)
+        return full_name(self.database, self.name + FULL_SUFFIX) if shortened else self.full_name
+
+    def query(self) -> str:
+        """SQL for the table's rows as they were before they were written."""
+        names = [field.name for field in self.columns]
+        return full_values_query(self.full_name, names, self.partition_by)
+
 
 def full_name(database: str, table: str) -> str:
     return f"{quoted(database)}.{quoted(table)}"
@@ -60,12 +75,16 @@ def describe(spark: SparkSession, table: str) -> dict:
     return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
 
 
-def register_table(spark: SparkSession, table: TableDefinition, redefine: bool = False) -> None:
+def register_table(
+    spark: SparkSession, table: TableDefinition, redefine: bool = False, with_view: bool = True
+) -> None:
     """Create a table, or bring an existing one in line with ``table`` without losing a column.
 
     A table is changed in place and never dropped. That cannot change its partitioning: a new
     partition column becomes an ordinary one, a vanished one stays, and both are logged. Only with
     ``redefine`` is the definition of such an external table dropped and created again.
+
+    A table whose folders may shorten partition values also gets the view ``<name>_in_full``.
     """
     storage = Storage(spark)
     storage.make_folder(table.location)
@@ -81,6 +100,28 @@ def register_table(spark: SparkSession, table: TableDefinition, redefine: bool =
     if table.partition_by:
         spark.catalog.recoverPartitions(table.full_name)
     spark.catalog.refreshTable(table.full_name)
+    if with_view and table.exact_name != table.full_name:
+        define_view(spark, table.exact_name, table.query())
+
+
+def define_view(spark: SparkSession, view: str, query: str) -> None:
+    """Create a view, or change it in one step. Replacing it would leave a moment without it."""
+    verb = "ALTER" if spark.catalog.tableExists(view) else "CREATE"
+    spark.sql(f"{verb} VIEW {view} AS {query}")
+
+
+def add_partitions(spark: SparkSession, table: TableDefinition, folders: Mapping[str, str]) -> None:
+    """Give a table partitions that lie outside it: a location for each ``name=value/...`` path."""
+    partitions = list(folders.items())
+    for first in range(0, len(partitions), _PARTITIONS_PER_STATEMENT):
+        clauses, values = [], {}
+        for row, (folder, at) in enumerate(partitions[first : first + _PARTITIONS_PER_STATEMENT]):
+            levels = [unquote(level.partition("=")[2]) for level in folder.split("/")]
+            markers = [f"value_{row}_{depth}" for depth in range(len(levels))]
+            spec = ", ".join(f"{quoted(n)} = :{m}" for n, m in zip(table.partition_by, markers))
+            clauses.append(f"PARTITION ({spec}) LOCATION :location_{row}")
+            values |= dict(zip(markers, levels)) | {f"location_{row}": at}
+        spark.sql(f"ALTER TABLE {table.full_name} ADD IF NOT EXISTS {' '.join(clauses)}", values)
 
 
 def _create(spark: SparkSession, table: TableDefinition) -> None:

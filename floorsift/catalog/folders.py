@@ -8,7 +8,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StringType, StructField
 
-from floorsift.catalog.definitions import TableDefinition, create_database, register_table
+from floorsift.catalog.definitions import (
+    TableDefinition,
+    create_database,
+    full_name,
+    register_table,
+)
+from floorsift.catalog.releases import is_released
 from floorsift.names import catalog_name
 from floorsift.storage import Storage, join, without_globs
 
@@ -22,20 +28,24 @@ def register_folders(
 
     Tables that exist are updated in place. A folder without one consistent schema is logged and
     its table left as it is; so is a table whose folder has vanished. No table is dropped, unless
-    ``redefine`` asks for those whose partitioning has changed to be defined anew.
+    ``redefine`` asks for those whose partitioning has changed to be defined anew. Views, and
+    tables that show a release, are left alone.
     """
     create_database(spark, database, output_root)
     folders = _visible_folders(Storage(spark), output_root)
+    listed = spark.sql("SHOW TABLES IN IDENTIFIER(:name)", {"name": database}).collect()
+    known = {table.tableName for table in listed if not table.isTemporary}
+    released = {name for name in known if is_released(spark, full_name(database, name))}
     tables = {}
     for folder in folders:
-        table = discover_table(spark, database, catalog_name(folder), join(output_root, folder))
-        if table is not None:
+        name = catalog_name(folder)
+        if name in released:
+            log.warning("%s.%s does not follow the folder %s; leaving it", database, name, folder)
+        elif table := discover_table(spark, database, name, join(output_root, folder)):
             register_table(spark, table, redefine)
             tables[folder] = table.full_name
-    present = set(map(catalog_name, folders))
-    for known in spark.sql("SHOW TABLES IN IDENTIFIER(:name)", {"name": database}).collect():
-        if not known.isTemporary and known.tableName not in present:
-            log.warning("The files of %s.%s have vanished; keeping it", database, known.tableName)
+    for name in sorted(known - released - set(map(catalog_name, folders))):
+        log.warning("The files of %s.%s have vanished; keeping it", database, name)
     return tables
 
 

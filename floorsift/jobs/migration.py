@@ -15,13 +15,8 @@ from floorsift.operators.cleaning import cast_columns, union_all
 from floorsift.operators.joins import join_nulls_equal
 from floorsift.operators.routing import DATASET
 from floorsift.plans.curation import AREA, FLAG
-from floorsift.sinks.parquet import (
-    finish_replacements,
-    full_value_column,
-    replace_folder,
-    stored_schema,
-    with_full_values,
-)
+from floorsift.sinks.long_values import full_value_column, stored_schema, with_full_values
+from floorsift.sinks.parquet import finish_replacements, replace_folder
 from floorsift.sources.inventory import read_inventory
 from floorsift.sources.listing import hidden_from_spark
 from floorsift.sources.tables import empty_frame

@@ -10,8 +10,9 @@ from floorsift.operators.cleaning import union_all
 from floorsift.operators.routing import DATASET
 from floorsift.plans.curation import AREA, STANDARD, Curation, typed
 from floorsift.plans.current import recency
+from floorsift.sinks.long_values import stored_schema
 from floorsift.sinks.outputs import Outputs
-from floorsift.sinks.parquet import store, stored_schema, with_full_values
+from floorsift.sinks.parquet import store
 from floorsift.sources.tables import read_table
 from floorsift.workspace import new_folder, unique_name
 
@@ -42,8 +43,7 @@ def publish_tables(
             database, catalog_name(dataset), location, columns, outputs.partition_by
         )
         register_table(spark, table, redefine=True)
-        rows = with_full_values(spark.table(table.full_name), outputs.partition_by)
-        tables.append(rows.withColumn(DATASET, F.lit(dataset)))
+        tables.append(spark.table(table.exact_name).withColumn(DATASET, F.lit(dataset)))
     return union_all(tables)
 
 

@@ -14,11 +14,13 @@ class Datasets:
     """Named results with one schema; ``datasets["flats"]`` is the frame of that name.
 
     They share the plan in ``combined``, whose ``dataset`` column says where each row belongs, so
-    that all of them can be computed in one pass. A dataset may be empty.
+    that all of them can be computed in one pass. A dataset may be empty. ``is_stored`` says that
+    the plan only reads a stored table, so that running it again costs no more than caching it.
     """
 
     names: tuple[str, ...]
     combined: DataFrame
+    is_stored: bool = False
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.names:

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import Literal
 
@@ -73,7 +73,8 @@ class Outputs:
         A failed write is logged and does not stop the next. :class:`WriteFailed` is raised at
         the end, so that nothing downstream mistakes a partial run for a good one.
         """
-        with cached(datasets.combined) as rows:
+        shared = nullcontext if datasets.is_stored else cached
+        with shared(datasets.combined) as rows:
             counts = dict(rows.groupBy(DATASET).count().collect())
             results = [
                 self._attempt(name, datasets[name], counts.get(name, 0)) for name in datasets.names
@@ -85,8 +86,8 @@ class Outputs:
     def write_dataset(self, dataset: str, rows: DataFrame, row_count: int) -> None:
         """Write one dataset, in as many files as the sizing plans unless it is partitioned."""
         if not self.partition_by:
-            files = self.sizing.files(row_count)
-            rows = rows.coalesce(1) if files == 1 else rows.repartition(files)
+            # Coalescing would make the few writing tasks also scan the rows of all other datasets.
+            rows = rows.repartition(self.sizing.files(row_count))
         write = append_to_folder if self.mode == "append" else replace_folder
         write(rows, self.location(dataset), self.partition_by)
 

@@ -4,28 +4,27 @@ Spark's ``overwrite`` deletes a folder before it writes, so a job that stops in
 data. A replacement here is written in full beside the folder and then swapped in by renaming.
 The earlier contents stay under ``_replaced/``, which Spark's readers ignore, until the storage's
 own retention rule expires them.
+
+Renaming is cheap on HDFS and local disks. For registered tables on an object store, see
+:mod:`floorsift.catalog.releases`, which moves nothing.
 """
 
 import posixpath
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from floorsift.names import quoted
+from floorsift.sinks.long_values import stored_schema, with_full_values, with_stand_ins
 from floorsift.storage import Storage, join, without_globs
 from floorsift.workspace import unique_name
 
 _PENDING = "pending-"
 # Spark's own _SUCCESS marker can be switched off, so complete folders get this one.
 _COMPLETE = "_COMPLETE"
-# A longer partition value could make a folder name of over 255 bytes once it is escaped.
-MAX_PARTITION_VALUE_BYTES = 200
-_ESCAPED = r"[\x00-\x1f\"#%'*/:=?\\\x7f{\[\]^]"
 
 
 def read_parquet(
@@ -39,50 +38,22 @@ def read_parquet(
     return with_full_values(reader.parquet(without_globs(path)), partition_by)
 
 
-def stored_schema(schema: StructType, partition_by: Sequence[str]) -> StructType:
-    """``schema`` with the columns in which files hold over-long partition values."""
-    names = map(full_value_column, _text_columns(schema, partition_by))
-    return StructType([*schema, *(StructField(name, StringType()) for name in names)])
-
-
-def with_full_values(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Rows of :func:`stored_schema` as they were before they were written."""
-    for name in _text_columns(rows.schema, partition_by):
-        full = full_value_column(name)
-        rows = rows.withColumn(name, F.coalesce(quoted(full), quoted(name))).drop(full)
-    return rows
-
-
 def write_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists"
 ) -> None:
     """Write Snappy Parquet, by default to a folder that must not exist yet.
 
-    A partition value that is too long for a folder name is shortened there and made unique by a
-    hash. The files of such a partition hold the whole value in :func:`full_value_column`.
+    All rows go out in one Spark job with one commit, including those whose partition value is too
+    long for a folder name (see :mod:`floorsift.sinks.long_values`).
     """
     if partition_by:
         # Gathers small partitions into few files, and splits a hot one over many tasks.
-        rows = rows.hint("rebalance", *partition_by)
-    too_long = {name: _is_too_long(name) for name in _text_columns(rows.schema, partition_by)}
-    any_too_long, seen = reduce(or_, too_long.values(), F.lit(False)), Observation()
-    usual = rows.observe(seen, F.count_if(any_too_long).alias("rows")) if too_long else rows
-    usual.where(~any_too_long).write.parquet(path, mode, list(partition_by), compression="snappy")
-    if too_long and seen.get["rows"]:
-        unusual = rows.where(any_too_long)
-        for name, is_too_long in too_long.items():
-            value = F.col(quoted(name))
-            short = F.concat(F.left(value, F.lit(30)), F.lit("~"), F.sha2(value, 256))
-            unusual = unusual.withColumn(full_value_column(name), F.when(is_too_long, value))
-            unusual = unusual.withColumn(name, F.when(is_too_long, short).otherwise(value))
-        unusual.write.parquet(path, "append", list(partition_by), compression="snappy")
+        folders = (F.col(quoted(name)) for name in partition_by)
+        rows = with_stand_ins(rows, partition_by).hint("rebalance", *folders)
+    rows.write.parquet(path, mode, list(partition_by), compression="snappy")
     Storage(rows.sparkSession).touch(join(path, _COMPLETE))
 
 
-def full_value_column(partition_column: str) -> str:
-    return f"{partition_column}_in_full"
-
-
 def append_to_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add ``rows`` to the folder's contents, as new files."""
     finish_replacements(rows.sparkSession, path)
@@ -127,15 +98,17 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return storage.exists(join(path, _COMPLETE)) or storage.exists(join(path, "_SUCCESS"))
 
 
-def _text_columns(schema: StructType, names: Sequence[str]) -> list[str]:
-    return [f.name for f in schema if f.name in names and f.dataType == StringType()]
-
-
-def _is_too_long(name: str) -> Column:
-    value = F.col(quoted(name))
-    escaped_bytes = F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED))
-    may_be = 3 * F.octet_length(value) > MAX_PARTITION_VALUE_BYTES
-    return F.coalesce(may_be & (escaped_bytes > MAX_PARTITION_VALUE_BYTES), F.lit(False))
+def partition_folders(storage: Storage, path: str, depth: int) -> list[str]:
+    """The folders ``depth`` levels below ``path``, relative to it."""
+    folders = [""] if storage.exists(path) else []
+    for _ in range(depth):
+        folders = [
+            posixpath.join(folder, child)
+            for folder in folders
+            for child in storage.folders(join(path, folder))
+            if "=" in child
+        ]
+    return folders
 
 
 def _history(path: str) -> str:
@@ -154,14 +127,7 @@ def _stage_and_swap(rows: DataFrame, path: str, partition_by: Sequence[str], dep
 def _swap(storage: Storage, swap: str, path: str, depth: int) -> None:
     """Move into place whichever staged folders, ``depth`` levels down, are still waiting."""
     staged = join(swap, "new")
-    waiting = [""] if storage.exists(staged) else []
-    for _ in range(depth):
-        waiting = [
-            posixpath.join(folder, child)
-            for folder in waiting
-            for child in storage.folders(join(staged, folder))
-        ]
-    for folder in waiting:
+    for folder in partition_folders(storage, staged, depth):
         if storage.exists(join(path, folder)):
             storage.move(join(path, folder), join(swap, "old", folder))
         storage.move(join(staged, folder), join(path, folder))

@@ -7,6 +7,7 @@ import pytest
 
 from floorsift.session import build_session
 from tests.support.awkward import awkward_tables
+from tests.support.stops import Stopped
 from tests.support.tables import write_tables
 
 # Tiny inputs never repay the cost of the JVM's optimising compiler.
@@ -59,3 +60,20 @@ def empty_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each kind of input in turn: realistic, full of edge cases, and without any row."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Make the n-th call of a function stop the job instead; later calls work again."""
+
+    def arm(owner: object, name: str, call: int) -> None:
+        original, calls = getattr(owner, name), iter(range(1, 10**6))
+
+        def stopping(*arguments, **options):
+            if next(calls) == call:
+                raise Stopped
+            return original(*arguments, **options)
+
+        monkeypatch.setattr(owner, name, stopping)
+
+    return arm

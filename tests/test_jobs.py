@@ -22,30 +22,10 @@ from floorsift.sources.tables import read_table
 from floorsift.storage import Storage
 from floorsift.workspace import materialize, scratch_scope, unique_name
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.stops import Stopped
 from tests.support.tables import frame, read_rows, record
 
 
-class Stopped(BaseException):
-    """Stands for the process being killed."""
-
-
-@pytest.fixture
-def stop_at(monkeypatch):
-    """Make the n-th call of a method stop the job instead; later calls work again."""
-
-    def arm(owner: type, method: str, call: int) -> None:
-        original, calls = getattr(owner, method), iter(range(1, 10**6))
-
-        def stopping(*arguments):
-            if next(calls) == call:
-                raise Stopped
-            return original(*arguments)
-
-        monkeypatch.setattr(owner, method, stopping)
-
-    return arm
-
-
 def data_files(folder: Path) -> dict[Path, int]:
     """The Parquet files that readers see, with their modification times."""
     return {
