@@ -8,10 +8,13 @@ from importlib import import_module
 from pyspark.sql import SparkSession
 
 from floorsift.catalog.folders import register_folders
+from floorsift.catalog.releases import NoSuchRelease, Releases
 from floorsift.jobs.bucket import (
     DEFAULT_JOB_NAME,
     BucketRejected,
+    check_headers,
     curate_and_register,
+    curate_and_release,
     curate_bucket,
 )
 from floorsift.jobs.maintenance import compact_folder
@@ -19,8 +22,11 @@ from floorsift.plans.curation import STANDARD, Curation
 from floorsift.session import build_session
 from floorsift.sinks.outputs import Outputs, WriteFailed
 from floorsift.sinks.parquet import replace_folder
+from floorsift.sources.bucket import CsvBucket
 from floorsift.sources.inventory import read_inventory
 from floorsift.sources.listing import read_objects
+from floorsift.sources.parts import Reading
+from floorsift.sources.retry import Retry
 from floorsift.storage import join
 from floorsift.workspace import clear_scratch
 
@@ -29,13 +35,16 @@ log = logging.getLogger(__name__)
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if getattr(options, "release", None) and (options.database or options.mode == "append"):
+        parser.error("--release goes with neither --database nor --append")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("floorsift").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.job_name)
     try:
         options.command(spark, options)
-    except (BucketRejected, WriteFailed, FileNotFoundError) as failure:
+    except (BucketRejected, WriteFailed, FileNotFoundError, NoSuchRelease) as failure:
         log.error("%s failed: %s", options.job_name, failure)
         return 1
     finally:
@@ -44,20 +53,52 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    root, partition_by = options.output or join(options.bucket, "output"), options.partition_by
     settings = {
+        "reading": _reading(options),
         "curation": Curation(minimum_area=options.minimum_area),
-        "outputs": Outputs(
-            options.output or join(options.bucket, "output"),
-            mode="append" if options.append else "replace",
-            partition_by=tuple(options.partition_by),
-        ),
+        "order_by": options.order_by,
+        "max_skipped_share": options.max_skipped_share,
     }
+    if options.release:
+        releases = Releases(spark, root, options.release)
+        curate_and_release(
+            releases, options.bucket, options.job_name, partition_by=partition_by, **settings
+        )
+        return
+    settings["outputs"] = Outputs(root, options.mode, tuple(partition_by))
     if options.database:
         curate_and_register(spark, options.bucket, options.database, options.job_name, **settings)
     else:
         curate_bucket(spark, options.bucket, options.job_name, **settings)
 
 
+def _check(spark: SparkSession, options: argparse.Namespace) -> None:
+    bucket = CsvBucket(spark, options.bucket, _reading(options))
+    files = bucket.check()
+    bucket.log_skipped(files.table)
+    if options.save:
+        replace_folder(files.table, options.save)
+    check_headers(files, bucket.location)
+    log.info("%d files would load and %d be skipped", files.loaded, files.skipped)
+
+
+def _reading(options: argparse.Namespace) -> Reading:
+    return Reading(multiline=options.multiline, retry=Retry(options.attempts))
+
+
+def _releases(spark: SparkSession, options: argparse.Namespace) -> None:
+    releases = Releases(spark, options.output, options.database)
+    if options.roll_back:
+        releases.roll_back()
+    elif options.activate:
+        releases.activate(options.activate)
+    elif options.register:
+        releases.register_current()
+    listed = releases.expired_folders(options.expired) if options.expired else releases.history()
+    print(*listed, sep="\n")
+
+
 def _register(spark: SparkSession, options: argparse.Namespace) -> None:
     register_folders(spark, options.output, options.database, options.redefine)
 
@@ -92,12 +133,40 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     run = add("run", _run, "Curate a bucket's CSV files into flats and houses.")
-    run.add_argument("bucket", help="the location of the bucket")
+    check = add("check", _check, "Tell whether a bucket would load, without curating it.")
+    for command in (run, check):
+        command.add_argument("bucket", help="the location of the bucket")
+        command.add_argument("--multiline", action="store_true", help="allow quoted line breaks")
+        command.add_argument("--attempts", type=int, default=Retry.attempts, help="tries per read")
+    check.add_argument("--save", metavar="FOLDER", help="write each file's status as Parquet")
     run.add_argument("--output", help="where the datasets go (default: <bucket>/output)")
     run.add_argument("--database", help="register the datasets here if the run succeeds")
-    run.add_argument("--append", action="store_true", help="add to the datasets, not replace them")
+    run.add_argument("--release", metavar="DATABASE", help="publish them there as a new release")
+    run.add_argument(
+        "--append",
+        action="store_const",
+        dest="mode",
+        const="append",
+        default="replace",
+        help="add to the datasets, not replace them",
+    )
     run.add_argument("--minimum-area", type=float, default=STANDARD.minimum_area)
     run.add_argument("--partition-by", action="append", default=[], metavar="COLUMN")
+    run.add_argument("--order-by", metavar="COLUMN", help="of duplicates, keep its lowest number")
+    run.add_argument(
+        "--max-skipped-share", type=float, default=1.0, help="fail if more of the files are skipped"
+    )
+
+    releases = add("releases", _releases, "List the releases, newest first, or switch among them.")
+    releases.add_argument("output")
+    releases.add_argument("database")
+    action = releases.add_mutually_exclusive_group()
+    action.add_argument("--roll-back", action="store_true", help="return to the release before")
+    action.add_argument("--activate", metavar="RELEASE", help="switch to this release")
+    action.add_argument("--register", action="store_true", help="fill a new catalog")
+    action.add_argument(
+        "--expired", type=int, metavar="KEEP", help="list the folders that the latest do not need"
+    )
 
     register = add("register", _register, "Register each folder of an output location as a table.")
     register.add_argument("output")

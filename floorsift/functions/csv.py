@@ -15,6 +15,7 @@ from floorsift.functions.text import is_blank, null_if_empty
 BYTE_ORDER_MARK = "\ufeff"
 
 _FIRST_FILLED_LINE = r"(?md)^(?! *+\r?$)(.*?)\r?$"
+_FIELD_AFTER_COMMA = r',"?((?<=")(?:[^"]++|"")*+(?="(?![^,]))|(?<=,)[^,]*+)'
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -58,12 +59,19 @@ def split_fields(line: Column, separator: str = ",") -> Column:
     return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, separator))
 
 
+def split_record(record: Column) -> Column:
+    """Like :func:`split_fields`, for a record whose quoted fields may hold line breaks."""
+    inside = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
+    fields = F.transform(inside, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    return F.when(record.contains("\n"), fields).otherwise(split_fields(record))
+
+
 def join_fields(fields: Column) -> Column:
-    """A comma-separated line that :func:`split_fields` reads back as ``fields``."""
+    """A comma-separated record that :func:`split_record` reads back as ``fields``."""
 
     def written(field: Column) -> Column:
         in_quotes = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(field.rlike(r'[",]|\A *\z') & (field != ""), in_quotes).otherwise(field)
+        return F.when(field.rlike(r'[",\r\n]|\A +\z'), in_quotes).otherwise(field)
 
     line = F.array_join(F.transform(fields, written), ",")
     return F.when(line == "", '""').otherwise(line)

@@ -1,20 +1,22 @@
 """The main job: from the CSV files in a bucket to Parquet datasets and catalog tables."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorsift.catalog.folders import register_folders
+from floorsift.catalog.releases import Release, Releases
+from floorsift.names import quoted
 from floorsift.operators.routing import DATASET, Datasets
-from floorsift.plans.curation import REQUIRED_COLUMNS, STANDARD, Curation
+from floorsift.plans.curation import REQUIRED_COLUMNS, STANDARD, Curation, typed
 from floorsift.sinks.outputs import Outputs, WriteResult
-from floorsift.sources.bucket import SOURCE, CsvBucket
+from floorsift.sources.bucket import SOURCE, CsvBucket, Files, Reduction
 from floorsift.sources.objects import LOADED
+from floorsift.sources.parts import Reading
 from floorsift.storage import join
 
 log = logging.getLogger(__name__)
@@ -23,23 +25,24 @@ DEFAULT_JOB_NAME = "curate-homes"
 
 
 class BucketRejected(ValueError):
-    """The bucket's files are unfit to be curated together. Nothing has been written.
+    """The bucket's ``files`` are unfit to be curated together. Nothing has been written.
 
-    ``state`` is ``no_files``, ``schema_mismatch`` or ``missing_columns``.
+    ``state`` is ``no_files``, ``schema_mismatch``, ``missing_columns`` or ``too_many_skipped``.
     """
 
-    def __init__(self, state: str, file_count: int, message: str):
+    def __init__(self, state: str, files: Files, message: str):
         super().__init__(message)
         self.state = state
-        self.file_count = file_count
+        self.files = files.table
+        self.file_count = files.loaded
 
 
 @dataclass(frozen=True)
 class Run:
     """A successful run over ``file_count`` files.
 
-    ``files`` has the ``object_key`` and ``status`` of every CSV file that the run came across, and
-    ``tables`` the table name of each dataset, once registered.
+    ``files`` has the ``object_key``, ``status`` and ``error`` of every CSV file that the run came
+    across, and ``tables`` the table name of each dataset, once registered.
     """
 
     file_count: int
@@ -59,46 +62,67 @@ def curate_bucket(
     location: str,
     job_name: str = DEFAULT_JOB_NAME,
     *,
-    curation: Curation = STANDARD,
+    reading: Reading = Reading(),
     outputs: Outputs | None = None,
-    keep_source: bool = False,
+    **settings,
 ) -> Run:
     """Curate all CSV files below ``location``, by default into its ``output/`` folder.
 
-    Exactly the files that were listed and checked are curated. Those that are unreadable, or that
-    arrive, change or vanish during the run, are logged and skipped. The datasets get all columns
-    of the files and, with ``keep_source``, each row's object key as ``source_file``.
+    The bucket is listed once and each listed file is read once. One that cannot be read to its end,
+    or that changes or vanishes meanwhile, is logged and skipped whole. A file that arrives after
+    the listing waits for the next run. The ``settings`` are those of :func:`load_datasets`.
 
     Raises:
         BucketRejected: if no file loads, or the headers differ or lack a required column.
         WriteFailed: if a dataset could not be written; the others have been.
     """
-    log.info("Job %s started on %s", job_name, location)
-    with _described_as(spark, job_name):
-        run = curate_checked(CsvBucket(spark, location), curation, outputs, keep_source)
-    log.info("Job %s finished", job_name)
-    return run
+    with _job(spark, job_name, location):
+        return _curate(CsvBucket(spark, location, reading), outputs, **settings)
 
 
-def curate_checked(
-    bucket: CsvBucket,
-    curation: Curation = STANDARD,
-    outputs: Outputs | None = None,
-    keep_source: bool = False,
+def curate_and_register(
+    spark: SparkSession,
+    location: str,
+    database: str,
+    job_name: str = DEFAULT_JOB_NAME,
+    **settings,
 ) -> Run:
-    """The work of :func:`curate_bucket`, on a bucket that may have been checked some time ago."""
-    outputs = outputs or Outputs(join(bucket.location, "output"))
+    """Run :func:`curate_bucket` and, only if it succeeds, register its outputs in ``database``."""
+    run = curate_bucket(spark, location, job_name, **settings)
+    return replace(run, tables=register_folders(spark, run.outputs.root, database))
+
+
+def curate_and_release(
+    releases: Releases,
+    location: str,
+    job_name: str = DEFAULT_JOB_NAME,
+    *,
+    reading: Reading = Reading(),
+    partition_by: Sequence[str] = (),
+    **settings,
+) -> Release:
+    """Curate a bucket as :func:`curate_bucket` does, and publish the datasets as a new release.
+
+    This is the way to rerun on an object store, or under readers: no earlier file is moved.
+    """
+    with _job(releases.spark, job_name, location):
+        _, datasets = load_datasets(CsvBucket(releases.spark, location, reading), **settings)
+        return releases.publish(datasets, partition_by)
+
+
+def curate_checked(bucket: CsvBucket, outputs: Outputs | None = None, **settings) -> Run:
+    """Like :func:`curate_bucket`, for a bucket that was checked some time before it is curated.
+
+    The headers are judged as they were at the check, and the files that have arrived since are
+    logged and reported as ``unlisted``.
+    """
     try:
-        check_headers(bucket)
-    except BucketRejected:
-        bucket.log_skipped_files()
+        check_headers(bucket.check(), bucket.location)
+    except BucketRejected as rejection:
+        bucket.log_skipped(rejection.files)
         raise
-    load = bucket.load(partial(curation.survivors_by_source, source=SOURCE), reserved=(DATASET,))
-    if not load.loaded_files:
-        message = f"every CSV file in {bucket.location} changed or vanished after it was checked"
-        raise BucketRejected("no_files", 0, message)
-    datasets = curation.route(load.rows if keep_source else load.rows.drop(SOURCE))
-    return Run(load.loaded_files, load.files, datasets, outputs, outputs.write(datasets))
+    run = _curate(bucket, outputs, **settings)
+    return replace(run, files=_with_late_arrivals(run.files, bucket))
 
 
 def curate_and_report(bucket: CsvBucket, outputs: Outputs | None = None) -> DataFrame:
@@ -108,50 +132,85 @@ def curate_and_report(bucket: CsvBucket, outputs: Outputs | None = None) -> Data
     ``changed`` or ``loaded``. The rows that each file gave are counted in the written outputs.
     """
     status = F.col("status")
-    was_checked = status.isin(LOADED, "vanished", "changed")
-    reported = F.when(was_checked | (status == "unlisted"), status).otherwise("unreadable")
+    is_plain = status.isin(LOADED, "vanished", "changed", "unlisted")
+    reported = F.when(is_plain, status).otherwise("unreadable")
     counts = {f"{name}_rows": F.count_if(F.col(DATASET) == name) for name in STANDARD.datasets}
     try:
-        run = curate_checked(bucket, outputs=outputs, keep_source=True)
+        run = curate_checked(bucket, outputs, keep_source=True)
     except BucketRejected as rejection:
         log.error("Nothing was written: %s", rejection)
-        if rejection.state != "no_files":
-            reported = F.when(was_checked, "refused").otherwise(reported)
-        files = bucket.compare_with_listing().withColumn("status", reported)
-        return files.withColumns(dict.fromkeys(counts, F.lit(0).cast("long")))
+        refused = F.when(status == LOADED, "refused").otherwise(reported)
+        return (
+            _with_late_arrivals(rejection.files, bucket)
+            .select("object_key", refused.alias("status"))
+            .withColumns(dict.fromkeys(counts, F.lit(0).cast("long")))
+        )
     written = run.homes().groupBy(F.col(SOURCE).alias("object_key"))
     rows = written.agg(*(count.alias(name) for name, count in counts.items()))
-    return run.files.withColumn("status", reported).join(rows, "object_key", "left").fillna(0)
+    files = run.files.select("object_key", reported.alias("status"))
+    return files.join(rows, "object_key", "left").fillna(0)
 
 
-def curate_and_register(
-    spark: SparkSession,
-    location: str,
-    database: str,
-    job_name: str = DEFAULT_JOB_NAME,
-    **settings,
-) -> Run:
-    """Run :func:`curate_bucket` and, only if it succeeds, register its outputs in ``database``."""
-    run = curate_bucket(spark, location, job_name, **settings)
-    return replace(run, tables=register_folders(spark, run.outputs.root, database))
-
-
-def check_headers(bucket: CsvBucket) -> None:
+def load_datasets(
+    bucket: CsvBucket,
+    curation: Curation = STANDARD,
+    keep_source: bool = False,
+    order_by: str | None = None,
+    max_skipped_share: float = 1.0,
+) -> tuple[Files, Datasets]:
+    """Read a bucket, clean each file on the way, and divide the homes. No output is written.
+
+    Args:
+        curation: the minimum area and the routes. A property is always kept once per file.
+        keep_source: adds each row's object key as ``source_file`` to all columns of the files.
+        order_by: a column that numbers the records. Of duplicates, the one with the lowest number
+            is kept, and otherwise the one that sorts first by its raw fields.
+        max_skipped_share: a larger share of skipped files rejects the bucket. Below 1, this keeps
+            an outage of the store from replacing good outputs with a fraction of them.
+    """
+    columns = tuple(dict.fromkeys((*REQUIRED_COLUMNS, order_by) if order_by else REQUIRED_COLUMNS))
+    prefer = (F.col(quoted(order_by)).try_cast("long").asc_nulls_last(),) if order_by else ()
+    load = bucket.load(Reduction(columns, curation.qualifies(), ("uprn",), prefer))
+    files = load.files
+    if files.skipped:
+        bucket.log_skipped(files.table)
+    check_headers(files, bucket.location, columns)
+    if files.skipped > max_skipped_share * (files.loaded + files.skipped):
+        message = f"{files.skipped} CSV files in {bucket.location} failed and {files.loaded} loaded"
+        raise BucketRejected("too_many_skipped", files, message)
+    homes = typed(load.rows(reserved=(DATASET,)))
+    datasets = curation.route(homes if keep_source else homes.drop(SOURCE))
+    return files, replace(datasets, is_stored=True)
+
+
+def check_headers(files: Files, location: str, required: Sequence[str] = REQUIRED_COLUMNS) -> None:
     """Raise :class:`BucketRejected` unless the loaded files share one usable header."""
-    files, header = bucket.summary.loaded_files, bucket.summary.header
-    if files == 0:
-        raise BucketRejected("no_files", files, f"no CSV file in {bucket.location} could be loaded")
-    if header is None:
-        message = f"the CSV files in {bucket.location} have different headers"
+    if files.loaded == 0:
+        raise BucketRejected("no_files", files, f"no CSV file in {location} could be loaded")
+    if files.header is None:
+        message = f"the CSV files in {location} have different headers"
         raise BucketRejected("schema_mismatch", files, message)
-    if missing := [name for name in REQUIRED_COLUMNS if name not in header]:
-        message = f"the CSV files in {bucket.location} lack {', '.join(missing)}"
+    if missing := [name for name in required if name not in files.header]:
+        message = f"the CSV files in {location} lack {', '.join(missing)}"
         raise BucketRejected("missing_columns", files, message)
 
 
+def _curate(bucket: CsvBucket, outputs: Outputs | None, **settings) -> Run:
+    outputs = outputs or Outputs(join(bucket.location, "output"))
+    files, datasets = load_datasets(bucket, **settings)
+    return Run(files.loaded, files.table, datasets, outputs, outputs.write(datasets))
+
+
+def _with_late_arrivals(files: DataFrame, bucket: CsvBucket) -> DataFrame:
+    late = bucket.late_arrivals()
+    bucket.log_skipped(late)
+    return files.unionByName(late, allowMissingColumns=True)
+
+
 @contextmanager
-def _described_as(spark: SparkSession, job_name: str) -> Iterator[None]:
-    """Label this thread's Spark jobs, so that they can be found in the event log."""
+def _job(spark: SparkSession, job_name: str, location: str) -> Iterator[None]:
+    """Log a run, and label this thread's Spark jobs so that they can be found in the event log."""
+    log.info("Job %s started on %s", job_name, location)
     context = spark.sparkContext
     before = context.getLocalProperty("spark.job.description")
     context.setJobDescription(job_name)
@@ -159,3 +218,4 @@ def _described_as(spark: SparkSession, job_name: str) -> Iterator[None]:
         yield
     finally:
         context.setJobDescription(before)
+    log.info("Job %s finished", job_name)

@@ -1,234 +1,255 @@
-"""Load the CSV files of one bucket as a single table, although the bucket may change meanwhile.
+"""Load the CSV files of one bucket as a single table, although some fail and others change.
 
-The bucket is listed and every CSV file is checked. Spark's reader then scans it, and a second
-listing tells which files stayed as they were. Only the records of those files are used.
+The scan is planned from the bucket's listing: each listed file is cut into byte ranges, and those
+are dealt out to tasks. No other file is opened, whatever arrives meanwhile, and no list of files
+ever reaches the driver. One pass validates, parses and thins out the records, and stores them
+together with a report on each range. The reports then decide which files count.
 """
 
-import codecs
-import io
-from collections.abc import Callable, Iterator
+import json
+import math
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from floorsift.functions.text import percent_decode
+from floorsift.functions import csv
 from floorsift.names import column_names, quoted
+from floorsift.operators.dedup import keep_first
 from floorsift.sources import objects
-from floorsift.sources.listing import fetch_bodies, hidden_from_spark, list_objects, spread
-from floorsift.storage import Storage, without_globs
-from floorsift.workspace import materialize
+from floorsift.sources.listing import Listing, take_listing
+from floorsift.sources.objects import LOADED
+from floorsift.sources.parts import BLOCKS_DDL, FAULTS, Reading, count_quotes, read_parts
+from floorsift.storage import Storage
+from floorsift.workspace import materialize, materialize_measured
 
 SOURCE = "source_file"
-# A larger file is checked in parts, by several tasks.
-PART_BYTES = 256 * 1024 * 1024
-# Up to this many unreadable files are not even opened by the scan. More are dropped after it.
-FEW_SKIPPED_FILES = 1000
 
-_BLOCK_BYTES = 4 * 1024 * 1024
-_HEADER_PADDING = b"\xef\xbb\xbf \r\n"
-_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
-_CHECKED_PART = pa.schema({"head": pa.binary(), "is_utf8": pa.bool_()})
+# Opening this many files is taken to cost as much as reading one whole part.
+_FILES_PER_PART = 512
+# Even with idle cores, a part's worth of work is not shared among more tasks than this.
+_TASKS_PER_PART = 8
+# The working columns of a scan. They stand beside columns that are named by the files.
+_KEY, _FIELDS, _REPORT, _PART = "_object_key", "_raw_fields", "_part_report", "_part_start"
 
 
 @dataclass(frozen=True)
-class BucketSummary:
-    """What a bucket's CSV files have in common. ``header`` is None unless they share one."""
+class Reduction:
+    """How to cut records down while they are read, before their files' headers have been compared.
+
+    Attributes:
+        columns: the header names that the rest refers to. One is null where a file lacks it.
+        keep: the condition that a record must meet.
+        unique: if there are any, a file keeps one record for each value of these columns.
+        prefer: which record that is. Ties go to the one that sorts first by its raw fields.
+    """
+
+    columns: tuple[str, ...] = ()
+    keep: Column | None = None
+    unique: tuple[str, ...] = ()
+    prefer: tuple[Column, ...] = ()
+
+
+@dataclass(frozen=True)
+class Files:
+    """What became of a bucket's listed CSV files.
+
+    ``table`` has each one's ``object_key``, ``status`` and ``error``, and for those that are
+    ``loaded`` the ``header`` and ``record_count``. The others are ``vanished``, ``changed`` (in
+    size or modification time), ``io_error``, ``not_utf8``, ``malformed`` or ``empty``.
+    ``header`` is None unless the loaded files share one.
+    """
 
-    loaded_files: int
-    skipped_files: int
-    hidden_files: int
+    table: DataFrame
+    loaded: int
+    skipped: int
     header: list[str] | None
 
 
 @dataclass(frozen=True)
 class Load:
-    """The ``rows`` of the ``loaded_files``, and the ``status`` of all ``files``.
+    """The stored outcome of a scan. Nothing that is done with it depends on the bucket."""
 
-    Besides its status from the check, a file may be ``unlisted`` (it arrived after the check),
-    ``vanished`` or ``changed`` (in size or modification time).
-    """
+    files: Files
+    _stored: DataFrame
 
-    rows: DataFrame
-    files: DataFrame
-    loaded_files: int
+    def rows(self, reserved: tuple[str, ...] = ()) -> DataFrame:
+        """The records of the loaded files as text, each with its key in ``source_file``.
 
+        The files must share a header. A name of it that is in ``reserved`` gets a suffix.
+        """
+        if self.files.header is None:
+            raise ValueError("the loaded CSV files have no common header")
+        header = self.files.header
+        names = column_names(header, (SOURCE, *reserved))
+        rows = self._stored.where(F.isnull(_PART))
+        if self.files.skipped:
+            # Both sides are stored, so Spark broadcasts the keys only if they are truly few.
+            skipped = self.files.table.where(F.col("status") != LOADED)
+            rows = rows.join(skipped.select(F.col("object_key").alias(_KEY)), _KEY, "anti")
+        apart = set(self._stored.columns) - {_KEY, _FIELDS, _REPORT, _PART}
+        fields = (
+            (quoted(name) if name in apart else f"nullif(get({_FIELDS}, {place}), '')")
+            + f" AS {quoted(names[header.index(name)])}"
+            for place, name in enumerate(dict.fromkeys(header))
+        )
+        return rows.selectExpr(f"{_KEY} AS {SOURCE}", *fields)
 
-class CsvBucket:
-    """The CSV files below one location, in any folder.
 
-    Each file is opened twice: to check it, and to read it. A file of any size is split over many
-    tasks for both. Only the files whose names Spark's reader cannot handle are fetched whole.
-    """
+class CsvBucket:
+    """The CSV files below one location, in any folder, under any name and of any size."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, location: str, reading: Reading = Reading()):
+        self.spark, self.reading = spark, reading
         self.location = Storage(spark).qualified(location)
+        self._checked: Files | None = None
 
     @cached_property
-    def files(self) -> DataFrame:
-        """One row per CSV file, with its ``status`` and, if that is ``loaded``, its ``header``."""
-        listed = self._listing()
-        starts = F.sequence(
-            F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(PART_BYTES)
-        )
-        parts = self._check_parts(spread(listed.withColumn("start", F.explode(starts))))
-        # A byte that is never valid UTF-8 stands in for the header of a file that has such bytes.
-        body = F.when(F.col("is_utf8"), F.col("head")).when(~F.col("is_utf8"), F.lit(b"\xff"))
-        is_utf8 = F.when(F.count("is_utf8") == F.count("*"), F.bool_and("is_utf8"))
-        checked = parts.groupBy(*listed.columns).agg(
-            F.max("head").alias("head"), is_utf8.alias("is_utf8")
+    def listing(self) -> Listing:
+        """The files as they were when they were first asked for. Only these are ever opened."""
+        return self._list()
+
+    def check(self) -> Files:
+        """Validate the files without keeping a record. A later load opens only those that pass.
+
+        A load validates by itself, so this is for judging a bucket some time before loading it.
+        """
+        if self._checked is None:
+            reports = self._scan(self.listing.objects, with_records=False)
+            self._checked = _measured(_file_statuses(reports))
+        return self._checked
+
+    def load(self, reduction: Reduction = Reduction()) -> Load:
+        """Read every listed file once, and store the records that ``reduction`` leaves."""
+        wanted = self.listing.objects
+        if self._checked is not None:
+            failed = self._checked.table.where(F.col("status") != LOADED)
+            wanted = wanted.join(failed, "object_key", "anti")
+        stored = materialize(self._reduce(self._scan(wanted, with_records=True), reduction))
+        statuses = _file_statuses(stored.where(F.isnotnull(_PART)))
+        return Load(_measured(statuses.union(failed) if self._checked else statuses), stored)
+
+    def late_arrivals(self) -> DataFrame:
+        """List the bucket again, and give the files that are new the status ``unlisted``."""
+        new = self._list().objects.join(self.listing.objects, "object_key", "anti")
+        return new.select(
+            "object_key",
+            F.lit("unlisted").alias("status"),
+            F.lit("it arrived after the bucket was listed").alias("error"),
         )
-        files = objects.csv_files(checked.withColumn("body", body))
-        return materialize(files.select(*listed.columns, "status", "header"))
 
-    @cached_property
-    def summary(self) -> BucketSummary:
-        loaded = F.col("status") == objects.LOADED
-        return BucketSummary(
-            *self.files.agg(
-                F.count_if(loaded),
-                F.count_if(~loaded),
-                F.count_if(loaded & hidden_from_spark()),
-                F.when(F.min("header") == F.max("header"), F.min("header")),
-            ).first()
+    def log_skipped(self, files: DataFrame) -> None:
+        objects.log_unreadable(files, F.lit(self.location))
+
+    def _list(self) -> Listing:
+        return take_listing(self.spark, self.location, only=objects.object_kind() == "csv")
+
+    def _scan(self, files: DataFrame, with_records: bool) -> DataFrame:
+        """Blocks of ``records`` with their ``header``, and one report for each part of a file."""
+        access = {"folder": Storage(self.spark).for_tasks(self.location), "reading": self.reading}
+        starts = f"sequence(0, greatest(size_bytes - 1, 0), {self.reading.part_bytes})"
+        parts = self._deal(files.withColumn("start", F.explode(F.expr(starts))))
+        if self.reading.multiline and self.listing.largest_bytes > self.reading.part_bytes:
+            with_count = parts.schema.toNullable().add("quotes", "long")
+            counted = parts.mapInArrow(partial(count_quotes, **access), with_count)
+            parts = self._deal(_with_quote_state(materialize(counted)))
+        blocks = parts.mapInArrow(
+            partial(read_parts, **access, with_records=with_records), BLOCKS_DDL
+        ).withColumn("header", self._split(F.col("header")))
+        return blocks.selectExpr(
+            f"object_key AS {_KEY}",
+            f"if(status IS NULL, NULL, start) AS {_PART}",
+            f"if(status IS NULL, NULL, struct(status, error, header, record_count)) AS {_REPORT}",
+            "header",
+            "records",
         )
 
-    def log_skipped_files(self) -> None:
-        if self.summary.skipped_files:
-            objects.log_unreadable(self.files, F.lit(self.location))
+    def _deal(self, parts: DataFrame) -> DataFrame:
+        """Give every core a share, and a large bucket one task for each part's worth of work."""
+        part_bytes = self.reading.part_bytes
+        work = self.listing.total_bytes / part_bytes + self.listing.count / _FILES_PER_PART
+        cores = self.spark.sparkContext.defaultParallelism
+        return parts.repartition(math.ceil(max(work, min(cores, work * _TASKS_PER_PART), 1)))
 
-    def load(
-        self,
-        reduce: Callable[[DataFrame], DataFrame] = lambda records: records,
-        reserved: tuple[str, ...] = (),
-    ) -> Load:
-        """Read the records of the checked files as text, each with its key in ``source_file``.
+    def _split(self, record: Column) -> Column:
+        return csv.split_record(record) if self.reading.multiline else csv.split_fields(record)
 
-        The records are stored, so nothing later depends on the bucket. ``reduce`` may first cut
-        them down, file by file. The files must share a header; a name of it that is in
-        ``reserved`` gets a suffix. Every file that is left out is logged.
+    def _reduce(self, blocks: DataFrame, reduction: Reduction) -> DataFrame:
+        """The records that stay, and all reports.
+
+        Reports travel in the same plan, since a second branch would read the files again.
         """
-        rows = materialize(reduce(self._scan(reserved)))
-        files = self.compare_with_listing()
-        loaded = F.col("status") == objects.LOADED
-        loaded_files, all_files = files.agg(F.count_if(loaded), F.count("*")).first()
-        if loaded_files < all_files:
-            objects.log_unreadable(files, F.lit(self.location))
-        # Both sides are stored, so Spark broadcasts the keys only if they are truly few.
-        keys = files.where(loaded).select(F.col("object_key").alias(SOURCE))
-        return Load(rows.join(keys, SOURCE, "semi"), files, loaded_files)
-
-    def compare_with_listing(self) -> DataFrame:
-        """List the bucket again, and give every CSV file its status as in :class:`Load`."""
-        version = F.struct("size_bytes", "modified_at")
-        before = self.files.select("object_key", "status", version.alias("before"))
-        after = self._listing().select("object_key", version.alias("after"))
-        status = (
-            F.when(F.isnull("before"), "unlisted")
-            .when(F.col("status") != objects.LOADED, F.col("status"))
-            .when(F.isnull("after"), "vanished")
-            .when(F.col("after") != F.col("before"), "changed")
-            .otherwise(objects.LOADED)
-        )
-        return materialize(
-            before.join(after, "object_key", "full").select("object_key", status.alias("status"))
+        places = [F.array_position("header", name).cast("int") - 1 for name in reduction.columns]
+        # Of a repeated name only the first counts. Most headers have none, and skip this step.
+        firsts = F.expr(
+            "if(size(array_distinct(header)) = size(header), NULL,"
+            " transform(array_distinct(header), name -> int(array_position(header, name)) - 1))"
         )
-
-    def _listing(self) -> DataFrame:
-        return list_objects(self.spark, self.location).where(objects.object_kind() == "csv")
-
-    def _check_parts(self, parts: DataFrame) -> DataFrame:
-        bucket, part_bytes = Storage(self.spark).for_tasks(self.location), PART_BYTES
-
-        def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, root = bucket.open()
-            for batch in batches:
-                keys, starts = batch["object_key"].to_pylist(), batch["start"].to_pylist()
-                results = [
-                    _check_part(file_system, f"{root}/{key}", start, part_bytes)
-                    for key, start in zip(keys, starts)
-                ]
-                checked = pa.RecordBatch.from_pylist(results, _CHECKED_PART)
-                yield pa.record_batch(
-                    batch.columns + checked.columns, batch.schema.names + checked.schema.names
-                )
-
-        return parts.mapInArrow(
-            check, parts.schema.toNullable().add("head", "binary").add("is_utf8", "boolean")
+        rows = (
+            blocks.withColumns({"places": F.array(*places), "firsts": firsts})
+            .withColumn("raw", F.explode_outer("records"))
+            # Exploding one value keeps the optimizer from splitting the record again in the filter.
+            .withColumn("fields", F.explode(F.array(self._split(F.col("raw")))))
+            .selectExpr(
+                *(_KEY, _PART, _REPORT),
+                "if(firsts IS NULL, fields, transform(firsts, at -> nvl(get(fields, at), '')))"
+                f" AS {_FIELDS}",
+                *(
+                    f"nullif(get(fields, places[{number}]), '') AS {quoted(name)}"
+                    for number, name in enumerate(reduction.columns)
+                ),
+            )
         )
-
-    def _scan(self, reserved: tuple[str, ...]) -> DataFrame:
-        """The records of whatever CSV files the bucket holds now, read by the checked header."""
-        header = self.summary.header
-        if header is None:
-            raise ValueError(f"the CSV files in {self.location} have no common header")
-        names = column_names(header, (SOURCE, *reserved))
-        columns = {name: names[header.index(name)] for name in header}
-        schema = StructType([StructField(name, StringType()) for name in names])
-        # A file that vanishes must not fail the scan; the second listing reports it.
-        scanned = self.spark.read.options(
-            recursiveFileLookup=True, pathGlobFilter="*.csv", ignoreMissingFiles=True
-        ).csv(without_globs(self.location), schema, header=True, escape='"')
-        records = scanned.select(
-            self._object_key(scanned).alias(SOURCE), *map(quoted, columns.values())
+        if reduction.keep is not None:
+            rows = rows.where(F.isnotnull(_PART) | reduction.keep)
+        if not reduction.unique:
+            return rows
+        keys = [*map(quoted, reduction.unique), _KEY, _PART]
+        return keep_first(rows, keys, [*reduction.prefer, _FIELDS])
+
+
+def _with_quote_state(counted: DataFrame) -> DataFrame:
+    """A part starts within a quoted field if the parts before it hold an odd number of quotes."""
+    before = (
+        Window.partitionBy("object_key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    is_known = F.count_if(F.isnull("quotes")).over(before) == 0
+    is_odd = F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2 == 1
+    return counted.withColumn("in_quotes", F.when(is_known, is_odd)).drop("quotes")
+
+
+def _file_statuses(reports: DataFrame) -> DataFrame:
+    """The ``table`` of :class:`Files`. A file is loaded only if every one of its parts was."""
+    rank = F.array_position(F.lit([*FAULTS, LOADED]), F.col("status"))
+    files = (
+        reports.select(F.col(_KEY).alias("object_key"), _PART, f"{_REPORT}.*")
+        .groupBy("object_key")
+        .agg(
+            F.min(F.struct(rank, _PART, "status", "error")).alias("worst"),
+            F.max("header").alias("header"),
+            F.sum("record_count").alias("record_count"),
         )
-        records = records.where(~hidden_from_spark(SOURCE))
-        if 0 < self.summary.skipped_files <= FEW_SKIPPED_FILES:
-            skipped = self.files.where(F.col("status") != objects.LOADED).select("object_key")
-            records = records.where(~F.col(SOURCE).isin([key for (key,) in skipped.collect()]))
-        if self.summary.hidden_files:
-            hidden = self.files.where(hidden_from_spark() & (F.col("status") == objects.LOADED))
-            files = objects.csv_files(fetch_bodies(hidden.select("object_key"), self.location))
-            records = records.union(objects.named_records(files, columns, ["object_key"]))
-        return records
-
-    def _object_key(self, scanned: DataFrame) -> Column:
-        """Each row's object key. A filter on it prunes whole files before they are opened."""
-        root = Storage(self.spark).uri(self.location).partition(":")[2].strip("/") + "/"
-        path = scanned.metadataColumn("_metadata")["file_path"]
-        key = F.substr(path, F.instr(path, root) + len(root))
-        return F.when(key.contains("%"), percent_decode(key)).otherwise(key)
-
-
-def _check_part(file_system, path: str, start: int, length: int) -> dict:
-    """Whether the characters that begin in a part are UTF-8, and the header if it is the first.
-
-    Both are null if the file cannot be opened.
-    """
-    try:
-        with file_system.open_input_file(path) as file:
-            stream, lines = io.BufferedReader(file), []
-            while start == 0 and not (
-                lines and lines[-1].strip(_HEADER_PADDING)
-            ) and stream.peek(1):
-                lines.append(stream.readline())
-            return {
-                "head": None if start else b"".join(lines),
-                "is_utf8": _is_utf8(stream, start, length),
-            }
-    except (FileNotFoundError, PermissionError):
-        return {}
-
-
-def _is_utf8(stream: io.BufferedReader, start: int, length: int) -> bool:
-    def boundary(offset: int) -> int:
-        """The end of the character that ``offset`` may have cut, at most three bytes on."""
-        stream.seek(offset)
-        following = stream.read(3) if offset else b""
-        return offset + len(following) - len(following.lstrip(_CONTINUATION_BYTES))
-
-    size = stream.seek(0, io.SEEK_END)
-    end, start = boundary(min(start + length, size)), boundary(min(start, size))
-    decoder = codecs.getincrementaldecoder("utf-8")()
-    stream.seek(start)
-    try:
-        for offset in range(start, end, _BLOCK_BYTES):
-            decoder.decode(stream.read(min(_BLOCK_BYTES, end - offset)))
-        decoder.decode(b"", final=True)
-    except UnicodeDecodeError:
-        return False
-    return True
+    )
+    is_whole, has_header = F.col("worst.status") == LOADED, F.isnotnull("header")
+    is_empty = is_whole & ~has_header
+    return files.select(
+        "object_key",
+        F.when(is_empty, "empty").otherwise(F.col("worst.status")).alias("status"),
+        F.when(is_empty, "it has no header").otherwise(F.col("worst.error")).alias("error"),
+        F.when(is_whole, F.col("header")).alias("header"),
+        F.when(is_whole & has_header, F.col("record_count")).alias("record_count"),
+    )
+
+
+def _measured(statuses: DataFrame) -> Files:
+    table, found = materialize_measured(
+        statuses,
+        loaded=F.count("header"),
+        files=F.count("*"),
+        least=F.min(F.to_json("header")),
+        greatest=F.max(F.to_json("header")),
+    )
+    is_shared = found["loaded"] and found["least"] == found["greatest"]
+    header = json.loads(found["least"]) if is_shared else None
+    return Files(table, found["loaded"], found["files"] - found["loaded"], header)

@@ -61,11 +61,15 @@ def readable_csv_files(objects: DataFrame) -> DataFrame:
 
 
 def log_unreadable(files: DataFrame, bucket: Column) -> None:
-    """Log an error for each file that did not load; beyond ``LOGGED_FILES``, their number."""
-    unreadable = files.where(F.col("status") != LOADED).select(bucket, "object_key", "status")
+    """Log each file that did not load, with its ``error`` if there is such a column.
+
+    Beyond ``LOGGED_FILES``, only their number is logged.
+    """
+    reason = F.concat_ws(": ", *(name for name in ("status", "error") if name in files.columns))
+    unreadable = files.where(F.col("status") != LOADED).select(bucket, "object_key", reason)
     named = unreadable.take(LOGGED_FILES + 1)
-    for name, key, status in named[:LOGGED_FILES]:
-        log.error("Skipped %s in %s: %s", key, name, status)
+    for name, key, why in named[:LOGGED_FILES]:
+        log.error("Skipped %s in %s: %s", key, name, why)
     if len(named) > LOGGED_FILES:
         log.error("Skipped %d more files; see their status", unreadable.count() - LOGGED_FILES)
 

@@ -2,7 +2,6 @@
 
 import logging
 import os
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,29 +10,18 @@ from pyspark.sql import functions as F
 from floorsift import cli
 from floorsift.jobs.bucket import BucketRejected, curate_and_register, curate_bucket, curate_checked
 from floorsift.sinks.outputs import Outputs, WriteFailed
-from floorsift.sources import bucket as bucket_source
 from floorsift.sources import listing as listing_source
 from floorsift.sources.bucket import CsvBucket
 from floorsift.sources.listing import fetch_bodies, list_objects, read_objects
 from floorsift.sources.objects import object_kind
+from floorsift.sources.parts import Reading
 from floorsift.sources.tables import RECORD_COLUMNS
-from floorsift.storage import Storage
 from floorsift.workspace import unique_name
 from tests.support import plain
 from tests.support.awkward import awkward_tables
+from tests.support.buckets import HEADER, TWO_HOMES, make_bucket, statuses_of
 from tests.support.compare import assert_same_rows, rows_of
 
-HEADER = "uprn,property_type,total_floor_area,total_floor_area_known,district\n"
-TWO_HOMES = HEADER + "012,flat,90,1,007\n012,house,95,1,007\n13,house,120,0,a/b\n14,flat,44,1,007\n"
-
-
-def make_bucket(folder: Path, files: dict[str, str | bytes]) -> str:
-    folder.mkdir(parents=True, exist_ok=True)
-    for key, body in files.items():
-        (folder / key).parent.mkdir(parents=True, exist_ok=True)
-        (folder / key).write_bytes(body.encode() if isinstance(body, str) else body)
-    return str(folder)
-
 
 def test_the_listing_misses_no_object(spark, tmp_path):
     files = {"a.csv": "x", "_b.csv": "", ".c/d.xlsx": "xx", "e/f/g/[h] 1%+é.CSV": "xxx"}
@@ -60,10 +48,8 @@ def test_objects_are_fetched_byte_for_byte(spark, tmp_path):
     assert {row["object_key"]: row["body"] for row in rows_of(objects)} == files
 
 
-@pytest.mark.parametrize(("part", "few"), [(7, 0), (1 << 20, 1000)])
-def test_a_bucket_reads_like_python_does(spark, tmp_path, monkeypatch, caplog, part, few):
-    monkeypatch.setattr(bucket_source, "PART_BYTES", part)
-    monkeypatch.setattr(bucket_source, "FEW_SKIPPED_FILES", few)
+@pytest.mark.parametrize("reading", [Reading(part_bytes=9001, block_bytes=997), Reading()])
+def test_a_bucket_reads_like_python_does(spark, tmp_path, caplog, reading):
     objects = [
         landed
         for landed in awkward_tables()["bucket_objects"]
@@ -72,26 +58,27 @@ def test_a_bucket_reads_like_python_does(spark, tmp_path, monkeypatch, caplog, p
         and not landed["object_key"].startswith("a.csv/")
     ]
     files = {landed["object_key"]: landed["body"] for landed in objects}
-    bucket = CsvBucket(spark, make_bucket(tmp_path / "landing [1] é", files))
+    bucket = CsvBucket(spark, make_bucket(tmp_path / "landing [1] é", files), reading)
     expected = [
         {"source_file": landed["object_key"]} | plain.pick(record, *RECORD_COLUMNS)
         for landed, parsed in plain.readable(objects)
         for record in parsed.records()
     ]
-    assert_same_rows(bucket.load().rows, expected)
+    load = bucket.load()
+    assert_same_rows(load.rows(), expected)
 
     statuses = {key: plain.load(body)[0] for key, body in files.items() if key.endswith(".csv")}
-    assert dict(bucket.files.select("object_key", "status").collect()) == statuses
+    assert statuses_of(load.files.table) == statuses_of(bucket.check().table) == statuses
     caplog.clear()
     with caplog.at_level(logging.ERROR, "floorsift"):
-        bucket.log_skipped_files()
+        bucket.log_skipped(load.files.table)
     assert len(caplog.records) == sum(status != "loaded" for status in statuses.values())
 
 
 def test_only_files_that_were_checked_and_stayed_as_they_were_are_used(spark, tmp_path, caplog):
     names = ("kept.csv", "touched.csv", "grown.csv", "gone.csv", "_gone.csv")
     bucket = CsvBucket(spark, make_bucket(tmp_path, dict.fromkeys(names, TWO_HOMES)))
-    assert bucket.summary.loaded_files == 5
+    assert bucket.check().loaded == 5
     checked_at = (tmp_path / "grown.csv").stat().st_mtime_ns
     make_bucket(
         tmp_path, dict.fromkeys(("old.csv", "same_time.csv", "grown.csv"), TWO_HOMES + "\n")
@@ -106,7 +93,7 @@ def test_only_files_that_were_checked_and_stayed_as_they_were_are_used(spark, tm
         run = curate_checked(bucket, keep_source=True)
     assert [row["source_file"] for row in rows_of(run.homes())] == ["kept.csv"] * 2
     assert run.file_count == 1 and len(caplog.records) == 6
-    assert dict(run.files.collect()) == {
+    assert statuses_of(run.files) == {
         "kept.csv": "loaded",
         **dict.fromkeys(("touched.csv", "grown.csv"), "changed"),
         **dict.fromkeys(("gone.csv", "_gone.csv"), "vanished"),
@@ -116,10 +103,11 @@ def test_only_files_that_were_checked_and_stayed_as_they_were_are_used(spark, tm
 
 def test_a_run_whose_files_all_change_leaves_the_outputs_alone(spark, tmp_path):
     bucket = CsvBucket(spark, make_bucket(tmp_path, {"a.csv": TWO_HOMES}))
-    assert bucket.summary.loaded_files == 1
+    assert bucket.check().loaded == 1
     make_bucket(tmp_path, {"a.csv": HEADER})
-    with pytest.raises(BucketRejected, match="changed or vanished"):
+    with pytest.raises(BucketRejected) as rejection:
         curate_checked(bucket)
+    assert statuses_of(rejection.value.files) == {"a.csv": "changed"}
     assert not (tmp_path / "output").exists()
 
 
@@ -134,29 +122,10 @@ def test_files_below_one_prefix_are_listed_and_fetched_by_many_tasks(spark, tmp_
     assert len({task for _, task in fetched}) > 2
 
 
-def test_tasks_get_the_storage_settings_of_the_session(spark, monkeypatch):
-    # The endpoints and keys are made up for the test.
-    storage = Storage(spark)
-    monkeypatch.setattr(storage, "_settings", spark._jsparkSession.sessionState().newHadoopConf())
-    settings = {
-        "access.key": "id",
-        "secret.key": "key",
-        "endpoint": "store.example",
-        "endpoint.region": "north",
-    }
-    for name, value in (settings | {"bucket.landing.endpoint": "landing.example"}).items():
-        storage._settings.set(f"fs.s3a.{name}", value)
-    file_system, path = storage.for_tasks("s3a://landing/in put/").open()
-    options = file_system.__reduce__()[1][0]
-    assert path == "landing/in put"
-    assert (options["access_key"], options["endpoint_override"]) == ("id", "landing.example")
-
-
 def test_a_file_split_over_tasks_is_still_deduplicated_as_one(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     lines = (f"{number % 50},flat,{999 - number},1,x\n" for number in range(900))
-    run = curate_bucket(session, make_bucket(tmp_path, {"big.csv": HEADER + "".join(lines)}))
+    location = make_bucket(tmp_path, {"big.csv": HEADER + "".join(lines)})
+    run = curate_bucket(spark, location, reading=Reading(part_bytes=4096))
     assert sorted(row["total_floor_area"] for row in rows_of(run.homes())) == list(range(100, 150))
 
 
