@@ -22,20 +22,25 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorsift.functions.text import is_real_uprn, percent_decode
+from floorsift.functions.text import is_real_uprn
 from floorsift.operators.routing import DATASET
 from floorsift.sinks.parquet import read_parquet, write_parquet
-from floorsift.sources.listing import list_objects
+from floorsift.sources.listing import list_objects, spread
 from floorsift.sources.tables import read_table
-from floorsift.storage import Storage, join, without_globs
+from floorsift.storage import Storage, join
 from floorsift.workspace import materialize, new_folder
 
+_PARQUET_MAGIC = b"PAR1"
 _REPLACEMENT = r"\A(.*/|)\.([^/]+)\.replacement\z"
 
 
 @dataclass(frozen=True)
 class Erasure:
-    """Erasure from the Parquet files below ``store``, which need no common column but ``uprn``."""
+    """Erasure from the Parquet files below ``store``, which need no common column but ``uprn``.
+
+    That includes the folders that readers pass over: replaced outputs, earlier releases, and what
+    stopped writes left behind. Those lie beside the datasets, so name their common parent.
+    """
 
     spark: SparkSession
     store: str
@@ -44,20 +49,20 @@ class Erasure:
         """The ``object_key`` of every file that holds a requested ``uprn``, to be deleted next.
 
         Ids match as exact text; null and placeholder ids match nothing. No erased row is ever
-        copied, and a file that would be left empty gets no replacement.
+        copied, and a file that would be left empty gets no replacement. An unfinished file of a
+        stopped write cannot be searched, so it is listed as well. Any other that is unreadable
+        fails the erasure.
         """
         self.finish()
-        reader = self.spark.read.schema("uprn string").option("recursiveFileLookup", True)
-        scan = reader.parquet(without_globs(self.store))
-        root = Storage(self.spark).uri(self.store).partition(":")[2].strip("/") + "/"
-        path = scan.metadataColumn("_metadata")["file_path"]
-        affected = (
-            requested_rows(scan.select(path.alias("path"), "uprn"), requests)
-            .groupBy("path")
+        held = _ids_by_file(self.spark, self.store)
+        # The null id that marks an unfinished file is let through by a request of its own.
+        wanted = _real_ids(requests).union(self.spark.sql("SELECT string(NULL)")).toDF("wanted")
+        files = (
+            held.where(is_real_uprn("uprn") | F.isnull("uprn"))
+            .join(materialize(wanted), F.equal_null("uprn", "wanted"), "semi")
+            .groupBy("object_key")
             .agg(F.collect_set("uprn").alias("uprns"))
         )
-        key = percent_decode(F.substr("path", F.instr("path", root) + len(root)))
-        files = affected.select(key.alias("object_key"), "uprns")
         return _for_each_file(files, self.store, _write_replacement)
 
     def finish(self) -> None:
@@ -71,8 +76,7 @@ class Erasure:
 
 def requested_rows(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """The distinct ``rows`` whose ``uprn`` is a real id that someone asked to have erased."""
-    ids = requests.where(is_real_uprn("uprn")).select("uprn").distinct()
-    return rows.where(is_real_uprn("uprn")).distinct().join(ids, "uprn", "semi")
+    return rows.where(is_real_uprn("uprn")).distinct().join(_real_ids(requests), "uprn", "semi")
 
 
 def erase_properties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +129,44 @@ def _store_and_erase(
     )
 
 
+def _real_ids(requests: DataFrame) -> DataFrame:
+    return requests.where(is_real_uprn("uprn")).select("uprn").distinct()
+
+
+def _ids_by_file(spark: SparkSession, store: str) -> DataFrame:
+    """The ``object_key`` and each ``uprn`` of all Parquet files, by a listing that hides none."""
+    folder = Storage(spark).for_tasks(store)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = folder.open()
+        for batch in batches:
+            for key in batch["object_key"].to_pylist():
+                for ids in _ids_in(file_system, root, key):
+                    yield pa.record_batch({"object_key": pa.repeat(key, len(ids)), "uprn": ids})
+
+    # A replacement that waits beside its file is written anew whenever that file is affected.
+    is_waiting = F.col("object_key").rlike(r"(?:\A|/)\.[^/]+\.(?:replacement|partial)\z")
+    files = list_objects(spark, store).where(~is_waiting & (F.col("size_bytes") > 0))
+    return spread(files.select("object_key")).mapInArrow(read, "object_key string, uprn string")
+
+
+def _ids_in(file_system: FileSystem, root: str, key: str) -> Iterator[pa.Array]:
+    """Batches of a file's ids; none unless it is Parquet, and one null if it is unfinished."""
+    with file_system.open_input_file(join(root, key)) as file:
+        if file.read_at(len(_PARQUET_MAGIC), 0) != _PARQUET_MAGIC:
+            return
+        try:
+            source = pq.ParquetFile(file)
+        except pa.ArrowInvalid as error:
+            if "_temporary" not in key.split("/"):
+                raise ValueError(f"{key} cannot be searched: {error}") from error
+            yield pa.nulls(1, pa.string())
+            return
+        if "uprn" in source.schema_arrow.names:
+            for batch in source.iter_batches(columns=["uprn"]):
+                yield batch["uprn"].drop_null().unique().cast(pa.string())
+
+
 def _for_each_file(files: DataFrame, store: str, action: Callable[..., None]) -> DataFrame:
     """Call ``action(file_system, path, **other_columns)`` in tasks. It must bear repeating."""
     spark = files.sparkSession
@@ -149,6 +191,8 @@ def _hidden(path: str, suffix: str = "replacement") -> str:
 
 def _write_replacement(file_system: FileSystem, path: str, uprns: list[str]) -> None:
     """Copy the other rows, a batch at a time. The copy takes its name only once it is whole."""
+    if not uprns:
+        return
     erased = pa.array(uprns, pa.string())
 
     def stays(ids: pa.Array) -> pa.Array:

@@ -17,17 +17,22 @@ from floorsift.workspace import materialize, new_folder
 
 _FILE = ("object_id", "bucket_name")
 _RAW_FIELDS = "_raw_fields"
-# The commonest header names become columns. Any others are kept together in a map.
-MAX_COLUMNS = 500
-OTHER_FIELDS = "other_fields"
+# Every header name becomes a column. Beyond this many, Spark could no longer plan the write.
+MAX_COLUMNS = 10_000
+
+
+class TooManyColumns(ValueError):
+    """The usable files have more than ``MAX_COLUMNS`` different names. Nothing has been written."""
 
 
 def curate_by_name(landed: DataFrame, outputs: Outputs, curation: Curation = STANDARD) -> DataFrame:
     """Curate objects with their columns aligned by trimmed, lower-cased name; return the homes.
 
-    The datasets get the columns of all used files; beyond ``MAX_COLUMNS``, the rarest go by name
-    into the map ``other_fields``. Files that lack a required column are listed in ``set_aside``
-    with what they lack.
+    The datasets get the columns of all used files. Files that lack a required column are listed in
+    ``set_aside`` with what they lack.
+
+    Raises:
+        TooManyColumns: rather than leave a column out.
     """
     files = (
         objects.readable_csv_files(landed)
@@ -36,17 +41,11 @@ def curate_by_name(landed: DataFrame, outputs: Outputs, curation: Curation = STA
     )
     usable = F.size("missing_columns") == 0
     headers = materialize(files.select(*_FILE, "object_key", "header", "missing_columns"))
+    names = _all_names(headers.where(usable))
     replace_folder(headers.where(~usable).drop("header"), outputs.location("set_aside"))
 
-    names, has_others = _common_names(headers.where(usable))
-    columns = dict(zip(names, column_names(names, (*_FILE, DATASET, _RAW_FIELDS, OTHER_FIELDS))))
+    columns = dict(zip(names, column_names(names, (*_FILE, DATASET, _RAW_FIELDS))))
     keep = [*_FILE, objects.first_of_each_name("fields").alias(_RAW_FIELDS)]
-    if has_others:
-        entries = F.transform(
-            "header", lambda name, at: F.struct(name, F.nullif(F.get("fields", at), F.lit("")))
-        )
-        by_name = F.map_from_entries(objects.first_of_each_name(entries))
-        keep.append(F.map_filter(by_name, lambda name, _: ~name.isin(names)).alias(OTHER_FIELDS))
     records = objects.named_records(files.where(usable), columns, keep)
     per_file = replace(curation, scope=("object_id",), prefer=(_RAW_FIELDS,))
     datasets = curation.route(per_file.survivors(records).drop(_RAW_FIELDS))
@@ -67,16 +66,16 @@ def curate_drifted_files(
     )
 
 
-def _common_names(files: DataFrame) -> tuple[list[str], bool]:
-    """The names that become columns, roughly in header order, and whether there are others."""
-    commonest = (
+def _all_names(files: DataFrame) -> list[str]:
+    """The names in the headers of ``files``, roughly in header order."""
+    names = (
         files.select(F.posexplode("header").alias("position", "name"))
         .groupBy("name")
-        .agg(F.min("position").alias("position"), F.count("*").alias("files"))
-        .orderBy(~F.col("name").isin(*REQUIRED_COLUMNS), F.desc("files"), "name")
+        .agg(F.min("position").alias("position"))
+        .orderBy("position", "name")
         .take(MAX_COLUMNS + 1)
     )
-    names = [
-        name for _, name in sorted((row.position, row.name) for row in commonest[:MAX_COLUMNS])
-    ]
-    return names or list(REQUIRED_COLUMNS), len(commonest) > MAX_COLUMNS
+    if len(names) > MAX_COLUMNS:
+        widest = files.agg(F.max_by("object_key", F.size("header"))).first()[0]
+        raise TooManyColumns(f"the files have over {MAX_COLUMNS} columns; the widest is {widest}")
+    return [row.name for row in names] or list(REQUIRED_COLUMNS)

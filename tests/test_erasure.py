@@ -4,7 +4,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from floorsift.catalog.releases import Releases
+from floorsift.jobs.bucket import curate_and_release, curate_bucket
 from floorsift.jobs.erasure import Erasure
+from floorsift.workspace import unique_name
+from tests.support.buckets import HEADER, make_bucket
 
 FILES = {
     "day=1/mixed.parquet": ["12", "012", "12 ", None, "000", "34", "34", "12"],
@@ -63,3 +67,20 @@ def test_a_restart_completes_a_stopped_erasure_even_with_more_requests(spark, st
     complete(spark, store, prepare(spark, store, ["12", "78", "90"]))
     assert ids_in_any_file(store) == [uprn for uprn in REMAINING if uprn != "90"]
     assert spark.read.parquet(str(store)).count() == len(REMAINING) - 1
+
+
+def test_replaced_outputs_releases_and_leftovers_are_erased_too(spark, tmp_path):
+    location = make_bucket(tmp_path, {"a.csv": f"{HEADER}4711471,flat,90,1,x\n56,flat,90,1,x\n"})
+    for _ in range(2):
+        curate_bucket(spark, location)
+    curate_and_release(Releases(spark, f"{location}/output", unique_name("erased")), location)
+    # Made up for the test: the start of a Parquet file, as a killed task would leave it.
+    output = tmp_path / "output"
+    make_bucket(output, {"flats/_temporary/0/part-0.parquet": b"PAR1 4711471"})
+
+    keys = prepare(spark, output, ["4711471"])
+    assert [key.split("/")[0] for key in keys] == ["_releases", "_replaced", "flats", "flats"]
+    complete(spark, output, keys)
+    assert not any(b"4711471" in body for body in contents(output).values())
+    tables = [pq.ParquetFile(path).read() for path in output.rglob("*.parquet")]
+    assert [uprn for table in tables for uprn in table["uprn"].to_pylist()] == ["56"] * 3
