@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -49,10 +49,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets several plans share one computation, and gives the optimizer
     the table's true size when it decides what is small enough to broadcast.
     """
-    spark = rows.sparkSession
-    path = join(_scratch_folder(spark), _SCOPE.get(), unique_name("table"))
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(without_globs(path))
+    return _store(rows, _SCOPE.get())
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``step`` returns, and then delete the scratch tables that it made on the way."""
+    outer = _SCOPE.get()
+    with scratch_scope(spark):
+        return _store(step(), outer)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -88,5 +92,12 @@ def clear_scratch(spark: SparkSession) -> None:
     Storage(spark).delete(_scratch_folder(spark))
 
 
+def _store(rows: DataFrame, scope: str) -> DataFrame:
+    spark = rows.sparkSession
+    path = join(_scratch_folder(spark), scope, unique_name("table"))
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(without_globs(path))
+
+
 def _scratch_folder(spark: SparkSession) -> str:
     return join(shared_folder(spark), _PROCESS_FOLDER, "scratch")

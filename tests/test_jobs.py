@@ -20,7 +20,7 @@ from floorsift.sinks.parquet import read_parquet, store
 from floorsift.sinks.sizing import FileSizing
 from floorsift.sources.tables import read_table
 from floorsift.storage import Storage
-from floorsift.workspace import materialize, scratch_scope, unique_name
+from floorsift.workspace import materialize, materialize_step, scratch_scope, unique_name
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.stops import Stopped
 from tests.support.tables import frame, read_rows, record
@@ -209,6 +209,12 @@ def test_a_scratch_scope_releases_only_its_own_tables(spark):
     assert not Storage(spark).exists(file) and outer.count() == 3
 
 
+def test_a_step_keeps_its_result_and_releases_what_led_to_it(spark):
+    made = []
+    result = materialize_step(spark, lambda: made.append(materialize(spark.range(3))) or made[0])
+    assert result.count() == 3 and not Storage(spark).exists(made[0].inputFiles()[0])
+
+
 def test_a_stopped_migration_is_completed_and_a_finished_one_changes_no_file(
     spark, tmp_path, monkeypatch
 ):
