@@ -6,7 +6,7 @@ An *anchor* ``(x, y)`` says that the same words start at ``x`` in one text and `
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, repeat
 from math import ceil
 from typing import NamedTuple
 
@@ -14,10 +14,14 @@ import numpy as np
 
 # A chain gains this for each anchor, and loses one for each word passed in either text.
 ANCHOR_REWARD = 128
+# It also gains this for each word of an anchor, which more than pays for passing that word.
+WORD_REWARD = 3
 # An extension gains one for each matching word and loses this for each edit.
 _LENIENT_EDIT_COST = 2
 # Beyond the ends of a stretch, it gives up once it is this many edits behind its best score.
 _DROP_EDITS = 6
+# Long runs of equal words are passed this many at a time.
+_STRIDE = 16
 
 
 class Alignment(NamedTuple):
@@ -29,10 +33,12 @@ class Alignment(NamedTuple):
 
     def reaches(self, min_similarity: float) -> bool:
         longer = max(self.end - self.first, self.source_end - self.source_first)
-        return self.edits <= _edits_allowed(longer, min_similarity)
+        return self.edits <= edits_allowed(longer, min_similarity)
 
 
-def chain_anchors(xs: Sequence[int], ys: Sequence[int]) -> Iterator[list[int]]:
+def chain_anchors(
+    xs: Sequence[int], ys: Sequence[int], lengths: Sequence[int] = ()
+) -> Iterator[list[int]]:
     """Split anchors, sorted by rising ``x`` and then falling ``y``, into chains, the best first.
 
     A chain rises in both texts. Its gap cost is linear, so the best predecessor of an anchor is the
@@ -42,16 +48,17 @@ def chain_anchors(xs: Sequence[int], ys: Sequence[int]) -> Iterator[list[int]]:
     ranks = sorted(set(ys))
     tree = [(0, -1)] * (len(ranks) + 1)
     scores, previous = [], []
-    for anchor, (x, y) in enumerate(zip(xs, ys)):
+    for anchor, (x, y, length) in enumerate(zip(xs, ys, lengths or repeat(0))):
+        reward = ANCHOR_REWARD + WORD_REWARD * length
         rank = node = bisect_left(ranks, y)
         best = (x + y, -1)
         while node:
             if tree[node] > best:
                 best = tree[node]
             node &= node - 1
-        scores.append(best[0] - x - y + ANCHOR_REWARD)
+        scores.append(best[0] - x - y + reward)
         previous.append(best[1])
-        entry, node = (best[0] + ANCHOR_REWARD, anchor), rank + 1
+        entry, node = (best[0] + reward, anchor), rank + 1
         while node < len(tree) and tree[node] < entry:
             tree[node] = entry
             node += node & -node
@@ -83,8 +90,6 @@ def align_chain(
     The gaps between the anchors are aligned, and each stretch that is similar enough as a whole is
     extended at its ends. An anchor that this leaves out is searched around on its own.
     """
-    if not _may_share_passage(words, source, min_similarity, min_words):
-        return
     cost = min(_LENIENT_EDIT_COST, min_similarity / max(1 - min_similarity, 1e-9))
     covered = np.zeros(len(words), bool)
     for stretch in _stretches(words, source, anchors, min_similarity):
@@ -125,10 +130,11 @@ def edit_distance(words: Sequence[int], source: Sequence[int]) -> int:
 
 
 def _equal_words(words: list[int], source: list[int], x: int, y: int) -> int:
-    taken, limit = 0, min(len(words) - x, len(source) - y)
-    while taken < limit and words[x + taken] == source[y + taken]:
-        taken += 1
-    return taken
+    first, limit = x, x + min(len(words) - x, len(source) - y)
+    while x < limit and words[x] == source[y]:
+        step = _STRIDE if words[x : x + _STRIDE] == source[y : y + _STRIDE] else 1
+        x, y = x + step, y + step
+    return max(min(x, limit) - first, 0)
 
 
 def _stretches(
@@ -137,7 +143,9 @@ def _stretches(
     """The longest series of a chain's unchanged runs that, with their gaps, are similar enough."""
     runs, end, source_end, edits = [], 0, 0, 0
     for x, y in anchors:
-        if x >= end and y >= source_end and (length := _equal_words(words, source, x, y)):
+        overlap = max(end - x, source_end - y, 0)
+        x, y = x + overlap, y + overlap
+        if length := _equal_words(words, source, x, y):
             edits += edit_distance(words[end:x], source[source_end:y]) if runs else 0
             end, source_end = x + length, y + length
             runs.append((x, end, y, source_end, edits))
@@ -145,7 +153,7 @@ def _stretches(
     reached = 0
     for x, _, y, _, before in runs:
         longer = np.maximum(ends[reached:] - x, source_ends[reached:] - y)
-        fits = np.flatnonzero(totals[reached:] - before <= _edits_allowed(longer, min_similarity))
+        fits = np.flatnonzero(totals[reached:] - before <= edits_allowed(longer, min_similarity))
         if fits.size:
             reached += fits[-1] + 1
             _, end, _, source_end, edits = runs[reached - 1]
@@ -154,7 +162,7 @@ def _stretches(
             return
 
 
-def _edits_allowed(longer: np.ndarray | int, min_similarity: float) -> np.ndarray | float:
+def edits_allowed(longer: np.ndarray | int, min_similarity: float) -> np.ndarray | float:
     # The addition keeps rounding from excluding a passage that is exactly at the limit.
     return longer * (1 - min_similarity) + 1e-9
 
@@ -163,7 +171,7 @@ def _may_share_passage(
     words: list[int], source: list[int], min_similarity: float, min_words: int
 ) -> bool:
     """An edit breaks at most two pairs of neighbouring words, so a passage keeps many of them."""
-    least = min_words - 1 - 2 * _edits_allowed(min_words, min_similarity)
+    least = min_words - 1 - 2 * edits_allowed(min_words, min_similarity)
     shared = list(filter(set(pairwise(source)).__contains__, pairwise(words)))
     return len(shared) >= least and (Counter(shared) & Counter(pairwise(source))).total() >= least
 
@@ -176,11 +184,11 @@ def _best_through(
     near, source_near = words[max(x - core, 0) : x + core], source[max(y - core, 0) : y + core]
     if not _may_share_passage(near, source_near, min_similarity, min_words):
         return None
-    most_edits = int(_edits_allowed(core, min_similarity))
+    most_edits = int(edits_allowed(core, min_similarity))
     lefts = _reaches(words[:x][::-1], source[:y][::-1], most_edits)
     rights = _reaches(words[x:], source[y:], most_edits)
     taken, source_taken, edits = lefts[:, :, None] + rights[:, None, :]
-    allowed = _edits_allowed(np.maximum(taken, source_taken), min_similarity)
+    allowed = edits_allowed(np.maximum(taken, source_taken), min_similarity)
     fits = (taken >= min_words) & (edits <= allowed) & (rights[0] > 0)
     if not fits.any():
         return None

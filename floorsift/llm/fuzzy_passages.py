@@ -1,53 +1,53 @@
 """Passages that repeat across documents with small changes, found by collinear chaining.
 
-Anchors between two documents are chained in order, with a cost for gaps, and the words around each
-chain are fetched from both documents and aligned. This is done in two passes.
-
-1. A quick pass settles most copies. Its seeds are the five-word grams that are minimisers. Each is
-   joined to its first holder, to the holder before it, and to the first holder with the same
-   *sequel*, the ``min_words`` from the seed on.
-2. A thorough pass takes the words that are left (see :mod:`floorsift.llm.open_stretches`). Its
-   seeds are all grams of a length that no passage can lack, and even a single anchor is aligned.
-
-Every reported passage is verified by its alignment.
+1. Every gram of the corpus is a seed, and grams are so short that no passage can lack one. Each is
+   joined to its first holder (:mod:`floorsift.llm.seed_join`), which gives shared runs of words.
+2. The first holders of a passage's parts may be other documents than the first that has all of it.
+   So where the runs leave a window open (:mod:`floorsift.llm.shared_runs`), a second join takes
+   spaced seeds that span the window. Documents that share only a shorter run, such as a notice,
+   have no such seed in common, and are never paired.
+3. The runs between two documents are chained in order, with a cost for gaps.
+4. The words around each chain are fetched from both documents and aligned.
+
+The work is linear in the words of the corpus. Every reported passage is verified by its alignment.
+One that shares none of its grams with a third document is always aligned. One whose parts earlier
+documents hold is missed if its edits break every spaced seed that would tell them from its source.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorsift.llm.alignment import align_chain, chain_anchors, longest_core
+from floorsift.llm.alignment import align_chain
 from floorsift.llm.groups import map_groups, releasing_shuffles, with_slices
-from floorsift.llm.open_stretches import open_anchors
-from floorsift.llm.passages import DOCUMENT, MIN_WORDS, identified_texts, short_hashes
+from floorsift.llm.passages import DOCUMENT, MIN_WORDS
+from floorsift.llm.seed_join import AddressedWords, SeedJoin, word_hashes
+from floorsift.llm.shared_runs import SharedRuns, spaced_shapes, sure_seed_words
 from floorsift.llm.words import (
     FOLD,
-    Words,
     binary_array,
     gram_hashes,
-    minimisers,
     offsets_of,
     ranges,
     slices_by_weight,
-    text_chunks,
 )
-from floorsift.workspace import materialize
+from floorsift.operators.joins import skew_join
+from floorsift.workspace import materialize, materialize_measured, materialize_step
 
-_SOURCE = ["source_doc_id", "source_hash"]
-_PAIR = [*DOCUMENT, *_SOURCE]
-_CHAIN_COLUMNS = (*_PAIR, "first", "end", "source_first", "source_end")
-_PASSAGE_COLUMNS = (
+_CHAINS = "first long, end long, source_first long, source_end long, anchors binary"
+_EXCERPTS = (
+    "chain long, is_source boolean, anchors binary, doc_id long, text_hash long, first long, "
+    "words binary"
+)
+_PASSAGE_COLUMNS = [
     *(*DOCUMENT, "first_word", "end_word"),
     *("source_doc_id", "source_first_word", "source_end_word", "edits"),
-)
-_ALIGNED_COLUMNS = [
-    *("chain", "first_word", "end_word"),
-    *("source_first_word", "source_end_word", "edits"),
 ]
 _EXCERPT_WORDS_AT_ONCE = 1 << 20
 
@@ -56,18 +56,18 @@ _EXCERPT_WORDS_AT_ONCE = 1 << 20
 class FuzzyMatch:
     """A passage has ``min_words`` and ``min_similarity``: one less its edits per word.
 
-    The next three settings only divide the work between the passes. In the quick one, any
-    ``window_words`` that are unchanged share a seed of ``seed_words``, and a chain is aligned if
-    its seeds span ``min_chain_words``, or if one has the same sequel in both documents. A seed or a
-    document that is wanted over ``slice_rows`` times is spread over several tasks.
+    The other settings change no result. A document that over ``slice_rows`` chains want is spread
+    over several tasks, and a task works on about ``batch_seeds`` at a time.
     """
 
     min_words: int = MIN_WORDS
     min_similarity: float = 0.8
-    seed_words: int = 5
-    window_words: int = 14
-    min_chain_words: int = 12
-    slice_rows: int = 4_096
+    slice_rows: int = 512
+    batch_seeds: int = 1 << 20
+
+    def __post_init__(self) -> None:
+        if self.min_words < 2 or not 0 < self.min_similarity <= 1:
+            raise ValueError("a passage needs two words, and a similarity above 0 and at most 1")
 
 
 def find_fuzzy_passages(documents: DataFrame, match: FuzzyMatch = FuzzyMatch()) -> DataFrame:
@@ -75,237 +75,161 @@ def find_fuzzy_passages(documents: DataFrame, match: FuzzyMatch = FuzzyMatch())
 
     Returns ``doc_id``, ``text_hash``, ``first_word`` and ``end_word`` (exclusive), the like of the
     source, the word ``edits`` between the two and their ``similarity``. A passage may be listed
-    for two sources; :func:`remove_passages` cuts all out. Words are separated by ASCII white space,
-    with A to Z in lower case. Repeats within one id do not count, a repeated row is reported once,
-    and rows without an id or a text take no part.
+    for several sources, though not for all that hold it; :func:`remove_passages` cuts all out.
+    Words are separated by ASCII white space, with A to Z in lower case. Repeats within one id do
+    not count, a repeated row is reported once, and rows without an id or a text take no part.
     """
-    texts = identified_texts(documents)
-    seeds = materialize(
-        texts.mapInArrow(
-            partial(_seeds, match=match),
-            "doc_id long, text_hash long, x int, seed long, sequel int",
-        )
-    )
+
+    def search() -> DataFrame:
+        corpus = AddressedWords.of(documents)
+        chains = _per_document(shared_runs(corpus, match), _chains, _CHAINS, corpus, match)
+        numbered = materialize(chains.withColumn("chain", F.monotonically_increasing_id()))
+        return map_groups(
+            _excerpts(corpus, numbered, match),
+            ["chain"],
+            partial(_align, match=match),
+            ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS),
+            order=["is_source"],
+        ).distinct()
+
     with releasing_shuffles(documents.sparkSession):
-        quick = _passages(texts, _anchors(seeds, match.slice_rows), match, match.min_words)
-        anchors = open_anchors(
-            texts, quick, match.min_words, match.min_similarity, match.slice_rows
-        )
-        core = longest_core(match.min_words, match.min_similarity)
-        thorough = _passages(texts, anchors, replace(match, min_chain_words=0), core)
+        passages = materialize_step(documents.sparkSession, search)
     longer = F.greatest(
         F.col("end_word") - F.col("first_word"),
         F.col("source_end_word") - F.col("source_first_word"),
     )
-    return quick.union(thorough).distinct().withColumn("similarity", 1 - F.col("edits") / longer)
-
-
-def _passages(texts: DataFrame, anchors: DataFrame, match: FuzzyMatch, margin: int) -> DataFrame:
-    """Chain ``anchors``, and align each chain with ``margin`` words on either side of it."""
-    found = map_groups(
-        anchors,
-        _PAIR,
-        partial(_chains, match=match, margin=margin),
-        ", ".join(f"{name} long" for name in _CHAIN_COLUMNS) + ", anchors binary",
-        order=["x", F.desc("y")],
-    )
-    chains = materialize(found.withColumn("chain", F.monotonically_increasing_id()))
-    passages = map_groups(
-        _excerpts(texts, chains, match.slice_rows),
-        ["chain"],
-        partial(_align, match=match),
-        ", ".join(f"{name} long" for name in _ALIGNED_COLUMNS),
-        order=["is_source"],
-    )
-    return materialize(
-        passages.join(chains.select("chain", *_PAIR), "chain").select(*_PASSAGE_COLUMNS)
+    return passages.withColumn("similarity", 1 - F.col("edits") / longer)
+
+
+def shared_runs(corpus: AddressedWords, match: FuzzyMatch) -> DataFrame:
+    """The anchors of both joins: ``address``, ``source``, ``length`` and ``is_spaced``."""
+    width = sure_seed_words(match.min_words, match.min_similarity)
+    grams = SeedJoin(corpus, partial(_grams, width), width, corpus.total_words, match.batch_seeds)
+    plain = grams.runs(corpus.table).withColumn("is_spaced", F.lit(False))
+
+    schema = "origin long, first long, count long, is_open boolean"
+    shapes = spaced_shapes(match.min_words, match.min_similarity)
+    windows, found = materialize_measured(
+        _per_document(plain, SharedRuns.windows, schema, corpus, match)
+        .groupBy("origin")
+        .agg(
+            F.collect_list(F.struct("first", "count", "is_open")).alias("windows"),
+            F.sum(F.col("count") * F.when(F.col("is_open"), len(shapes)).otherwise(1)).alias("n"),
+        ),
+        seeds=F.sum("n"),
     )
+    if not found["seeds"]:
+        return plain
+    spaced = SeedJoin(corpus, partial(_spaced_seeds, shapes), 2, found["seeds"], match.batch_seeds)
+    runs = spaced.runs(corpus.table.join(windows, "origin"), seeds_per_word=len(shapes) // 2)
+    return plain.union(runs.withColumn("is_spaced", F.lit(True)))
 
 
-def _anchors(seeds: DataFrame, slice_rows: int) -> DataFrame:
-    """Join each seed to its first holder, the holder before it, and the first with its sequel.
+def _grams(width: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    words, bounds = word_hashes(rows)
+    counts = np.maximum(np.diff(bounds) - width + 1, 0)
+    grams = gram_hashes(words.astype(np.uint64), width)
+    return grams[ranges(bounds[:-1], counts)], ranges(rows["origin"].to_numpy(), counts)
 
-    The last is needed only if the others have another sequel. An anchor is ``sure`` if its two
-    sequels agree. A crowded seed is sliced by document, and the leaders of its slices meet in turn.
-    """
-    source = F.struct(
-        F.col("doc_id").alias("source_doc_id"),
-        F.col("text_hash").alias("source_hash"),
-        F.col("x").alias("y"),
-    )
-    has_sequel = F.col("sequel").isNotNull()
-
-    def holders(*keys: str) -> WindowSpec:
-        return Window.partitionBy(*keys).orderBy(*DOCUMENT, "x")
-
-    def first(column: Column | str, *keys: str) -> Column:
-        so_far = holders(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.first(column).over(so_far)
-
-    def partner(holder: Column, sequel: Column) -> Column:
-        sure = has_sequel & sequel.eqNullSafe(F.col("sequel"))
-        return F.when(holder.source_doc_id < F.col("doc_id"), holder.withField("sure", sure))
-
-    def neighbours(*keys: str) -> dict[str, Column]:
-        in_order = holders(*keys)
-        return {
-            "first": partner(first(source, *keys), first("sequel", *keys)),
-            "before": partner(F.lag(source).over(in_order), F.lag("sequel").over(in_order)),
-            "leads": F.row_number().over(in_order) == 1,
-        }
-
-    def alike(*keys: str) -> Column:
-        return F.when(has_sequel, partner(first(source, *keys, "sequel"), F.col("sequel")))
-
-    def anchors_to(rows: DataFrame, *partners: str) -> DataFrame:
-        distinct = F.array_distinct(F.array_compact(F.array(*partners)))
-        return rows.select(*DOCUMENT, "x", F.inline(distinct))
-
-    is_sliced = F.col("slices") > 1
-    is_settled = F.coalesce(F.col("first.sure") | F.col("before.sure"), F.lit(False))
-    leads_slice = is_sliced & F.col("leads")
-    is_open = is_sliced & has_sequel & F.col("alike").isNull()
-    linked = materialize(
-        with_slices(seeds, ["seed"], ["doc_id"], slice_rows)
-        .withColumns(neighbours("seed", "slice"))
-        .withColumn("alike", alike("seed", "slice"))
-        .where(F.coalesce("first", "before", "alike").isNotNull() | leads_slice | is_open)
-        .select(
-            *(*DOCUMENT, "x", "first", "before"),
-            F.when(~is_settled, F.col("alike")).alias("alike"),
-            F.when(leads_slice | is_open, F.col("seed")).alias("seed"),
-            F.when(is_open, F.col("sequel")).alias("sequel"),
-            leads_slice.alias("leads"),
-        )
+
+def _spaced_seeds(shapes: list[np.ndarray], rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """An open window has a seed of every shape. A patched one has only that of all its words."""
+    words, bounds = word_hashes(rows)
+    firsts, counts, is_open = (
+        field.to_numpy(zero_copy_only=False) for field in rows["windows"].flatten().flatten()
     )
-    slice_leaders = linked.where("leads").withColumns(neighbours("seed"))
-    sequel_leaders = linked.where(has_sequel).withColumn("alike", alike("seed"))
-    return (
-        anchors_to(linked, "first", "before", "alike")
-        .union(anchors_to(slice_leaders, "first", "before"))
-        .union(anchors_to(sequel_leaders, "alike"))
+    owners = np.repeat(np.arange(len(rows)), rows["windows"].value_lengths().to_numpy())
+    starts, room = ranges(bounds[owners] + firsts, counts), np.repeat(bounds[owners + 1], counts)
+    addresses = ranges(rows["origin"].to_numpy()[owners] + firsts, counts)
+    is_open, seeds = np.repeat(is_open, counts), []
+    for number, shape in enumerate(shapes):
+        fits = (starts + shape[-1] < room) & (is_open | (number == 0))
+        chosen, hashes = starts[fits], np.zeros(fits.sum(), np.uint64)
+        for place in shape:
+            hashes = hashes * FOLD + words[place:][chosen]
+        seeds.append((hashes, addresses[fits]))
+    return tuple(map(np.concatenate, zip(*seeds)))
+
+
+def _per_document(
+    runs: DataFrame, function, returns: str, corpus: AddressedWords, match: FuzzyMatch
+) -> DataFrame:
+    """Call ``function`` on :class:`SharedRuns`. A document has a few runs per word at the most."""
+    sizes = (corpus.stride, match.min_words, match.min_similarity)
+    return map_groups(
+        runs.withColumn("document", F.expr(f"address DIV {corpus.stride}")),
+        ["document"],
+        lambda batch, _: function(SharedRuns(batch, *sizes)),
+        returns,
     )
 
 
-def _excerpts(texts: DataFrame, chains: DataFrame, slice_rows: int) -> DataFrame:
-    """Two rows for each chain, with the words around it in either document.
-
-    A text is shuffled once, or once for each slice if very many chains want it.
-    """
-    own = chains.select(
-        *DOCUMENT, "chain", F.lit(False).alias("is_source"), "first", "end", "anchors"
-    )
-    sources = chains.select(
-        *_SOURCE, "chain", F.lit(True), "source_first", "source_end", F.lit(b"")
+def _chains(runs: SharedRuns) -> pa.RecordBatch:
+    """The addresses that each chain spans, and its anchors counted from its start."""
+    chains = list(runs.chains())
+    members = np.concatenate([np.empty(0, np.int64), *chains])
+    bounds = offsets_of([len(chain) for chain in chains])
+    points = np.stack([runs.xs[members], runs.ys[members]], axis=1)
+    firsts = points[bounds[:-1]]
+    ends = np.maximum.reduceat(points + runs.lengths[members, None], bounds[:-1])
+    anchors = (points - np.repeat(firsts, np.diff(bounds), axis=0)).astype(np.int32)
+    return pa.record_batch(
+        {"first": firsts[:, 0], "end": ends[:, 0]}
+        | {"source_first": firsts[:, 1], "source_end": ends[:, 1]}
+        | {"anchors": binary_array(anchors.ravel(), 2 * bounds)}
     )
-    request = F.struct("chain", "is_source", "first", "end", "anchors")
+
+
+def _excerpts(corpus: AddressedWords, chains: DataFrame, match: FuzzyMatch) -> DataFrame:
+    """Two rows for each chain, with its words in either document and a passage's length around."""
+    own = chains.select("chain", F.lit(False).alias("is_source"), "anchors", "first", "end")
+    sources = chains.select("chain", F.lit(True), F.lit(b""), "source_first", "source_end")
+    requests = own.union(sources).withColumn("origin", F.expr(f"first - first % {corpus.stride}"))
     wanted = materialize(
-        with_slices(own.union(sources), DOCUMENT, ["chain"], slice_rows)
-        .groupBy(*DOCUMENT, "slice")
-        .agg(F.collect_list(request).alias("wanted"))
-    )
-    return texts.join(wanted, DOCUMENT).mapInArrow(
-        _cut_excerpts, "chain long, is_source boolean, first long, anchors binary, words binary"
+        with_slices(requests, ["origin"], ["chain"], match.slice_rows)
+        .groupBy("origin", "slice")
+        .agg(F.collect_list(F.struct(*own.columns)).alias("wanted"))
     )
+    joined = skew_join(wanted, corpus.table, ["origin"], spread_by=["slice"], hot_rows=4)
+    return joined.mapInArrow(partial(_cut_excerpts, margin=_margin(match)), _EXCERPTS)
 
 
-def _seeds(batches: Iterator[pa.RecordBatch], match: FuzzyMatch) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        words = Words(chunk["text"], lower=True)
-        owners, hashes = words.owners(), words.hashes()
-        grams = gram_hashes(hashes, match.seed_words)
-        chosen, _, _ = minimisers(grams, owners, match.seed_words, match.window_words)
-        # A gram that a text repeats also becomes a seed with its number of repeats, so that two
-        # repetitive texts get anchors that rise in both.
-        repeats = _earlier_equals(grams[chosen] * FOLD + owners[chosen].astype(np.uint64))
-        again = repeats > 0
-        seeds = np.concatenate([grams[chosen], grams[chosen[again]] * FOLD + repeats[again]])
-        chosen = np.concatenate([chosen, chosen[again]])
-        has_sequel = chosen + match.min_words <= words.firsts[owners[chosen] + 1]
-        sequels = np.zeros(len(chosen), np.uint32)
-        sequels[has_sequel] = short_hashes(gram_hashes(hashes, match.min_words)[chosen[has_sequel]])
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"].take(owners[chosen]),
-                "text_hash": chunk["text_hash"].take(owners[chosen]),
-                "x": (chosen - words.firsts[owners[chosen]]).astype(np.int32),
-                "seed": seeds.view(np.int64),
-                "sequel": pa.array(sequels.view(np.int32), mask=~has_sequel),
-            }
-        )
-
-
-def _earlier_equals(values: np.ndarray) -> np.ndarray:
-    order = np.argsort(values, kind="stable")
-    counts = np.empty(len(values), np.uint64)
-    counts[order] = np.arange(len(values)) - np.searchsorted(values[order], values[order])
-    return counts
-
-
-def _chains(
-    batch: pa.RecordBatch, bounds: np.ndarray, match: FuzzyMatch, margin: int
-) -> pa.RecordBatch:
-    """The chains of each pair of documents, and the words to fetch: theirs, plus a margin.
-
-    A short chain counts if it has a sure anchor that no better chain has passed.
-    """
-    xs, ys = batch["x"].to_numpy(), batch["y"].to_numpy()
-    sure = batch["sure"].to_numpy(zero_copy_only=False).copy()
-    least_span = match.min_chain_words - match.seed_words
-    promising = xs[bounds[1:] - 1] - xs[bounds[:-1]] >= least_span
-    promising |= np.logical_or.reduceat(sure, bounds[:-1])
-    rows, anchors = [], []
-    for start, end in zip(bounds[:-1][promising].tolist(), bounds[1:][promising].tolist()):
-        for chain in chain_anchors(xs[start:end].tolist(), ys[start:end].tolist()):
-            is_long = xs[start + chain[-1]] - xs[start + chain[0]] >= least_span
-            if is_long or any(sure[start + anchor] for anchor in chain):
-                members = np.add(chain, start)
-                passed = np.searchsorted(xs[start:end], xs[members[[0, -1]]] + (0, 1)) + start
-                sure[slice(*passed)] = False
-                rows.append((members[0], members[-1]))
-                anchors.append(np.stack([xs[members], ys[members]], axis=1).tobytes())
-    firsts, lasts = np.array(rows, np.int64).reshape(-1, 2).T
-    margin = np.int64(margin)
-    return pa.record_batch(
-        {name: batch[name].take(firsts) for name in _PAIR}
-        | {
-            "first": np.maximum(xs[firsts] - margin, 0),
-            "end": xs[lasts] + margin + match.seed_words,
-            "source_first": np.maximum(ys[firsts] - margin, 0),
-            "source_end": ys[lasts] + margin + match.seed_words,
-            "anchors": pa.array(anchors, pa.binary()),
-        }
-    )
+def _margin(match: FuzzyMatch) -> int:
+    return math.ceil(match.min_words / match.min_similarity)
 
 
-def _cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        words = Words(chunk["text"], lower=True)
-        hashes = short_hashes(words.hashes())
-        wanted = pa.RecordBatch.from_struct_array(chunk["wanted"].flatten())
-        owners = np.repeat(np.arange(len(chunk)), chunk["wanted"].value_lengths().to_numpy())
-        firsts = wanted["first"].to_numpy()
-        counts = np.minimum(wanted["end"].to_numpy(), words.counts[owners]) - firsts
+def _cut_excerpts(batches: Iterator[pa.RecordBatch], margin: int) -> Iterator[pa.RecordBatch]:
+    """``first`` becomes the place in its document at which the chain starts."""
+    for batch in batches:
+        words, bounds = word_hashes(batch)
+        wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
+        owners = np.repeat(np.arange(len(batch)), batch["wanted"].value_lengths().to_numpy())
+        origins = batch["origin"].to_numpy()[owners]
+        firsts, ends = wanted["first"].to_numpy() - origins, wanted["end"].to_numpy() - origins
+        starts = bounds[owners] + np.maximum(firsts - margin, 0)
+        counts = np.minimum(bounds[owners] + ends + margin, bounds[owners + 1]) - starts
         for some in slices_by_weight(counts, _EXCERPT_WORDS_AT_ONCE):
-            excerpts = hashes[ranges((words.firsts[owners[some]] + firsts[some]), counts[some])]
-            yield wanted[some].drop_columns("end").append_column(
-                "words", binary_array(excerpts, offsets_of(counts[some]))
+            excerpts = words[ranges(starts[some], counts[some])]
+            yield pa.record_batch(
+                {name: wanted[name][some] for name in ("chain", "is_source", "anchors")}
+                | {name: batch[name].take(owners[some]) for name in DOCUMENT}
+                | {"first": firsts[some], "words": binary_array(excerpts, offsets_of(counts[some]))}
             )
 
 
 def _align(batch: pa.RecordBatch, bounds: np.ndarray, match: FuzzyMatch) -> pa.RecordBatch:
-    """Repeated rows bring an excerpt more than once, so a chain's first and last row are used."""
-
-    def numbers(name: str, row: int) -> np.ndarray:
-        return np.frombuffer(batch[name][row].as_buffer(), np.int32)
-
-    chains, firsts = batch["chain"].to_pylist(), batch["first"].to_pylist()
-    passages = []
-    for own, source in zip(bounds[:-1].tolist(), (bounds[1:] - 1).tolist()):
-        x, y = firsts[own], firsts[source]
-        anchors = (numbers("anchors", own).reshape(-1, 2) - (x, y)).tolist()
-        texts = numbers("words", own).tolist(), numbers("words", source).tolist()
-        for found in align_chain(*texts, anchors, match.min_similarity, match.min_words):
-            passages.append((chains[own], *np.add(found, (x, x, y, y, 0))))
-    columns = np.array(passages, np.int64).reshape(-1, len(_ALIGNED_COLUMNS)).T
-    return pa.record_batch(list(columns), names=_ALIGNED_COLUMNS)
+    words, offsets = word_hashes(batch)
+    ids, hashes, anchors = (batch[name].to_pylist() for name in (*DOCUMENT, "anchors"))
+    leads = np.minimum(batch["first"].to_numpy(), _margin(match))
+    origins, passages = batch["first"].to_numpy() - leads, []
+    for own in bounds[:-1].tolist():
+        texts = (words[offsets[row] : offsets[row + 1]].tolist() for row in (own, own + 1))
+        points = np.frombuffer(anchors[own], np.int32).reshape(-1, 2) + leads[own : own + 2]
+        for found in align_chain(*texts, points.tolist(), match.min_similarity, match.min_words):
+            x, y = origins[own : own + 2]
+            passages.append(
+                (ids[own], hashes[own], x + found.first, x + found.end, ids[own + 1])
+                + (y + found.source_first, y + found.source_end, found.edits)
+            )
+    columns = np.array(passages, np.int64).reshape(-1, len(_PASSAGE_COLUMNS)).T
+    return pa.record_batch(list(columns), names=_PASSAGE_COLUMNS)

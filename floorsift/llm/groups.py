@@ -13,7 +13,7 @@ from floorsift.llm.words import offsets_of, struct_array
 from floorsift.workspace import materialize
 
 # monotonically_increasing_id() keeps the row within its partition in this many low bits.
-_ROW_BITS = 33
+ROW_BITS = 33
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -103,9 +103,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
         .sortWithinPartitions(*order, name)
         .withColumn(name, F.monotonically_increasing_id())
     )
-    sizes = sorted(ranged.groupBy(F.shiftright(name, _ROW_BITS)).count().collect())
+    sizes = sorted(ranged.groupBy(F.shiftright(name, ROW_BITS)).count().collect())
     parts = range_lookup(
-        start=[part << _ROW_BITS for part, _ in sizes],
+        start=[part << ROW_BITS for part, _ in sizes],
         before=offsets_of([size for _, size in sizes])[:-1],
     )
     part = free_name(ranged, "part")
