@@ -9,6 +9,9 @@ from floorsift.names import quoted
 from floorsift.sources.tables import table_path
 from floorsift.storage import without_globs
 
+# Spark finds a code point by walking from the start of its text, so a text is first cut this small.
+_PIECE_CHARS = 256
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of ``doc_id``, ``text`` and whatever else is known of each document."""
@@ -94,16 +97,33 @@ def cut_spans(
     """``text`` with each span replaced by ``filler(span)``.
 
     A span has a ``start`` and an exclusive ``end``, in code points. ``spans`` must be sorted by
-    start. Spans may overlap: they are then cut as one, with the filler of the first.
+    start. Spans may overlap: they are then cut as one, with the filler of the first. The time is
+    linear in the length of the text and the number of spans.
     """
 
-    def step(done: Column, span: Column) -> Column:
-        before = F.substring(text, done.end + 1, span.start - done.end)
-        addition = F.when(span.start >= done.end, F.concat(before, filler(span))).otherwise("")
-        end = F.greatest(done.end, span.end).cast("int")
-        return F.struct(F.concat(done.text, addition).alias("text"), end.alias("end"))
-
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(
-        spans, start, step, lambda done: F.concat(done.text, F.substr(text, done.end + 1))
+    def assemble(made: Column) -> Column:
+        def between(first: Column, end: Column) -> Column:
+            skipped = F.floor(first / _PIECE_CHARS)
+            pieces = F.slice(made.pieces, skipped + 1, F.floor(end / _PIECE_CHARS) - skipped + 1)
+            return F.substring(F.array_join(pieces, ""), first % _PIECE_CHARS + 1, end - first)
+
+        def up_to(span: Column, number: Column) -> Column:
+            # A span starts a new cut if as many spans have ended by then as have started.
+            reached = made.ends[number]
+            kept = between(reached, span.start)
+            return F.when(span.start >= reached, F.concat(kept, filler(span)))
+
+        parts = F.array_join(F.transform(made.spans, up_to), "")
+        return F.concat(parts, F.substr(text, F.array_max(made.ends) + 1))
+
+    made = F.struct(
+        spans.alias("spans"),
+        F.sort_array(F.array_prepend(spans.end, F.lit(0))).alias("ends"),
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE_CHARS}}}+"), 0).alias("pieces"),
     )
+    return F.when(F.size(spans) > 0, bind(made, assemble)).otherwise(text)
+
+
+def without_stubs(documents: DataFrame, min_words: int) -> DataFrame:
+    """The rows whose text has ``min_words`` or more, separated by ASCII white space."""
+    return documents.where(F.col("text").rlike(rf"\A(?:\s*+\S++){{{min_words}}}"))

@@ -7,7 +7,9 @@
 3. Neighbours in that order are compared, which extends the matches to the right. They are then
    extended to the left, a word at a time, until they span a whole window.
 
-Every word of every window that an earlier document also holds is found, and no other.
+Every word of every window that an earlier document also holds is found, and no other. A crowded
+bucket is sorted in slices. The first suffix of a slice to hold a window is its *leader*; the
+leaders of all slices meet, and pass the first holder of all on to their followers.
 """
 
 from collections.abc import Iterator
@@ -34,8 +36,14 @@ from floorsift.llm.words import (
 from floorsift.workspace import materialize
 
 GRAM_WORDS = 12
-# A bucket with more suffixes is sorted in slices, in different tasks.
-SLICE_SUFFIXES = 16_384
+# A bucket with more suffixes is sorted in slices, in different tasks. That changes no result.
+SLICE_SUFFIXES = 1_024
+
+# The windows of a suffix that start ``least`` to ``most`` words before it, and have one leader.
+_MATCHES = (
+    "doc_id long, text_hash long, position long, least long, most long, source long, "
+    "leader long, windows array<long>"
+)
 
 
 def find_repeated_passages(
@@ -47,7 +55,7 @@ def find_repeated_passages(
     """The stretches in which every word lies in ``min_words`` that a lower ``doc_id`` also has.
 
     Returns ``doc_id``, ``text_hash``, ``first_word``, ``end_word`` (exclusive), ``n_words`` and
-    ``source_doc_ids``, the first documents to hold its parts; :func:`remove_passages` cuts them
+    ``source_doc_ids``, the first holders of its windows; :func:`remove_passages` cuts them
     out. Words are separated by ASCII white space and compared exactly. Repeats within one id do
     not count, a repeated row is reported once, and rows without an id or a text take no part.
     """
@@ -82,26 +90,45 @@ def find_repeated_passages(
             suffixes,
             ["bucket", "slice"],
             partial(_compare_neighbours, min_words=min_words),
-            "doc_id long, text_hash long, first_word long, end_word long, source long, window long",
+            _MATCHES,
             order=["suffix"],
         )
     )
-    settled = matches.where(F.col("source").isNotNull()).drop("window")
-    return _merge(settled.unionByName(_settle_across_slices(matches)))
+    settled = matches.where(F.isnull("leader")).withColumn("sources", F.array("source"))
+    spans = settled.unionByName(_settle_across_slices(matches), allowMissingColumns=True).select(
+        *DOCUMENT,
+        (F.col("position") - F.col("most")).alias("first_word"),
+        (F.col("position") - F.col("least") + min_words).alias("end_word"),
+        "sources",
+    )
+    return _merge(spans)
 
 
 def _settle_across_slices(matches: DataFrame) -> DataFrame:
-    """The first holders of a window in each slice of a bucket meet here, by the window's hash."""
-    firsts = matches.where(F.col("source").isNull())
-    earliest = firsts.groupBy("window").agg(F.min("doc_id").alias("source"))
-    later = firsts.drop("source").join(earliest, "window").where(F.col("source") < F.col("doc_id"))
-    return later.drop("window")
+    """The matches of sliced buckets, narrowed to the windows that an earlier document holds.
+
+    A window has one leader for each slice, and a leader's followers all lie in its own slice.
+    """
+    led = matches.select("leader", "source", "least", F.posexplode("windows").alias("n", "window"))
+    earliest = led.groupBy("window").agg(F.min("source").alias("holder"))
+    answer = F.struct((F.col("least") + F.col("n")).alias("left"), "holder")
+    answers = led.join(earliest, "window").groupBy("leader").agg(F.collect_set(answer).alias("all"))
+    own = F.filter("all", lambda window: window.left.between(F.col("least"), F.col("most")))
+    hits = F.filter(own, lambda window: window.holder < F.col("doc_id"))
+    return (
+        matches.join(answers, "leader")
+        .select(*DOCUMENT, "position", hits.alias("hits"))
+        .where(F.size("hits") > 0)
+        .withColumns({"least": F.array_min("hits.left"), "most": F.array_max("hits.left")})
+        .withColumn("sources", F.array_distinct("hits.holder"))
+    )
 
 
 def _merge(matches: DataFrame) -> DataFrame:
     """Join a document's matches that overlap or touch. It has at most one for each of its words."""
     in_order = Window.partitionBy(*DOCUMENT).orderBy("first_word", "end_word")
     reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    sources = F.array_distinct(F.flatten(F.collect_set("sources")))
     return (
         matches.withColumn("is_new", F.coalesce(F.col("first_word") > reached, F.lit(True)))
         .withColumn("stretch", F.count_if("is_new").over(in_order))
@@ -110,7 +137,7 @@ def _merge(matches: DataFrame) -> DataFrame:
             F.min("first_word").alias("first_word"),
             F.max("end_word").alias("end_word"),
             (F.max("end_word") - F.min("first_word")).alias("n_words"),
-            F.sort_array(F.collect_set("source")).alias("source_doc_ids"),
+            F.sort_array(sources).alias("source_doc_ids"),
         )
         .drop("stretch")
     )
@@ -172,10 +199,10 @@ def _suffixes(
 def _compare_neighbours(
     batch: pa.RecordBatch, bounds: np.ndarray, min_words: int
 ) -> pa.RecordBatch:
-    """The matches among sorted suffixes, with the first document that holds each.
+    """The matches among sorted suffixes, whose ``source`` is the document of their leader.
 
-    A sliced bucket cannot know whether another slice has an earlier holder. It also passes on, with
-    a null ``source``, each window that it could not match.
+    A sliced bucket cannot know whether another slice has an earlier holder. It passes on all its
+    windows with the id of their ``leader``, and a leader's own with their hashes.
     """
     (after, after_counts), (before, before_counts) = (
         _word_matrix(batch[name], min_words) for name in ("suffix", "before")
@@ -190,8 +217,8 @@ def _compare_neighbours(
     shared[bounds[:-1]] = 0
 
     by_document = np.argsort(doc_ids, kind="stable")
-    most, least = np.full(len(batch), -1), np.full(len(batch), min_words)
-    sources, left_hashes, open_windows = doc_ids.copy(), np.zeros(len(batch), np.uint64), []
+    leaders = np.full((len(batch), before_counts.max() + 1), -1)
+    windows, left_hashes = np.zeros(leaders.shape, np.uint64), np.zeros(len(batch), np.uint64)
     for left in range(before_counts.max() + 1):
         # The windows that start this many words before their suffix.
         right = min_words - left
@@ -199,29 +226,33 @@ def _compare_neighbours(
         runs = np.cumsum(shared < right).astype(np.uint64)
         alike = left_hashes[rows] * FOLD + runs[rows]
         _, firsts, classes = np.unique(alike, return_index=True, return_inverse=True)
-        first_ids = doc_ids[rows[firsts]][classes]
-        is_later = first_ids < doc_ids[rows]
-        later, unmatched = rows[is_later], rows[~is_later & sliced[rows]]
-        most[later], least[later] = left, np.minimum(least[later], left)
-        sources[later] = np.minimum(sources[later], first_ids[is_later])
-        windows = left_hashes[unmatched] * FOLD + buckets[unmatched].view(np.uint64)
-        for column in range(right if len(unmatched) else 0):
-            windows = windows * FOLD + after[unmatched, column]
-        open_windows.append((unmatched, positions[unmatched] - left, windows.view(np.int64)))
+        leaders[rows, left] = rows[firsts][classes]
+        leading = rows[firsts][sliced[rows[firsts]]]
+        hashes = left_hashes[leading] * FOLD + buckets[leading].view(np.uint64)
+        for words in after[leading, : right if len(leading) else 0].T:
+            hashes = hashes * FOLD + words
+        windows[leading, left] = hashes
         left_hashes = left_hashes * FOLD + before[:, left]
 
-    matched = np.flatnonzero(most >= 0)
-    unmatched, starts, windows = map(np.concatenate, zip(*open_windows))
-    rows = np.concatenate([matched, unmatched])
-    is_open = np.arange(len(rows)) >= len(matched)
+    rows, least = np.nonzero((np.diff(leaders, prepend=-1) != 0) & (leaders >= 0))
+    _, most = np.nonzero((np.diff(leaders, append=-1) != 0) & (leaders >= 0))
+    counts = sliced[rows] | (doc_ids[leaders[rows, least]] < doc_ids[rows])
+    rows, least, most = rows[counts], least[counts], most[counts]
+    leader = leaders[rows, least]
+    text_hashes = batch["text_hash"].to_numpy()
+    ids = (doc_ids.view(np.uint64) * FOLD + text_hashes.view(np.uint64)) * FOLD
+    own = np.where(leader == rows, most - least + 1, 0)
+    hashes = windows.ravel()[ranges(rows * windows.shape[1] + least, own)].view(np.int64)
     return pa.record_batch(
         {
             "doc_id": doc_ids[rows],
-            "text_hash": batch["text_hash"].take(rows),
-            "first_word": np.concatenate([(positions - most)[matched], starts]),
-            "end_word": np.concatenate([(positions - least)[matched], starts]) + min_words,
-            "source": pa.array(sources[rows], mask=is_open),
-            "window": pa.array(np.concatenate([matched, windows]), mask=~is_open),
+            "text_hash": text_hashes[rows],
+            "position": positions[rows].astype(np.int64),
+            "least": least,
+            "most": most,
+            "source": doc_ids[leader],
+            "leader": pa.array((ids.view(np.int64) + positions)[leader], mask=~sliced[rows]),
+            "windows": pa.ListArray.from_arrays(offsets_of(own).astype(np.int32), hashes),
         }
     )
 

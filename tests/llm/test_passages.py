@@ -1,11 +1,14 @@
 import random
+import time
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from floorsift.llm import alignment
 from floorsift.llm.alignment import ANCHOR_REWARD, chain_anchors
+from floorsift.llm.corpus import cut_spans
 from floorsift.llm.fuzzy_passages import FuzzyMatch, find_fuzzy_passages
 from floorsift.llm.passages import remove_passages
 from floorsift.llm.queries import fuzzy_passages, repeated_passages
@@ -49,6 +52,49 @@ def test_the_suffix_array_finds_exactly_the_repeated_windows(spark, slice_suffix
     assert covered(rows_of(found)) == sorted(plain_repeats(rows, 11))
 
 
+@pytest.mark.parametrize("slice_suffixes", [10_000, 3])
+def test_each_stretch_names_the_first_holders_of_its_windows(spark, slice_suffixes):
+    chance, first_holder, expected = random.Random(2), {}, []
+    rows = [(n, " ".join(chance.choices("ab", [4, 1], k=40))) for n in range(120)]
+    for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in rows):
+        for start in range(len(words) - 11):
+            holder = first_holder.setdefault(tuple(words[start : start + 12]), doc_id)
+            if holder < doc_id:
+                goes_on = expected and expected[-1][0] == doc_id and start <= expected[-1][2]
+                _, first, _, holders = expected.pop() if goes_on else (doc_id, start, 0, [])
+                expected.append((doc_id, first, start + 12, sorted({*holders, holder})))
+    found = find_repeated_passages(documents(spark, rows + rows[:9]), 12, 3, slice_suffixes)
+    columns = ("doc_id", "first_word", "end_word", "source_doc_ids")
+    assert sorted(map(tuple, found.select(*columns).collect())) == expected
+
+
+def test_spans_are_cut_like_python_does_even_if_a_long_text_has_very_many(spark):
+    chance = random.Random(3)
+    cases = [("é😀\nword " * 125_000, [(50 * n + 3, 50 * n + 11) for n in range(20_000)]), ("", [])]
+    for _ in range(200):
+        starts = sorted(chance.choices(range(700), k=chance.randint(0, 9)))
+        spans = [(start, min(start + chance.choice([1, 30, 300]), 700)) for start in starts]
+        cases.append(("".join(chance.choices("a\né😀", k=700)), spans))
+
+    def cut(text: str, spans: list[tuple[int, int]]) -> str:
+        parts, reached = [], 0
+        for start, end in spans:
+            parts += [text[reached:start], f"<{start}>"] if start >= reached else []
+            reached = max(reached, end)
+        return "".join(parts) + text[reached:]
+
+    rows = spark.createDataFrame(cases, "text string, spans array<struct<start: int, end: int>>")
+    began = time.perf_counter()
+    marked = cut_spans(rows.text, rows.spans, lambda span: F.format_string("<%d>", span.start))
+    assert [text for (text,) in rows.select(marked).collect()] == [cut(*case) for case in cases]
+    assert time.perf_counter() - began < 20
+
+
+def test_an_empty_table_loses_no_passage(spark):
+    nothing = documents(spark, [])
+    assert pairs_of(remove_passages(nothing, find_repeated_passages(nothing))) == []
+
+
 def test_both_finders_cover_the_exact_repeats_of_the_sample(spark, tables, sample_rows):
     folder, exact = tables(sample_rows + odd_rows()), plain_repeats(sample_rows, 50)
     assert exact and covered(rows_of(repeated_passages(spark, folder))) == sorted(exact)
