@@ -1,6 +1,43 @@
 """A generalised suffix automaton over the words of test items (Blumer et al., 1985)."""
 
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain
+
+import numpy as np
+
+from floorsift.llm.words import offsets_of
+
+
+def scan(
+    automaton: Mapping[str, np.ndarray], words: Sequence[int]
+) -> Iterator[tuple[int, int, int, int]]:
+    """Stream ``words``, tracking the longest run that ends at each and occurs in an item.
+
+    ``automaton`` comes from :meth:`SuffixAutomaton.arrays`. Yields ``(end, width, longest run,
+    item)`` for every window that occurs.
+    """
+    names = ("edges", "words", "targets", "link", "longest", "noted", "windows", "widths", "items")
+    edges, labels, targets, link, longest, noted, windows, widths, items = (
+        memoryview(automaton[name]) for name in names
+    )
+    state = length = 0
+    for end, word in enumerate(words, 1):
+        while True:
+            edge = bisect_left(labels, word, edges[state], edges[state + 1])
+            if edge < edges[state + 1] and labels[edge] == word:
+                state, length = targets[edge], length + 1
+                break
+            if not state:
+                break
+            state = link[state]
+            length = longest[state]
+        suffix = noted[state]
+        while suffix:
+            for window in range(windows[suffix], windows[suffix + 1]):
+                if widths[window] <= length:
+                    yield end, widths[window], length, items[window]
+            suffix = noted[link[suffix]]
 
 
 class SuffixAutomaton:
@@ -18,35 +55,37 @@ class SuffixAutomaton:
             state = 0
             for word in item:
                 state = self._extend(state, word)
-        # For a state: the widths of its windows, and the items that have each.
-        self._windows: dict[int, dict[int, set[int]]] = {}
+        # For a state: the width and the item of each of its windows.
+        self._windows: dict[int, set[tuple[int, int]]] = {}
         for number, (item, width) in enumerate(zip(items, widths)):
             for state in self._window_states(item, width):
-                self._windows.setdefault(state, {}).setdefault(width, set()).add(number)
+                self._windows.setdefault(state, set()).add((width, number))
         # For a state: itself or the nearest along its suffix links that has windows, else 0.
         self._noted = [0] * len(self._link)
         for state in sorted(range(1, len(self._link)), key=self._longest.__getitem__):
             self._noted[state] = state if state in self._windows else self._noted[self._link[state]]
 
-    def scan(self, words: Sequence[int]) -> Iterator[tuple[int, int, int, set[int]]]:
-        """Stream ``words``, tracking the longest run that ends at each and occurs in an item.
+    def arrays(self) -> dict[str, np.ndarray]:
+        """The automaton in flat arrays, which take about 60 bytes for each word of the items.
 
-        Yields ``(end, width, longest run, items)`` for every window that occurs.
+        ``edges`` gives each state's range of the sorted ``words`` and their ``targets``, and
+        ``windows`` its range of ``widths`` and ``items``.
         """
-        transitions, link, longest, noted = self._next, self._link, self._longest, self._noted
-        state = length = 0
-        for end, word in enumerate(words, 1):
-            while state and word not in transitions[state]:
-                state = link[state]
-                length = longest[state]
-            state = transitions[state].get(word, 0)
-            length = length + 1 if state else 0
-            suffix = noted[state]
-            while suffix:
-                for width, items in self._windows[suffix].items():
-                    if width <= length:
-                        yield end, width, length, items
-                suffix = noted[link[suffix]]
+        edges = [sorted(transitions.items()) for transitions in self._next]
+        windows = [self._windows.get(state, ()) for state in range(len(edges))]
+        words, targets = np.array([*chain(*edges)], np.uint64).reshape(-1, 2).T
+        widths, items = np.array([*chain(*windows)]).reshape(-1, 2).T
+        numbers = {
+            "edges": offsets_of(list(map(len, edges))),
+            "targets": targets,
+            "link": self._link,
+            "longest": self._longest,
+            "noted": self._noted,
+            "windows": offsets_of(list(map(len, windows))),
+            "widths": widths,
+            "items": items,
+        }
+        return {"words": words.copy()} | {k: np.array(v, np.int32) for k, v in numbers.items()}
 
     def _extend(self, last: int, word: int) -> int:
         if word in self._next[last]:

@@ -1,43 +1,75 @@
 """Find and remove passages of test items in training documents.
 
-The items' words form a generalised suffix automaton, through which every document is streamed. A
-match is a leak once it reaches a length in words or covers a share of its item. The corpus is never
-shuffled. A benchmark too large for one automaton is taken block by block, one pass for each.
+The items' words form generalised suffix automata, through which the documents are streamed. A match
+is a leak once it reaches a length in words or covers a share of its item.
+
+Tasks build one automaton for each block of items, as flat arrays. A bounded number of them is
+broadcast for each pass over the corpus, which by default is enough for 16 MB of items. The corpus
+is then neither stored nor shuffled. Further passes store only their hits, to be joined to the last.
 """
 
 import math
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorsift.llm.automaton import SuffixAutomaton
-from floorsift.llm.corpus import cut_spans, free_name, restore, set_aside, with_fields
-from floorsift.llm.words import ALPHANUMERIC, Words, lists_by_owner, struct_array, text_function
-from floorsift.workspace import materialize
+from floorsift.llm.automaton import SuffixAutomaton, scan
+from floorsift.llm.corpus import (
+    cut_spans,
+    free_name,
+    join_back,
+    restore,
+    set_aside,
+    text_hash,
+    with_fields,
+)
+from floorsift.llm.words import (
+    ALPHANUMERIC,
+    Words,
+    gram_hashes,
+    lists_by_owner,
+    ranges,
+    struct_array,
+    text_chunks,
+    text_function,
+    within_one_text,
+)
+from floorsift.operators.cleaning import union_all
+from floorsift.workspace import materialize, materialize_measured
 
 _LEAKS = (
     "n_words long, longest_match long, item_ids array<string>, "
     "leaks array<struct<first_word: long, end_word: long, start: long, end: long>>"
 )
+# A stretch is streamed through the automata that know each of its grams of this many words.
+_ROUTING_WORDS = 3
 
 
 @dataclass(frozen=True)
 class LeakLimits:
     """A match leaks at ``min_words`` words, or at ``min_coverage`` of its item if that is less.
 
-    ``block_bytes`` of item text go into one automaton, which takes up to a few hundred times that
-    in a task's memory. It bounds what is collected and sent to the tasks, and changes no result.
+    About ``block_bytes`` of item text go into one automaton, and ``blocks_per_pass`` automata, at
+    most 64, are broadcast together. They take about twelve times their text. Neither changes a
+    leak.
     """
 
     min_words: int = 10
     min_coverage: float = 1.0
-    block_bytes: int = 500_000
+    block_bytes: int = 250_000
+    blocks_per_pass: int = 64
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.blocks_per_pass <= 64:
+            raise ValueError("a pass takes from 1 to 64 blocks")
 
     def width(self, item_words: int) -> int:
         return max(1, min(self.min_words, math.ceil(self.min_coverage * item_words)))
@@ -55,15 +87,7 @@ def find_leaks(
 
     An item without words never leaks. One without an id does, but is not listed.
     """
-    found = free_name(documents, "found")
-    rows = documents.withColumn(found, F.lit(None).cast(f"struct<{_LEAKS}>"))
-    for number, items in enumerate(_blocks(benchmark, limits.block_bytes)):
-        scan = text_function(partial(_scan, _Block(items, limits)), _LEAKS)
-        rows = (materialize(rows) if number else rows).withColumn(found, scan("text", found))
-    hit = F.aggregate(
-        "leaks", F.lit(0).cast("long"), lambda words, leak: words + leak.end_word - leak.first_word
-    )
-    return with_fields(rows, F.col(found)).drop(found).withColumn("n_hit", hit)
+    return _with_leaks(documents, _passes(benchmark, limits))
 
 
 def remove_leaks(
@@ -73,84 +97,135 @@ def remove_leaks(
 
     A document that was cut goes if no word is left, or if its remains join up to a new leak.
     """
-    leaked = F.size("leaks") > 0
-    cut = find_leaks(set_aside(documents), benchmark, limits).select(
-        "others",
+    leaked, passes = F.size("leaks") > 0, _passes(benchmark, limits)
+    cut = _with_leaks(set_aside(documents), passes).select(
+        *("doc_id", "others"),
         F.col("text").alias("original"),
         F.when(leaked, cut_spans(F.col("text"), F.col("leaks"))).alias("text"),
     )
-    clean = find_leaks(cut, benchmark, limits).where(
+    clean = _with_leaks(cut, passes).where(
         F.col("text").isNull() | ((F.col("n_words") > 0) & ~leaked)
     )
     rows = clean.select("others", F.col("original").alias("text"), F.col("text").alias("remains"))
     return restore(rows, documents, F.coalesce("remains", "text"))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items in at least one block, each within ``block_bytes`` unless it is a single text."""
-    items = (
-        benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text").distinct()
+def _with_leaks(documents: DataFrame, passes: Sequence[Broadcast]) -> DataFrame:
+    def found_by(blocks: Broadcast, earlier: Column) -> Column:
+        return text_function(partial(_scan, blocks), _LEAKS)("text", earlier)
+
+    def hits_of(blocks: Broadcast) -> DataFrame:
+        found = documents.select("doc_id", text_hash(), found_by(blocks, nothing).alias("hit"))
+        return materialize(found.where(F.size("hit.leaks") > 0))
+
+    name, nothing = free_name(documents, "found"), F.lit(None).cast(f"array<struct<{_LEAKS}>>")
+    rows = documents.withColumn(name, nothing)
+    if len(passes) > 1:
+        hits = union_all(list(map(hits_of, passes[:-1]))).groupBy("doc_id", "text_hash")
+        rows = join_back(documents, materialize(hits.agg(F.collect_set("hit").alias(name))))
+    hit = F.aggregate(
+        "leaks", F.lit(0).cast("long"), lambda words, leak: words + leak.end_word - leak.first_word
+    )
+    return with_fields(rows, found_by(passes[-1], F.col(name))).drop(name).withColumn("n_hit", hit)
+
+
+def _passes(benchmark: DataFrame, limits: LeakLimits) -> list[Broadcast]:
+    """For each of at least one pass, its blocks and their routes. One pass is fetched at a time."""
+    items, found = materialize_measured(
+        benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text").distinct(),
+        size=F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(1)),
     )
-    yield from _split(materialize(items), block_bytes)
-
-
-def _split(items: DataFrame, block_bytes: int, salt: int = 0) -> Iterator[pa.Table]:
-    count, size = items.agg(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
-    if count <= 1 or size <= block_bytes:
-        yield items.toArrow()
-        return
-    parts = math.ceil(1.25 * size / block_bytes)
-    part = F.pmod(F.xxhash64(F.lit(salt), "item_id", "text"), parts)
-    for number in range(parts):
-        blocks = _split(items.where(part == number), block_bytes, salt + 1)
-        yield from (block for block in blocks if block.num_rows)
-
-
-class _Block:
-    """Some items, their vocabulary and their automaton."""
-
-    def __init__(self, items: pa.Table, limits: LeakLimits):
-        words = Words(items["text"].combine_chunks(), ALPHANUMERIC, lower=True)
-        encoded = words.to_arrow().dictionary_encode()
-        numbers, bounds = encoded.indices.to_pylist(), words.firsts.tolist()
-        sequences = [numbers[first:end] for first, end in zip(bounds, bounds[1:])]
-        widths = [limits.width(len(sequence)) for sequence in sequences]
-        self.item_ids = items["item_id"].to_pylist()
-        self.vocabulary = encoded.dictionary
-        self.automaton = SuffixAutomaton(sequences, widths)
-        self.least_width = min((w for w, item in zip(widths, sequences) if item), default=1)
-
-    def known_runs(self, words: Words) -> Iterator[tuple[int, int, list[int]]]:
-        """``(text, first word, word numbers)`` of the runs of known words that could hold a leak.
-
-        An unknown word takes the automaton back to its start, so nothing else needs streaming.
-        """
-        numbers = pc.index_in(words.to_arrow(), self.vocabulary).fill_null(-1).to_numpy()
-        owners = words.owners()
-        edges = np.flatnonzero(np.diff(np.where(numbers < 0, -1, owners), prepend=-1, append=-1))
-        firsts, ends = edges[:-1], edges[1:]
-        wanted = (numbers[firsts] >= 0) & (ends - firsts >= self.least_width)
-        for first, end in zip(firsts[wanted].tolist(), ends[wanted].tolist()):
-            yield owners[first], first, numbers[first:end].tolist()
-
-
-def _scan(block: _Block, texts: pa.Array, earlier: pa.StructArray) -> pa.Array:
-    """What ``block`` finds in ``texts``, merged with what ``earlier`` blocks found."""
-    words = Words(texts, ALPHANUMERIC, lower=True)
+    # Shares are a little smaller than a block, so that an uneven one seldom needs a second.
+    shares = items.repartition(math.ceil(1.1 * found["size"] / limits.block_bytes))
+    built = materialize(shares.mapInArrow(partial(_build_blocks, limits), "block binary"))
+    blocks = (pickle.loads(row.block) for row in built.toLocalIterator())
+    passes = []
+    while (some := list(islice(blocks, limits.blocks_per_pass))) or not passes:
+        routes = _routes([block.pop("grams") for block in some])
+        passes.append(benchmark.sparkSession.sparkContext.broadcast((some, routes)))
+    return passes
+
+
+def _build_blocks(limits: LeakLimits, items: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block has its ``item_ids``, their ``automaton``, and their ``grams`` by window width."""
+    for chunk in text_chunks(items, limits.block_bytes):
+        words = Words(chunk["text"], ALPHANUMERIC, lower=True)
+        hashes, owners = words.hashes(), words.owners()
+        sequences = [hashes[first:end].tolist() for first, end in pairwise(words.firsts)]
+        widths = np.array([limits.width(len(sequence)) for sequence in sequences])
+        grams = {}
+        for width in np.unique(widths[owners]).tolist():
+            size = min(width, _ROUTING_WORDS)
+            starts = within_one_text(owners, size)
+            grams[width] = gram_hashes(hashes, size)[starts[widths[owners[starts]] == width]]
+        block = {
+            "item_ids": chunk["item_id"].to_pylist(),
+            "automaton": SuffixAutomaton(sequences, widths.tolist()).arrays(),
+            "grams": grams,
+        }
+        yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+
+def _routes(grams: list[dict[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    """For each window width, a hash table from a gram to one bit for every block that may know it.
+
+    Grams that collide share their bits, which at worst streams a stretch in vain.
+    """
+    routes = {}
+    for width in set().union(*grams):
+        count = sum(len(block.get(width, ())) for block in grams)
+        table = routes[width] = np.zeros(1 << max(count.bit_length() + 1, 16), np.uint64)
+        for number, block in enumerate(grams):
+            if width in block:
+                table[block[width] & np.uint64(len(table) - 1)] |= np.uint64(1 << number)
+    return routes
+
+
+def _known_runs(
+    routes: dict[int, np.ndarray], hashes: np.ndarray, owners: np.ndarray
+) -> Iterator[tuple[int, int, int]]:
+    """``(block, first word, end)`` of the stretches that could hold a leak of that block.
+
+    An unknown gram takes an automaton back to a match too short to count, so nothing else needs
+    streaming.
+    """
+    wanted = np.zeros(len(hashes), np.uint64)
+    for width, table in routes.items():
+        size = min(width, _ROUTING_WORDS)
+        knowing = table[gram_hashes(hashes, size) & np.uint64(len(table) - 1)]
+        starts = within_one_text(owners, width)
+        blocks = knowing[starts]
+        for shift in range(width - size + 1):
+            blocks &= knowing[starts + shift]
+            starts, blocks = starts[blocks > 0], blocks[blocks > 0]
+        places = ranges(starts, np.full(len(starts), width))
+        np.bitwise_or.at(wanted, places, np.repeat(blocks, width))
+    places = np.flatnonzero(wanted)
+    for block in range(int(wanted.max(initial=0)).bit_length()):
+        own = places[wanted[places] & np.uint64(1 << block) > 0]
+        breaks = np.flatnonzero(np.diff(own + owners[own], prepend=-2, append=-2) != 1).tolist()
+        yield from ((block, own[first], own[end - 1] + 1) for first, end in pairwise(breaks))
+
+
+def _scan(shared: Broadcast, texts: pa.Array, earlier: pa.ListArray) -> pa.Array:
+    """What the blocks of a pass find in ``texts``, merged with what ``earlier`` passes found."""
+    (blocks, routes), words = shared.value, Words(texts, ALPHANUMERIC, lower=True)
+    hashes, owners = words.hashes(), words.owners()
     is_hit, longest = np.zeros(len(words), bool), np.zeros(len(texts), np.int64)
     item_ids = [set() for _ in range(len(texts))]
-    for text, found in enumerate(earlier.to_pylist()):
-        if found:
-            longest[text], item_ids[text] = found["longest_match"], set(found["item_ids"])
+    for text, findings in enumerate(earlier.to_pylist()):
+        for found in findings or ():
+            longest[text] = max(longest[text], found["longest_match"])
+            item_ids[text].update(found["item_ids"])
             for leak in found["leaks"]:
                 is_hit[words.firsts[text] :][leak["first_word"] : leak["end_word"]] = True
-    for text, first, numbers in block.known_runs(words):
-        for end, width, length, items in block.automaton.scan(numbers):
+    for number, first, stop in _known_runs(routes, hashes, owners):
+        block, text = blocks[number], owners[first]
+        for end, width, length, item in scan(block["automaton"], hashes[first:stop].tolist()):
             is_hit[first + end - width : first + end] = True
             longest[text] = max(longest[text], length)
-            item_ids[text].update(block.item_ids[item] for item in items)
+            item_ids[text].add(block["item_ids"][item])
 
-    owners = words.owners()
     edges = np.flatnonzero(np.diff(np.where(is_hit, owners, -1), prepend=-1, append=-1))
     firsts, ends = edges[:-1][is_hit[edges[:-1]]], edges[1:][is_hit[edges[:-1]]]
     origins = words.firsts[owners[firsts]]

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from floorsift.llm.automaton import SuffixAutomaton
+from floorsift.llm.automaton import SuffixAutomaton, scan
 from floorsift.llm.decontamination import LeakLimits, find_leaks, remove_leaks
 from floorsift.llm.queries import benchmark_leaks
 from tests.llm.corpus import documents, in_order, lower, odd_rows, pairs_of, prose
@@ -62,8 +62,9 @@ def plain_leaks(rows, benchmark) -> list[tuple]:
 )
 def test_the_automaton_finds_every_window_and_the_longest_match(texts, document, limit):
     widths = [max(1, min(limit, len(text))) for text in texts]
-    matches = list(SuffixAutomaton(texts, widths).scan(document))
-    assert {(end, item) for end, _, _, found in matches for item in found} == {
+    automaton = SuffixAutomaton([text.encode() for text in texts], widths).arrays()
+    matches = list(scan(automaton, document.encode()))
+    assert {(end, item) for end, _, _, item in matches} == {
         (end, item)
         for item, width in enumerate(widths)
         for end in range(width, len(document) + 1)
@@ -85,9 +86,11 @@ def test_the_report_equals_a_plain_search(spark, tables, sample_rows, sample_dir
     )
 
 
-@pytest.mark.parametrize("benchmark", [ITEMS, []])
-def test_blocks_of_the_benchmark_change_no_result(spark, benchmark):
-    found = find_leaks(documents(spark, ROWS), items(spark, benchmark), LeakLimits(block_bytes=70))
+@pytest.mark.parametrize(("benchmark", "per_pass"), [(ITEMS, 64), (ITEMS, 2), ([], 64)])
+def test_blocks_of_the_benchmark_change_no_result(spark, benchmark, per_pass):
+    limits = LeakLimits(block_bytes=20, blocks_per_pass=per_pass)
+    found = find_leaks(documents(spark, ROWS), items(spark, benchmark), limits)
+    assert not any("text" in spark.read.parquet(file).columns for file in found.inputFiles())
     assert in_order(found.select("doc_id", "n_words", "n_hit", "item_ids").collect()) == in_order(
         plain_leaks(ROWS, benchmark)
     )
