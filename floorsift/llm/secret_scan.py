@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from floorsift.llm.corpus import cut_spans, text_or_empty
 from floorsift.storage import Storage, without_globs
-from floorsift.workspace import materialize
+from floorsift.workspace import materialize, materialize_counted
 
+# This many ids take 16 MB.
+MAX_BROADCAST_BLOBS = 250_000
 LEDGER_SCHEMA = (
     "blob_id string, rule_versions array<string>, "
     "findings array<struct<rule_version: string, start: long, end: long>>"
@@ -106,6 +108,9 @@ def update_ledger(versions: DataFrame, ledger: str, rules: Sequence[Rule]) -> No
 
     Each ledger row stands on its own. A run that stops halfway leaves a valid ledger, and a pair
     that was recorded twice does no harm.
+
+    If there is a ledger, the ids are compared with it first. Unless very many blobs are due, only
+    their texts are then shuffled.
     """
     seen = (
         read_ledger(versions.sparkSession, ledger)
@@ -113,13 +118,23 @@ def update_ledger(versions: DataFrame, ledger: str, rules: Sequence[Rule]) -> No
         .agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
     )
     wanted = F.array(*(F.lit(rule.version) for rule in rules))
-    unseen = (
-        versions.select(_blob_id().alias("blob_id"), text_or_empty().alias("text"))
-        .dropDuplicates(["blob_id"])
-        .join(seen, "blob_id", "left")
-        .withColumn("rule_versions", F.array_except(wanted, F.coalesce("seen", F.array())))
-        .where(F.size("rule_versions") > 0)
-    )
+
+    def with_unseen_rules(blobs: DataFrame) -> DataFrame:
+        return (
+            blobs.dropDuplicates(["blob_id"])
+            .join(seen, "blob_id", "left")
+            .withColumn("rule_versions", F.array_except(wanted, F.coalesce("seen", F.array())))
+            .where(F.size("rule_versions") > 0)
+        )
+
+    texts = versions.select(_blob_id().alias("blob_id"), text_or_empty().alias("text"))
+    if Storage(versions.sparkSession).exists(ledger):
+        due, count = materialize_counted(with_unseen_rules(texts.drop("text")).select("blob_id"))
+        if count == 0:
+            return
+        if count <= MAX_BROADCAST_BLOBS:
+            texts = texts.join(F.broadcast(due), "blob_id", "semi")
+    unseen = with_unseen_rules(texts)
     # A match ends where the lengths of all matches and gaps up to it add up to.
     end = F.sum(F.col("gap") + F.col("length")).over(
         Window.partitionBy("blob_id", "rule_version").orderBy("nth")
