@@ -57,7 +57,35 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tables):
     assert {row.doc_id for row in packed} == {1, 2, 3, 4, 5}
 
 
-@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
-def test_every_stage_takes_odd_rows(spark, tables, stage):
-    result = stage(spark, documents(spark, odd_rows()), tables([], [(1, "unseen words")]))
-    assert {row.doc_id for row in result.select("doc_id").collect()} >= {9006, None, 2**63 - 1}
+def test_three_near_copies_leave_one_document_and_no_stub(spark, tables):
+    body, question = "\n".join(prose(line, 300) for line in range(15)), prose(50, 30)
+    corpus = [(n, f"{prose(100 + n, 6)}\n{body}") for n in (1, 2, 3)]
+    corpus += [(4, f"{question} {prose(4, 10)}"), (5, f"{question} {prose(5, 25)}")]
+    packed = corpus_pipeline.run(spark, tables(corpus, [(1, question)])).collect()
+    assert {row.doc_id for row in packed} == {3, 5}
+
+
+# The first five odd rows and the tenth have too few words, and the seventh repeats the sixth.
+LONG_ENOUGH, DISTINCT = [5, 6, 7, 8, 10, 11], [0, 3, 4, 5, 7, 8, 10, 11]
+
+
+@pytest.mark.parametrize(
+    ("stage", "staying"),
+    [
+        (corpus_pipeline.quality_rules, LONG_ENOUGH),
+        (corpus_pipeline.line_dedup, LONG_ENOUGH),
+        (corpus_pipeline.near_dedup, DISTINCT),
+        (corpus_pipeline.decontamination, LONG_ENOUGH),
+    ],
+)
+def test_every_filtering_stage_takes_odd_rows(spark, tables, stage, staying):
+    rows = odd_rows()
+    result = stage(spark, documents(spark, rows), tables([], [(1, "unseen words")]))
+    assert pairs_of(result) == in_order(rows[number] for number in staying)
+
+
+def test_the_packing_takes_odd_rows(spark, tables):
+    pieces = corpus_pipeline.packing(spark, documents(spark, odd_rows()), tables([])).collect()
+    firsts = [(piece.doc_id,) for piece in pieces if piece.piece == 0]
+    assert in_order(firsts) == in_order(row[:1] for row in odd_rows())
+    assert [piece.length for piece in pieces if piece.doc_id in (9001, 9002)] == [1, 1]
