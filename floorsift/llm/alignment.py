@@ -206,11 +206,12 @@ def _reaches(words: list[int], source: list[int], most_edits: int) -> np.ndarray
     for edits in range(most_edits + 1):
         following: dict[int, int] = {}
         for diagonal, start in front.items():
-            if start > len(words) or start - diagonal > len(source):
+            if start >= len(words) or start - diagonal >= len(source):
                 continue
-            end = start + _equal_words(words, source, start, start - diagonal)
+            end = start
             # A shorter reach may be the last that ends on equal words, so each one is kept.
-            if end > start:
+            if words[start] == source[start - diagonal]:
+                end += _equal_words(words, source, start, start - diagonal)
                 found.append((end, end - diagonal, edits))
             for move, further in (diagonal, end + 1), (diagonal + 1, end + 1), (diagonal - 1, end):
                 if following.get(move, -1) < further:

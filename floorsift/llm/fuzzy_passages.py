@@ -7,7 +7,8 @@
    spaced seeds that span the window. Documents that share only a shorter run, such as a notice,
    have no such seed in common, and are never paired.
 3. The runs between two documents are chained in order, with a cost for gaps.
-4. The words around each chain are fetched from both documents and aligned.
+4. The words around each chain are fetched from both documents and aligned. A short chain is passed
+   over if :mod:`floorsift.llm.screening` rules it out, or if it could cover no further word.
 
 The work is linear in the words of the corpus. Every reported passage is verified by its alignment.
 One that shares none of its grams with a third document is always aligned. One whose parts earlier
@@ -18,6 +19,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +29,13 @@ from pyspark.sql import functions as F
 from floorsift.llm.alignment import align_chain
 from floorsift.llm.groups import map_groups, releasing_shuffles, with_slices
 from floorsift.llm.passages import DOCUMENT, MIN_WORDS
+from floorsift.llm.screening import may_lie_in_passage
 from floorsift.llm.seed_join import AddressedWords, SeedJoin, word_hashes
 from floorsift.llm.shared_runs import SharedRuns, spaced_shapes, sure_seed_words
 from floorsift.llm.words import (
     FOLD,
     binary_array,
+    flat_bytes,
     gram_hashes,
     offsets_of,
     ranges,
@@ -41,15 +45,19 @@ from floorsift.operators.joins import skew_join
 from floorsift.workspace import materialize, materialize_measured, materialize_step
 
 _CHAINS = "first long, end long, source_first long, source_end long, anchors binary"
+# What both excerpts of a chain carry along. Sorted by it, they come together, the longest first.
+_OF_CHAIN = ["region", "rank", "chain", "is_source", "anchors"]
 _EXCERPTS = (
-    "chain long, is_source boolean, anchors binary, doc_id long, text_hash long, first long, "
-    "words binary"
+    "region long, rank array<long>, chain long, is_source boolean, anchors binary, "
+    "doc_id long, text_hash long, first long, span long, words binary"
 )
 _PASSAGE_COLUMNS = [
     *(*DOCUMENT, "first_word", "end_word"),
     *("source_doc_id", "source_first_word", "source_end_word", "edits"),
 ]
 _EXCERPT_WORDS_AT_ONCE = 1 << 20
+# The chains that start within this many words of a document are aligned by one task.
+_REGION_WORDS = 4096
 
 
 @dataclass(frozen=True)
@@ -86,10 +94,10 @@ def find_fuzzy_passages(documents: DataFrame, match: FuzzyMatch = FuzzyMatch())
         numbered = materialize(chains.withColumn("chain", F.monotonically_increasing_id()))
         return map_groups(
             _excerpts(corpus, numbered, match),
-            ["chain"],
+            ["region"],
             partial(_align, match=match),
             ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS),
-            order=["is_source"],
+            order=["rank", "chain", "is_source"],
         ).distinct()
 
     with releasing_shuffles(documents.sparkSession):
@@ -121,7 +129,9 @@ def shared_runs(corpus: AddressedWords, match: FuzzyMatch) -> DataFrame:
     if not found["seeds"]:
         return plain
     spaced = SeedJoin(corpus, partial(_spaced_seeds, shapes), 2, found["seeds"], match.batch_seeds)
-    runs = spaced.runs(corpus.table.join(windows, "origin"), seeds_per_word=len(shapes) // 2)
+    # The stored size of lists says little about their size in memory, so they are not broadcast.
+    with_windows = corpus.table.join(windows.hint("merge"), "origin")
+    runs = spaced.runs(with_windows, seeds_per_word=len(shapes) // 2)
     return plain.union(runs.withColumn("is_spaced", F.lit(True)))
 
 
@@ -167,7 +177,7 @@ def _per_document(
 def _chains(runs: SharedRuns) -> pa.RecordBatch:
     """The addresses that each chain spans, and its anchors counted from its start."""
     chains = list(runs.chains())
-    members = np.concatenate([np.empty(0, np.int64), *chains])
+    members = np.array([member for chain in chains for member in chain], np.int64)
     bounds = offsets_of([len(chain) for chain in chains])
     points = np.stack([runs.xs[members], runs.ys[members]], axis=1)
     firsts = points[bounds[:-1]]
@@ -182,15 +192,24 @@ def _chains(runs: SharedRuns) -> pa.RecordBatch:
 
 def _excerpts(corpus: AddressedWords, chains: DataFrame, match: FuzzyMatch) -> DataFrame:
     """Two rows for each chain, with its words in either document and a passage's length around."""
-    own = chains.select("chain", F.lit(False).alias("is_source"), "anchors", "first", "end")
-    sources = chains.select("chain", F.lit(True), F.lit(b""), "source_first", "source_end")
+    chains = chains.withColumns(
+        {
+            "region": F.expr(f"first - first % {corpus.stride} % {_REGION_WORDS}"),
+            "rank": F.expr("array(first - `end`, first, source_first, xxhash64(anchors))"),
+        }
+    )
+    own = chains.withColumn("is_source", F.lit(False)).select(*_OF_CHAIN, "first", "end")
+    sources = chains.withColumns({"is_source": F.lit(True), "anchors": F.lit(b"")}).select(
+        *_OF_CHAIN, "source_first", "source_end"
+    )
     requests = own.union(sources).withColumn("origin", F.expr(f"first - first % {corpus.stride}"))
     wanted = materialize(
         with_slices(requests, ["origin"], ["chain"], match.slice_rows)
         .groupBy("origin", "slice")
         .agg(F.collect_list(F.struct(*own.columns)).alias("wanted"))
     )
-    joined = skew_join(wanted, corpus.table, ["origin"], spread_by=["slice"], hot_rows=4)
+    words = corpus.table.hint("merge")
+    joined = skew_join(wanted, words, ["origin"], spread_by=["slice"], hot_rows=4)
     return joined.mapInArrow(partial(_cut_excerpts, margin=_margin(match)), _EXCERPTS)
 
 
@@ -211,25 +230,46 @@ def _cut_excerpts(batches: Iterator[pa.RecordBatch], margin: int) -> Iterator[pa
         for some in slices_by_weight(counts, _EXCERPT_WORDS_AT_ONCE):
             excerpts = words[ranges(starts[some], counts[some])]
             yield pa.record_batch(
-                {name: wanted[name][some] for name in ("chain", "is_source", "anchors")}
+                {name: wanted[name][some] for name in _OF_CHAIN}
                 | {name: batch[name].take(owners[some]) for name in DOCUMENT}
-                | {"first": firsts[some], "words": binary_array(excerpts, offsets_of(counts[some]))}
+                | {"first": firsts[some], "span": (ends - firsts)[some]}
+                | {"words": binary_array(excerpts, offsets_of(counts[some]))}
             )
 
 
 def _align(batch: pa.RecordBatch, bounds: np.ndarray, match: FuzzyMatch) -> pa.RecordBatch:
+    """Each chain has two rows, so the arrays here have a column for either document."""
     words, offsets = word_hashes(batch)
-    ids, hashes, anchors = (batch[name].to_pylist() for name in (*DOCUMENT, "anchors"))
-    leads = np.minimum(batch["first"].to_numpy(), _margin(match))
-    origins, passages = batch["first"].to_numpy() - leads, []
-    for own in bounds[:-1].tolist():
-        texts = (words[offsets[row] : offsets[row + 1]].tolist() for row in (own, own + 1))
-        points = np.frombuffer(anchors[own], np.int32).reshape(-1, 2) + leads[own : own + 2]
-        for found in align_chain(*texts, points.tolist(), match.min_similarity, match.min_words):
-            x, y = origins[own : own + 2]
-            passages.append(
-                (ids[own], hashes[own], x + found.first, x + found.end, ids[own + 1])
-                + (y + found.source_first, y + found.source_end, found.edits)
-            )
+    starts, ends = offsets[:-1].reshape(-1, 2), offsets[1:].reshape(-1, 2)
+    ids, hashes, firsts, spans = (
+        batch[name].to_numpy().reshape(-1, 2) for name in (*DOCUMENT, "first", "span")
+    )
+    leads, is_short = np.minimum(firsts, _margin(match)), spans.max(axis=1) < match.min_words
+    data, cuts = flat_bytes(batch["anchors"])
+    cuts = cuts[::2] // 8
+    owners = np.repeat(np.arange(len(ids)), np.diff(cuts))
+    anchors = data.view(np.int32).reshape(-1, 2) + leads[owners]
+
+    is_due, doubtful = ~is_short, owners[is_short[owners]]
+    limits = (starts[doubtful], ends[doubtful], match.min_words, match.min_similarity)
+    places = anchors[is_short[owners]] + starts[doubtful]
+    is_due[doubtful[may_lie_in_passage(words, places, *limits)]] = True
+
+    passages, due = [], np.flatnonzero(is_due)
+    origins = firsts - leads
+    excerpts = list(map(range, origins[:, 0], (origins + ends - starts)[:, 0]))
+    for first, end in pairwise(np.searchsorted(due, bounds // 2).tolist()):
+        covered = set()
+        for chain in due[first:end].tolist():
+            if is_short[chain] and covered.issuperset(excerpts[chain]):
+                continue
+            texts = (words[start:stop].tolist() for start, stop in zip(starts[chain], ends[chain]))
+            points, (x, y) = anchors[cuts[chain] : cuts[chain + 1]].tolist(), origins[chain]
+            for found in align_chain(*texts, points, match.min_similarity, match.min_words):
+                covered.update(range(x + found.first, x + found.end)[: 2 * _REGION_WORDS])
+                passages.append(
+                    (ids[chain, 0], hashes[chain, 0], x + found.first, x + found.end, ids[chain, 1])
+                    + (y + found.source_first, y + found.source_end, found.edits)
+                )
     columns = np.array(passages, np.int64).reshape(-1, len(_PASSAGE_COLUMNS)).T
     return pa.record_batch(list(columns), names=_PASSAGE_COLUMNS)

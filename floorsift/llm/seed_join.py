@@ -103,8 +103,8 @@ class SeedJoin:
         spark = rows.sparkSession
         per_round = max(self.corpus.total_words / _WORDS_PER_SEED_OF_A_ROUND, 4 * self.batch_seeds)
         rounds = math.ceil(self.expected / per_round) or 1
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(math.ceil(self.expected / rounds / self.batch_seeds), 4 * tasks)
+        cores = spark.sparkContext.defaultParallelism
+        buckets = max(math.ceil(self.expected / rounds / self.batch_seeds), 2 * cores)
         send = partial(_send, self.seeder, self.batch_seeds // seeds_per_word, rounds, buckets)
         merge = partial(_merge_links, width=self.width, stride=self.corpus.stride)
 
@@ -156,16 +156,17 @@ def _send(
             bounds = np.append(starts, len(distinct))
 
             later = np.flatnonzero(addresses != firsts[classes])
-            later = later[np.argsort(classes[later])]
             seeds, first_seed = classes[later], number * (2**32 // rounds)
             links = _packed(_LINK, seeds + first_seed, addresses[later], firsts[seeds])
+            # The chunk's own links only pass through. Even shares keep a hot seed's apart.
+            shares = np.linspace(0, len(links), len(bounds)).astype(np.int64)
             yield pa.record_batch(
                 {
                     "bucket": targets,
                     "chunk": pa.repeat(chunk["origin"][0], len(targets)),
                     "first_seed": starts + first_seed,
                     "occurrences": binary_array(_packed(_OCCURRENCE, distinct, firsts), bounds),
-                    "links": binary_array(links, np.searchsorted(seeds, bounds)),
+                    "links": binary_array(links, shares),
                 }
             )
 

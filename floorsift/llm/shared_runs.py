@@ -6,7 +6,6 @@ looks when its parts were first held by different documents.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,14 +50,14 @@ class SharedRuns:
         documents, sources = self.xs // stride, self.ys // stride
         is_new_document = np.diff(documents, prepend=-1) != 0
         is_new_pair = is_new_document | (np.diff(sources, prepend=-1) != 0)
-        self._pair_bounds = np.flatnonzero(np.append(is_new_pair, True))
+        self._pairs = np.cumsum(is_new_pair)
 
         # The documents' words are laid end to end, each followed by a window's length of nothing.
-        owners, places = np.cumsum(is_new_document) - 1, self.xs % stride
-        extents = np.maximum.reduceat(places + self.lengths, np.flatnonzero(is_new_document))
+        owners, self._places = np.cumsum(is_new_document) - 1, self.xs % stride
+        extents = np.maximum.reduceat(self._places + self.lengths, np.flatnonzero(is_new_document))
         self._origins = documents[is_new_document] * stride
         self._offsets = offsets_of(extents + min_words + 1)
-        self._firsts = self._offsets[owners] + places
+        self._firsts = self._offsets[owners] + self._places
         self._is_open, self._is_patched = self._judge_windows()
 
     def windows(self) -> pa.RecordBatch:
@@ -77,11 +76,11 @@ class SharedRuns:
             }
         )
 
-    def chains(self) -> Iterator[np.ndarray]:
+    def chains(self) -> Iterator[list[int]]:
         """The runs of each chain that could lie in a passage.
 
-        A repetitive text gives many chains that start close together in both documents. They would
-        be aligned over the same words, so the best stands for all of them.
+        A repetitive text has the same run again every few words. All would be aligned over the same
+        words, so of those within a passage's edits of one another, the first stands for all.
         """
         width = sure_seed_words(self._min_words, self._min_similarity)
         lengths, edits = _hardest_passages(self._min_words, self._min_similarity)
@@ -90,23 +89,25 @@ class SharedRuns:
         first_windows = np.maximum(self._firsts + width - self._min_words, 0)
         in_open = open_before[self._firsts + self.lengths - width + 1] > open_before[first_windows]
         weights = np.where(self._is_spaced | in_open, least, self.lengths - width + 1)
-        for chains in self._chains_by_pair(weights, least):
-            taken = set()
-            for chain in chains:
-                x, y = (side[chain[0]] - side[chains[0][0]] for side in (self.xs, self.ys))
-                cell = x // (self._edits + 1), y // self._min_words
-                if cell not in taken or self.lengths[chain].sum() > self._min_words:
-                    taken.add(cell)
-                    yield chain
-
-    def _chains_by_pair(self, weights: np.ndarray, least: float) -> Iterator[list[np.ndarray]]:
-        """For each pair of documents, the chains of its runs with a weight that weigh ``least``."""
-        heavy = np.add.reduceat(weights, self._pair_bounds[:-1]) >= least
-        for first, end in zip(self._pair_bounds[:-1][heavy], self._pair_bounds[1:][heavy]):
-            runs = first + np.flatnonzero(weights[first:end])
-            anchors = (column[runs].tolist() for column in (self.xs, self.ys, self.lengths))
-            chains = [runs] if len(runs) == 1 else [runs[c] for c in chain_anchors(*anchors)]
-            yield [chain for chain in chains if weights[chain].sum() >= least]
+        traits = np.stack([self._places // (self._edits + 1), self.lengths, self.ys, self._pairs])
+        order = np.lexsort((-weights, *traits))
+        weights[order[1:][~np.diff(traits[:, order]).any(axis=0)]] = 0
+        return self._chains(weights, least)
+
+    def _chains(self, weights: np.ndarray, least: int, span: int = 0) -> Iterator[list[int]]:
+        """The chains of runs with a weight that weigh ``least``, over ``span`` source words."""
+        runs = np.flatnonzero(weights)
+        bounds = np.flatnonzero(np.diff(self._pairs[runs], prepend=0, append=0))
+        xs, ys, lengths, weights = (c[runs] for c in (self.xs, self.ys, self.lengths, weights))
+        starts = bounds[:-1]
+        spans = np.maximum.reduceat(ys + lengths, starts) - np.minimum.reduceat(ys, starts)
+        hopeful = (np.add.reduceat(weights, starts) >= least) & (spans >= span)
+        runs, xs, ys, lengths, weights = (c.tolist() for c in (runs, xs, ys, lengths, weights))
+        for first, end in zip(starts[hopeful].tolist(), bounds[1:][hopeful].tolist()):
+            pair = slice(first, end)
+            for chain in chain_anchors(xs[pair], ys[pair], lengths[pair]):
+                if sum([weights[first + member] for member in chain]) >= least:
+                    yield [runs[first + member] for member in chain]
 
     def _judge_windows(self) -> tuple[np.ndarray, np.ndarray]:
         """For the window from each word on, whether it is open, and whether it is patched."""
@@ -123,17 +124,22 @@ class SharedRuns:
     def _proven(self) -> Iterator[tuple[int, int]]:
         """Stretches that are passages even if every word between their runs is an edit."""
         weights = np.where(self._is_spaced, 0, self.lengths)
-        for chains in self._chains_by_pair(weights, self._min_words - self._edits):
-            for chain in chains:
-                xs, ys, lengths = self._firsts[chain], self.ys[chain], self.lengths[chain]
-                gaps, source_gaps = np.diff(xs) - lengths[:-1], np.diff(ys) - lengths[:-1]
-                costs = np.maximum(np.maximum(gaps, source_gaps), np.abs(gaps - source_gaps))
-                cuts = [0, *(np.flatnonzero(costs > self._edits) + 1), len(chain)]
-                for first, end in pairwise(cuts):
-                    words = xs[end - 1] + lengths[end - 1] - xs[first]
-                    allowed = edits_allowed(words, self._min_similarity)
-                    if words >= self._min_words and costs[first : end - 1].sum() <= allowed:
-                        yield xs[first], xs[first] + words
+        least = self._min_words - self._edits
+        for chain in self._chains(weights, least, span=least):
+            runs = zip(*(side[chain].tolist() for side in (self._firsts, self.ys, self.lengths)))
+            stretches, end, source_end = [], 0, 0
+            for x, y, length in runs:
+                gap = max(x - end, y - source_end, abs(x - end - y + source_end))
+                end, source_end = x + length, y + length
+                if stretches and gap <= self._edits:
+                    first, _, edits = stretches.pop()
+                    stretches.append((first, end, edits + gap))
+                else:
+                    stretches.append((x, end, 0))
+            for first, end, edits in stretches:
+                allowed = edits_allowed(end - first, self._min_similarity)
+                if end - first >= self._min_words and edits <= allowed:
+                    yield first, end
 
     def _marked(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         steps = (np.bincount(bound, minlength=self._offsets[-1]) for bound in (firsts, ends))
