@@ -198,7 +198,7 @@ def test_without_the_option_an_unclosed_quote_harms_only_its_line(spark, tmp_pat
     assert [home["district"] for home in homes] == ["y"]
 
 
-def test_the_command_line_checks_a_bucket_and_keeps_duplicates_by_number(spark, tmp_path):
+def test_the_command_line_vets_a_bucket_and_keeps_duplicates_by_number(spark, tmp_path):
     body = f'row,{HEADER}10,1,flat,90,1,"a\nb"\n9,1,flat,95,1,"c\nd"\nnone,1,flat,99,1,e\n'
     location = make_bucket(tmp_path / "bucket", {"a.csv": body, "b.csv": b"\xff"})
     assert cli.main(["check", location, "--multiline", "--save", str(tmp_path / "statuses")]) == 0
