@@ -11,6 +11,7 @@ Otherwise each block meets each shard through a shuffle. The result is the same
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache, cached_property, partial
 from itertools import groupby
 
 import numpy as np
@@ -20,14 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorsift.llm.vectors import VECTOR, as_matrix, has_integer_vectors, is_usable
-from floorsift.llm.words import lists_by_owner, struct_array
+from floorsift.llm.words import lists_by_owner, ranges, struct_array
 from floorsift.workspace import materialize_measured
 
 _MEGABYTE = 1024 * 1024
 _QUERY = ["query_id", "query_hash"]
-# Sums of integers below this are exact in doubles, in whatever order they are added.
-_EXACT_IN_DOUBLES = 2**53
 _LARGEST_LONG = 2**63 - 1
+# Fastest first: the types in which sums of integers below a bound are exact, in whatever order.
+_EXACT_BELOW = ((np.float32, 2**24), (np.float64, 2**53), (np.int64, _LARGEST_LONG))
 
 
 @dataclass(frozen=True)
@@ -60,8 +61,7 @@ def top_k_search(
 
     Both inputs need ``vec_id`` and ``embedding``; other columns are ignored. Returns ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``. Ties go to the smaller id. Scores are exact longs
-    if both sides have integer vectors, and one beyond 64 bits is an error; otherwise they are
-    doubles.
+    if both sides have integer vectors, and otherwise doubles. One beyond its type is an error.
 
     Rows without an id or a usable vector take no part. A repeated query row gets one list, while a
     repeated candidate is listed as often as it occurs. A query with fewer than ``k`` candidates
@@ -161,14 +161,16 @@ class _TopLists:
         self._ids = np.zeros((len(queries), search.k), np.int64)
 
     def search(self, candidates: Iterable[pa.RecordBatch], shard: int) -> pa.RecordBatch:
-        tiling = self._search.tiling
+        tiling, step = self._search.tiling, self._search.tiling.tile_queries
+        bands = [slice(first, first + step) for first in range(0, len(self._matrix), step)]
+        asked = [_Factor(self._matrix[rows]) for rows in bands]
         for batch in candidates:
             for first in range(0, len(batch), tiling.tile_candidates):
                 columns = batch.slice(first, tiling.tile_candidates).sort_by("vec_id")
                 ids, vectors = columns["vec_id"].to_numpy(), columns[VECTOR]
-                matrix = as_matrix(vectors, self._search.width)
-                for row in range(0, len(self._matrix), tiling.tile_queries):
-                    self._take_in(slice(row, row + tiling.tile_queries), ids, matrix)
+                offered = _Factor(as_matrix(vectors, self._search.width))
+                for rows, factor in zip(bands, asked):
+                    self._take_in(rows, ids, factor.inner_products(offered))
         owners, places = np.nonzero(self._scores > self._vacant)
         hits = struct_array(loss=-self._scores[owners, places], vec_id=self._ids[owners, places])
         return pa.record_batch(
@@ -180,19 +182,63 @@ class _TopLists:
             }
         )
 
-    def _take_in(self, rows: slice, ids: np.ndarray, matrix: np.ndarray) -> None:
-        tile = _inner_products(self._matrix[rows], matrix)
-        tile[self._query_ids[rows, None] == ids] = self._vacant
-        # Most tiles hold nothing that could enter a full list.
-        rivals = np.flatnonzero(tile.max(axis=1) >= self._scores[rows, -1])
-        chosen, lists = select_highest(tile[rivals], self._search.k), rivals + rows.start
-        scores = np.hstack([self._scores[lists], tile[rivals[:, None], chosen]])
-        found = np.hstack([self._ids[lists], ids[chosen]])
-        order = np.lexsort((found, -scores))[:, : self._search.k]
+    def _take_in(self, rows: slice, ids: np.ndarray, tile: np.ndarray) -> None:
+        """Merge the scores of the candidates with the sorted ``ids`` into the lists of ``rows``."""
+        own, after = (np.searchsorted(ids, self._query_ids[rows], end) for end in ("left", "right"))
+        lowest = self._vacant if tile.dtype.kind == "i" else -np.inf
+        tile[np.repeat(np.arange(len(tile)), after - own), ranges(own, after - own)] = lowest
+
+        # Most rows of a tile hold nothing that could enter a full list, and the others little.
+        floors = self._scores[rows, -1].astype(tile.dtype)
+        rivals = np.flatnonzero(tile.max(axis=1) >= floors)
+        k, tile, lists = self._search.k, tile[rivals], rivals + rows.start
+        owners, columns = _entrants(tile, floors[rivals], k)
+
+        places = k + np.arange(len(owners)) - np.searchsorted(owners, owners)
+        scores = np.hstack([self._scores[lists], np.full((len(lists), k), self._vacant)])
+        found = np.hstack([self._ids[lists], np.zeros((len(lists), k), np.int64)])
+        scores[owners, places], found[owners, places] = tile[owners, columns], ids[columns]
+        order = np.lexsort((found, -scores))[:, :k]
         self._scores[lists] = np.take_along_axis(scores, order, axis=1)
         self._ids[lists] = np.take_along_axis(found, order, axis=1)
 
 
+class _Factor:
+    """One side of many matrix products. It is measured once, and converted once for each type."""
+
+    def __init__(self, vectors: np.ndarray):
+        self._vectors = vectors
+        self._as_type = cache(partial(vectors.astype, copy=False))
+
+    @cached_property
+    def _longest(self) -> float:
+        return np.linalg.norm(self._vectors, axis=1).max(initial=0)
+
+    def inner_products(self, other: "_Factor") -> np.ndarray:
+        """Integers are multiplied in the fastest type in which no sum is rounded or overflows.
+
+        By the Cauchy-Schwarz inequality, no partial sum exceeds the product of two lengths.
+        """
+        if self._vectors.dtype.kind == "f":
+            tile = self._vectors @ other._vectors.T
+            if not np.isfinite(tile).all():
+                raise OverflowError("an inner product is too large for a double")
+            return tile
+        bound = self._longest * other._longest * (1 + 1e-9)
+        exact = next((kind for kind, limit in _EXACT_BELOW if bound < limit), object)
+        tile = self._as_type(exact) @ other._as_type(exact).T
+        return tile.astype(np.int64) if exact is object else tile
+
+
+def _entrants(tile: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the scores that reach their row's floor, up to its ``k`` highest."""
+    enters = tile >= floors[:, None]
+    crowded = np.flatnonzero(enters.sum(axis=1, dtype=np.int32) > k)
+    enters[crowded] = False
+    enters[crowded[:, None], select_highest(tile[crowded], k)] = True
+    return np.divmod(np.flatnonzero(enters), tile.shape[1])
+
+
 def select_highest(tile: np.ndarray, k: int) -> np.ndarray:
     """The columns of each row's ``k`` highest scores, in linear time. Of ties, the first count."""
     k = min(k, tile.shape[1])
@@ -200,20 +246,7 @@ def select_highest(tile: np.ndarray, k: int) -> np.ndarray:
     above, tied = tile > cut, tile == cut
     room = k - above.sum(axis=1, keepdims=True)
     chosen = above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= room))
-    return np.nonzero(chosen)[1].reshape(-1, k)
-
-
-def _inner_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Integers are multiplied in the fastest type in which no sum can be rounded or overflow."""
-    if queries.dtype.kind == "f":
-        return queries @ candidates.T
-    sizes = (max(int(m.max(initial=0)), -int(m.min(initial=0))) for m in (queries, candidates))
-    bound = queries.shape[1] * math.prod(sizes)
-    if bound < _EXACT_IN_DOUBLES:
-        exact = np.float64
-    else:
-        exact = np.int64 if bound < _LARGEST_LONG else object
-    return (queries.astype(exact) @ candidates.astype(exact).T).astype(np.int64)
+    return (np.flatnonzero(chosen) % tile.shape[1]).reshape(-1, k)
 
 
 def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
