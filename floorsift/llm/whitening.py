@@ -10,11 +10,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorsift.llm.feast import leading_eigenpairs
 from floorsift.llm.vectors import VECTOR, as_lists, as_matrix, is_usable
+from floorsift.storage import without_globs
 from floorsift.workspace import materialize
 
 # This bounds the covariance, which is collected and broadcast, at 128 MB.
@@ -69,6 +70,35 @@ class Whitening:
         fits = is_usable() & (F.size(VECTOR) <= width)
         return embeddings.withColumn("whitened", project(F.when(fits, F.col(VECTOR))))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fit to a new Parquet folder, with one row for each dimension.
+
+        Vectors that arrive later, such as search queries, need the same fit to be comparable.
+        """
+        width = len(self.components)
+        table = {
+            "place": np.arange(width),
+            "count": np.full(width, self.moments.count),
+            "sum": self.moments.sums,
+            "covariance": as_lists(self.moments.covariance),
+            "components": as_lists(self.components),
+            "variance": np.pad(self.variances, (0, width - len(self.variances))),
+        }
+        spark.createDataFrame(pa.table(table)).write.parquet(path)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "Whitening":
+        """The fit that :meth:`save` wrote, bit for bit."""
+        table = spark.read.parquet(without_globs(path)).toArrow().sort_by("place")
+        variances = np.trim_zeros(table["variance"].to_numpy(), "b")
+        moments = Moments(
+            int(table["count"].to_numpy().max(initial=0)),
+            table["sum"].to_numpy(),
+            as_matrix(table["covariance"].combine_chunks(), len(table)),
+        )
+        components = as_matrix(table["components"].combine_chunks(), len(variances))
+        return Whitening(moments, variances, components)
+
 
 def fit_whitening(embeddings: DataFrame, components: int = MAX_DIMENSIONS) -> Whitening:
     """Fit up to ``components`` to all usable vectors in the column ``embedding``.
@@ -91,7 +121,11 @@ def vector_moments(embeddings: DataFrame) -> Moments:
     totals = (
         vectors.select(F.posexplode_outer(VECTOR).alias("place", "entry"))
         .groupBy(F.coalesce("place", F.lit(0)).alias("place"))
-        .agg(F.count("*").alias("rows"), F.coalesce(F.sum("entry"), F.lit(0)).alias("total"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.coalesce(F.sum("entry"), F.lit(0)).alias("total"),
+            F.when(F.min("entry") == F.max("entry"), F.count("entry")).alias("equal_entries"),
+        )
         .orderBy("place")
         .take(MAX_DIMENSIONS + 1)
     )
@@ -100,7 +134,9 @@ def vector_moments(embeddings: DataFrame) -> Moments:
     if not totals:
         return Moments(0, np.empty(0), np.empty((0, 0)))
     count, sums = totals[0].rows, np.array([row.total for row in totals])
-    return Moments(count, sums, _scatter(vectors, sums / count) / count)
+    # The mean of equal floats may be rounded, and that error must not pass for variance.
+    varies = np.array([row.equal_entries != count for row in totals])
+    return Moments(count, sums, _scatter(vectors, sums / count) * np.outer(varies, varies) / count)
 
 
 def whitening_report(embeddings: DataFrame, components: int) -> DataFrame:
@@ -109,8 +145,8 @@ def whitening_report(embeddings: DataFrame, components: int) -> DataFrame:
     Beside ``vec_id`` and its ``whitened`` value come the number ``n`` of vectors, the component's
     ``explained`` share, and the ``identity_error``: the most by which the covariance of the
     whitened values, measured anew, departs from the identity. ``deviation`` is the vector's squared
-    distance from the mean, times ``n`` squared. For integer vectors it is exact, or null beyond 64
-    bits.
+    distance from the mean, times ``n`` squared. For integer vectors it is exact. With millions of
+    them it outgrows 64 bits and is null, while ``wide_deviation`` has it up to 38 digits.
     """
     vectors = embeddings.where(is_usable()).select("vec_id", VECTOR)
     fit = fit_whitening(vectors, components)
@@ -121,14 +157,17 @@ def whitening_report(embeddings: DataFrame, components: int) -> DataFrame:
         F.lit(fit.moments.sums).cast(f"array<{number_type}>"),
         lambda entry, total: F.try_subtract(F.try_multiply(count, F.nvl(entry, F.lit(0))), total),
     )
-    deviation = F.aggregate(
-        offsets, F.lit(0).cast(number_type), lambda total, x: F.try_add(total, F.try_multiply(x, x))
+    wide_type = "decimal(38,0)" if number_type == "bigint" else number_type
+    wide = _sum_of_squares(offsets.cast(f"array<{wide_type}>"), wide_type)
+    rows = materialize(
+        fit.apply(vectors)
+        .withColumn("deviation", _sum_of_squares(offsets, number_type))
+        .withColumn("wide_deviation", F.coalesce(F.col("deviation").cast(wide_type), wide))
+        .drop(VECTOR)
     )
-    applied = fit.apply(vectors).select("vec_id", deviation.alias("deviation"), "whitened")
-    rows = materialize(applied)
     measured = vector_moments(rows.select(F.col("whitened").alias(VECTOR))).covariance
     identity_error = np.abs(measured - np.eye(len(measured))).max(initial=0)
-    values = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value"))
+    values = rows.select("*", F.posexplode("whitened").alias("place", "value"))
     return values.select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
@@ -137,9 +176,16 @@ def whitening_report(embeddings: DataFrame, components: int) -> DataFrame:
         F.col("value").alias("whitened"),
         F.get(F.lit(fit.explained), "place").alias("explained"),
         F.lit(float(identity_error)).alias("identity_error"),
+        "wide_deviation",
     )
 
 
+def _sum_of_squares(entries: Column, number_type: str) -> Column:
+    """Null if the sum does not fit the type."""
+    zero = F.lit(0).cast(number_type)
+    return F.aggregate(entries, zero, lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+
+
 def _scatter(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
     """The sum of the centred vectors' outer products.
 

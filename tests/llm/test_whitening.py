@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from floorsift.llm.feast import Inertia, MissingEigenvalues, plan_intervals, solve_interval
 from floorsift.llm.queries import whitened_embeddings
-from floorsift.llm.whitening import fit_whitening, whitening_report
+from floorsift.llm.whitening import Whitening, fit_whitening, whitening_report
 from tests.llm import plain
 from tests.llm.plain import UNUSABLE, embeddings
 from tests.support.compare import rows_of
@@ -86,3 +86,29 @@ def test_tied_variances_give_orthonormal_components(spark):
 def test_directions_without_variance_give_no_component(spark, tmp_path, vectors, components):
     report = whitened_embeddings(spark, plain.write_embeddings(tmp_path, enumerate(vectors)))
     assert report.count() == len(vectors) * components
+
+
+def test_the_rounded_mean_of_equal_floats_gives_no_component(spark):
+    assert not len(fit_whitening(embeddings(spark, enumerate([[0.1, 0.7]] * 3))).variances)
+    lengthened = fit_whitening(embeddings(spark, enumerate([[0.1, 0.7], [0.1, 0.7], [0.1]])))
+    np.testing.assert_allclose(lengthened.components, [[0], [1]], atol=1e-15)
+
+
+def test_a_deviation_beyond_64_bits_is_still_exact(spark):
+    vectors = [[0, 1], [10**12 + 1, 2], [-(10**12), 4]]
+    sums = [sum(entries) for entries in zip(*vectors)]
+    exact = [sum((3 * x - total) ** 2 for x, total in zip(vector, sums)) for vector in vectors]
+    report = whitening_report(embeddings(spark, enumerate(vectors), pa.int64()), 1)
+    found = report.orderBy("vec_id").select("deviation", "wide_deviation").collect()
+    assert found == [(exact[0], exact[0]), (None, exact[1]), (None, exact[2])]
+
+
+@pytest.mark.parametrize("count", [0, 1, 30])
+def test_a_saved_fit_whitens_later_vectors_alike(spark, tmp_path, count):
+    vectors = np.random.default_rng(2).normal(size=(count + 5, 6)).tolist()
+    fit = fit_whitening(embeddings(spark, enumerate(vectors[:count])), 4)
+    fit.save(spark, str(tmp_path / "fit"))
+    loaded = Whitening.load(spark, str(tmp_path / "fit"))
+    later = embeddings(spark, enumerate(vectors[count:]))
+    assert rows_of(loaded.apply(later)) == rows_of(fit.apply(later))
+    assert loaded.explained.tolist() == fit.explained.tolist() and loaded.moments.count == count
