@@ -54,27 +54,24 @@ def match_misspelt_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.isnotnull("block"))
     donors, seekers = located.where(F.isnotnull("uprn")), located.where(F.isnull("uprn"))
     spellings = materialize(located.groupBy(*_SPELLING).agg((F.count("uprn") > 0).alias("known")))
-    pairs = near_texts(
-        spellings.where(~F.col("known")).select(*_SPELLING),
-        spellings.where("known").select(*_SPELLING),
-    )
-    by_distance = pairs.groupBy(*_SPELLING, "edits").agg(
-        F.sort_array(F.collect_list("known_text")).alias("neighbours")
-    )
-    neighbourhood = F.sha2(F.to_json(F.struct("block", "neighbours")), 256)
-    nearest = keep_first(by_distance, _SPELLING, ["edits"]).withColumn("set_id", neighbourhood)
-    nearest = materialize(nearest)
-    ids = _ids_of_neighbours(nearest, donors)
-    suggestions = skew_join(nearest.drop("neighbours"), ids, ["set_id"], spread_by=["text"])
+    unknown, known = spellings.where(~F.col("known")), spellings.where("known")
+    pairs = materialize(near_texts(unknown.select(*_SPELLING), known.select(*_SPELLING)))
+    # A set of neighbours is named by a 128-bit hash that needs neither their order nor their list.
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "block", "known_text")) for half in range(2))
+    by_distance = pairs.groupBy(*_SPELLING, "edits").agg(F.concat_ws(":", *halves).alias("set_id"))
+    nearest = materialize(keep_first(by_distance, _SPELLING, ["edits"]))
+    ids = _ids_of_neighbours(nearest, pairs, donors)
+    suggestions = skew_join(nearest, ids, ["set_id"], spread_by=["text"])
     return skew_join(seekers, suggestions, _SPELLING, spread_by=["row_id"]).select(
         "row_id", "suggested_uprn", "edits", "candidate_count"
     )
 
 
-def _ids_of_neighbours(nearest: DataFrame, donors: DataFrame) -> DataFrame:
+def _ids_of_neighbours(nearest: DataFrame, pairs: DataFrame, donors: DataFrame) -> DataFrame:
     """The ids behind each distinct set of neighbours, found once for all slips that share it."""
-    distinct_sets = keep_first(nearest, ["set_id"], ["text"])
-    neighbours = distinct_sets.select("set_id", "block", F.explode("neighbours").alias("text"))
+    examples = keep_first(nearest, ["set_id"], ["text"])
+    members = skew_join(pairs, examples, [*_SPELLING, "edits"], spread_by=["known_text"])
+    neighbours = members.select("set_id", "block", F.col("known_text").alias("text"))
     return (
         skew_join(donors, materialize(neighbours), _SPELLING, spread_by=["row_id"])
         .groupBy("set_id")
