@@ -17,7 +17,7 @@ from floorsift.jobs.bucket import (
     curate_and_release,
     curate_bucket,
 )
-from floorsift.jobs.maintenance import compact_folder
+from floorsift.jobs.compaction import compact_folder
 from floorsift.plans.curation import STANDARD, Curation
 from floorsift.session import build_session
 from floorsift.sinks.outputs import Outputs, WriteFailed
@@ -175,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
         "--redefine", action="store_true", help="define tables anew whose partitioning has changed"
     )
 
-    compact = add("compact", _compact, "Rewrite folders of small Parquet files as few large ones.")
+    compact = add("compact", _compact, "Merge the small files of tables, partitioned or not.")
     compact.add_argument("folders", nargs="+")
 
     snapshot = add("snapshot", _snapshot, "Build an input table for the reports from storage.")

@@ -1,6 +1,4 @@
-"""Keep the published datasets compact, free of copies and up to date."""
-
-import logging
+"""Keep the published datasets free of copies and up to date."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,41 +8,13 @@ from floorsift.operators.joins import join_nulls_equal
 from floorsift.operators.routing import DATASET
 from floorsift.plans.curation import STANDARD
 from floorsift.sinks.outputs import cached
-from floorsift.sinks.parquet import (
-    finish_replacements,
-    read_parquet,
-    replace_folder,
-    replace_partitions,
-    store,
-)
-from floorsift.sinks.sizing import DEFAULT_SIZING, FileSizing
+from floorsift.sinks.parquet import read_parquet, replace_folder, replace_partitions, store
 from floorsift.sources.tables import read_table
-from floorsift.storage import Storage, without_globs
 from floorsift.workspace import materialize, new_folder
 
-log = logging.getLogger(__name__)
-
 AREA_PARTITION = [DATASET, "administrative_area"]
 
 
-def compact_folder(spark: SparkSession, path: str, sizing: FileSizing = DEFAULT_SIZING) -> bool:
-    """Rewrite a folder of Parquet files as few large ones. Returns whether that was needed.
-
-    The new files are complete before they take the place of the old, so a stop loses no row.
-    Compact a partitioned table one partition folder at a time.
-    """
-    finish_replacements(spark, path)
-    if any(not name.startswith(("_", ".")) for name in Storage(spark).folders(path)):
-        raise ValueError(f"{path} has subfolders; compact each of them instead")
-    rows = spark.read.option("mergeSchema", True).parquet(without_globs(path))
-    file_count, file_limit = len(rows.inputFiles()), sizing.files(rows.count())
-    if file_count <= file_limit:
-        return False
-    replace_folder(rows.repartition(file_limit), path)
-    log.info("Compacted %s from %d files to %d", path, file_count, file_limit)
-    return True
-
-
 def repair_appended_outputs(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -16,44 +16,48 @@ from floorsift.operators.joins import join_nulls_equal
 from floorsift.operators.routing import DATASET
 from floorsift.plans.curation import AREA, FLAG
 from floorsift.sinks.long_values import full_value_column, stored_schema, with_full_values
-from floorsift.sinks.parquet import finish_replacements, replace_folder
-from floorsift.sources.inventory import read_inventory
-from floorsift.sources.listing import hidden_from_spark
+from floorsift.sinks.parquet import finish_replacements, staged_replacement, write_parquet
+from floorsift.sources.batches import BATCH_FILES, file_batches, reader_paths, table_files
 from floorsift.sources.tables import empty_frame
-from floorsift.storage import join, without_globs
 from floorsift.workspace import materialize
 
 DISTRICT = "administrative_area"
 TARGET_TYPES = {AREA: "float", FLAG: "int"}
 
+# Files are read together if they agree on their columns, and on lying in a district's folder.
+_LAYOUT = ["footer_columns", "in_folder"]
 
-def migrate_table(spark: SparkSession, database: str, name: str, location: str) -> DataFrame:
+
+def migrate_table(
+    spark: SparkSession, database: str, name: str, location: str, batch_files: int = BATCH_FILES
+) -> DataFrame:
     """Rewrite a table of homes with a float area and an integer flag, partitioned by district.
 
     Each file is read by the types in its own footer. The new files are complete before they are
     swapped in, and only then is the table defined anew. Calling this again completes a migration
     that was stopped, and changes no file of one that is done. A file that is not readable Parquet
-    stops it before anything has changed.
+    stops it before anything has changed. The files are taken ``batch_files`` at a time.
 
     Returns the ``converted_rows`` of each district: those that this call found held as text.
     """
     finish_replacements(spark, location)
-    layouts = _files_by_layout(spark, location)
+    in_folder = F.col("object_key").startswith(f"{DISTRICT}=")
+    files = table_files(spark, location).withColumn("in_folder", in_folder)
+    one_file = F.array(F.min("object_key")).alias("keys")
+    examples = sorted(files.groupBy(*_LAYOUT).agg(one_file).collect())
     converted = empty_frame(spark, StructType.fromDDL(f"{DISTRICT} string, converted_rows long"))
-    if not layouts:
+    if not examples:
         return converted
-    parts = [(_read(spark, location, *layout, keys), layout) for layout, keys in layouts.items()]
-    union = partial(DataFrame.unionByName, allowMissingColumns=True)
-    rows = reduce(union, (part for part, _ in parts))
-    if not all(in_folder and _has_target_types(columns) for columns, in_folder in layouts):
-        from_text = [part for part, (columns, _) in parts if not _has_target_types(columns)]
-        if from_text:
-            districts = union_all([part.select(DISTRICT) for part in from_text])
-            converted = materialize(
-                districts.groupBy(DISTRICT).agg(F.count("*").alias("converted_rows"))
-            )
-        replace_folder(rows, location, [DISTRICT])
-    columns = tuple(stored_schema(rows.schema, [DISTRICT]))
+    schema = _read_all(spark, location, examples).schema
+    if not all(example.in_folder and _has_target_types(example) for example in examples):
+        with staged_replacement(spark, location) as staged:
+            for batch in file_batches(files, _LAYOUT, batch_files):
+                rows = _read_all(spark, location, batch)
+                whole = empty_frame(spark, schema).unionByName(rows, allowMissingColumns=True)
+                write_parquet(whole, staged, [DISTRICT], "append")
+                if from_text := [bundle for bundle in batch if not _has_target_types(bundle)]:
+                    converted = _add_counts(converted, _read_all(spark, location, from_text))
+    columns = tuple(stored_schema(schema, [DISTRICT]))
     register_table(
         spark, TableDefinition(database, name, location, columns, (DISTRICT,)), redefine=True
     )
@@ -92,41 +96,27 @@ def migrate_datasets(spark: SparkSession, database: str, locations: Mapping[str,
     return union_all(summaries)
 
 
-def _files_by_layout(spark: SparkSession, location: str) -> dict[tuple, list[str]]:
-    """The keys of the data files, by their columns and by whether they lie in a district's folder.
+def _add_counts(converted: DataFrame, rows: DataFrame) -> DataFrame:
+    both = converted.union(rows.select(DISTRICT, F.lit(1)))
+    return materialize(both.groupBy(DISTRICT).agg(F.sum("converted_rows").alias("converted_rows")))
 
-    The paths are collected, because Spark's reader needs them to plan any scan.
-    """
-    files = read_inventory(spark, "", location).where(~hidden_from_spark())
-    layouts = {}
-    for key, columns in files.select("object_key", "footer_columns").toLocalIterator():
-        if columns is None:
-            raise ValueError(f"{key} in {location} is not readable Parquet")
-        layouts.setdefault(
-            (tuple(map(tuple, columns)), key.startswith(f"{DISTRICT}=")), []
-        ).append(key)
-    return dict(sorted(layouts.items()))
-
-
-def _has_target_types(columns: Sequence[tuple[str, str]]) -> bool:
-    return all(TARGET_TYPES.get(name, data_type) == data_type for name, data_type in columns)
-
-
-def _read(
-    spark: SparkSession,
-    location: str,
-    columns: Sequence[tuple[str, str]],
-    in_folder: bool,
-    keys: Sequence[str],
-) -> DataFrame:
+
+def _has_target_types(bundle: Row) -> bool:
+    return all(TARGET_TYPES.get(name, held) == held for name, held in bundle.footer_columns)
+
+
+def _read_all(spark: SparkSession, location: str, bundles: Sequence[Row]) -> DataFrame:
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(union, (_read(spark, location, bundle) for bundle in bundles))
+
+
+def _read(spark: SparkSession, location: str, bundle: Row) -> DataFrame:
     """Files of one layout with the target types. An empty district is null, as in a folder name."""
-    types = dict(columns) | ({DISTRICT: "string"} if in_folder else {})
+    types = dict(bundle.footer_columns) | ({DISTRICT: "string"} if bundle.in_folder else {})
     types.pop(full_value_column(DISTRICT), None)
     schema = StructType([StructField(name, parse_type(text)) for name, text in types.items()])
     reader = spark.read.schema(stored_schema(schema, [DISTRICT])).option("basePath", location)
-    rows = with_full_values(
-        reader.parquet(*(without_globs(join(location, key)) for key in keys)), [DISTRICT]
-    )
+    rows = with_full_values(reader.parquet(*reader_paths(location, [bundle])), [DISTRICT])
     as_text = [name for name in TARGET_TYPES if types.get(name) == "string"]
     rows = cast_columns(
         rows, floats=[AREA] * (AREA in as_text), integers=[FLAG] * (FLAG in as_text)

@@ -10,7 +10,8 @@ Renaming is cheap on HDFS and local disks. For registered tables on an object st
 """
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +52,11 @@ def write_parquet(
         folders = (F.col(quoted(name)) for name in partition_by)
         rows = with_stand_ins(rows, partition_by).hint("rebalance", *folders)
     rows.write.parquet(path, mode, list(partition_by), compression="snappy")
-    Storage(rows.sparkSession).touch(join(path, _COMPLETE))
+    mark_complete(rows.sparkSession, path)
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    Storage(spark).touch(join(path, _COMPLETE))
 
 
 def append_to_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -82,6 +87,19 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return stored.select(*map(quoted, rows.columns))
 
 
+@contextmanager
+def staged_replacement(spark: SparkSession, path: str, depth: int = 0) -> Iterator[str]:
+    """A new folder to fill, in any number of writes. It is swapped in if the block ends well.
+
+    With a ``depth``, only the partitions that it has so many levels down replace those of ``path``.
+    """
+    storage = Storage(spark)
+    swap = join(_history(path), unique_name(f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"))
+    yield join(swap, "new")
+    storage.make_folder(join(swap, f"{_PENDING}{depth}"))
+    _swap(storage, swap, path, depth)
+
+
 def finish_replacements(spark: SparkSession, path: str) -> None:
     """Complete a swap that was stopped halfway. Call this before reading a folder to rewrite it."""
     storage = Storage(spark)
@@ -117,11 +135,8 @@ def _history(path: str) -> str:
 
 
 def _stage_and_swap(rows: DataFrame, path: str, partition_by: Sequence[str], depth: int) -> None:
-    storage = Storage(rows.sparkSession)
-    swap = join(_history(path), unique_name(f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"))
-    write_parquet(rows, join(swap, "new"), partition_by)
-    storage.make_folder(join(swap, f"{_PENDING}{depth}"))
-    _swap(storage, swap, path, depth)
+    with staged_replacement(rows.sparkSession, path, depth) as staged:
+        write_parquet(rows, staged, partition_by)
 
 
 def _swap(storage: Storage, swap: str, path: str, depth: int) -> None:

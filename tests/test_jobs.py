@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from floorsift.jobs import migration
+from floorsift.jobs.compaction import compact_folder
 from floorsift.jobs.incremental import IncrementalLoad
-from floorsift.jobs.maintenance import AREA_PARTITION, compact_folder, refresh_latest_month
+from floorsift.jobs.maintenance import AREA_PARTITION, refresh_latest_month
 from floorsift.jobs.publish import publish, publish_tables
 from floorsift.jobs.quarantine import publish_with_quarantine
 from floorsift.jobs.upsert import merge_homes
@@ -142,7 +143,7 @@ def test_a_resent_file_withdraws_the_earlier_rows(spark, records, tmp_path, stop
     assert load.load_current(files.where("file_id = 3"), records) is None
 
 
-@pytest.mark.parametrize("move", [1, 2, 3])
+@pytest.mark.parametrize("move", [1, 2, 3, 4])
 def test_a_stop_during_compaction_loses_no_row(spark, tmp_path, stop_at, move):
     folder = tmp_path / "flats"
     spark.sql("SELECT id % 2 AS a FROM range(0, 6, 1, 3)").write.parquet(str(folder))
