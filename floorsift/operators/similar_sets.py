@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorsift.operators.joins import skew_join
+from floorsift.operators.crowds import CROWD_SETS, MAX_DISTANCE, Crowds, find_crowds
+from floorsift.operators.joins import HOT_WHEN_PAIRING, skew_join
 from floorsift.workspace import materialize
 
-# A join that pairs rows up multiplies them, so a key is hot with far fewer rows than usual.
-HOT_WHEN_PAIRING = 256
 # Keeps a pair that is exactly at the threshold from being lost to rounding.
 _TOLERANCE = 1e-9
 # A pair is not counted out if its MinHash estimate is this far below the threshold. By Hoeffding's
@@ -18,50 +17,81 @@ _PAIR = ["a", "b", "size_a", "size_b"]
 _WORD = ["word", "level"]
 
 
-def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
+def similar_sets(members: DataFrame, threshold: float, crowd_sets: int = CROWD_SETS) -> DataFrame:
     """The pairs among the sets of ``members(set_id, item)`` whose similarity reaches ``threshold``.
 
-    Four steps keep the work near the size of the input plus that of the answer:
+    Five steps keep the work near the size of the input plus that of the answer:
 
     1. Equal sets are represented by one of them.
-    2. Items that tend to occur together are packed as the bits of a word, so that a large group
-       of near copies is compared 64 items at a time.
-    3. Sets meet only through their rarest items (prefix filtering, Chaudhuri et al., 2006), so
+    2. So is a crowd of ``crowd_sets`` or more near copies, by its core. The pairs of its members
+       follow from their few changes to it (:mod:`floorsift.operators.crowds`).
+    3. Items that tend to occur together are packed as the bits of a word, so that the remaining
+       sets are compared 64 items at a time.
+    4. Sets meet only through their rarest items (prefix filtering, Chaudhuri et al., 2006), so
        an item that is in very many sets does not pair them all up.
-    4. Before the common items of a pair are counted, a sketch rules out the hopeless pairs.
+    5. Before the common items of a pair are counted, a sketch rules out the hopeless pairs.
 
-    Returns ``(set_a, set_b, similarity)`` with ``set_a < set_b``.
+    Returns ``(set_a, set_b, similarity)`` with ``set_a < set_b``. The ids must be integers.
     """
     threshold -= _TOLERANCE
     members = materialize(members.select("set_id", "item").distinct())
-    sets = materialize(_group_equal_sets(members))
+    sets = materialize(_group_equal_sets(_summaries(members)))
     representatives = sets.where(F.col("set_id") == F.col("representative"))
-    words = materialize(_with_rare_level(materialize(_pack(members)), representatives, threshold))
-
-    candidates = _plausible(materialize(_candidates(words, threshold)), representatives, threshold)
-    similar = (
-        _count_shared(materialize(candidates), words)
-        .select("a", "b", _jaccard(F.col("shared")).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
+    # At so low a threshold, members could be similar although their cores have nothing in common.
+    crowds = threshold > 2 * MAX_DISTANCE and find_crowds(members, representatives, crowd_sets)
+    if crowds:
+        counted = _through_cores(crowds, threshold)
+    else:
+        counted = _overlaps(materialize(_pack(members)), representatives, threshold)
+    similar = counted.select("a", "b", _jaccard(F.col("shared")).alias("similarity"))
     identical = representatives.where(F.col("copies") > 1).select("set_id", "set_id", F.lit(1.0))
-    return _expand(materialize(similar.union(identical)), sets)
+    pairs = similar.where(F.col("similarity") >= threshold).union(identical)
+    return _expand(materialize(pairs), sets)
+
+
+def _overlaps(
+    packed: DataFrame, sets: DataFrame, threshold: float, seeks: Column | None = None
+) -> DataFrame:
+    """The similar pairs of ``sets`` with the items ``shared``; or those of which one ``seeks``."""
+    sets = sets.withColumn("seeks", F.lit(True) if seeks is None else seeks)
+    words = materialize(_with_rare_level(packed, sets, threshold))
+    candidates = _plausible(materialize(_candidates(words, threshold)), sets, threshold)
+    counted = _count_shared(materialize(candidates), words)
+    return counted.where(_jaccard(F.col("shared")) >= threshold)
+
+
+def _through_cores(crowds: Crowds, threshold: float) -> DataFrame:
+    """All similar pairs, and some that fall just short, with the items ``shared``.
+
+    Jaccard distance obeys the triangle inequality, so cores are sought two radii further out.
+    """
+    members = crowds.cores.withColumnRenamed("core", "set_id")
+    cores = materialize(_summaries(members).join(crowds.roster.drop("size"), "set_id"))
+    packed, in_crowd = materialize(_pack(members)), F.col("in_crowd")
+    near = _overlaps(packed, cores, threshold - 2 * crowds.radius, seeks=in_crowd)
+    within = cores.where(in_crowd).select("set_id", "set_id", "size")
+    of_crowds = crowds.member_pairs(near.select("a", "b", "shared").union(within))
+    return _overlaps(packed, cores.where(~in_crowd), threshold).union(of_crowds)
 
 
-def _group_equal_sets(members: DataFrame) -> DataFrame:
-    """``(set_id, size, sketch, representative, copies)``, equating sets by a 128-bit hash."""
+def _summaries(members: DataFrame) -> DataFrame:
+    """Each set's ``size`` and ``sketch``, and the halves ``high`` and ``low`` of a 128-bit hash."""
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("high", "low"))
-    content = ["high", "low", "size"]
     least_hashes = ", ".join(f"min(hash(item_hash, {seed}))" for seed in range(SKETCH_HASHES))
-    contents = materialize(
+    return materialize(
         members.withColumn("item_hash", F.xxhash64("item"))
         .groupBy("set_id")
         .agg(*halves, F.count("*").alias("size"), F.expr(f"array({least_hashes}) AS sketch"))
     )
-    groups = contents.groupBy(*content).agg(
+
+
+def _group_equal_sets(summaries: DataFrame) -> DataFrame:
+    """``(set_id, size, sketch, representative, copies)``, equating sets by their hash."""
+    content = ["high", "low", "size"]
+    groups = summaries.groupBy(*content).agg(
         F.min("set_id").alias("representative"), F.count("*").alias("copies")
     )
-    return skew_join(contents, groups, content, spread_by=["set_id"]).drop("high", "low")
+    return skew_join(summaries, groups, content, spread_by=["set_id"]).drop("high", "low")
 
 
 def _pack(members: DataFrame) -> DataFrame:
@@ -100,9 +130,9 @@ def _with_rare_level(words: DataFrame, representatives: DataFrame, threshold: fl
     limits = (
         words.groupBy("set_id", "level")
         .agg(F.sum(F.bit_count("bits")).alias("items"))
-        .join(representatives.select("set_id", "size"), "set_id")
+        .join(representatives.select("set_id", "size", "seeks"), "set_id")
         .withColumn("items_from_here", F.sum("items").over(from_the_top))
-        .groupBy("set_id", "size")
+        .groupBy("set_id", "size", "seeks")
         .agg(
             F.max(F.when(suffices, F.col("level"))).alias("rare_level"),
             F.max(F.when(suffices, 0).otherwise(F.col("items_from_here"))).alias("common"),
@@ -115,12 +145,12 @@ def _with_rare_level(words: DataFrame, representatives: DataFrame, threshold: fl
 def _candidates(words: DataFrame, threshold: float) -> DataFrame:
     """The pairs that could reach the threshold, and what they share up to ``counted_level``."""
     rare = words.where(F.col("level") <= F.col("rare_level"))
-    meetings = skew_join(
-        _side(rare, "a"), _side(rare, "b"), _WORD, spread_by=["a"], hot_rows=HOT_WHEN_PAIRING
-    )
+    seekers, others = _side(rare.where("seeks").drop("seeks"), "a"), _side(rare, "b")
+    meetings = skew_join(seekers, others, _WORD, spread_by=["a"], hot_rows=HOT_WHEN_PAIRING)
+    only_once = (F.col("a") < F.col("b")) | ~F.col("seeks")
     smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
     return (
-        meetings.where((F.col("a") < F.col("b")) & (smaller >= larger * threshold))
+        meetings.where(only_once & (smaller >= larger * threshold))
         .where(_shared() > 0)
         .groupBy(
             *_PAIR,
@@ -147,12 +177,9 @@ def _count_shared(candidates: DataFrame, words: DataFrame) -> DataFrame:
     """Add what each pair shares above its ``counted_level``."""
     of_a, of_b = (_side(words, side).select(side, *_WORD, f"bits_{side}") for side in "ab")
     open_pairs = candidates.where(F.col("uncounted") > 0).drop("shared")
-    remainder = (
-        skew_join(of_a, open_pairs, ["a"], spread_by=_WORD)
-        .where(F.col("level") > F.col("counted_level"))
-        .join(of_b, ["b", *_WORD])
-        .select(*_PAIR, _shared().alias("shared"))
-    )
+    asked = skew_join(of_a, open_pairs, ["a"], spread_by=_WORD)
+    asked = materialize(asked.where(F.col("level") > F.col("counted_level")))
+    remainder = skew_join(asked, of_b, ["b", *_WORD], spread_by=["a"]).select(*_PAIR, _shared())
     both_parts = candidates.select(*_PAIR, "shared").union(remainder)
     return both_parts.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
 

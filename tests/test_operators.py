@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from floorsift.operators import components, joins
 from floorsift.operators.components import connected_components
+from floorsift.operators.crowds import find_crowds
 from floorsift.operators.joins import join_nulls_equal, lookup_join, skew_join
 from floorsift.operators.near_texts import near_texts
 from floorsift.operators.ranks import value_counts, values_at_ranks
@@ -154,3 +155,37 @@ def test_similar_sets_are_exact_with_copies_and_an_item_in_every_set(spark, thre
         if (similarity := len(first & second) / len(first | second)) >= threshold
     ]
     assert_same_rows(similar_sets(make(spark, members * 2, "set_id", "item"), threshold), expected)
+
+
+def near_copies(draw: random.Random, items: range, copies: int, changes: int) -> list[set[int]]:
+    return [
+        set(items) ^ set(draw.sample(range(200), draw.randint(0, changes))) for _ in range(copies)
+    ]
+
+
+def test_similar_sets_are_exact_within_between_and_beside_crowds(spark):
+    draw = random.Random(17)
+    # The first two cores are just too far apart, and yet some of their members are not.
+    sets = near_copies(draw, range(100), 40, 9) + near_copies(draw, range(26, 126), 40, 14)
+    sets += near_copies(draw, range(500, 560), 30, 3) + near_copies(draw, range(60), 4, 5)
+    sets += [set(range(900, 910)), set(range(901, 911)), {0}]
+    draw.shuffle(sets)
+    members = [(set_id, item) for set_id, items in enumerate(sets) for item in items]
+    expected = [
+        {"set_a": a, "set_b": b, "similarity": similarity}
+        for (a, first), (b, second) in itertools.combinations(enumerate(sets), 2)
+        if (similarity := len(first & second) / len(first | second)) >= 0.6
+    ]
+    found = similar_sets(make(spark, members, "set_id", "item"), 0.6, crowd_sets=8)
+    assert_same_rows(found, expected)
+
+
+def test_a_crowd_keeps_its_items_once_and_a_stranger_stays_alone(spark):
+    sets = [set(range(50)) ^ {number, 100 + number} for number in range(20)] + [set(range(30))]
+    members = [(set_id, item) for set_id, items in enumerate(sets) for item in items]
+    summaries = [(set_id, len(items), [7] * 8) for set_id, items in enumerate(sets)]
+    suspects = make(spark, summaries, "set_id", "size", "sketch")
+    crowds = find_crowds(make(spark, members, "set_id", "item"), suspects, 8)
+    cores = [(0, item) for item in range(50)] + [(20, item) for item in range(30)]
+    assert sorted(crowds.cores.collect()) == cores
+    assert crowds.changes.count() == 40 and crowds.radius == 2 / 51
