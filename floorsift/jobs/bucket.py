@@ -22,6 +22,7 @@ from floorsift.storage import join
 log = logging.getLogger(__name__)
 
 DEFAULT_JOB_NAME = "curate-homes"
+WRITES_AT_ONCE = 4
 
 
 class BucketRejected(ValueError):
@@ -198,7 +199,8 @@ def check_headers(files: Files, location: str, required: Sequence[str] = REQUIRE
 def _curate(bucket: CsvBucket, outputs: Outputs | None, **settings) -> Run:
     outputs = outputs or Outputs(join(bucket.location, "output"))
     files, datasets = load_datasets(bucket, **settings)
-    return Run(files.loaded, files.table, datasets, outputs, outputs.write(datasets))
+    writes = outputs.write(datasets, WRITES_AT_ONCE)
+    return Run(files.loaded, files.table, datasets, outputs, writes)
 
 
 def _with_late_arrivals(files: DataFrame, bucket: CsvBucket) -> DataFrame:

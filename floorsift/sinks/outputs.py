@@ -1,14 +1,17 @@
 """Write the named datasets of one run, each to a folder of its own."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorsift.names import quoted
@@ -67,18 +70,22 @@ class Outputs:
     def location(self, dataset: str) -> str:
         return join(self.root, dataset)
 
-    def write(self, datasets: Datasets) -> list[WriteResult]:
+    def write(self, datasets: Datasets, at_once: int = 1) -> list[WriteResult]:
         """Write each dataset in turn, computing their shared plan only once.
 
         A failed write is logged and does not stop the next. :class:`WriteFailed` is raised at
         the end, so that nothing downstream mistakes a partial run for a good one.
+
+        A dataset of few files keeps few cores busy, so several can be written ``at_once``.
         """
         shared = nullcontext if datasets.is_stored else cached
         with shared(datasets.combined) as rows:
             counts = dict(rows.groupBy(DATASET).count().collect())
-            results = [
-                self._attempt(name, datasets[name], counts.get(name, 0)) for name in datasets.names
+            writes = [
+                partial(self._attempt, name, datasets[name], counts.get(name, 0))
+                for name in datasets.names
             ]
+            results = _run_all(rows.sparkSession, writes, at_once)
         if any(result.error for result in results):
             raise WriteFailed(results)
         return results
@@ -115,6 +122,17 @@ class Outputs:
         return WriteResult(dataset, row_count)
 
 
+def _run_all(
+    spark: SparkSession, writes: Sequence[Callable[[], WriteResult]], at_once: int
+) -> list[WriteResult]:
+    if at_once == 1:
+        return [write() for write in writes]
+    with ThreadPoolExecutor(at_once) as pool:
+        # Each write gets a copy of its own of this thread's job labels.
+        started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    return [write.result() for write in started]
+
+
 def _first_line(error: Exception) -> str:
     text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
     return text.partition("\n")[0] or type(error).__name__
