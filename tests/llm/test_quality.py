@@ -1,9 +1,12 @@
+import re
 from collections import Counter
+from itertools import groupby
+from unicodedata import category
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from floorsift.llm.quality import QualityRules, keep_quality
+from floorsift.llm.quality import BOILERPLATE_PHRASES, QualityRules, keep_quality
 from floorsift.llm.queries import quality_verdicts
 from tests.llm.corpus import documents, in_order, odd_rows, pairs_of, prose, words_of
 from tests.support.compare import rows_of
@@ -44,6 +47,39 @@ def plain_measures(text: str | None) -> tuple:
     )
 
 
+def plain_line_fails(line: str) -> bool:
+    kinds = [category(char) for char in line]
+    entries = sum(is_word for is_word, _ in groupby(kind[0] in "LN" for kind in kinds))
+    separators = sum(map(line.count, "|•·›")) + len(re.findall(r"(?a)\s[>/»]\s", line))
+    ends = [word.rstrip("\"'”’»)]").endswith(tuple(".!?…")) for word in words_of(line)]
+    runs = [(word, len(list(run))) for word, run in groupby(line.split(" "))]
+    stuttered = sum((len(word) + 1) * (count - 1) for word, count in runs if word and count > 2)
+    capitals = kinds.count("Lu")
+    return bool(ends) and (
+        (separators >= 2 and entries < 4 * (separators + 1))
+        or (len(line) <= 200 and any(phrase in line.lower() for phrase in BOILERPLATE_PHRASES))
+        or not (any(ends) or set(line) & set("。！？।؟"))
+        or 10 * sum(map(line.count, "#*$%&|<>")) > len(line)
+        or (4 * capitals > len(line) and capitals > 2 * kinds.count("Ll") + 4)
+        or 100 * stuttered > 40 * len(line)
+    )
+
+
+def plain_verdict(text: str | None) -> tuple:
+    failed = list(filter(plain_line_fails, (text or "").split("\n")))
+    lost = sum(map(len, failed))
+    return not plain_measures(text)[-1] and 2 * lost <= len(text), len(failed), lost
+
+
+def test_the_verdicts_equal_a_plain_reading_of_the_rules(spark, tables, sample_rows):
+    body = prose(1, 40)
+    at_the_limit = ["x" * (len(body) + more) for more in (1, 2)]
+    rows = sample_rows + odd_rows() + [(1, f"{line}\n{body}") for line in [*LINES, *at_the_limit]]
+    verdicts = quality_verdicts(spark, tables(rows))
+    found = verdicts.select("doc_id", "kept", "n_removed_lines", "n_removed_chars").collect()
+    assert in_order(map(tuple, found)) == in_order((i, *plain_verdict(t)) for i, t in rows)
+
+
 def test_each_rule_catches_its_lines(spark):
     lines = spark.createDataFrame([(line,) for line in LINES], "line string")
     assert dict(lines.select("line", QualityRules().failed_rule(F.col("line"))).collect()) == LINES
