@@ -148,7 +148,8 @@ def whitening_report(embeddings: DataFrame, components: int) -> DataFrame:
     distance from the mean, times ``n`` squared. For integer vectors it is exact. With millions of
     them it outgrows 64 bits and is null, while ``wide_deviation`` has it up to 38 digits.
     """
-    vectors = embeddings.where(is_usable()).select("vec_id", VECTOR)
+    # Three passes follow, and none should repeat the steps that made the vectors.
+    vectors = materialize(embeddings.select("vec_id", VECTOR))
     fit = fit_whitening(vectors, components)
     count = F.lit(fit.moments.count).cast("long")
     number_type = vectors.select(F.col(VECTOR)[0] * count).dtypes[0][1]
