@@ -8,6 +8,7 @@ together with a report on each range. The reports then decide which files count.
 
 import json
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -22,7 +23,7 @@ from floorsift.sources.listing import Listing, take_listing
 from floorsift.sources.objects import LOADED
 from floorsift.sources.parts import BLOCKS_DDL, FAULTS, Reading, count_quotes, read_parts
 from floorsift.storage import Storage
-from floorsift.workspace import materialize, materialize_measured
+from floorsift.workspace import materialize, materialize_counted, materialize_measured
 
 SOURCE = "source_file"
 
@@ -81,8 +82,6 @@ class Load:
         """
         if self.files.header is None:
             raise ValueError("the loaded CSV files have no common header")
-        header = self.files.header
-        names = column_names(header, (SOURCE, *reserved))
         rows = self._stored.where(F.isnull(_PART))
         if self.files.skipped:
             # Both sides are stored, so Spark broadcasts the keys only if they are truly few.
@@ -91,17 +90,32 @@ class Load:
         apart = set(self._stored.columns) - {_KEY, _FIELDS, _REPORT, _PART}
         fields = (
             (quoted(name) if name in apart else f"nullif(get({_FIELDS}, {place}), '')")
-            + f" AS {quoted(names[header.index(name)])}"
-            for place, name in enumerate(dict.fromkeys(header))
+            + f" AS {quoted(column)}"
+            for place, (name, column) in enumerate(columns_of(self.files.header, reserved).items())
         )
         return rows.selectExpr(f"{_KEY} AS {SOURCE}", *fields)
 
 
+def columns_of(header: Sequence[str], reserved: Sequence[str] = ()) -> dict[str, str]:
+    """The column of :meth:`Load.rows` for each different name in ``header``."""
+    columns = column_names(header, (SOURCE, *reserved))
+    return {name: columns[header.index(name)] for name in header}
+
+
 class CsvBucket:
-    """The CSV files below one location, in any folder, under any name and of any size."""
+    """The CSV files below one location, in any folder, under any name and of any size.
+
+    Files whose key, size and modification time are among the ``known`` ones are left out.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, reading: Reading = Reading()):
-        self.spark, self.reading = spark, reading
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        reading: Reading = Reading(),
+        known: DataFrame | None = None,
+    ):
+        self.spark, self.reading, self._known = spark, reading, known
         self.location = Storage(spark).qualified(location)
         self._checked: Files | None = None
 
@@ -116,7 +130,8 @@ class CsvBucket:
         A load validates by itself, so this is for judging a bucket some time before loading it.
         """
         if self._checked is None:
-            reports = self._scan(self.listing.objects, with_records=False)
+            files, scan = self.listing.objects, partial(self._scan, with_records=False)
+            reports = self._store(files, scan) if self._guesses else scan(self._parts(files))
             self._checked = _measured(_file_statuses(reports))
         return self._checked
 
@@ -126,7 +141,7 @@ class CsvBucket:
         if self._checked is not None:
             failed = self._checked.table.where(F.col("status") != LOADED)
             wanted = wanted.join(failed, "object_key", "anti")
-        stored = materialize(self._reduce(self._scan(wanted, with_records=True), reduction))
+        stored = self._store(wanted, lambda parts: self._reduce(self._scan(parts), reduction))
         statuses = _file_statuses(stored.where(F.isnotnull(_PART)))
         return Load(_measured(statuses.union(failed) if self._checked else statuses), stored)
 
@@ -143,24 +158,49 @@ class CsvBucket:
         objects.log_unreadable(files, F.lit(self.location))
 
     def _list(self) -> Listing:
-        return take_listing(self.spark, self.location, only=objects.object_kind() == "csv")
+        listing = take_listing(self.spark, self.location, only=objects.object_kind() == "csv")
+        return listing if self._known is None else listing.without(self._known)
 
-    def _scan(self, files: DataFrame, with_records: bool) -> DataFrame:
-        """Blocks of ``records`` with their ``header``, and one report for each part of a file."""
-        access = {"folder": Storage(self.spark).for_tasks(self.location), "reading": self.reading}
+    @property
+    def _guesses(self) -> bool:
+        """Whether some part may start within a quoted field."""
+        return self.reading.multiline and self.listing.largest_bytes > self.reading.part_bytes
+
+    def _store(self, files: DataFrame, scan: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The stored ``scan`` of the parts of ``files``, without the outcome of any wrong guess.
+
+        A file in which a part has guessed wrong is read again, after its quotes have been counted.
+        """
+        stored = materialize(scan(self._parts(files).withColumn("guesses", F.lit(self._guesses))))
+        if not self._guesses:
+            return stored
+        misread, count = materialize_counted(_misread_files(stored.where(F.isnotnull(_PART))))
+        if not count:
+            return stored
+        parts = self._parts(files.join(misread, "object_key", "semi"))
+        with_count = parts.schema.toNullable().add("quotes", "long")
+        counted = materialize(parts.mapInArrow(self._in_tasks(count_quotes), with_count))
+        again = materialize(scan(self._deal(_with_quote_state(counted))))
+        return stored.join(misread.toDF(_KEY), _KEY, "anti").unionByName(again)
+
+    def _parts(self, files: DataFrame) -> DataFrame:
         starts = f"sequence(0, greatest(size_bytes - 1, 0), {self.reading.part_bytes})"
-        parts = self._deal(files.withColumn("start", F.explode(F.expr(starts))))
-        if self.reading.multiline and self.listing.largest_bytes > self.reading.part_bytes:
-            with_count = parts.schema.toNullable().add("quotes", "long")
-            counted = parts.mapInArrow(partial(count_quotes, **access), with_count)
-            parts = self._deal(_with_quote_state(materialize(counted)))
+        return self._deal(files.withColumn("start", F.explode(F.expr(starts))))
+
+    def _in_tasks(self, function: Callable, **settings) -> Callable:
+        folder = Storage(self.spark).for_tasks(self.location)
+        return partial(function, folder=folder, reading=self.reading, **settings)
+
+    def _scan(self, parts: DataFrame, with_records: bool = True) -> DataFrame:
+        """Blocks of ``records`` with their ``header``, and one report for each of ``parts``."""
         blocks = parts.mapInArrow(
-            partial(read_parts, **access, with_records=with_records), BLOCKS_DDL
+            self._in_tasks(read_parts, with_records=with_records), BLOCKS_DDL
         ).withColumn("header", self._split(F.col("header")))
+        report = "struct(status, error, header, record_count, guess, quotes)"
         return blocks.selectExpr(
             f"object_key AS {_KEY}",
             f"if(status IS NULL, NULL, start) AS {_PART}",
-            f"if(status IS NULL, NULL, struct(status, error, header, record_count)) AS {_REPORT}",
+            f"if(status IS NULL, NULL, {report}) AS {_REPORT}",
             "header",
             "records",
         )
@@ -219,6 +259,18 @@ def _with_quote_state(counted: DataFrame) -> DataFrame:
     return counted.withColumn("in_quotes", F.when(is_known, is_odd)).drop("quotes")
 
 
+def _misread_files(reports: DataFrame) -> DataFrame:
+    """The ``object_key`` of each file in which the quotes before a part refute its guess.
+
+    Guesses after a part that failed cannot be tested. Nor need they be: either that part has
+    guessed wrong itself, or its file is skipped.
+    """
+    parts = reports.selectExpr(
+        f"{_KEY} AS object_key", f"{_PART} AS start", f"{_REPORT}.guess", f"{_REPORT}.quotes"
+    )
+    return _with_quote_state(parts).where("guess != in_quotes").select("object_key").distinct()
+
+
 def _file_statuses(reports: DataFrame) -> DataFrame:
     """The ``table`` of :class:`Files`. A file is loaded only if every one of its parts was."""
     rank = F.array_position(F.lit([*FAULTS, LOADED]), F.col("status"))

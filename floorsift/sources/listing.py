@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorsift.operators.cleaning import union_all
+from floorsift.operators.joins import join_nulls_equal
 from floorsift.sources.pages import FOLDER, NAME, Entry, Pager, Pages, pager_for
 from floorsift.sources.retry import Retry
 from floorsift.storage import Storage
@@ -23,6 +24,8 @@ from floorsift.workspace import materialize_measured
 FOLDERS_PER_TASK = 256
 # A task passes entries on in pages of at most this many.
 PAGE_ENTRIES = 1000
+# What tells one version of an object from another.
+VERSION = ("object_key", "size_bytes", "modified_at")
 
 _ENTRY = pa.struct(
     {
@@ -47,6 +50,12 @@ class Listing:
     total_bytes: int
     largest_bytes: int
 
+    def without(self, known: DataFrame) -> "Listing":
+        """The objects whose ``VERSION`` is in no row of ``known``."""
+        others = join_nulls_equal(self.objects, known.select(*VERSION), VERSION, "anti")
+        stored, totals = materialize_measured(others, count=F.count("*"), **_sizes())
+        return Listing(stored, **totals)
+
 
 def take_listing(
     spark: SparkSession, location: str, *, only: Column | None = None, missing_ok: bool = False
@@ -72,8 +81,7 @@ def take_listing(
             entries if only is None else entries.where(~is_file | only),
             left=F.count("todo"),
             count=F.count_if(is_file),
-            total_bytes=F.coalesce(F.sum("size_bytes"), F.lit(0)),
-            largest_bytes=F.coalesce(F.max("size_bytes"), F.lit(0)),
+            **_sizes(),
         )
         passes.append(stored)
         totals.append(measured)
@@ -144,6 +152,13 @@ def walk(pager: Pager, work: list[Entry], spare_folders: int) -> Pages:
             yield [entry for entry in page if entry not in taken]
 
 
+def _sizes() -> dict[str, Column]:
+    return {
+        "total_bytes": F.coalesce(F.sum("size_bytes"), F.lit(0)),
+        "largest_bytes": F.coalesce(F.max("size_bytes"), F.lit(0)),
+    }
+
+
 def _work_off(work: DataFrame, bucket: TaskFolder) -> DataFrame:
     """The files that ``work`` leads to, and the work that is left."""
     folders, page_entries = FOLDERS_PER_TASK, PAGE_ENTRIES

@@ -5,6 +5,10 @@ splitting those into fields is left to Spark. Whatever goes wrong with a part en
 and touches no other file.
 
 A *part* owns the records that begin after its first byte and up to the next part's first byte.
+Where fields may hold line breaks, finding the first of them takes knowing whether the part starts
+within quotes. A part can guess that from its own first bytes and report its quotes, so that the
+guess is proved afterwards (Ge et al., "Speculative Distributed CSV Data Parsing for Big Data
+Analytics", 2019).
 """
 
 import codecs
@@ -29,16 +33,19 @@ FAULTS = ("vanished", "changed", "io_error", "not_utf8", "malformed")
 
 BLOCKS_DDL = (
     "object_key string, start long, header string, records array<string>, "
-    "status string, error string, record_count long"
+    "status string, error string, record_count long, guess boolean, quotes long"
 )
 _BLOCKS = pa.schema(
     {"object_key": pa.string(), "start": pa.int64(), "header": pa.string()}
     | {"status": pa.string(), "error": pa.string(), "record_count": pa.int64()}
+    | {"guess": pa.bool_(), "quotes": pa.int64()}
 )
 _MEGABYTE = 1024 * 1024
 _ROWS_PER_BATCH = 2000
 # A record in which every quote opens a field, closes it, or is doubled within it.
 _RECORD = rb'(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"(?![^,\r\n]))*+\n'
+# A byte that may touch a quote only from within a quoted field.
+_SURELY_QUOTED = re.compile(rb'[^,\n"](?=")|(?<=")[^,\r\n"]')
 
 
 @dataclass(frozen=True)
@@ -75,6 +82,7 @@ class Part(NamedTuple):
     """A listed version of a file, and where a part of it starts.
 
     ``in_quotes`` tells whether that is within a quoted field; it is None if that is not known.
+    A part that ``guesses`` disregards it.
     """
 
     object_key: str
@@ -82,6 +90,15 @@ class Part(NamedTuple):
     modified_at: int | None
     start: int
     in_quotes: bool | None = False
+    guesses: bool = False
+
+
+@dataclass
+class _Quoting:
+    """Whether a part was taken to start within quotes, and its own quotes so far."""
+
+    guess: bool | None = None
+    quotes: int = 0
 
 
 class Unreadable(Exception):
@@ -177,10 +194,11 @@ def _files(
 
 def _read_part(file: _ListedFile, with_records: bool) -> Iterator[tuple[dict, pa.Array]]:
     report = {"header": None, "status": LOADED, "error": None, "record_count": 0}
+    quoting = _Quoting()
     try:
         try:
             report["header"] = _header_before(file)
-            for records in _blocks(file, file.part, file.reading):
+            for records in _blocks(file, file.part, file.reading, quoting):
                 if report["header"] is None:
                     report["header"], records = records[0].as_py(), records[1:]
                 report["record_count"] += len(records)
@@ -193,7 +211,9 @@ def _read_part(file: _ListedFile, with_records: bool) -> Iterator[tuple[dict, pa
         report["status"], report["error"] = fault.args
     except (OSError, pa.ArrowInvalid) as error:
         report["status"], report["error"] = "io_error", f"{type(error).__name__}: {error}"
-    yield report, pa.array([], pa.string())
+    else:
+        report["quotes"] = quoting.quotes
+    yield report | {"guess": quoting.guess}, pa.array([], pa.string())
 
 
 def _header_before(file: _ListedFile) -> str | None:
@@ -201,11 +221,11 @@ def _header_before(file: _ListedFile) -> str | None:
     if file.part.start == 0:
         return None
     earlier = replace(file.reading, part_bytes=file.part.start, block_bytes=file.reading.peek_bytes)
-    blocks = _blocks(file, file.part._replace(start=0, in_quotes=False), earlier)
+    blocks = _blocks(file, file.part._replace(start=0, in_quotes=False), earlier, _Quoting())
     return next((records[0].as_py() for records in blocks), None)
 
 
-def _blocks(file: _ListedFile, part: Part, reading: Reading) -> Iterator[pa.Array]:
+def _blocks(file: _ListedFile, part: Part, reading: Reading, quoting: _Quoting) -> Iterator[pa.Array]:
     """The part's records that are not blank, without their line ends. No block is empty."""
     if part.in_quotes is None:
         raise OSError(f"the bytes before byte {part.start} could not be read")
@@ -214,7 +234,13 @@ def _blocks(file: _ListedFile, part: Part, reading: Reading) -> Iterator[pa.Arra
     offset, end, foreign = part.start - len(buffer), part.start + reading.part_bytes, part.start > 0
     while offset <= end and (position := offset + len(buffer)) < part.size_bytes:
         own_bytes = min(max(end - position, 0), reading.block_bytes)
-        buffer += file.read(position, own_bytes + max(file.reading.peek_bytes, len(buffer)))
+        fetched = file.read(position, own_bytes + max(file.reading.peek_bytes, len(buffer)))
+        if part.guesses:
+            quoting.quotes += fetched.count(b'"', 0, own_bytes)
+            if foreign and position == part.start:
+                quoting.guess = _starts_in_quotes(fetched)
+                offset, buffer = part.start - quoting.guess, b'"' * quoting.guess
+        buffer += fetched
         if position == 0 and buffer.startswith(codecs.BOM_UTF8):
             offset, buffer = len(codecs.BOM_UTF8), buffer.removeprefix(codecs.BOM_UTF8)
         is_last = offset + len(buffer) == part.size_bytes
@@ -236,6 +262,13 @@ def _blocks(file: _ListedFile, part: Part, reading: Reading) -> Iterator[pa.Arra
             offset, buffer, foreign = offset + int(bounds[-1]), buffer[bounds[-1] :], False
 
 
+def _starts_in_quotes(block: bytes) -> bool:
+    """Right for any block of a well-formed file in which a quote touches text; otherwise false."""
+    first_quote = block.find(b'"')
+    inside = first_quote >= 0 and _SURELY_QUOTED.search(block, max(first_quote - 1, 0))
+    return bool(inside) and block.count(b'"', 0, inside.start()) % 2 == 0
+
+
 def _record_bounds(buffer: bytes, multiline: bool) -> np.ndarray:
     """Zero, and the end of each whole record."""
     if not multiline:

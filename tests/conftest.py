@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from floorsift.session import build_session
+from floorsift.storage import Storage
 from tests.support.awkward import awkward_tables
+from tests.support.buckets import WatchedFolder
 from tests.support.stops import Stopped
 from tests.support.tables import write_tables
 
@@ -62,6 +64,20 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def watch(monkeypatch, tmp_path_factory):
+    """Let tasks reach a bucket through a file system that keeps count and may fail."""
+
+    def start(location: str, **faults: tuple[int, int]) -> WatchedFolder:
+        journal = str(tmp_path_factory.mktemp("journal") / "reads")
+        by_file = {f"{name}.csv": fault for name, fault in faults.items()}
+        folder = WatchedFolder(f"file:{location}", journal=journal, faults=by_file)
+        monkeypatch.setattr(Storage, "for_tasks", lambda *_: folder)
+        return folder
+
+    return start
+
+
 @pytest.fixture
 def stop_at(monkeypatch):
     """Make the n-th call of a function stop the job instead; later calls work again."""

@@ -17,9 +17,8 @@ from floorsift.sources.bucket import CsvBucket
 from floorsift.sources.listing import read_objects
 from floorsift.sources.parts import Reading, count_quotes, read_parts
 from floorsift.sources.retry import Retry
-from floorsift.storage import Storage
 from floorsift.stores import TaskFolder
-from tests.support.buckets import HEADER, TWO_HOMES, WatchedFolder, make_bucket, statuses_of
+from tests.support.buckets import HEADER, TWO_HOMES, make_bucket, statuses_of
 from tests.support.compare import assert_same_rows, rows_of
 
 MANY_HOMES = HEADER + "".join(f"{number},flat,90,1,x\n" for number in range(3000))
@@ -27,27 +26,16 @@ VERY_WIDE = ",".join(map(str, range(30_000))) + "\n" + "x," * 30_000 + "\n"
 NO_PAUSE = Retry(attempts=3, pause_seconds=0)
 
 
-@pytest.fixture
-def watch(monkeypatch, tmp_path_factory):
-    """Let tasks reach a bucket through a file system that keeps count and may fail."""
-
-    def start(location: str, **faults: tuple[int, int]) -> WatchedFolder:
-        journal = str(tmp_path_factory.mktemp("journal") / "reads")
-        by_file = {f"{name}.csv": fault for name, fault in faults.items()}
-        folder = WatchedFolder(f"file:{location}", journal=journal, faults=by_file)
-        monkeypatch.setattr(Storage, "for_tasks", lambda *_: folder)
-        return folder
-
-    return start
+def parts_of(folder, body: bytes, reading: Reading) -> list[dict]:
+    (folder / "a.csv").write_bytes(body)
+    time = pa.scalar((folder / "a.csv").stat().st_mtime_ns // 1000, pa.timestamp("us"))
+    file = {"object_key": "a.csv", "size_bytes": len(body), "modified_at": time}
+    return [file | {"start": start} for start in range(0, max(len(body), 1), reading.part_bytes)]
 
 
 def read_in_parts(folder, body: bytes, reading: Reading) -> tuple[set[str], list[str]]:
     """The statuses of a file's parts, and its header and records, as tasks would read them."""
-    (folder / "a.csv").write_bytes(body)
-    time = pa.scalar((folder / "a.csv").stat().st_mtime_ns // 1000, pa.timestamp("us"))
-    file = {"object_key": "a.csv", "size_bytes": len(body), "modified_at": time}
-    starts = range(0, max(len(body), 1), reading.part_bytes)
-    parts, bucket = [file | {"start": start} for start in starts], TaskFolder(folder.as_uri())
+    parts, bucket = parts_of(folder, body, reading), TaskFolder(folder.as_uri())
     if reading.multiline:
         (counted,) = count_quotes([pa.RecordBatch.from_pylist(parts)], bucket, reading)
         quotes = counted["quotes"].to_pylist()
@@ -98,6 +86,52 @@ def test_records_with_line_breaks_stay_whole_in_parts_of_any_size(
         assert (statuses, found) == ({"loaded"}, [record.decode() for record in records])
 
 
+@settings(max_examples=500, deadline=None)
+@given(
+    st.lists(st.sampled_from([b'"a\nb"', b'"\n,"', b'""', b'"""a"', b"a", b"", b'"']), max_size=12),
+    st.lists(st.sampled_from([b",", b"\n", b"\r\n"]), min_size=12, max_size=12),
+    SIZES(multiline=st.just(True)),
+)
+def test_guesses_that_no_count_refutes_give_the_records_of_one_whole_read(
+    tmp_path_factory, fields, ends, reading
+):
+    folder, body = tmp_path_factory.getbasetemp(), b"".join(map(bytes.__add__, fields, ends))
+    statuses, whole = read_in_parts(folder, body, Reading(multiline=True))
+    parts = [part | {"guesses": True} for part in parts_of(folder, body, reading)]
+    read = read_parts([pa.RecordBatch.from_pylist(parts)], TaskFolder(folder.as_uri()), reading, True)
+    rows, quotes = [row for batch in read for row in batch.to_pylist()], 0
+    for report in (row for row in rows if row["status"]):
+        assert quotes == body.count(b'"', 0, report["start"])
+        if bool(report["guess"]) != quotes % 2:
+            return
+        if report["status"] != "loaded":
+            assert statuses == {report["status"]}
+            return
+        quotes += report["quotes"]
+    assert (statuses, whole[1:]) == ({"loaded"}, [r for row in rows for r in row["records"]])
+
+
+def test_a_split_file_with_line_breaks_is_read_once_unless_a_part_guesses_wrong(
+    spark, tmp_path, watch
+):
+    # The long note looks like records, and fills whole parts without a quote.
+    long_note = "9,flat,90,1,x\n" * 2000
+    files = {
+        "usual.csv": HEADER + "".join(f'{n},flat,90,1,"{n} Elm Way\nYork"\n' for n in range(3000)),
+        "misleading.csv": f'{HEADER}1,flat,90,1,"{long_note}"\n2,flat,90,1,y\n',
+    }
+    folder = watch(make_bucket(tmp_path, files))
+    bucket = CsvBucket(spark, str(tmp_path), Reading(multiline=True, part_bytes=8000))
+    load = bucket.load()
+    assert folder.bytes_read()["usual.csv"] < 1.05 * len(files["usual.csv"])
+    expected = [("usual.csv", str(n), f"{n} Elm Way\nYork") for n in range(3000)]
+    expected += [("misleading.csv", "1", long_note), ("misleading.csv", "2", "y")]
+    assert sorted(load.rows().select("source_file", "uprn", "district").collect()) == sorted(expected)
+    for table in (load.files.table, bucket.check().table):
+        counts = dict(table.select("object_key", "record_count").collect())
+        assert counts == {"usual.csv": 3000, "misleading.csv": 2}
+
+
 @pytest.mark.parametrize("size", [5, 64, 4096])
 def test_the_limit_on_a_record_is_the_same_for_any_size_of_part(tmp_path, size):
     reading = Reading(max_record_bytes=100, part_bytes=size, block_bytes=size)
