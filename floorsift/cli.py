@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from floorsift.catalog.folders import register_folders
 from floorsift.catalog.releases import NoSuchRelease, Releases
+from floorsift.jobs.bookmarks import BookmarkedBucket
 from floorsift.jobs.bucket import (
     DEFAULT_JOB_NAME,
     BucketRejected,
@@ -73,6 +74,20 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         curate_bucket(spark, options.bucket, options.job_name, **settings)
 
 
+def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    root = options.output or join(options.bucket, "output")
+    job = BookmarkedBucket(
+        spark, options.bucket, root, _reading(options), options.minimum_area, options.order_by
+    )
+    job.catch_up()
+    if options.consolidate:
+        job.consolidate()
+    if options.database:
+        job.register(options.database)
+    if options.expired:
+        print(*job.expired_folders(options.expired), sep="\n")
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     bucket = CsvBucket(spark, options.bucket, _reading(options))
     files = bucket.check()
@@ -134,13 +149,25 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add("run", _run, "Curate a bucket's CSV files into flats and houses.")
     check = add("check", _check, "Tell whether a bucket would load, without curating it.")
-    for command in (run, check):
+    catch_up = add("catch-up", _catch_up, "Curate only the files that are new, resent or still due.")
+    for command in (run, check, catch_up):
         command.add_argument("bucket", help="the location of the bucket")
         command.add_argument("--multiline", action="store_true", help="allow quoted line breaks")
         command.add_argument("--attempts", type=int, default=Retry.attempts, help="tries per read")
     check.add_argument("--save", metavar="FOLDER", help="write each file's status as Parquet")
-    run.add_argument("--output", help="where the datasets go (default: <bucket>/output)")
-    run.add_argument("--database", help="register the datasets here if the run succeeds")
+    for command in (run, catch_up):
+        command.add_argument("--output", help="where the datasets go (default: <bucket>/output)")
+        command.add_argument("--database", help="register the datasets here if the run succeeds")
+        command.add_argument("--minimum-area", type=float, default=STANDARD.minimum_area)
+        command.add_argument(
+            "--order-by", metavar="COLUMN", help="of duplicates, keep its lowest number"
+        )
+    catch_up.add_argument(
+        "--consolidate", action="store_true", help="then merge small and mostly replaced runs"
+    )
+    catch_up.add_argument(
+        "--expired", type=int, metavar="KEEP", help="list the folders that the latest do not need"
+    )
     run.add_argument("--release", metavar="DATABASE", help="publish them there as a new release")
     run.add_argument(
         "--append",
@@ -150,9 +177,7 @@ def _parser() -> argparse.ArgumentParser:
         default="replace",
         help="add to the datasets, not replace them",
     )
-    run.add_argument("--minimum-area", type=float, default=STANDARD.minimum_area)
     run.add_argument("--partition-by", action="append", default=[], metavar="COLUMN")
-    run.add_argument("--order-by", metavar="COLUMN", help="of duplicates, keep its lowest number")
     run.add_argument(
         "--max-skipped-share", type=float, default=1.0, help="fail if more of the files are skipped"
     )

@@ -158,6 +158,7 @@ def load_datasets(
     keep_source: bool = False,
     order_by: str | None = None,
     max_skipped_share: float = 1.0,
+    reserved: Sequence[str] = (),
 ) -> tuple[Files, Datasets]:
     """Read a bucket, clean each file on the way, and divide the homes. No output is written.
 
@@ -168,6 +169,7 @@ def load_datasets(
             is kept, and otherwise the one that sorts first by its raw fields.
         max_skipped_share: a larger share of skipped files rejects the bucket. Below 1, this keeps
             an outage of the store from replacing good outputs with a fraction of them.
+        reserved: column names that the caller needs. A header name among them gets a suffix.
     """
     columns = tuple(dict.fromkeys((*REQUIRED_COLUMNS, order_by) if order_by else REQUIRED_COLUMNS))
     prefer = (F.col(quoted(order_by)).try_cast("long").asc_nulls_last(),) if order_by else ()
@@ -179,7 +181,7 @@ def load_datasets(
     if files.skipped > max_skipped_share * (files.loaded + files.skipped):
         message = f"{files.skipped} CSV files in {bucket.location} failed and {files.loaded} loaded"
         raise BucketRejected("too_many_skipped", files, message)
-    homes = typed(load.rows(reserved=(DATASET,)))
+    homes = typed(load.rows(reserved=(DATASET, *reserved)))
     datasets = curation.route(homes if keep_source else homes.drop(SOURCE))
     return files, replace(datasets, is_stored=True)
 
