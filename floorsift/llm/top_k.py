@@ -55,13 +55,18 @@ class Tiling:
 
 
 def top_k_search(
-    queries: DataFrame, candidates: DataFrame, k: int = 10, tiling: Tiling = Tiling()
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int = 10,
+    tiling: Tiling = Tiling(),
+    skip_own: bool = True,
 ) -> DataFrame:
     """For each query, the ``k`` candidates of another id with the highest inner product.
 
     Both inputs need ``vec_id`` and ``embedding``; other columns are ignored. Returns ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``. Ties go to the smaller id. Scores are exact longs
     if both sides have integer vectors, and otherwise doubles. One beyond its type is an error.
+    If the two sides are numbered independently, turn off ``skip_own``: an equal id means nothing.
 
     Rows without an id or a usable vector take no part. A repeated query row gets one list, while a
     repeated candidate is listed as often as it occurs. A query with fewer than ``k`` candidates
@@ -81,7 +86,7 @@ def top_k_search(
         count=F.count("*"),
         width=F.coalesce(F.max(F.size(VECTOR)), F.lit(0)),
     )
-    search = _Search(k, measured["width"], number, tiling)
+    search = _Search(k, measured["width"], number, tiling, skip_own)
     blocks = math.ceil(measured["count"] * 8 * (search.width + 2 * k) / tiling.block_bytes)
     if blocks <= 1:
         lists = search.with_broadcast(asked, usable(candidates))
@@ -102,6 +107,7 @@ class _Search:
     width: int
     number: str
     tiling: Tiling
+    skip_own: bool
 
     @property
     def schema(self) -> str:
@@ -184,13 +190,16 @@ class _TopLists:
 
     def _take_in(self, rows: slice, ids: np.ndarray, tile: np.ndarray) -> None:
         """Merge the scores of the candidates with the sorted ``ids`` into the lists of ``rows``."""
-        own, after = (np.searchsorted(ids, self._query_ids[rows], end) for end in ("left", "right"))
-        lowest = self._vacant if tile.dtype.kind == "i" else -np.inf
-        tile[np.repeat(np.arange(len(tile)), after - own), ranges(own, after - own)] = lowest
+        if self._search.skip_own:
+            own, after = (ids.searchsorted(self._query_ids[rows], end) for end in ("left", "right"))
+            lowest = self._vacant if tile.dtype.kind == "i" else -np.inf
+            tile[np.repeat(np.arange(len(tile)), after - own), ranges(own, after - own)] = lowest
 
         # Most rows of a tile hold nothing that could enter a full list, and the others little.
-        floors = self._scores[rows, -1].astype(tile.dtype)
-        rivals = np.flatnonzero(tile.max(axis=1) >= floors)
+        floors, highest = self._scores[rows, -1].astype(tile.dtype), tile.max(axis=1)
+        # A crowd of copies ties in every tile, but only a smaller id can win a tie.
+        wins_tie = (highest == floors) & (ids[0] < self._ids[rows, -1])
+        rivals = np.flatnonzero((highest > floors) | wins_tie)
         k, tile, lists = self._search.k, tile[rivals], rivals + rows.start
         owners, columns = _entrants(tile, floors[rivals], k)
 
