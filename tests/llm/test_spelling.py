@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from floorsift.llm import spelling
 from floorsift.llm.position_index import PositionIndex
 from floorsift.llm.queries import spelling_variants
+from floorsift.llm.respelling import respell
 from floorsift.llm.spelling import SpellingRules, group_spellings, letter_runs
 from tests.llm.corpus import documents, lower, odd_rows
 from tests.llm.plain import is_near, spelling_groups
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain import edit_distance
 
 
@@ -85,3 +86,24 @@ def test_odd_documents_and_very_long_words(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_no_text_gives_no_rows(spark, tables, rows):
     assert spelling_variants(spark, tables(rows)).collect() == []
+
+
+def test_variants_become_their_roots_in_their_own_case(spark):
+    # The misspellings are made up for the test.
+    respelt = {
+        "separate " * 200_000: "separate " * 200_000,
+        "Seperate, SEPERATE-sparate😀 inseperate": "Separate, SEPARATE-separate😀 inseperate",
+        "a sparate\n" * 10_000: "a separate\n" * 10_000,
+    }
+    _, short, _ = respelt
+    rows = [*enumerate(respelt), (1, short), (1, "x"), (None, short), (5, None), (6, "")]
+    given = documents(spark, rows)
+    found = respell(given, group_spellings(letter_runs(given)))
+    expected = documents(spark, [(doc_id, respelt.get(text, text)) for doc_id, text in rows])
+    assert_same_rows(found, rows_of(expected))
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "Nothing changes"), (2, None)]])
+def test_without_variants_no_text_changes(spark, rows):
+    groups = spark.createDataFrame([("nothing", None), (None, "x")], "word string, root string")
+    assert_same_rows(respell(documents(spark, rows), groups), rows_of(documents(spark, rows)))
