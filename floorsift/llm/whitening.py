@@ -38,6 +38,27 @@ class Moments:
     def mean(self) -> np.ndarray:
         return self.sums / max(self.count, 1)
 
+    def __add__(self, other: "Moments") -> "Moments":
+        """The moments of both sets of vectors together (Chan, Golub and LeVeque, 1979)."""
+        if not self.count or not other.count:
+            return self if self.count else other
+        width, count = max(len(self.sums), len(other.sums)), self.count + other.count
+        ours, theirs = self._widened(width), other._widened(width)
+        # As Python numbers, integer sums give the gap between the means without cancellation.
+        our_sums, their_sums = ours.sums.astype(object), theirs.sums.astype(object)
+        gap = (our_sums * other.count - their_sums * self.count) / (self.count * other.count)
+        gap, share, rest = gap.astype(float), self.count / count, other.count / count
+        within = share * ours.covariance + rest * theirs.covariance
+        sums = (our_sums + their_sums).astype(np.result_type(self.sums, other.sums))
+        if sums.dtype.kind == "f":
+            is_rounding = np.abs(gap) <= np.finfo(float).eps * np.abs(sums)
+            gap[is_rounding & (within.diagonal() == 0)] = 0
+        return Moments(count, sums, within + share * rest * np.outer(gap, gap))
+
+    def _widened(self, width: int) -> "Moments":
+        zeros = (0, width - len(self.sums))
+        return Moments(self.count, np.pad(self.sums, zeros), np.pad(self.covariance, zeros))
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -70,6 +91,15 @@ class Whitening:
         fits = is_usable() & (F.size(VECTOR) <= width)
         return embeddings.withColumn("whitened", project(F.when(fits, F.col(VECTOR))))
 
+    def updated(self, embeddings: DataFrame, components: int = MAX_DIMENSIONS) -> "Whitening":
+        """What :func:`fit_whitening` gives for this fit's vectors together with ``embeddings``.
+
+        The earlier vectors are not read again. What was whitened before must be whitened anew.
+        """
+        moments = self.moments + vector_moments(embeddings)
+        pairs = leading_eigenpairs(embeddings.sparkSession, moments.covariance, components)
+        return Whitening(moments, *pairs)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the fit to a new Parquet folder, with one row for each dimension.
 

@@ -112,3 +112,22 @@ def test_a_saved_fit_whitens_later_vectors_alike(spark, tmp_path, count):
     later = embeddings(spark, enumerate(vectors[count:]))
     assert rows_of(loaded.apply(later)) == rows_of(fit.apply(later))
     assert loaded.explained.tolist() == fit.explained.tolist() and loaded.moments.count == count
+
+
+@pytest.mark.parametrize("first", [0, 25, 60])
+def test_an_updated_fit_equals_a_fit_to_all_vectors(spark, first):
+    matrix = np.random.default_rng(3).integers(0, [9, 20, 50, 99], (60, 4))
+    matrix[:25, 3] = 0
+    shifted = (matrix + [10**10, 0, 0, 0]).tolist()
+    rows = [(n, vector[: 3 if n < 25 else 4]) for n, vector in enumerate(shifted)]
+    earlier, later = (embeddings(spark, part, pa.int64()) for part in (rows[:first], rows[first:]))
+    fit = fit_whitening(earlier, 2).updated(later, 3)
+    assert (fit.moments.count, fit.moments.sums.tolist()) == (60, list(map(sum, zip(*shifted))))
+    covariance = np.cov(matrix.T, bias=True)
+    np.testing.assert_allclose(fit.moments.covariance, covariance, rtol=0, atol=1e-9)
+    np.testing.assert_allclose(fit.variances, np.linalg.eigvalsh(covariance)[:0:-1])
+
+
+def test_an_update_with_equal_floats_gives_no_component(spark):
+    earlier, later = (embeddings(spark, enumerate([[0.1, 0.7]] * count)) for count in (3, 7))
+    assert not len(fit_whitening(earlier).updated(later).variances)
