@@ -149,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add("run", _run, "Curate a bucket's CSV files into flats and houses.")
     check = add("check", _check, "Tell whether a bucket would load, without curating it.")
-    catch_up = add("catch-up", _catch_up, "Curate only the files that are new, resent or still due.")
+    catch_up = add("catch-up", _catch_up, "Curate only the files that no run has settled yet.")
     for command in (run, check, catch_up):
         command.add_argument("bucket", help="the location of the bucket")
         command.add_argument("--multiline", action="store_true", help="allow quoted line breaks")

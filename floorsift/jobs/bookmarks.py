@@ -92,7 +92,7 @@ class BookmarkedBucket:
         return run_no
 
     def consolidate(self, min_records: int = 1_000_000, min_share: float = 0.5) -> int | None:
-        """Copy the current rows of small and of sparse runs into one new run, and return its number.
+        """Copy the current rows of small and sparse runs into one new run, and return its number.
 
         A run is small if its current files have fewer than ``min_records``, and sparse if that is
         less than ``min_share`` of all that it holds. No reader sees a change. Nothing is done
@@ -123,7 +123,7 @@ class BookmarkedBucket:
         return self._bookmarks.last() or 0
 
     def files(self) -> DataFrame:
-        """The last bookmark of each file: its version, ``status``, ``error`` and ``read_in`` run."""
+        """Each file's last bookmark: its version, ``status``, ``error`` and ``read_in`` run."""
         return keep_first(self._entries(), ["object_key"], [F.desc("read_in"), F.desc(RUN)])
 
     def homes(self, as_of: int | None = None) -> DataFrame:
@@ -159,7 +159,7 @@ class BookmarkedBucket:
         return views
 
     def expired_folders(self, keep: int = 1) -> list[str]:
-        """The folders that no reader of the last ``keep`` runs needs. Their owner may delete them."""
+        """The folders that no reader of the last ``keep`` runs needs, for their owner to delete."""
         if keep < 1:
             raise ValueError("the last run must be kept")
         oldest = self.last_run() - keep + 1
@@ -222,7 +222,7 @@ class BookmarkedBucket:
         return current.select(*map(quoted, schema.names), DATASET)
 
     def _load(self, bucket: CsvBucket) -> tuple[DataFrame, Datasets | None]:
-        """The statuses of the files, and their homes. A run in which all files fail still counts."""
+        """The files' statuses and their homes. A run in which all files fail still counts."""
         curation = Curation(minimum_area=self.minimum_area)
         try:
             files, datasets = load_datasets(

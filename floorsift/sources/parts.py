@@ -225,7 +225,9 @@ def _header_before(file: _ListedFile) -> str | None:
     return next((records[0].as_py() for records in blocks), None)
 
 
-def _blocks(file: _ListedFile, part: Part, reading: Reading, quoting: _Quoting) -> Iterator[pa.Array]:
+def _blocks(
+    file: _ListedFile, part: Part, reading: Reading, quoting: _Quoting
+) -> Iterator[pa.Array]:
     """The part's records that are not blank, without their line ends. No block is empty."""
     if part.in_quotes is None:
         raise OSError(f"the bytes before byte {part.start} could not be read")

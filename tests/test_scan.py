@@ -98,7 +98,8 @@ def test_guesses_that_no_count_refutes_give_the_records_of_one_whole_read(
     folder, body = tmp_path_factory.getbasetemp(), b"".join(map(bytes.__add__, fields, ends))
     statuses, whole = read_in_parts(folder, body, Reading(multiline=True))
     parts = [part | {"guesses": True} for part in parts_of(folder, body, reading)]
-    read = read_parts([pa.RecordBatch.from_pylist(parts)], TaskFolder(folder.as_uri()), reading, True)
+    bucket = TaskFolder(folder.as_uri())
+    read = read_parts([pa.RecordBatch.from_pylist(parts)], bucket, reading, with_records=True)
     rows, quotes = [row for batch in read for row in batch.to_pylist()], 0
     for report in (row for row in rows if row["status"]):
         assert quotes == body.count(b'"', 0, report["start"])
@@ -126,7 +127,8 @@ def test_a_split_file_with_line_breaks_is_read_once_unless_a_part_guesses_wrong(
     assert folder.bytes_read()["usual.csv"] < 1.05 * len(files["usual.csv"])
     expected = [("usual.csv", str(n), f"{n} Elm Way\nYork") for n in range(3000)]
     expected += [("misleading.csv", "1", long_note), ("misleading.csv", "2", "y")]
-    assert sorted(load.rows().select("source_file", "uprn", "district").collect()) == sorted(expected)
+    found = load.rows().select("source_file", "uprn", "district").collect()
+    assert sorted(found) == sorted(expected)
     for table in (load.files.table, bucket.check().table):
         counts = dict(table.select("object_key", "record_count").collect())
         assert counts == {"usual.csv": 3000, "misleading.csv": 2}
