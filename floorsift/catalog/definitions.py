@@ -128,6 +128,8 @@ def _create(spark: SparkSession, table: TableDefinition) -> None:
     partitioning = ", ".join(map(quoted, table.partition_by))
     spark.sql(
         f"CREATE TABLE {table.full_name} ({_ddl(table.columns)}) USING parquet "
+        # Otherwise Spark takes brackets and stars in the location for a pattern.
+        "OPTIONS ('__globPaths__' 'false') "
         + (f"PARTITIONED BY ({partitioning}) " if partitioning else "")
         + "LOCATION :folder",
         {"folder": table.location},
