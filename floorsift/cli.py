@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from floorsift.catalog.folders import register_folders
 from floorsift.catalog.releases import NoSuchRelease, Releases
-from floorsift.jobs.bookmarks import BookmarkedBucket
+from floorsift.jobs.bookmarks import BookmarkedBucket, NameTaken
 from floorsift.jobs.bucket import (
     DEFAULT_JOB_NAME,
     BucketRejected,
@@ -45,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(options.job_name)
     try:
         options.command(spark, options)
-    except (BucketRejected, WriteFailed, FileNotFoundError, NoSuchRelease) as failure:
+    except (BucketRejected, WriteFailed, FileNotFoundError, NoSuchRelease, NameTaken) as failure:
         log.error("%s failed: %s", options.job_name, failure)
         return 1
     finally:

@@ -18,6 +18,7 @@ from floorsift.catalog.definitions import (
     TableDefinition,
     create_database,
     define_view,
+    describe,
     full_name,
     register_table,
 )
@@ -48,6 +49,10 @@ _BOOKMARK_DDL = (
 _RESERVED = (DATASET, RUN)
 
 
+class NameTaken(ValueError):
+    """A dataset's name belongs to a table, so it cannot become a view."""
+
+
 @dataclass(frozen=True)
 class BookmarkedBucket:
     """The flats and houses of the bucket at ``location``, kept below ``<root>/_runs/``.
@@ -137,24 +142,32 @@ class BookmarkedBucket:
         The views keep showing those rows until this is called again, so an earlier ``as_of`` rolls
         them back. They read the tables ``<dataset>_runs`` and ``bookmarks``. There are none until
         a file has loaded.
+
+        Raises:
+            FileNotFoundError: if a folder with rows of that time has been deleted.
+            NameTaken: if a table has a dataset's name. In both cases no view has changed.
         """
         if self._header() is None:
             return {}
         as_of = self.last_run() if as_of is None else min(as_of, self.last_run())
-        runs = ", ".join(map(str, self._needed_runs(as_of))) or "NULL"
+        views = {name: full_name(database, name) for name in STANDARD.datasets}
+        runs, schema = self._needed_runs(as_of), self._schema()
+        for name, view in views.items():
+            if gone := sorted(set(runs) - set(self._dataset(name).numbers())):
+                raise FileNotFoundError(f"the {name} of the runs {gone} have been deleted")
+            if _is_table(self.spark, view):
+                raise NameTaken(f"{view} is a table; rename it or choose another database")
         create_database(self.spark, database, self.root)
         bookmarks = _register(database, "bookmarks", self._bookmarks, _bookmark_schema())
-        schema, views = self._schema(), {}
-        for name in STANDARD.datasets:
+        for name, view in views.items():
             table = _register(database, f"{name}_runs", self._dataset(name), schema)
-            views[name] = full_name(database, name)
             define_view(
                 self.spark,
-                views[name],
+                view,
                 f"SELECT {', '.join(map(quoted, schema.names))} FROM {table} AS home "
                 f"ANTI JOIN {bookmarks} AS later ON later.{RUN} <= {as_of} "
                 f"AND later.object_key = home.{SOURCE} AND later.replaces = home.{RUN} "
-                f"WHERE home.{RUN} IN ({runs})",
+                f"WHERE home.{RUN} IN ({', '.join(map(str, runs)) or 'NULL'})",
             )
         return views
 
@@ -248,6 +261,10 @@ def _bookmark_schema() -> StructType:
     return StructType.fromDDL(_BOOKMARK_DDL)
 
 
+def _is_table(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(name) and describe(spark, name)["type"] != "VIEW"
+
+
 def _register(database: str, name: str, runs: Increments, schema: StructType) -> str:
     table = TableDefinition(database, name, runs.path, tuple(runs.read(schema, []).schema), (RUN,))
     register_table(runs.spark, table)

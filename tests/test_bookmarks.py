@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 
 from floorsift import cli
-from floorsift.jobs.bookmarks import BookmarkedBucket
+from floorsift.jobs.bookmarks import BookmarkedBucket, NameTaken
 from floorsift.jobs.bucket import BucketRejected, curate_bucket
 from floorsift.sinks.increments import Increments
 from floorsift.sources.parts import Reading
@@ -111,9 +111,21 @@ def test_views_switch_and_roll_back_and_no_file_moves(spark, job, bucket, tmp_pa
     assert job.expired_folders(keep=2) == [] and len(job.expired_folders()) == 4
     for folder in job.expired_folders():
         shutil.rmtree(folder)
+    with pytest.raises(FileNotFoundError):
+        job.register(database, as_of=1)
     assert uprns_of(spark.table(job.register(database)["flats"])) == uprns_of(job.homes()) == [4, 5]
 
 
+def test_the_tables_of_a_plain_run_are_left_alone_even_in_a_folder_with_brackets(spark, tmp_path):
+    database, location = unique_name("stock"), make_bucket(tmp_path / "in [1]", {"a.csv": flats(1)})
+    assert cli.main(["run", location, "--database", database]) == 0
+    job = BookmarkedBucket(spark, location, f"{location}/output")
+    job.catch_up()
+    with pytest.raises(NameTaken):
+        job.register(database)
+    assert uprns_of(spark.table(f"{database}.flats")) == uprns_of(job.homes()) == [1]
+
+
 def test_an_empty_bucket_gives_no_run_and_no_table(job):
     assert (job.catch_up(), job.consolidate(), job.register("unused")) == (None, None, {})
     assert job.homes().collect() == job.files().collect() == job.expired_folders() == []
