@@ -7,8 +7,11 @@
    spaced seeds that span the window. Documents that share only a shorter run, such as a notice,
    have no such seed in common, and are never paired.
 3. The runs between two documents are chained in order, with a cost for gaps.
-4. The words around each chain are fetched from both documents and aligned. A short chain is passed
-   over if :mod:`floorsift.llm.screening` rules it out, or if it could cover no further word.
+4. The words around each chain are fetched from both documents and aligned. A chain is passed over
+   if :mod:`floorsift.llm.screening` rules it out, or if it is short and could cover no more words.
+
+The larger a corpus, the more sources a document has, and the words around all chains can be many
+times the corpus. So they are fetched in passes, each of which frees its disk for the next.
 
 The work is linear in the words of the corpus. Every reported passage is verified by its alignment.
 One that shares none of its grams with a third document is always aligned. One whose parts earlier
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 from floorsift.llm.alignment import align_chain
 from floorsift.llm.groups import map_groups, releasing_shuffles, with_slices
 from floorsift.llm.passages import DOCUMENT, MIN_WORDS
-from floorsift.llm.screening import may_lie_in_passage
+from floorsift.llm.screening import may_lie_in_passage, share_enough_pairs
 from floorsift.llm.seed_join import AddressedWords, SeedJoin, word_hashes
 from floorsift.llm.shared_runs import SharedRuns, spaced_shapes, sure_seed_words
 from floorsift.llm.words import (
@@ -41,6 +44,7 @@ from floorsift.llm.words import (
     ranges,
     slices_by_weight,
 )
+from floorsift.operators.cleaning import union_all
 from floorsift.operators.joins import skew_join
 from floorsift.workspace import materialize, materialize_measured, materialize_step
 
@@ -58,6 +62,8 @@ _PASSAGE_COLUMNS = [
 _EXCERPT_WORDS_AT_ONCE = 1 << 20
 # The chains that start within this many words of a document are aligned by one task.
 _REGION_WORDS = 4096
+# A pass fetches about as many words as the corpus has, or this many batches if that is more.
+_LEAST_BATCHES_OF_A_PASS = 16
 
 
 @dataclass(frozen=True)
@@ -87,21 +93,19 @@ def find_fuzzy_passages(documents: DataFrame, match: FuzzyMatch = FuzzyMatch())
     Words are separated by ASCII white space, with A to Z in lower case. Repeats within one id do
     not count, a repeated row is reported once, and rows without an id or a text take no part.
     """
+    spark = documents.sparkSession
 
     def search() -> DataFrame:
         corpus = AddressedWords.of(documents)
-        chains = _per_document(shared_runs(corpus, match), _chains, _CHAINS, corpus, match)
-        numbered = materialize(chains.withColumn("chain", F.monotonically_increasing_id()))
-        return map_groups(
-            _excerpts(corpus, numbered, match),
-            ["region"],
-            partial(_align, match=match),
-            ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS),
-            order=["rank", "chain", "is_source"],
-        ).distinct()
-
-    with releasing_shuffles(documents.sparkSession):
-        passages = materialize_step(documents.sparkSession, search)
+        chains = materialize_step(spark, partial(_numbered_chains, corpus, match))
+        passes = [
+            materialize_step(spark, partial(_passages, corpus, some, match))
+            for some in _in_passes(corpus, chains, match)
+        ]
+        return union_all(passes).distinct()
+
+    with releasing_shuffles(spark):
+        passages = materialize_step(spark, search)
     longer = F.greatest(
         F.col("end_word") - F.col("first_word"),
         F.col("source_end_word") - F.col("source_first_word"),
@@ -131,7 +135,8 @@ def shared_runs(corpus: AddressedWords, match: FuzzyMatch) -> DataFrame:
     spaced = SeedJoin(corpus, partial(_spaced_seeds, shapes), 2, found["seeds"], match.batch_seeds)
     # The stored size of lists says little about their size in memory, so they are not broadcast.
     with_windows = corpus.table.join(windows.hint("merge"), "origin")
-    runs = spaced.runs(with_windows, seeds_per_word=len(shapes) // 2)
+    stored = materialize(with_windows.select("origin", "words", "windows"))
+    runs = spaced.runs(stored, seeds_per_word=len(shapes) // 2)
     return plain.union(runs.withColumn("is_spaced", F.lit(True)))
 
 
@@ -174,6 +179,11 @@ def _per_document(
     )
 
 
+def _numbered_chains(corpus: AddressedWords, match: FuzzyMatch) -> DataFrame:
+    chains = _per_document(shared_runs(corpus, match), _chains, _CHAINS, corpus, match)
+    return chains.withColumn("chain", F.monotonically_increasing_id())
+
+
 def _chains(runs: SharedRuns) -> pa.RecordBatch:
     """The addresses that each chain spans, and its anchors counted from its start."""
     chains = list(runs.chains())
@@ -190,14 +200,31 @@ def _chains(runs: SharedRuns) -> pa.RecordBatch:
     )
 
 
+def _in_passes(corpus: AddressedWords, chains: DataFrame, match: FuzzyMatch) -> list[DataFrame]:
+    """All chains with their ``region``, in shares of whole regions whose excerpts fit one pass."""
+    words = F.expr(f"`end` - first + source_end - source_first + {4 * _margin(match)}")
+    total = chains.agg(F.sum(words)).first()[0] or 0
+    per_pass = max(corpus.total_words, _LEAST_BATCHES_OF_A_PASS * match.batch_seeds)
+    passes = math.ceil(total / per_pass) or 1
+    region = F.expr(f"first - first % {corpus.stride} % {_REGION_WORDS}")
+    share = F.pmod(F.xxhash64("region"), F.lit(passes))
+    return [chains.withColumn("region", region).where(share == number) for number in range(passes)]
+
+
+def _passages(corpus: AddressedWords, chains: DataFrame, match: FuzzyMatch) -> DataFrame:
+    return map_groups(
+        _excerpts(corpus, chains, match),
+        ["region"],
+        partial(_align, match=match),
+        ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS),
+        order=["rank", "chain", "is_source"],
+    )
+
+
 def _excerpts(corpus: AddressedWords, chains: DataFrame, match: FuzzyMatch) -> DataFrame:
     """Two rows for each chain, with its words in either document and a passage's length around."""
-    chains = chains.withColumns(
-        {
-            "region": F.expr(f"first - first % {corpus.stride} % {_REGION_WORDS}"),
-            "rank": F.expr("array(first - `end`, first, source_first, xxhash64(anchors))"),
-        }
-    )
+    rank = F.expr("array(first - `end`, first, source_first, xxhash64(anchors))")
+    chains = chains.withColumn("rank", rank)
     own = chains.withColumn("is_source", F.lit(False)).select(*_OF_CHAIN, "first", "end")
     sources = chains.withColumns({"is_source": F.lit(True), "anchors": F.lit(b"")}).select(
         *_OF_CHAIN, "source_first", "source_end"
@@ -250,9 +277,11 @@ def _align(batch: pa.RecordBatch, bounds: np.ndarray, match: FuzzyMatch) -> pa.R
     owners = np.repeat(np.arange(len(ids)), np.diff(cuts))
     anchors = data.view(np.int32).reshape(-1, 2) + leads[owners]
 
-    is_due, doubtful = ~is_short, owners[is_short[owners]]
+    is_hopeful = share_enough_pairs(words, offsets, match.min_words, match.min_similarity)
+    is_due, in_doubt = is_hopeful & ~is_short, (is_hopeful & is_short)[owners]
+    doubtful = owners[in_doubt]
     limits = (starts[doubtful], ends[doubtful], match.min_words, match.min_similarity)
-    places = anchors[is_short[owners]] + starts[doubtful]
+    places = anchors[in_doubt] + starts[doubtful]
     is_due[doubtful[may_lie_in_passage(words, places, *limits)]] = True
 
     passages, due = [], np.flatnonzero(is_due)

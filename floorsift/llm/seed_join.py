@@ -9,9 +9,10 @@ There are about as many seeds as words, too many for a row each, so they travel
 1. A chunk of documents sends its first occurrence of each seed to that seed's bucket. Its other
    occurrences are linked to that one. A hot seed thus reaches its bucket once per chunk.
 2. A bucket answers every chunk whose occurrence is not the first of all.
-3. A chunk passes the answers on to its other occurrences, and merges neighbouring links into runs.
+3. A chunk passes the answers on to its other occurrences, and stores its links compressed.
 
-How the corpus is cut into chunks and buckets changes no link.
+The seeds take these steps in rounds, each with a share of them. After the last, a chunk merges
+neighbouring links into runs. How the work is cut into chunks, buckets and rounds changes no link.
 """
 
 import math
@@ -38,8 +39,11 @@ Seeder = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 _OCCURRENCE = np.dtype([("hash", np.uint64), ("address", np.int64)])
 _LINK = np.dtype([("seed", np.uint32), ("address", np.int64), ("source", np.int64)])
 _MESSAGES = "bucket long, chunk long, first_seed long, occurrences binary, links binary"
+_SETTLED = "chunk long, count long, links binary"
 # A round takes about one seed for this many words of the corpus, to bound its shuffle files.
 _WORDS_PER_SEED_OF_A_ROUND = 4
+# A word is hashed once for each slice of text that holds it, so larger slices save work.
+_TEXT_BYTES_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -106,21 +110,24 @@ class SeedJoin:
         cores = spark.sparkContext.defaultParallelism
         buckets = max(math.ceil(self.expected / rounds / self.batch_seeds), 2 * cores)
         send = partial(_send, self.seeder, self.batch_seeds // seeds_per_word, rounds, buckets)
-        merge = partial(_merge_links, width=self.width, stride=self.corpus.stride)
+        settle = partial(_settle_links, stride=self.corpus.stride)
+        merge = partial(_merge_links, width=self.width)
 
         def links(number: int) -> DataFrame:
             sent = rows.mapInArrow(partial(send, number), _MESSAGES)
-            return materialize(map_groups(sent, ["bucket"], _answer, "chunk long, links binary"))
+            answers = map_groups(sent, ["bucket"], _answer, "chunk long, links binary")
+            return materialize(map_groups(answers, ["chunk"], settle, _SETTLED))
 
         def merged() -> DataFrame:
             every = union_all([links(number) for number in range(rounds)])
-            return map_groups(every, ["chunk"], merge, "address long, source long, length long")
+            chunks = every.groupBy("chunk").agg(F.collect_list(F.struct("count", "links")))
+            return chunks.drop("chunk").mapInArrow(merge, "address long, source long, length long")
 
         return materialize_step(spark, merged)
 
 
 def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, _TEXT_BYTES_AT_ONCE):
         words = Words(chunk["text"], lower=True)
         hashes = binary_array(short_hashes(words.hashes()), words.firsts)
         yield chunk.select(DOCUMENT).append_column("words", hashes)
@@ -128,10 +135,16 @@ def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _classes(hashes: np.ndarray, addresses: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct hashes in order, the least address of each, and each occurrence's class."""
-    distinct, classes = np.unique(hashes, return_inverse=True)
-    firsts = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(firsts, classes, np.ascontiguousarray(addresses))
-    return distinct, firsts, classes
+    # Sorting values is much faster than sorting indices, so an index rides in its hash's low bits.
+    # That leaves only hashes with equal high bits out of order, which a stable sort mends quickly.
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    order = order[np.argsort(hashes[order], kind="stable")]
+    ordered, classes = hashes[order], np.empty(len(order), np.int64)
+    is_new = np.append(True, ordered[1:] != ordered[:-1])[: len(order)]
+    classes[order] = np.cumsum(is_new) - 1
+    starts = np.flatnonzero(is_new)
+    return ordered[starts], np.minimum.reduceat(addresses[order], starts), classes
 
 
 def _send(
@@ -156,15 +169,14 @@ def _send(
             bounds = np.append(starts, len(distinct))
 
             later = np.flatnonzero(addresses != firsts[classes])
-            seeds, first_seed = classes[later], number * (2**32 // rounds)
-            links = _packed(_LINK, seeds + first_seed, addresses[later], firsts[seeds])
+            links = _packed(_LINK, classes[later], addresses[later], firsts[classes[later]])
             # The chunk's own links only pass through. Even shares keep a hot seed's apart.
             shares = np.linspace(0, len(links), len(bounds)).astype(np.int64)
             yield pa.record_batch(
                 {
                     "bucket": targets,
                     "chunk": pa.repeat(chunk["origin"][0], len(targets)),
-                    "first_seed": starts + first_seed,
+                    "first_seed": starts,
                     "occurrences": binary_array(_packed(_OCCURRENCE, distinct, firsts), bounds),
                     "links": binary_array(links, shares),
                 }
@@ -189,17 +201,45 @@ def _answer(messages: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
     return rows.filter(pc.greater(pc.binary_length(links), 0))
 
 
-def _merge_links(
-    rows: pa.RecordBatch, bounds: np.ndarray, width: int, stride: int
-) -> pa.RecordBatch:
-    runs = []
+def _settle_links(rows: pa.RecordBatch, bounds: np.ndarray, stride: int) -> pa.RecordBatch:
+    """For each chunk, the links of one round that lead to an earlier document, compressed."""
+    counts, stored = [], []
     for first, end in pairwise(bounds.tolist()):
         links = flat_bytes(rows["links"][first:end])[0].view(_LINK)
-        _, firsts, classes = _classes(links["seed"], links["source"])
-        addresses, sources = links["address"], firsts[classes]
+        seeds, addresses = links["seed"].astype(np.int64), links["address"]
+        firsts = np.full(seeds.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(firsts, seeds, np.ascontiguousarray(links["source"]))
+        sources = firsts[seeds]
         elsewhere = sources // stride < addresses // stride
-        runs.append(merged_runs(addresses[elsewhere], sources[elsewhere], width))
-    return pa.record_batch(list(np.hstack(runs)), names=["address", "source", "length"])
+        counts.append(int(elsewhere.sum()))
+        stored.append(_compressed(addresses[elsewhere], sources[elsewhere]))
+    chunks = rows["chunk"].take(bounds[:-1])
+    return pa.record_batch({"chunk": chunks, "count": counts, "links": stored})
+
+
+def _compressed(addresses: np.ndarray, sources: np.ndarray) -> bytes:
+    """Links as the steps of their address and diagonal, which are tiny within a copied passage."""
+    order = np.argsort(addresses)
+    steps = np.diff([addresses[order], (addresses - sources)[order]], prepend=0)
+    # Bytes of equal significance compress best side by side.
+    return pa.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _decompressed(count: int, links: bytes) -> np.ndarray:
+    """The addresses and the sources of ``count`` links, as two rows."""
+    data = np.frombuffer(pa.decompress(links, 16 * count, "zstd"), np.uint8)
+    steps = data.reshape(8, 2 * count).T.ravel().view(np.int64).reshape(2, count)
+    addresses, diagonals = np.cumsum(steps, axis=1)
+    return np.stack([addresses, addresses - diagonals])
+
+
+def _merge_links(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Each row lists the compressed links of one chunk, round by round."""
+    for batch in batches:
+        for rounds in batch.column(0):
+            links = np.hstack([_decompressed(**stored) for stored in rounds.as_py()])
+            runs = merged_runs(*links, width)
+            yield pa.record_batch(list(runs), names=["address", "source", "length"])
 
 
 def merged_runs(addresses: np.ndarray, sources: np.ndarray, width: int) -> np.ndarray:
