@@ -10,27 +10,20 @@ is then neither stored nor shuffled. Further passes store only their hits, to be
 
 import math
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorsift.llm.automaton import SuffixAutomaton, scan
-from floorsift.llm.corpus import (
-    cut_spans,
-    free_name,
-    join_back,
-    restore,
-    set_aside,
-    text_hash,
-    with_fields,
-)
+from floorsift.llm.corpus import free_name, join_back, restore, set_aside, text_hash, with_fields
 from floorsift.llm.words import (
     ALPHANUMERIC,
     Words,
@@ -49,6 +42,7 @@ _LEAKS = (
     "n_words long, longest_match long, item_ids array<string>, "
     "leaks array<struct<first_word: long, end_word: long, start: long, end: long>>"
 )
+_CUT = "remains string, goes boolean"
 # A stretch is streamed through the automata that know each of its grams of this many words.
 _ROUTING_WORDS = 3
 
@@ -97,25 +91,40 @@ def remove_leaks(
 
     A document that was cut goes if no word is left, or if its remains join up to a new leak.
     """
-    leaked, passes = F.size("leaks") > 0, _passes(benchmark, limits)
-    cut = _with_leaks(set_aside(documents), passes).select(
-        *("doc_id", "others"),
-        F.col("text").alias("original"),
-        F.when(leaked, cut_spans(F.col("text"), F.col("leaks"))).alias("text"),
-    )
-    clean = _with_leaks(cut, passes).where(
-        F.col("text").isNull() | ((F.col("n_words") > 0) & ~leaked)
-    )
-    rows = clean.select("others", F.col("original").alias("text"), F.col("text").alias("remains"))
-    return restore(rows, documents, F.coalesce("remains", "text"))
+    rows, passes = set_aside(documents), _passes(benchmark, limits)
+    cut = _with_last_pass(rows, passes, _cut, _CUT)
+    if len(passes) > 1:
+        # The other passes have yet to see the remains, so these are stored and joined back.
+        changed = cut.select("doc_id", text_hash(), F.col("remains").alias("text"), "goes")
+        remains = materialize(changed.dropna(subset="text").distinct())
+        judged = _with_leaks(remains, passes[:-1]).select(
+            *("doc_id", "text_hash"),
+            F.col("text").alias("remains"),
+            (F.col("goes") | (F.size("leaks") > 0)).alias("goes"),
+        )
+        cut = join_back(rows, materialize(judged))
+    clean = cut.where(F.col("remains").isNull() | ~F.col("goes"))
+    return restore(clean, documents, F.coalesce("remains", "text"))
 
 
 def _with_leaks(documents: DataFrame, passes: Sequence[Broadcast]) -> DataFrame:
-    def found_by(blocks: Broadcast, earlier: Column) -> Column:
-        return text_function(partial(_scan, blocks), _LEAKS)("text", earlier)
+    hit = F.aggregate(
+        "leaks", F.lit(0).cast("long"), lambda words, leak: words + leak.end_word - leak.first_word
+    )
+    return _with_last_pass(documents, passes, _scan, _LEAKS).withColumn("n_hit", hit)
+
+
+def _with_last_pass(
+    documents: DataFrame,
+    passes: Sequence[Broadcast],
+    function: Callable[[Broadcast, pa.Array, pa.ListArray], pa.Array],
+    returns: str,
+) -> DataFrame:
+    """Add the fields of ``function(last pass, texts, hits of the earlier passes)``."""
 
     def hits_of(blocks: Broadcast) -> DataFrame:
-        found = documents.select("doc_id", text_hash(), found_by(blocks, nothing).alias("hit"))
+        hit = text_function(partial(_scan, blocks), _LEAKS)("text", nothing)
+        found = documents.select("doc_id", text_hash(), hit.alias("hit"))
         return materialize(found.where(F.size("hit.leaks") > 0))
 
     name, nothing = free_name(documents, "found"), F.lit(None).cast(f"array<struct<{_LEAKS}>>")
@@ -123,10 +132,8 @@ def _with_leaks(documents: DataFrame, passes: Sequence[Broadcast]) -> DataFrame:
     if len(passes) > 1:
         hits = union_all(list(map(hits_of, passes[:-1]))).groupBy("doc_id", "text_hash")
         rows = join_back(documents, materialize(hits.agg(F.collect_set("hit").alias(name))))
-    hit = F.aggregate(
-        "leaks", F.lit(0).cast("long"), lambda words, leak: words + leak.end_word - leak.first_word
-    )
-    return with_fields(rows, found_by(passes[-1], F.col(name))).drop(name).withColumn("n_hit", hit)
+    last = text_function(partial(function, passes[-1]), returns)
+    return with_fields(rows, last("text", F.col(name))).drop(name)
 
 
 def _passes(benchmark: DataFrame, limits: LeakLimits) -> list[Broadcast]:
@@ -237,3 +244,26 @@ def _scan(shared: Broadcast, texts: pa.Array, earlier: pa.ListArray) -> pa.Array
         item_ids=pa.array([sorted(ids - {None}) for ids in item_ids], pa.list_(pa.string())),
         leaks=lists_by_owner(leaks, owners[firsts], len(texts)),
     )
+
+
+def _cut(shared: Broadcast, texts: pa.Array, earlier: pa.ListArray) -> pa.Array:
+    """The ``remains`` of each text that leaks, and whether it ``goes``: wordless, or leaking again.
+
+    Both scans are one call, because every Python step of a task takes a worker process of its own,
+    which the executor then keeps.
+    """
+    leaks = _scan(shared, texts, earlier).field("leaks").to_pylist()
+    remains = pa.array(map(_remains, texts.cast(pa.binary()), leaks), pa.string())
+    again = _scan(shared, remains, pa.nulls(len(remains)))
+    leaks_again = pc.greater(pc.list_value_length(again.field("leaks")), 0)
+    spoilt = pc.or_(pc.equal(again.field("n_words"), 0), leaks_again)
+    return struct_array(remains=remains, goes=pc.and_(remains.is_valid(), spoilt))
+
+
+def _remains(text: pa.BinaryScalar, leaks: list[dict[str, int]]) -> str | None:
+    """``text`` without its ``leaks``, which are sorted and apart, or None if it has none."""
+    if not leaks:
+        return None
+    chars = text.as_py().decode(errors="replace")
+    bounds = [0, *(leak[side] for leak in leaks for side in ("start", "end")), len(chars)]
+    return "".join(chars[start:end] for start, end in zip(bounds[0::2], bounds[1::2]))

@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorsift.llm.corpus import free_name
 from floorsift.llm.words import offsets_of, struct_array
 from floorsift.workspace import materialize
 
@@ -103,14 +102,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
         .sortWithinPartitions(*order, name)
         .withColumn(name, F.monotonically_increasing_id())
     )
-    sizes = sorted(ranged.groupBy(F.shiftright(name, ROW_BITS)).count().collect())
-    parts = range_lookup(
-        start=[part << ROW_BITS for part, _ in sizes],
-        before=offsets_of([size for _, size in sizes])[:-1],
-    )
-    part = free_name(ranged, "part")
-    position = F.col(name) - F.col(part).start + F.col(part).before
-    return ranged.withColumn(part, parts(name)).withColumn(name, position).drop(part)
+    part = F.shiftright(name, ROW_BITS).cast("int")
+    sizes = dict(ranged.groupBy(part).count().collect())
+    offsets = offsets_of([sizes.get(number, 0) for number in range(max(sizes, default=-1) + 1)])
+    # A lookup in Python would take one more worker process for each task of the caller.
+    before = F.expr("array({})".format(", ".join(f"{offset}L" for offset in offsets)))
+    return ranged.withColumn(name, before[part] + F.col(name).bitwiseAND((1 << ROW_BITS) - 1))
 
 
 def range_lookup(**table: Sequence[int]) -> Callable[[Column | str], Column]:

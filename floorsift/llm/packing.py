@@ -58,10 +58,17 @@ def cut_pieces(
             ended = np.insert(ids, offsets[1:], end_id)
             yield _pieces(chunk["doc_id"], ended, np.diff(offsets) + 1, capacity)
 
+    def cut_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from cut(batches)
+        # The worker outlives the task, and would sit on the memory that the encoder has freed.
+        pa.default_memory_pool().release_unused()
+
     texts = documents.select(
         F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text")
     )
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return texts.mapInArrow(
+        cut_and_release, "doc_id long, piece int, start long, length long, ids binary"
+    )
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -7,12 +7,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from floorsift.llm.words import binary_array, flat_bytes, offsets_of
+from floorsift.llm.words import binary_array, flat_bytes, offsets_of, text_slices
 
 TOKEN_ID = np.dtype("<u4")
-# An encoder forgets its words when it knows this many.
+# An encoder forgets its words when it knows this many, or they and their ids take this much room.
+# In a script without spaces a word can be a whole paragraph.
 CACHED_WORDS = 1_000_000
-_WORDS_PER_CALL = 2_000
+CACHED_BYTES = 32 << 20
+_BYTES_PER_CALL = 20_000
 
 
 class Encoder:
@@ -46,13 +48,18 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of each of some distinct words, which are learnt if they are new."""
-        if len(self._words) > CACHED_WORDS:
+        held = self._words.nbytes + self._word_ids.nbytes
+        if len(self._words) > CACHED_WORDS or held > CACHED_BYTES:
             self._words = self._word_ids = pa.array([], pa.binary())
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Arrow makes a hash table of the second argument, which must not grow with what is known.
+        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(wanted >= 0)
+        places = np.full(len(words), -1)
+        places[wanted[known]] = known
         is_new = places < 0
         new = words.filter(is_new)
         places[is_new] = len(self._words) + np.arange(len(new))
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        calls = (new[some] for some in text_slices(new, _BYTES_PER_CALL))
         self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, calls)])
         self._words = pa.concat_arrays([self._words, new])
         return self._word_ids.take(places)
